@@ -1,0 +1,72 @@
+"""Streams over arriving sheet lines, photo files and frames. `output_dir` and `interval` are as in `StreamRun`."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lesionlake.execution import cached, spread
+from lesionlake.operators.images.frames import IS_COMPLETE, run_steps
+from lesionlake.operators.images.lesion import CROP_PRESETS
+from lesionlake.operators.images.records import FRAME
+from lesionlake.operators.matching import named_pictures, search_index, triage_lines
+from lesionlake.sinks.tables import AppendedTable
+from lesionlake.sources.tables import SCHEMAS, read_table, stream_table
+from lesionlake.streaming.runner import StreamRun
+from lesionlake.workspace import materialize, output_folder
+
+
+def stream_record_intake(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Clean and match sheet lines as they arrive, against the photos that exist when the run starts.
+
+    Usable lines are appended to `accepted` and the others, with the reason as their status, to `rejected`.
+    Each micro-batch is matched as a batch job, in which adaptive execution can split a hot file name.
+    """
+    run = StreamRun(output_folder(spark, "stream_record_intake", output_dir), interval)
+    index = materialize(search_index(read_table(spark, data_dir, "photo_files")))
+    arriving = stream_table(spark, data_dir, "lesion_records")
+    schema = f"{SCHEMAS['lesion_records']}, label INT, status STRING, image_path STRING"
+    accepted, rejected = (AppendedTable(spark, f"{run.folder}/{name}", schema) for name in ("accepted", "rejected"))
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        with cached(triage_lines(batch, index)) as lines:
+            accepted.append(lines.where("status = 'accepted'"), batch_no)
+            rejected.append(lines.where("status != 'accepted'"), batch_no)
+
+    run.for_each_batch(arriving, store)
+    return accepted.read().union(rejected.read()).select("row_id", "status", "label", "image_path")
+
+
+def stream_photo_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Keep the `index` of photo names current. The newest file wins a name, however late an older one arrives."""
+    run = StreamRun(output_folder(spark, "stream_photo_index", output_dir), interval)
+    index = (
+        named_pictures(stream_table(spark, data_dir, "photo_files"))
+        .groupBy("name")
+        .agg(
+            F.expr("min(struct(-unix_micros(modified_at), file_path)).file_path AS file_path"),
+            F.expr("max(modified_at) AS modified_at"),
+            F.expr("count(*) AS n_files"),
+        )
+    )
+    return run.upsert(index, "index", ["name"])
+
+
+def stream_image_prepare(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Crop arriving frames to the lesion once and append them to `crops`, which later epochs can read as frames.
+
+    An incomplete frame is kept as a flagged row.
+    """
+    run = StreamRun(output_folder(spark, "stream_image_prepare", output_dir), interval)
+    frames = stream_table(spark, data_dir, "photo_frames").withColumns(
+        {"complete": F.expr(f"({IS_COMPLETE}) IS TRUE"), "pixels": F.expr(f"if({IS_COMPLETE}, pixels, NULL)")}
+    )
+    crop = CROP_PRESETS["tight"]
+    crops = run.append(run_steps(spread(frames, "example_id"), [crop, *FRAME]), "crops")
+    return crops.selectExpr("example_id", "complete", *crop.columns, "sha2(pixels, 256) AS crop_sha256")
