@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
@@ -63,11 +63,17 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+@contextmanager
+def background(spark: SparkSession, threads: int) -> Iterator[Callable[..., Future]]:
+    """A function that starts a Spark action in another thread, in the caller's job group."""
+    with ThreadPoolExecutor(threads) as pool:
+        yield lambda action, *arguments: pool.submit(inheritable_thread_target(spark)(action), *arguments)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side, in the caller's job group, and return their results."""
-    inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inherit(action)) for action in actions]
+    """Run independent Spark actions side by side and return their results."""
+    with background(spark, len(actions)) as start:
+        running = [start(action) for action in actions]
         return [action.result() for action in running]
 
 

@@ -14,6 +14,9 @@ MODEL_SIZE = 300
 
 _BAND_ROWS = 64
 
+# One half, and enough more that an exact half is rounded up despite the error of single-precision sums.
+_HALF = 0.5001
+
 
 @dataclass(frozen=True)
 class Resize(Step):
@@ -26,7 +29,7 @@ class Resize(Step):
         values = picture.astype(np.float32, order="C")
         if values.shape[1:] != (self.size, self.size):
             values = self._along_rows(self._along_rows(values.swapaxes(1, 2)).swapaxes(1, 2))
-        values += 0.5
+        values += _HALF
         return np.floor(values, out=values)
 
     def _along_rows(self, values: np.ndarray) -> np.ndarray:

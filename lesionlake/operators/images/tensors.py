@@ -18,8 +18,8 @@ from lesionlake.operators.images.frames import Step
 CHANNEL_MEAN = (0.485, 0.456, 0.406)
 CHANNEL_DEVIATION = (0.229, 0.224, 0.225)
 
-_GAIN = (1 / (255 * np.array(CHANNEL_DEVIATION))).astype(np.float32)[:, None, None]
-_OFFSET = np.divide(CHANNEL_MEAN, CHANNEL_DEVIATION).astype(np.float32)[:, None, None]
+_GAIN = 1 / (255 * np.array(CHANNEL_DEVIATION))
+_OFFSET = np.divide(CHANNEL_MEAN, CHANNEL_DEVIATION)
 
 Network = Callable[[np.ndarray], np.ndarray]
 
@@ -32,8 +32,8 @@ class Normalize(Step):
 
     def apply(self, picture, row):
         tensor = np.empty((3 + self.edge_channel, *picture.shape[1:]), np.float32)
-        np.multiply(picture, _GAIN, out=tensor[:3])
-        tensor[:3] -= _OFFSET
+        for channel, values, gain, offset in zip(tensor, picture, _GAIN.tolist(), _OFFSET.tolist()):
+            np.subtract(values * gain, offset, out=channel)
         if self.edge_channel:
             tensor[3] = FindEdges().apply(picture, {})
         return tensor

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +15,10 @@ def read_folder(spark: SparkSession, root: str) -> DataFrame:
 
     Contents are read only if they are selected. Spark passes over empty files and names that start with '_' or '.'.
     """
-    root_path = unquote(urlsplit(qualified_uri(spark, root)).path).rstrip("/")
-    path = F.url_decode(F.expr("replace(parse_url(path, 'PATH'), '+', '%2B')"))
+    prefix = unquote(qualified_uri(spark, root)).rstrip("/") + "/"
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     return files.select(
-        F.substr(path, F.lit(len(root_path) + 2)).alias("file_path"),
+        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
         F.col("content").alias("file_bytes"),
         F.col("modificationTime").alias("modified_at"),
     )
