@@ -77,6 +77,15 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
+def keep_freed_memory() -> None:
+    """Stop the C allocator of this task from returning every picture-sized temporary array to the system.
+
+    Faulting those pages back in can take as long as the arithmetic on them. Once glibc has seen a large block
+    freed, it keeps blocks up to that size for reuse.
+    """
+    np.empty(30 * 2**20, np.uint8)
+
+
 def map_rows(rows: DataFrame, payload: str, function: RowFunction, schema: str) -> DataFrame:
     """Turn each row's binary `payload` into any number of rows, for work that only Python can do.
 
@@ -96,6 +105,7 @@ def map_rows(rows: DataFrame, payload: str, function: RowFunction, schema: str)
         return pa.record_batch(columns, names=[*carried_names, *added_types.names])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_freed_memory()
         for batch in batches:
             sources, results, size = [], [], 0
             for source, (content, row) in enumerate(zip(batch[payload], batch.drop_columns(payload).to_pylist())):

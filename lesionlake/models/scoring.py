@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lesionlake.execution import spread
 from lesionlake.functions.numbers import NEUTRAL_SCORE, sigmoid
 from lesionlake.models.fusion import ARCHITECTURES, Model
 from lesionlake.models.layers import Pass
@@ -27,7 +28,8 @@ _CHUNK_ROWS = 128
 def example_views(examples: DataFrame, maps: DataFrame, kinds: Iterable[str]) -> DataFrame:
     """The views of each example, from stored feature maps. An example without any keeps one empty view."""
     with_crop = any(ARCHITECTURES[kind].with_crop for kind in kinds)
-    return examples.join(view_embeddings(maps, ("whole", "crop") if with_crop else ("whole",)), "example_id", "left")
+    views = view_embeddings(maps, ("whole", "crop") if with_crop else ("whole",))
+    return spread(examples, "example_id").join(views.hint("merge"), "example_id", "left")
 
 
 def image_input(kind: str) -> Column:

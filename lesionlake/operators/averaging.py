@@ -40,18 +40,21 @@ def distinct_views(view_scores: DataFrame) -> DataFrame:
 
 
 def average_views(view_scores: DataFrame) -> DataFrame:
-    """Per run and example: `n_views`, the clean view's `single_score` and the mean probability `tta_score`."""
-    count = " + ".join(f"int({name} IS NOT NULL)" for name in _BLOCK_SLOTS)
-    total = " + ".join(f"coalesce(double({name}), 0)" for name in _BLOCK_SLOTS)
-    return (
-        _view_blocks(view_scores)
-        .groupBy(*SCORED_EXAMPLE)
-        .agg(
-            F.expr(f"int(sum({count})) AS n_views"),
-            F.expr("double(max(if(block = 0, view_0, NULL))) AS single_score"),
-            F.expr(f"sum({total}) / sum({count}) AS tta_score"),
-        )
+    """Per run and example: `n_views`, the clean view's `single_score` and the mean probability `tta_score`.
+
+    Blocks need merging, a second shuffle, only if some view lies outside the first. File statistics can usually
+    rule that out without reading a row.
+    """
+    totals = _view_blocks(view_scores).selectExpr(
+        *SCORED_EXAMPLE,
+        " + ".join(f"int({name} IS NOT NULL)" for name in _BLOCK_SLOTS) + " AS n_views",
+        " + ".join(f"coalesce(double({name}), 0)" for name in _BLOCK_SLOTS) + " AS total",
+        "if(block = 0, double(view_0), NULL) AS single_score",
     )
+    if view_scores.where(f"view_no < 0 OR view_no >= {len(_BLOCK_SLOTS)}").count():
+        merged = ("int(sum(n_views)) AS n_views", "sum(total) AS total", "max(single_score) AS single_score")
+        totals = totals.groupBy(*SCORED_EXAMPLE).agg(*map(F.expr, merged))
+    return totals.selectExpr(*SCORED_EXAMPLE, "n_views", "single_score", "total / n_views AS tta_score")
 
 
 def example_scores(view_scores: DataFrame) -> DataFrame:

@@ -39,30 +39,35 @@ def cells_where(predicts_positive: Column) -> dict[str, Column]:
     }
 
 
-def area_under_roc(tally: DataFrame, by: Sequence[str], sums: Mapping[str, Column] | None = None) -> DataFrame:
-    """`n_positive`, `n_negative` and `auc`: the chance that a positive outscores a negative, ties counting half.
+def pairs_won(
+    tally: DataFrame, by: Sequence[str], sums: Mapping[str, Column] | None = None, interval: Sequence[str] = ()
+) -> DataFrame:
+    """Per group, `positives`, `negatives` and `won`: the pairs in which the positive scores higher, plus half the ties.
 
-    With one class the area is 0. Pairs are counted inside each band and then between bands. `sums` are further
-    expressions over the tally to add up per group in the same pass.
+    Pairs are counted inside each band and then between bands. `sums` are further expressions over the tally to
+    add up in the same pass. With `interval`, a column that rises with the score, the totals are split up by it.
     """
-    amounts = {"n_positive": F.col("positives"), "n_negative": F.col("negatives"), **(sums or {})}
-    added_up = [F.sum(name).alias(name) for name in amounts]
-    in_band = Window.partitionBy(*by, "band").orderBy("score").rowsBetween(Window.unboundedPreceding, 0)
-    in_group = Window.partitionBy(*by).orderBy("band").rowsBetween(Window.unboundedPreceding, 0)
-    bands = (
-        tally.withColumns({"band": magnitude_band(F.col("score")), **amounts})
-        .withColumn("not_above", F.sum("n_negative").over(in_band))
-        .groupBy(*by, "band")
-        .agg(*added_up, F.expr("sum(n_positive * (not_above - n_negative / 2)) AS won"))
-    )
+    added_up = [F.expr(f"sum({name}) AS {name}") for name in ("positives", "negatives", *(sums or {}))]
+    band = [*interval, "band"]
+    in_band = Window.partitionBy(*by, *band).orderBy("score").rowsBetween(Window.unboundedPreceding, 0)
+    in_group = Window.partitionBy(*by).orderBy(*band).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        bands.withColumn("not_above", F.sum("n_negative").over(in_group))
-        .groupBy(*by)
-        .agg(*added_up, F.expr("sum(won + double(n_positive) * (not_above - n_negative)) AS won"))
-        .select(*by, *amounts, ratio("won", F.expr("double(n_positive) * n_negative")).alias("auc"))
+        tally.withColumns({"band": magnitude_band(F.col("score")), **(sums or {})})
+        .withColumn("not_above", F.sum("negatives").over(in_band))
+        .groupBy(*by, *band)
+        .agg(*added_up, F.expr("sum(positives * (not_above - negatives / 2)) AS won"))
+        .withColumn("not_above", F.sum("negatives").over(in_group))
+        .groupBy(*by, *interval)
+        .agg(*added_up, F.expr("sum(won + double(positives) * (not_above - negatives)) AS won"))
     )
 
 
+def area_under_roc(tally: DataFrame, by: Sequence[str], sums: Mapping[str, Column] | None = None) -> DataFrame:
+    """`n_positive`, `n_negative` and `auc`: the share of pairs won, or 0 with one class. `sums` as in `pairs_won`."""
+    totals = pairs_won(tally, by, sums).withColumn("auc", ratio("won", F.expr("double(positives) * negatives")))
+    return totals.withColumnsRenamed({"positives": "n_positive", "negatives": "n_negative"}).drop("won")
+
+
 def _from_the_top(tally: DataFrame, by: Sequence[str], counted: Column) -> DataFrame:
     """Add `tp` and `fp` at each score, their totals, and `point_no`, a running count of `counted`."""
     descending = -F.col("score")

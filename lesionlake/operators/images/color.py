@@ -25,10 +25,20 @@ _TO_RELATIVE_XYZ = (_RGB_TO_XYZ / _RGB_TO_XYZ.sum(axis=1, keepdims=True)).astype
 _FROM_RELATIVE_XYZ = np.linalg.inv(_TO_RELATIVE_XYZ)
 _LAB_KNEE = 6 / 29
 _LEVELS = np.arange(256) / 255
-_LINEAR_LIGHT = np.where(_LEVELS > 0.04045, ((_LEVELS + 0.055) / 1.055) ** 2.4, _LEVELS / 12.92).astype(np.float32)
 _GRAY_WEIGHTS = np.array(GRAY_THOUSANDTHS, np.float32) / 1000
 
 
+def _linear_light(srgb: np.ndarray) -> np.ndarray:
+    return np.where(srgb > 0.04045, ((srgb + 0.055) / 1.055) ** 2.4, srgb / 12.92)
+
+
+# The sRGB curve as lookup tables in both directions.
+_LIGHT_STEPS = 2**16
+_LIGHT_OF_BYTE = _linear_light(_LEVELS).astype(np.float32)
+_BYTE_BORDERS = _LIGHT_STEPS * _linear_light((_LEVELS[:-1] + _LEVELS[1:]) / 2)
+_BYTE_OF_LIGHT = np.searchsorted(_BYTE_BORDERS, np.arange(_LIGHT_STEPS) + 0.5).astype(np.uint8)
+
+
 def gray_bytes(picture: np.ndarray) -> np.ndarray:
     """Gray in whole-number arithmetic, halves rounding up."""
     thousandths = sum(channel * np.uint32(share) for channel, share in zip(to_bytes(picture), GRAY_THOUSANDTHS))
@@ -39,6 +49,14 @@ def _gray(picture: np.ndarray) -> np.ndarray:
     return np.tensordot(_GRAY_WEIGHTS, picture, axes=1)
 
 
+def _mean_gray(picture: np.ndarray) -> float:
+    return _GRAY_WEIGHTS @ np.einsum("cyx->cy", picture).sum(axis=1) / picture[0].size
+
+
+# By initial, each jitter factor and what it scales the distance from.
+_JITTER_BASES = {"b": ("brightness", lambda _picture: 0), "c": ("contrast", _mean_gray), "s": ("saturation", _gray)}
+
+
 class Gray(Step):
     """Reduce to one gray channel."""
 
@@ -84,13 +102,14 @@ class ColorJitter(Step):
             if initial == "h":
                 values = _turn_hue(values, row["hue"])
                 continue
-            factor = row[{"b": "brightness", "c": "contrast", "s": "saturation"}[initial]]
-            base = None if initial == "b" else _gray(values)
-            values *= factor
-            if base is not None:
-                values += (1 - factor) * (base.mean() if initial == "c" else base)
-            if factor > 1:
-                np.clip(values, 0, 255, out=values)
+            name, base_of = _JITTER_BASES[initial]
+            factor = row[name]
+            pull = (1 - factor) * base_of(values)
+            for channel in values:
+                channel *= factor
+                channel += pull
+                if factor > 1:
+                    channel.clip(0, 255, out=channel)
         return values
 
 
@@ -131,14 +150,14 @@ class EqualizeLighting(Step):
     clip_limit: float = 2.0
 
     def apply(self, picture, row):
-        xyz = np.tensordot(_TO_RELATIVE_XYZ, _LINEAR_LIGHT.take(to_bytes(picture)), axes=1)
-        roots = np.where(xyz > _LAB_KNEE**3, np.cbrt(xyz), xyz / (3 * _LAB_KNEE**2) + 4 / 29)
+        xyz = np.tensordot(_TO_RELATIVE_XYZ, _LIGHT_OF_BYTE.take(to_bytes(picture)), axes=1)
+        roots = np.where(xyz > _LAB_KNEE**3, xyz ** (1 / 3), xyz / (3 * _LAB_KNEE**2) + 4 / 29)
         lightness = self._equalized(to_bytes((116 * roots[1] - 16) * 2.55))
         # Lab's a and b are differences between the three roots, so shifting all three changes lightness alone.
         roots += (lightness / 2.55 + 16) / 116 - roots[1]
         xyz = np.where(roots > _LAB_KNEE, roots * roots * roots, (roots - 4 / 29) * (3 * _LAB_KNEE**2))
-        light = np.clip(np.tensordot(_FROM_RELATIVE_XYZ, xyz, axes=1), 1e-9, 1)
-        return to_bytes(255 * np.where(light > 0.0031308, 1.055 * light ** (1 / 2.4) - 0.055, 12.92 * light))
+        light_steps = np.tensordot(_LIGHT_STEPS * _FROM_RELATIVE_XYZ, xyz, axes=1)
+        return _BYTE_OF_LIGHT.take(light_steps.astype(np.intp), mode="clip")
 
     def _equalized(self, levels: np.ndarray) -> np.ndarray:
         height, width = levels.shape

@@ -10,8 +10,12 @@ import numpy as np
 
 from lesionlake.operators.images.frames import Step
 
-# A neighbourhood is a union of centred rectangles, each given by its reach upwards and sideways.
-Neighbourhood = Sequence[tuple[int, int]]
+# A neighbourhood is given by the widths of its centred rows.
+Neighbourhood = Sequence[int]
+
+
+def square(size: int) -> Neighbourhood:
+    return (size,) * size
 
 
 def blurred(gray: np.ndarray, size: int) -> np.ndarray:
@@ -34,29 +38,28 @@ class Blur(Step):
         return blurred(picture, self.size)
 
 
-def _extreme(plane: np.ndarray, neighbourhood: Neighbourhood, pick: np.ufunc) -> np.ndarray:
-    def over_rectangle(reaches: tuple[int, int]) -> np.ndarray:
-        result = plane.copy()
-        for lines, reach in zip((result, result.T), reaches):
-            for _ in range(reach):
-                lines[1:] = pick(lines[1:], lines[:-1])
-                lines[:-1] = pick(lines[1:], lines[:-1])
-        return result
-
-    return reduce(pick, map(over_rectangle, neighbourhood))
+def dilated(plane: np.ndarray, neighbourhood: Neighbourhood) -> np.ndarray:
+    """The maximum around each pixel of a mask or of gray bytes. Positions outside the picture are ignored."""
+    (height, width), up, out = plane.shape, len(neighbourhood) // 2, max(neighbourhood) // 2
+    framed = np.zeros((height + 2 * up, width + 2 * out), plane.dtype)
+    framed[up : up + height, out : out + width] = plane
+    shifted = [framed[:, x : x + width] for x in range(2 * out + 1)]
+    by_reach = [shifted[out]]
+    for reach in range(1, out + 1):
+        by_reach.append(reduce(np.maximum, (by_reach[-1], shifted[out - reach], shifted[out + reach])))
+    return reduce(np.maximum, (by_reach[wide // 2][y : y + height] for y, wide in enumerate(neighbourhood)))
 
 
-def dilated(plane: np.ndarray, neighbourhood: Neighbourhood) -> np.ndarray:
-    """The maximum around each pixel. Positions outside the picture are ignored."""
-    return _extreme(plane, neighbourhood, np.maximum)
+def eroded(plane: np.ndarray, neighbourhood: Neighbourhood) -> np.ndarray:
+    return ~dilated(~plane, neighbourhood)
 
 
 def opened(plane: np.ndarray, neighbourhood: Neighbourhood) -> np.ndarray:
-    return dilated(_extreme(plane, neighbourhood, np.minimum), neighbourhood)
+    return dilated(eroded(plane, neighbourhood), neighbourhood)
 
 
 def closed(plane: np.ndarray, neighbourhood: Neighbourhood) -> np.ndarray:
-    return _extreme(dilated(plane, neighbourhood), neighbourhood, np.minimum)
+    return eroded(dilated(plane, neighbourhood), neighbourhood)
 
 
 def components(mask: np.ndarray, *, diagonal: bool) -> np.ndarray:

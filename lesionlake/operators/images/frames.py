@@ -125,7 +125,7 @@ def apply_steps(picture: np.ndarray, row: dict, steps: Iterable[Step]) -> np.nda
 
 
 def to_picture(pixels: pa.Buffer | bytes, size: Mapping[str, int]) -> np.ndarray:
-    return np.frombuffer(pixels, np.uint8).reshape(size["height"], size["width"], 3).transpose(2, 0, 1)
+    return np.frombuffer(pixels, np.uint8).reshape(size["height"], size["width"], 3).transpose(2, 0, 1).copy()
 
 
 def to_bytes(picture: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ from lesionlake.operators.images.frames import Step
 
 MODEL_SIZE = 300
 
-_BAND_ROWS = 64
+_BAND_ROWS = 32
 
 # One half, and enough more that an exact half is rounded up despite the error of single-precision sums.
 _HALF = 0.5001
@@ -26,11 +26,10 @@ class Resize(Step):
     antialias: bool = True
 
     def apply(self, picture, row):
-        values = picture.astype(np.float32, order="C")
-        if values.shape[1:] != (self.size, self.size):
-            values = self._along_rows(self._along_rows(values.swapaxes(1, 2)).swapaxes(1, 2))
+        columns = picture.astype(np.float32, order="C").swapaxes(1, 2)
+        values = self._along_rows(self._along_rows(columns).swapaxes(1, 2))
         values += _HALF
-        return np.floor(values, out=values)
+        return values.astype(np.uint8)
 
     def _along_rows(self, values: np.ndarray) -> np.ndarray:
         channels, old_size, width = values.shape
@@ -83,7 +82,7 @@ def _mirrored_neighbours(position: np.ndarray, size: int):
     """The two pixels around each position and the weight of the second, mirrored at the ends of the axis."""
     period = max(2 * size - 2, 1)
     folded = np.abs(position - period * np.rint(position / period))
-    lower = folded.astype(np.intp)
+    lower = folded.astype(np.int32)
     return lower, np.minimum(lower + 1, size - 1), folded - np.floor(folded)
 
 
@@ -98,12 +97,12 @@ class Rotate(Step):
         x, y = _turned_grid(picture.shape, self.degrees, width / 2, height / 2)
         left, right, rightward = _mirrored_neighbours(x, width)
         top, bottom, downward = _mirrored_neighbours(y, height)
-        values = picture.astype(np.float32, order="C").reshape(channels, -1)
+        values = np.ascontiguousarray(picture).reshape(channels, -1)
         turned = np.full(picture.shape, 0.5, np.float32)
         for line, line_weight in ((top * width, 1 - downward), (bottom * width, downward)):
             for column, column_weight in ((left, 1 - rightward), (right, rightward)):
                 turned += values.take(line + column, axis=1) * (line_weight * column_weight)
-        return np.floor(turned, out=turned)
+        return turned.astype(np.uint8)
 
 
 def _sample_or_black(picture: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -111,9 +110,12 @@ def _sample_or_black(picture: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.nd
     channels, height, width = picture.shape
     framed = np.zeros((channels, height + 2, width + 2), picture.dtype)
     framed[:, 1:-1, 1:-1] = picture
-    column = np.clip(x + 1.5, 0, width + 1).astype(np.int32)
-    line = np.clip(y + 1.5, 0, height + 1).astype(np.int32)
-    return framed.reshape(channels, -1).take(line * (width + 2) + column, axis=1)
+    place, line = (x + 1.5).astype(np.int32), (y + 1.5).astype(np.int32)
+    place.clip(0, width + 1, out=place)
+    line.clip(0, height + 1, out=line)
+    line *= width + 2
+    place += line
+    return framed.reshape(channels, -1).take(place, axis=1)
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from lesionlake.operators.images.color import gray_bytes
-from lesionlake.operators.images.filters import closed, dilated
+from lesionlake.operators.images.filters import closed, dilated, square
 from lesionlake.operators.images.frames import Step, apply_steps, to_bytes
 
 
@@ -19,7 +19,7 @@ class Blackhat(Step):
 
     def apply(self, picture, row):
         gray = gray_bytes(picture)
-        return closed(gray, [(self.size // 2, self.size // 2)]) - gray
+        return closed(gray, square(self.size)) - gray
 
 
 @dataclass(frozen=True)
@@ -29,7 +29,7 @@ class HairMask(Step):
     threshold: int = 10
 
     def apply(self, picture, row):
-        return dilated(picture > self.threshold, [(1, 1)])
+        return dilated(picture > self.threshold, square(3))
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,7 @@ def inpainted(picture: np.ndarray, hole: np.ndarray, radius: int) -> np.ndarray:
     extrapolation = np.vstack([np.ones_like(closeness), -offsets]).T
     sides = np.array([-1, 1, -stride, stride])
 
-    front = np.flatnonzero(np.pad(hole & dilated(~hole, [(0, 1), (1, 0)]), radius))
+    front = np.flatnonzero(np.pad(hole & dilated(~hole, (1, 3, 1)), radius))
     while front.size:
         left, right, above, below = arrival[front + sides[:, None]]
         across, down = np.minimum(left, right), np.minimum(above, below)

@@ -13,8 +13,8 @@ from lesionlake.operators.images.filters import Blur, closed, components, opened
 from lesionlake.operators.images.frames import Step, apply_steps
 from lesionlake.operators.images.records import Record
 
-# The 7x7 ellipse, whose rows are 1, 5, 7, 7, 7, 5 and 1 pixels wide.
-ELLIPSE = ((3, 0), (2, 2), (1, 3))
+# The row widths of the 7x7 ellipse.
+ELLIPSE = (1, 5, 7, 7, 7, 5, 1)
 
 
 class OtsuMask(Step):
@@ -90,9 +90,17 @@ def outer_regions(mask: np.ndarray) -> list[Region]:
 REGIONS = Record("regions", "ARRAY<STRUCT<area: DOUBLE, x: INT, y: INT, box_width: INT, box_height: INT>>", outer_regions)
 
 
+class FindRegions(Step):
+    """Note the regions of a photo's cleaned mask, for any number of `CropToLesion` steps to choose from."""
+
+    def apply(self, picture, row):
+        row["regions"] = outer_regions(apply_steps(picture, {}, CLEAN_MASK))
+        return picture
+
+
 @dataclass(frozen=True)
 class CropToLesion(Step):
-    """Crop to the padded box of the largest region whose share of the photo lies strictly within bounds.
+    """After `FindRegions`, crop to the padded box of the largest region whose share lies strictly within bounds.
 
     Smaller regions are freckles and larger ones lens rims. Without a region the photo stays whole (`fallback`).
     """
@@ -106,7 +114,7 @@ class CropToLesion(Step):
     def apply(self, picture, row):
         _, height, width = picture.shape
         smallest, largest = self.min_share * height * width, self.max_share * height * width
-        plausible = [r for r in outer_regions(apply_steps(picture, {}, CLEAN_MASK)) if smallest < r.area < largest]
+        plausible = [region for region in row["regions"] if smallest < region.area < largest]
         lesion = max(plausible, key=lambda region: region.area, default=Region(0, 0, 0, width, height))
         x, y = max(0, lesion.x - self.padding), max(0, lesion.y - self.padding)
         right, bottom = lesion.x + lesion.box_width + self.padding, lesion.y + lesion.box_height + self.padding

@@ -15,7 +15,7 @@ from lesionlake.operators.images.color import ColorJitter, EqualizeLighting, Ran
 from lesionlake.operators.images.frames import Step, run_branches, run_steps
 from lesionlake.operators.images.geometry import MODEL_SIZE, Flip, RandomRotate, RandomShear, RandomWindow, Resize
 from lesionlake.operators.images.hair import RemoveHair
-from lesionlake.operators.images.lesion import CROP_PRESETS
+from lesionlake.operators.images.lesion import CROP_PRESETS, FindRegions
 from lesionlake.operators.images.records import FRAME, PIXELS, TENSOR
 from lesionlake.operators.images.tensors import Normalize, RandomErase
 
@@ -82,7 +82,7 @@ def lesion_views(frames: DataFrame, records: Sequence[Step] = TENSOR, *, trainin
     In training the picture is augmented first, so that the edge channel matches the colours.
     """
     changes = LIGHT_CHANGES if training else ()
-    prepare = (CROP_PRESETS["tight"], EqualizeLighting(), Resize(), *changes)
+    prepare = (FindRegions(), CROP_PRESETS["tight"], EqualizeLighting(), Resize(), *changes)
     return run_steps(frames, [*prepare, PIXELS, Normalize(edge_channel=True), *records])
 
 
@@ -92,5 +92,5 @@ def dual_views(frames: DataFrame, records: Sequence[Step] = TENSOR, *, training:
     Hair removal and equalisation run once for both. In training each branch is augmented on its own.
     """
     finish = (*FRAME, Resize(), *(LIGHT_CHANGES if training else ()), Normalize(edge_channel=True), *records)
-    branches = {"whole": finish, "crop": (CROP_PRESETS["wide"], *finish)}
+    branches = {"whole": finish, "crop": (FindRegions(), CROP_PRESETS["wide"], *finish)}
     return run_branches(frames, [RemoveHair(), EqualizeLighting()], "branch", branches).fillna(0, ["x", "y"])

@@ -36,8 +36,8 @@ def count_as(column: str) -> Record:
 def _cell_means(picture: np.ndarray, cells: int) -> np.ndarray:
     """Per channel, the means of a grid of equal cells."""
     channels, height, width = picture.shape
-    strips = picture.reshape(channels, cells, height // cells, width).mean(axis=2)
-    return strips.reshape(channels, cells, cells, width // cells).mean(axis=3, dtype=np.float64)
+    strips = picture.reshape(channels, cells, -1, width).sum(axis=2, dtype=np.float32)
+    return strips.reshape(channels, cells, cells, -1).sum(axis=3, dtype=np.float64) * cells**2 / (height * width)
 
 
 def _layout_check(tensor: np.ndarray) -> float:

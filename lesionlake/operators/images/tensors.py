@@ -18,9 +18,6 @@ from lesionlake.operators.images.frames import Step
 CHANNEL_MEAN = (0.485, 0.456, 0.406)
 CHANNEL_DEVIATION = (0.229, 0.224, 0.225)
 
-_GAIN = 1 / (255 * np.array(CHANNEL_DEVIATION))
-_OFFSET = np.divide(CHANNEL_MEAN, CHANNEL_DEVIATION)
-
 Network = Callable[[np.ndarray], np.ndarray]
 
 
@@ -32,8 +29,11 @@ class Normalize(Step):
 
     def apply(self, picture, row):
         tensor = np.empty((3 + self.edge_channel, *picture.shape[1:]), np.float32)
-        for channel, values, gain, offset in zip(tensor, picture, _GAIN.tolist(), _OFFSET.tolist()):
-            np.subtract(values * gain, offset, out=channel)
+        for channel, values, mean, deviation in zip(tensor, picture, CHANNEL_MEAN, CHANNEL_DEVIATION):
+            # Counted in thousandths, the subtraction is exact even in single precision.
+            np.multiply(values, np.float32(1000), out=channel)
+            channel -= 255_000 * mean
+            channel *= 1 / (255_000 * deviation)
         if self.edge_channel:
             tensor[3] = FindEdges().apply(picture, {})
         return tensor

@@ -7,14 +7,14 @@ counts, and each way of choosing picks one row per group from it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lesionlake.functions.numbers import predicted_label, ratio
-from lesionlake.operators.curves import area_under_roc, cells_where
+from lesionlake.operators.curves import area_under_roc, cells_where, pairs_won
 from lesionlake.operators.metrics import CELLS, with_rates
 from lesionlake.operators.ordering import first_per_group
 
@@ -62,50 +62,63 @@ def as_tally(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return scored.selectExpr(*by, "score", "int(true_label = 1) AS positives", "int(true_label = 0) AS negatives")
 
 
-def grid_counts(tally: DataFrame, by: Sequence[str], grid: Grid = FINE_GRID) -> DataFrame:
-    """Add up a tally by the highest grid `point` that each score reaches. A single aggregation, so it streams."""
+def _with_grid_point(tally: DataFrame, grid: Grid) -> DataFrame:
+    """Add the highest grid `point` that each score reaches; below the grid, one less than its first point."""
     score_type = tally.schema["score"].dataType.simpleString()
     # Multiplying can land on the wrong side of a grid point, so the nearest thousandth is checked by comparing.
-    nearest = "int(rint(1000 * least(greatest(double(score), -1), 2)))"
-    reached = f"nearest - int(score < CAST(nearest / 1000 AS {score_type}))"
-    point = f"greatest(least(reached - pmod(reached - {grid.first}, {grid.step}), {grid.last}), {grid.first - 1})"
-    return (
-        tally.withColumn("nearest", F.expr(nearest))
-        .withColumn("reached", F.expr(reached))
-        .groupBy(*by, F.expr(f"{point} AS point"))
-        .agg(F.expr("struct(sum(positives) AS positives, sum(negatives) AS negatives) AS n"))
+    return tally.selectExpr(
+        "*",
+        "int(rint(1000 * least(greatest(double(score), -1), 2))) AS nearest",
+        f"nearest - int(score < CAST(nearest / 1000 AS {score_type})) AS reached",
+        f"reached - pmod(reached - {grid.first}, {grid.step}) AS stepped",
+        f"greatest(least(stepped, {grid.last}), {grid.first - 1}) AS point",
     )
 
 
-def sweep_counts(counts: DataFrame, by: Sequence[str], grid: Grid = FINE_GRID) -> DataFrame:
-    """From `grid_counts` to the sweep."""
-    every_point = (
+def grid_counts(tally: DataFrame, by: Sequence[str], grid: Grid = FINE_GRID) -> DataFrame:
+    """Add up a tally per grid interval. It is a single aggregation, so it also runs on a stream."""
+    totals = (F.expr("sum(positives) AS positives"), F.expr("sum(negatives) AS negatives"))
+    return _with_grid_point(tally, grid).groupBy(*by, "point").agg(*totals)
+
+
+def sweep_counts(counts: DataFrame, by: Sequence[str], grid: Grid = FINE_GRID, sums: Sequence[str] = ()) -> DataFrame:
+    """From `grid_counts` to the sweep. The group's total of each column in `sums` is repeated on its rows."""
+    at_or_above = Window.partitionBy(*by).orderBy(F.desc("thousandths")).rowsBetween(Window.unboundedPreceding, 0)
+    return (
         counts.groupBy(*by)
         .agg(
-            F.expr("map_from_entries(collect_list(struct(point, n))) AS filled"),
-            F.expr("sum(n.positives) AS n_positive"),
-            F.expr("sum(n.negatives) AS n_negative"),
+            F.expr("map_from_entries(collect_list(struct(point, struct(positives, negatives)))) AS filled"),
+            *[F.expr(f"sum({name}) AS {name}") for name in ("positives", "negatives", *sums)],
         )
         .withColumn("thousandths", F.expr(f"explode(sequence({grid.first}, {grid.last}, {grid.step}))"))
-        .withColumn("n", F.expr("try_element_at(filled, thousandths)"))
-    )
-    at_or_above = Window.partitionBy(*by).orderBy(F.desc("thousandths")).rowsBetween(Window.unboundedPreceding, 0)
-    return every_point.withColumns(
-        {
-            "tp": F.expr("sum(coalesce(n.positives, 0))").over(at_or_above),
-            "fp": F.expr("sum(coalesce(n.negatives, 0))").over(at_or_above),
-        }
-    ).selectExpr(
-        *by,
-        "thousandths",
-        "thousandths / 1000 AS threshold",
-        "tp",
-        "fp",
-        "n_positive - tp AS fn",
-        "n_negative - fp AS tn",
+        .withColumn("here", F.expr("try_element_at(filled, thousandths)"))
+        .withColumns(
+            {
+                "tp": F.expr("sum(coalesce(here.positives, 0))").over(at_or_above),
+                "fp": F.expr("sum(coalesce(here.negatives, 0))").over(at_or_above),
+            }
+        )
+        .selectExpr(
+            *by,
+            *sums,
+            "thousandths",
+            "thousandths / 1000 AS threshold",
+            "tp",
+            "fp",
+            "positives - tp AS fn",
+            "negatives - fp AS tn",
+        )
     )
 
 
+def sweep_with_auc(
+    tally: DataFrame, by: Sequence[str], grid: Grid = FINE_GRID, sums: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """The sweep with the group's `auc` and any `sums` on every row, all from a single pass over the tally."""
+    swept = sweep_counts(pairs_won(_with_grid_point(tally, grid), by, sums, ["point"]), by, grid, ["won", *(sums or {})])
+    return swept.withColumn("auc", ratio("won", F.expr("double(tp + fn) * (fp + tn)"))).drop("won")
+
+
 def precision_and_recall(swept: DataFrame, by: Sequence[str]) -> DataFrame:
     """The points of a sweep that predict at least one positive, with their precision and recall."""
     points = with_rates(swept.where("tp + fp > 0"))
@@ -167,5 +180,4 @@ def operating_points(tally: DataFrame, by: Sequence[str], threshold: float | Non
     if threshold is not None:
         cells = cells_where(predicted_label(F.col("score"), threshold) == 1)
         return with_rates(area_under_roc(tally, by, cells)).withColumn("threshold", F.lit(float(threshold)))
-    chosen = with_rates(best_recall(sweep_tally(tally, by), by))
-    return chosen.join(area_under_roc(tally, by).select(*by, "auc"), list(by))
+    return with_rates(best_recall(sweep_with_auc(tally, by), by))

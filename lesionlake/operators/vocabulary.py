@@ -1,7 +1,8 @@
 """The distinct training values of each category column, numbered in code point order.
 
 Categories are typed by hand and include free-text notes, so a vocabulary grows with the data. It therefore stays
-a table, and each column's share of it is broadcast only if it was measured to be small.
+a table. A column with few short values is encoded by a constant list, and any other by a join, which is
+broadcast only if the column's share of the table was measured to be small.
 """
 
 from __future__ import annotations
@@ -21,15 +22,19 @@ from lesionlake.workspace import materialize
 # Up to this many values are numbered by a plain window; more are sorted in ranges.
 MAX_WINDOW_VALUES = 100_000
 
+# The most values, and the longest one, that a column may have for a constant list to encode it.
+_MAX_LISTED_VALUES, _MAX_LISTED_LENGTH = 64, 100
+
 
 @dataclass(frozen=True)
 class CodeStats:
-    """A column's vocabulary in numbers: values, bytes, and the mean and deviation of the training rows' codes."""
+    """A column's vocabulary in brief: its size, the mean and deviation of its training codes, its first values."""
 
     size: int = 0
     n_bytes: int = 0
     center: float = 0.0
     scale: float = 1.0
+    listed: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -48,22 +53,29 @@ class Vocabulary:
 
     @classmethod
     def of_table(cls, table: DataFrame, columns: Sequence[str], missing_token: str) -> Vocabulary:
+        listable = f"slot < {_MAX_LISTED_VALUES} AND length(category) <= {_MAX_LISTED_LENGTH}"
         measured = table.groupBy("feature").agg(
             F.expr("count(*) AS size"),
             F.expr("sum(octet_length(category) + 64) AS n_bytes"),
             F.expr("sum(double(slot) * n) / sum(n) AS center"),
-            F.expr("sqrt(sum(double(slot) * slot * n) / sum(n) - pow(sum(double(slot) * n) / sum(n), 2)) AS scale"),
+            F.expr("if(size = 1, 1, sqrt(sum(double(slot) * slot * n) / sum(n) - center * center)) AS scale"),
+            F.expr(f"sort_array(collect_list(struct(slot, category)) FILTER (WHERE {listable})).category AS listed"),
         )
-        stats = {r.feature: CodeStats(r.size, r.n_bytes, r.center, r.scale or 1.0) for r in collect_summary(measured)}
+        stats = {feature: CodeStats(*numbers) for feature, *numbers in collect_summary(measured)}
         return cls(table, {column: stats.get(column, CodeStats()) for column in columns}, missing_token)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace each category by its slot. A value that training never saw gets the vocabulary's size."""
-        coded = fill_categories(rows, list(self.stats), self.missing_token)
+        coded, codes = fill_categories(rows, list(self.stats), self.missing_token), {}
         for column, stats in self.stats.items():
-            slots = self.table.where(F.col("feature") == column).selectExpr("category", f"slot AS _{column}_slot")
-            coded = lookup(coded, F.col(column), slots, "category", stats.n_bytes)
-        codes = {column: F.expr(f"coalesce(_{column}_slot, {stats.size})") for column, stats in self.stats.items()}
+            if len(stats.listed) == stats.size:
+                # A value that is not listed has position 0, which wraps around to the slot after the last.
+                position = F.array_position(F.lit(list(stats.listed)).cast("array<string>"), F.col(column))
+                codes[column] = F.pmod(position - 1, stats.size + 1).cast("int")
+            else:
+                slots = self.table.where(F.col("feature") == column).selectExpr("category", f"slot AS _{column}_slot")
+                coded = lookup(coded, F.col(column), slots, "category", stats.n_bytes)
+                codes[column] = F.expr(f"coalesce(_{column}_slot, {stats.size})")
         return coded.withColumns(codes).select(*rows.columns)
 
 

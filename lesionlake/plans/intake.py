@@ -23,20 +23,24 @@ from lesionlake.workspace import materialize, output_folder
 _VIEWABLE_EXTENSIONS = ("jpg", "jpeg", "png", "bmp")
 
 
+def _read_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spread_scan(read_table(spark, data_dir, name), "file_path")
+
+
 def scan_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All lines of a delivery of workbooks with varying headers, as one table of text.
 
     A damaged workbook gives no lines and is listed in `unreadable_workbooks`.
     """
     folder = output_folder(spark, "scan_workbooks", output_dir)
-    sheets = materialize(workbook_sheets(spread_scan(read_table(spark, data_dir, "workbook_files"), "file_path")))
+    sheets = materialize(workbook_sheets(_read_files(spark, data_dir, "workbook_files")))
     write_csv(unreadable_workbooks(sheets).hint("rebalance"), f"{folder}/unreadable_workbooks")
     return metadata_lines(sheets)
 
 
 def validate_split_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per exported split CSV: whether it can be loaded, and where its label and photo path would come from."""
-    layouts = inspect_layouts(csv_sheets(read_table(spark, data_dir, "split_files")))
+    layouts = inspect_layouts(csv_sheets(_read_files(spark, data_dir, "split_files")))
     return layouts.select("file_path", "status", "label_source", "path_source", "n_rows", "n_features")
 
 
@@ -47,7 +51,7 @@ def load_split_files(spark: SparkSession, data_dir: str, output_dir: str | None
     and negative rows per split to `resolution_counts`.
     """
     folder = output_folder(spark, "load_split_files", output_dir)
-    layouts = materialize(inspect_layouts(csv_sheets(read_table(spark, data_dir, "split_files"))))
+    layouts = materialize(inspect_layouts(csv_sheets(_read_files(spark, data_dir, "split_files"))))
     photos = read_table(spark, data_dir, "photo_files")
     repaired = materialize(matching.repair_paths(coerce_numerics(labelled_rows(layouts)), photos, "raw_path"))
     loaded = repaired.where("photo_path IS NOT NULL")
@@ -67,7 +71,7 @@ def file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every picture file as RGB pixels, with a checksum where decoding is exact. Unreadable files are flagged."""
-    files = spread_scan(read_table(spark, data_dir, "photo_files"), "file_path")
+    files = _read_files(spark, data_dir, "photo_files")
     pictures = decode_pictures(files.where(is_picture("file_path")).select("file_path", "file_bytes"))
     return pictures.withColumn("lossless_sha256", F.expr("if(file_format = 'jpeg', NULL, sha2(pixels, 256))"))
 

@@ -12,7 +12,15 @@ from lesionlake.operators.images.filters import Blur
 from lesionlake.operators.images.frames import Aside, complete_frames, run_branches, run_steps
 from lesionlake.operators.images.geometry import Flip, RandomShear, RandomWindow, Resize, Rotate
 from lesionlake.operators.images.hair import Blackhat, HairMask, RemoveHair
-from lesionlake.operators.images.lesion import CLEAN_MASK, CROP_PRESETS, RAW_MASK, REGIONS, FillGaps, RemoveSpecks
+from lesionlake.operators.images.lesion import (
+    CLEAN_MASK,
+    CROP_PRESETS,
+    RAW_MASK,
+    REGIONS,
+    FillGaps,
+    FindRegions,
+    RemoveSpecks,
+)
 from lesionlake.operators.images.recipes import STANDARD_JITTER
 from lesionlake.operators.images.records import FRAME, MEAN_VALUE, PIXELS, count_as, pixels_as
 from lesionlake.operators.images.variants import render_variants
@@ -99,7 +107,7 @@ def image_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_auto_crop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every photo cropped to its lesion under each preset, or left whole where none is found."""
     presets = {name: (crop, PIXELS) for name, crop in CROP_PRESETS.items()}
-    return run_branches(read_frames(spark, data_dir), [], "preset", presets).drop("height", "width")
+    return run_branches(read_frames(spark, data_dir), [FindRegions()], "preset", presets).drop("height", "width")
 
 
 def image_auto_canny(spark: SparkSession, data_dir: str) -> DataFrame:

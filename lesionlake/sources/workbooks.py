@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lesionlake.columns import SHEET_COLUMNS
 from lesionlake.sources.sheets import heading_of, sheet_lines
@@ -13,8 +12,7 @@ from lesionlake.sources.sheets import heading_of, sheet_lines
 
 def metadata_lines(sheets: DataFrame, columns: Sequence[str] = SHEET_COLUMNS) -> DataFrame:
     """`file_path`, `row_no` and the given columns as text, for every line with a value in any of them."""
-    lines = sheet_lines(sheets, {column: heading_of(column) for column in columns})
-    return lines.where(F.coalesce(*columns).isNotNull())
+    return sheet_lines(sheets, {column: heading_of(column) for column in columns}).where("NOT blank").drop("blank")
 
 
 def unreadable_workbooks(sheets: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def stream_scoring(
     layers = read_table(spark, data_dir, "checkpoint_layers")
     models, examples = classifiers_and_examples(spark, data_dir, layers, ["bounded"])
     pooled = distinct_embeddings(stream_table(spark, data_dir, "feature_maps").where("branch = 'whole'"))
-    views = pooled.join(materialize(examples.select("example_id", "metadata")), "example_id")
+    views = pooled.join(materialize(examples.select("example_id", "metadata")).hint("merge"), "example_id")
     scores = score_views(views.withColumnRenamed("embedding", "whole"), models).selectExpr(
         "checkpoint_id", "example_id", "view_no", "sound", f"coalesce(probability, {NEUTRAL_SCORE}) AS score"
     )
