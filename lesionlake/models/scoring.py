@@ -18,7 +18,11 @@ from lesionlake.execution import spread
 from lesionlake.functions.numbers import NEUTRAL_SCORE, sigmoid
 from lesionlake.models.fusion import ARCHITECTURES, Model
 from lesionlake.models.layers import Pass
+from lesionlake.operators.images.frames import attach_frames
+from lesionlake.operators.images.recipes import expand_views
+from lesionlake.operators.images.tensors import Embed
 from lesionlake.operators.pooling import view_embeddings
+from lesionlake.sources.pictures import decode_pictures
 from lesionlake.workspace import ship_package
 
 # Rows per matrix product: enough to amortise the call, few enough for the layers' outputs to stay in cache.
@@ -32,6 +36,18 @@ def example_views(examples: DataFrame, maps: DataFrame, kinds: Iterable[str]) ->
     return spread(examples, "example_id").join(views.hint("merge"), "example_id", "left")
 
 
+def photo_views(examples: DataFrame, photos: DataFrame, backbone: Model, n_views: int) -> DataFrame:
+    """The views of examples whose `image_path` is a photo file, with `readable`. Unreadable photos give empty views.
+
+    A photo is decoded and embedded once, however many examples share it.
+    """
+    wanted = examples.select("image_path").distinct()
+    files = attach_frames(wanted, photos.selectExpr("file_path AS image_path", "file_bytes"), "image_path")
+    views = expand_views(decode_pictures(files), [Embed(backbone.network)], n_views, "image_path")
+    embedded = views.selectExpr("image_path", "readable", "view_no", "embedding AS whole")
+    return examples.join(embedded.hint("merge"), "image_path")
+
+
 def image_input(kind: str) -> Column:
     """The embedding that a kind of model takes; null where it cannot use the view.
 
@@ -77,10 +93,9 @@ def score_views(views: DataFrame, models: Mapping[int, Model]) -> DataFrame:
     ship_package(views.sparkSession)
     entries = [part for checkpoint_id, model in models.items() for part in (F.lit(checkpoint_id), _margin(model))]
     return (
-        views.withColumn("margins", F.create_map(*entries).cast("map<bigint, double>"))
-        .select("*", F.explode("margins").alias("checkpoint_id", "margin"))
+        views.select("*", F.explode(F.create_map(*entries).cast("map<bigint, double>")).alias("checkpoint_id", "margin"))
         .withColumn("probability", sigmoid(F.col("margin")))
-        .drop("margins", "whole", "crop", "metadata")
+        .drop("whole", "crop", "metadata")
     )
 
 

@@ -4,37 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lesionlake.columns import IN_TRAIN
 from lesionlake.models.recipes import AFFINE_FOCAL, LATE_FUSION, MIXED_BATCHES, Recipe
 from lesionlake.operators.images.frames import complete_frames
 from lesionlake.operators.images.mixing import Blend, PasteBox, mix_frames, plan_cutmix, plan_mixup
 from lesionlake.operators.images.records import BLOCK_MEANS
 from lesionlake.operators.sampling import cut_batches, draw_epochs, pair_within_batches, schedule_mixing, shuffle_epochs
+from lesionlake.plans.shared import read_train_labels
 from lesionlake.sources.tables import read_table
 
 _MIXED_PAIR = ("example_id", "true_label", "batch_no", "partner_id")
 _MIXED_RESULT = ("lam", "soft_label", "block_means")
 
 
-def _train_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "split_rows").where(IN_TRAIN).select("example_id", "true_label")
-
-
 def balanced_resample(spark: SparkSession, data_dir: str, recipe: Recipe = AFFINE_FOCAL) -> DataFrame:
     """Epochs of draws with replacement in which both classes are equally likely."""
-    draws = draw_epochs(_train_examples(spark, data_dir), recipe.epochs, recipe.balance, recipe.draw_percent)
+    draws = draw_epochs(read_train_labels(spark, data_dir), recipe.epochs, recipe.balance, recipe.draw_percent)
     return draws.selectExpr("epoch", "position AS draw_no", "example_id", "true_label")
 
 
 def shuffle_batches(spark: SparkSession, data_dir: str, recipe: Recipe = LATE_FUSION) -> DataFrame:
     """The training examples in a new order for each epoch, cut into batches."""
-    shuffled = shuffle_epochs(_train_examples(spark, data_dir), recipe.epochs)
+    shuffled = shuffle_epochs(read_train_labels(spark, data_dir), recipe.epochs)
     return cut_batches(shuffled, recipe.batch_size).select("epoch", "batch_no", "slot", "batch_size", "example_id")
 
 
 def epoch_batch_plan(spark: SparkSession, data_dir: str, recipe: Recipe = MIXED_BATCHES) -> DataFrame:
     """All epochs of the main model: partly rebalanced draws, their batches, mixing modes and partners."""
-    draws = draw_epochs(_train_examples(spark, data_dir), recipe.epochs, recipe.balance, recipe.draw_percent)
+    draws = draw_epochs(read_train_labels(spark, data_dir), recipe.epochs, recipe.balance, recipe.draw_percent)
     paired = pair_within_batches(cut_batches(draws, recipe.batch_size), ["epoch", "batch_no"])
     return schedule_mixing(paired, recipe.mixing).select(
         "epoch", "batch_no", "slot", "example_id", "true_label", "mix_mode", "partner_slot", "partner_id"
@@ -44,7 +40,7 @@ def epoch_batch_plan(spark: SparkSession, data_dir: str, recipe: Recipe = MIXED_
 def _framed_examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The training examples that have a complete frame, and all complete frames."""
     frames = complete_frames(read_table(spark, data_dir, "photo_frames"))
-    return _train_examples(spark, data_dir).join(frames.select("example_id"), "example_id", "left_semi"), frames
+    return read_train_labels(spark, data_dir).join(frames.select("example_id"), "example_id", "left_semi"), frames
 
 
 def cutmix(spark: SparkSession, data_dir: str) -> DataFrame:

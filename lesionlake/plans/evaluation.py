@@ -8,9 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lesionlake.columns import IN_TEST
 from lesionlake.execution import concurrently
-from lesionlake.models.checkpoints import select_checkpoints
 from lesionlake.models.fusion import ARCHITECTURES
 from lesionlake.operators.averaging import by_pass
 from lesionlake.operators.comparison import BLEND_MEMBER_NO, with_best_member
@@ -18,10 +16,9 @@ from lesionlake.operators.curves import precision_recall_points, roc_points, tal
 from lesionlake.operators.images.recipes import N_VIEWS
 from lesionlake.operators.metrics import CELLS, RATES, histogram, with_predictions
 from lesionlake.operators.thresholds import operating_points, precision_and_recall, sweep_tally
-from lesionlake.plans.scoring import classifiers_and_examples, score_feature_maps, score_photos
+from lesionlake.plans.shared import Classifiers
 from lesionlake.sinks.csv_files import write_csv_by, write_sorted_csv
 from lesionlake.sinks.reports import write_report
-from lesionlake.sources.tables import read_table
 from lesionlake.workspace import materialize, output_folder
 
 EVALUATED_KINDS = ("affine", "dual", "bounded")
@@ -29,25 +26,13 @@ EVALUATED_KINDS = ("affine", "dual", "bounded")
 _PASS = ["checkpoint_id", "pass_name"]
 
 
-def _score_test_maps(
-    spark: SparkSession, data_dir: str, layers: DataFrame, kinds: Sequence[str], n_views: int | None = None
-) -> tuple[list[int], DataFrame]:
-    """The ids of the checkpoints, and their scores for every test example."""
-    models, examples = classifiers_and_examples(spark, data_dir, layers, kinds)
-    test = examples.where(IN_TEST).select("example_id", "split", "true_label", "image_path", "metadata")
-    test_ids = read_table(spark, data_dir, "split_rows").where(IN_TEST).select("example_id")
-    maps = read_table(spark, data_dir, "feature_maps").join(test_ids, "example_id", "left_semi")
-    if n_views is not None:
-        maps = maps.where(F.col("view_no") < n_views)
-    return list(models), score_feature_maps(test, maps, models)
-
-
 def evaluate_checkpoint(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
     checkpoint_ids: Sequence[int] = (),
+    experiment_dir: str | None = None,
     n_views: int | None = None,
     threshold: float | None = None,
     from_photos: bool = False,
@@ -59,21 +44,22 @@ def evaluate_checkpoint(
 
     Args:
         checkpoint_ids: the models to evaluate; by default all whose metadata gates the image features.
+        experiment_dir: the output folder of a training job, to evaluate its model instead.
         n_views: how many views to average; by default all. With one, there is only the clean pass.
         threshold: a fixed threshold, in place of the best one under the precision floor.
         from_photos: embed the photo files instead of reading stored feature maps.
     """
     folder = output_folder(spark, "evaluate_checkpoint", output_dir)
-    layers = read_table(spark, data_dir, "checkpoint_layers")
-    kinds = list(ARCHITECTURES if checkpoint_ids else EVALUATED_KINDS)
-    if from_photos:
-        kinds = [kind for kind in kinds if not ARCHITECTURES[kind].with_crop]
-    if checkpoint_ids:
-        layers = select_checkpoints(layers, checkpoint_ids, kinds)
+    if experiment_dir:
+        classifiers = Classifiers.from_experiment(spark, data_dir, experiment_dir)
+    else:
+        kinds = ARCHITECTURES if checkpoint_ids else EVALUATED_KINDS
+        usable = [kind for kind in kinds if not (from_photos and ARCHITECTURES[kind].with_crop)]
+        classifiers = Classifiers.from_table(spark, data_dir, usable, checkpoint_ids)
     if from_photos:
-        scores = score_photos(spark, data_dir, layers, kinds, n_views or N_VIEWS, folder)
+        scores = classifiers.score_test_photos(n_views or N_VIEWS, folder)
     else:
-        _, scores = _score_test_maps(spark, data_dir, layers, kinds, n_views)
+        scores = classifiers.score_test_maps(n_views)
 
     scored = by_pass(scores).select(*_PASS, "example_id", "image_path", "true_label", "score")
     scored = materialize(scored.where("pass_name = 'single'") if n_views == 1 else scored)
@@ -105,11 +91,12 @@ def evaluate_ensemble(spark: SparkSession, data_dir: str, output_dir: str | None
     Writes a `report` with each one's gain over the best member, and each one's threshold `sweep`.
     """
     folder = output_folder(spark, "evaluate_ensemble", output_dir)
-    ids, scores = _score_test_maps(spark, data_dir, read_table(spark, data_dir, "checkpoint_layers"), ["bounded"])
-    own_no = F.array_position(F.lit(ids).cast("array<bigint>"), F.col("checkpoint_id")).cast("int")
+    members = Classifiers.from_table(spark, data_dir, ["bounded"])
+    own_no = F.array_position(F.lit(list(members.models)).cast("array<bigint>"), F.col("checkpoint_id")).cast("int")
     by = ["split", "member_no"]
     scored = (
-        scores.withColumn("member_no", F.explode(F.array(F.lit(BLEND_MEMBER_NO), own_no)))
+        members.score_test_maps()
+        .withColumn("member_no", F.explode(F.array(F.lit(BLEND_MEMBER_NO), own_no)))
         .groupBy(*by, "example_id", "true_label")
         .agg(F.expr("float(avg(tta_score)) AS score"))
     )

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lesionlake.execution import spread_scan
 from lesionlake.operators.images.color import EqualizeLighting, Gray, RandomGamma
 from lesionlake.operators.images.edges import FindEdges
 from lesionlake.operators.images.filters import Blur
-from lesionlake.operators.images.frames import Aside, complete_frames, run_branches, run_steps
+from lesionlake.operators.images.frames import Aside, run_branches, run_steps
 from lesionlake.operators.images.geometry import Flip, RandomShear, RandomWindow, Resize, Rotate
 from lesionlake.operators.images.hair import Blackhat, HairMask, RemoveHair
 from lesionlake.operators.images.lesion import (
@@ -24,17 +23,12 @@ from lesionlake.operators.images.lesion import (
 from lesionlake.operators.images.recipes import STANDARD_JITTER
 from lesionlake.operators.images.records import FRAME, MEAN_VALUE, PIXELS, count_as, pixels_as
 from lesionlake.operators.images.variants import render_variants
+from lesionlake.plans.shared import read_frames
 from lesionlake.sinks.csv_files import write_csv
 from lesionlake.sinks.png_files import WritePng
-from lesionlake.sources.tables import read_table
 from lesionlake.workspace import output_folder, qualified_uri
 
 
-def read_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete frames, in enough partitions to keep all cores busy."""
-    return spread_scan(complete_frames(read_table(spark, data_dir, "photo_frames")), "example_id")
-
-
 def image_resize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every photo at the model's input size, resized bilinearly with antialiasing."""
     return run_steps(read_frames(spark, data_dir), [Resize(), *FRAME, MEAN_VALUE])

@@ -17,23 +17,17 @@ from lesionlake.operators.cleaning import fill_categories
 from lesionlake.operators.comparison import pass_gains, rank_runs
 from lesionlake.operators.metrics import CELLS
 from lesionlake.operators.thresholds import operating_points
+from lesionlake.plans.shared import RUN_SPLIT, read_scores
 from lesionlake.sinks.csv_files import read_csv, write_csv_by
 from lesionlake.sinks.reports import write_report
 from lesionlake.sources.tables import read_table
 from lesionlake.workspace import materialize, output_folder
 
-RUN_SPLIT = ("run_id", "split")
-
 PREDICTIONS_SCHEMA = """
     example_id BIGINT, image_path STRING, true_label INT, score FLOAT, pred_label INT, run_id BIGINT, split STRING
 """
 
 
-def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One `score` per run and example."""
-    return averaging.example_scores(read_table(spark, data_dir, "view_scores"))
-
-
 def _read_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.tally_scores(read_scores(spark, data_dir), RUN_SPLIT)
 

@@ -12,6 +12,7 @@ from lesionlake.operators.cleaning import coerce_numerics, fill_categories
 from lesionlake.operators.imputation import fill_from, fit_scalings
 from lesionlake.operators.matching import search_index, triage_lines
 from lesionlake.operators.splitting import split_by_group, split_by_hash, split_sizes
+from lesionlake.plans.shared import read_train_labels
 from lesionlake.sinks.csv_files import write_csv, write_csv_by
 from lesionlake.sources.tables import read_table
 from lesionlake.workspace import materialize, output_folder
@@ -68,10 +69,9 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two kinds of class weights that the losses use, from the training split."""
-    return loss_weights(read_table(spark, data_dir, "split_rows").where(IN_TRAIN))
+    return loss_weights(read_train_labels(spark, data_dir))
 
 
 def sample_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training example's sampling weight under full and under partial rebalancing."""
-    train = read_table(spark, data_dir, "split_rows").where(IN_TRAIN)
-    return with_sampling_weights(train.select("example_id", "true_label"))
+    return with_sampling_weights(read_train_labels(spark, data_dir))

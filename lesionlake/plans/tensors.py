@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lesionlake.operators.images import recipes, records
 from lesionlake.operators.images.frames import Step, run_steps
 from lesionlake.operators.images.tensors import Normalize, RandomErase
-from lesionlake.plans.photos import read_frames
+from lesionlake.plans.shared import read_frames
 
 _VIEW_DRAWS = ("hflip", "vflip", "angle", "brightness", "contrast", "saturation", "step_order")
 _LIGHT_DRAWS = ("hflip", "angle", "brightness", "contrast", "step_order", "gamma")

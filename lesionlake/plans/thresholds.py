@@ -18,7 +18,7 @@ from lesionlake.operators.thresholds import (
     precision_and_recall,
     sweep,
 )
-from lesionlake.plans.runs import RUN_SPLIT, read_scores
+from lesionlake.plans.shared import RUN_SPLIT, read_scores
 
 _RUN = ["run_id"]
 

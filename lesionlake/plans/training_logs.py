@@ -5,30 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lesionlake.columns import IN_TRAIN
 from lesionlake.functions.losses import FOCAL_PRESETS, balanced_loss, smoothed_loss
 from lesionlake.operators import epochs, history
 from lesionlake.operators.balancing import class_sizes
 from lesionlake.operators.epochs import EPOCH_SPLIT
+from lesionlake.plans.shared import read_train_labels
 from lesionlake.sinks.csv_files import write_sorted_csv
 from lesionlake.sources.tables import read_table
 from lesionlake.workspace import materialize, output_folder
 
 
-def _train_class_sizes(spark: SparkSession, data_dir: str) -> dict[int, int]:
-    return class_sizes(read_table(spark, data_dir, "split_rows").where(IN_TRAIN))
-
-
 def smoothed_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, epoch and split, the main model's loss: class-weighted and smoothed, on the mixed labels."""
     margins = epochs.logged_margins(read_table(spark, data_dir, "epoch_logits"), "soft_label")
-    return epochs.mean_losses(margins, {"loss": smoothed_loss(_train_class_sizes(spark, data_dir))})
+    return epochs.mean_losses(margins, {"loss": smoothed_loss(class_sizes(read_train_labels(spark, data_dir)))})
 
 
 def balanced_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, epoch and split, the baseline's loss: class-balanced, and normalised within each batch."""
     margins = epochs.logged_margins(read_table(spark, data_dir, "epoch_logits"))
-    return epochs.batch_weighted_loss(margins, balanced_loss(_train_class_sizes(spark, data_dir)))
+    return epochs.batch_weighted_loss(margins, balanced_loss(class_sizes(read_train_labels(spark, data_dir))))
 
 
 def focal_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +37,7 @@ def focal_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def epoch_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The per-epoch history of each run, which is also written to `history`, one CSV file per run."""
     folder = output_folder(spark, "epoch_summary", output_dir)
-    loss = smoothed_loss(_train_class_sizes(spark, data_dir))
+    loss = smoothed_loss(class_sizes(read_train_labels(spark, data_dir)))
     summary = materialize(epochs.summarize_epochs(read_table(spark, data_dir, "epoch_logits"), loss))
     write_sorted_csv(summary, f"{folder}/history", ["run_id"], ["epoch"])
     return summary

@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lesionlake.workspace import qualified_uri
 
+_SCHEME_AND_HOST = "^[^/]+:(//[^/]*)?"
+
 
 def read_folder(spark: SparkSession, root: str) -> DataFrame:
     """`file_path` relative to `root`, `file_bytes` and `modified_at` of the files at any depth.
 
     Contents are read only if they are selected. Spark passes over empty files and names that start with '_' or '.'.
     """
-    prefix = unquote(qualified_uri(spark, root)).rstrip("/") + "/"
+    prefix = unquote(urlsplit(qualified_uri(spark, root)).path).rstrip("/") + "/"
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     return files.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
+        F.substr(F.regexp_replace("path", _SCHEME_AND_HOST, ""), F.lit(len(prefix) + 1)).alias("file_path"),
         F.col("content").alias("file_bytes"),
         F.col("modificationTime").alias("modified_at"),
     )

@@ -16,10 +16,9 @@ from lesionlake.operators import history
 from lesionlake.operators.metrics import CELLS, with_predictions
 from lesionlake.operators.pooling import distinct_embeddings
 from lesionlake.operators.thresholds import as_tally, best_recall, grid_counts, sweep_counts
-from lesionlake.plans.runs import RUN_SPLIT
-from lesionlake.plans.scoring import classifiers_and_examples
+from lesionlake.plans.shared import RUN_SPLIT, Classifiers
 from lesionlake.sinks.tables import KeyedTable
-from lesionlake.sources.tables import read_table, stream_table
+from lesionlake.sources.tables import stream_table
 from lesionlake.streaming.runner import StreamRun
 from lesionlake.workspace import materialize, output_folder
 
@@ -39,10 +38,10 @@ def stream_scoring(
     Features and weights are fixed before the stream starts. An unsound map gets the neutral score.
     """
     run = StreamRun(output_folder(spark, "stream_scoring", output_dir), interval)
-    layers = read_table(spark, data_dir, "checkpoint_layers")
-    models, examples = classifiers_and_examples(spark, data_dir, layers, ["bounded"])
+    classifiers = Classifiers.from_table(spark, data_dir, ["bounded"])
+    models, metadata = classifiers.checked(), materialize(classifiers.examples.select("example_id", "metadata"))
     pooled = distinct_embeddings(stream_table(spark, data_dir, "feature_maps").where("branch = 'whole'"))
-    views = pooled.join(materialize(examples.select("example_id", "metadata")).hint("merge"), "example_id")
+    views = pooled.join(metadata.hint("merge"), "example_id")
     scores = score_views(views.withColumnRenamed("embedding", "whole"), models).selectExpr(
         "checkpoint_id", "example_id", "view_no", "sound", f"coalesce(probability, {NEUTRAL_SCORE}) AS score"
     )
