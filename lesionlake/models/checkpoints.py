@@ -39,7 +39,8 @@ def load_models(layers: DataFrame, kinds: Sequence[str]) -> dict[int, Model]:
     models: dict[int, Model] = {}
     for row in sorted(wanted.collect(), key=lambda row: (row.checkpoint_id, row.layer)):
         matrix, biases = np.array(row.weights, np.float32), np.array(row.biases, np.float32)
-        if matrix.size != row.n_out * row.n_in or biases.size != row.n_out or not np.isfinite([*matrix, *biases]).all():
+        is_whole = (matrix.size, biases.size) == (row.n_out * row.n_in, row.n_out)
+        if not (is_whole and np.isfinite(matrix).all() and np.isfinite(biases).all()):
             raise CheckpointError(f"checkpoint {row.checkpoint_id}: layer {row.layer} is not whole and finite")
         model = models.setdefault(row.checkpoint_id, Model(row.kind, {}))
         model.weights[row.layer] = (matrix.reshape(row.n_out, row.n_in), biases)
@@ -76,7 +77,9 @@ def check_layers(models: Mapping[int, Model], n_channels: int, n_metadata: int)
 
 def save_model(spark: SparkSession, model: Model, folder: str, **facts: float) -> None:
     """Replace the checkpoint in `folder`. `facts`, such as the epoch and threshold, become further columns."""
-    rows = [(0, model.kind, name, *matrix.shape, matrix.ravel(), biases) for name, (matrix, biases) in model.weights.items()]
+    rows = [
+        (0, model.kind, name, *matrix.shape, matrix.ravel(), biases) for name, (matrix, biases) in model.weights.items()
+    ]
     layers = local_table(spark, rows, SCHEMAS["checkpoint_layers"]).coalesce(1)
     layers.withColumns({name: F.lit(value) for name, value in facts.items()}).write.parquet(folder, mode="overwrite")
 

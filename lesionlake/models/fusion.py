@@ -114,8 +114,11 @@ class Model:
 
     @property
     def n_channels(self) -> int:
-        """The width of the backbone's embedding."""
-        return len(self.weights[BACKBONE_LAYER][1])
+        """The width of one branch's embedding: what a backbone gives, or what a classifier takes."""
+        if self.kind == BACKBONE_KIND:
+            return len(self.weights[BACKBONE_LAYER][1])
+        appended = len(self.weights["meta2"][1]) if self.architecture.meta else 0
+        return (self.weights["head1"][0].shape[1] - appended) // (1 + self.architecture.with_crop)
 
     def network(self) -> Callable[[np.ndarray], np.ndarray]:
         """The loader of the backbone, as `Embed` takes it."""
@@ -138,7 +141,8 @@ def patches_of(tensor: np.ndarray, matrix: np.ndarray) -> np.ndarray:
 def fresh_model(kind: str, n_image: int, n_metadata: int, widths: Mapping[str, int], seed: int) -> Model:
     """Small uniform weights, except that normalisation and the gate start out changing nothing."""
     architecture, random = ARCHITECTURES[kind], np.random.default_rng(seed)
-    drawn = {layer.name for layer in (*architecture.gate[:-1], *architecture.meta, *architecture.head) if isinstance(layer, Dense)}
+    layers = (*architecture.gate[:-1], *architecture.meta, *architecture.head)
+    drawn = {layer.name for layer in layers if isinstance(layer, Dense)}
     gate_ends = {layer.name for layer in architecture.gate[-1:]}
     weights = {}
     for name, (n_out, n_in) in architecture.shapes(n_image, n_metadata, widths).items():

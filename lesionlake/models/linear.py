@@ -18,7 +18,9 @@ from lesionlake.models.fusion import Model
 WEIGHT_PENALTY = 0.00005
 
 
-def fit_linear(train: DataFrame, class_sizes: Mapping[int, int], penalty: float = WEIGHT_PENALTY) -> tuple[Model, float]:
+def fit_linear(
+    train: DataFrame, class_sizes: Mapping[int, int], penalty: float = WEIGHT_PENALTY
+) -> tuple[Model, float]:
     """Fit to convergence on the array `inputs` and `true_label`. Returns the model and the objective it reaches."""
     weight = balanced_loss(class_sizes).weight(F.col("true_label"))
     rows = train.select(array_to_vector(F.col("inputs")).alias("features"), "true_label", weight.alias("weight"))

@@ -1,0 +1,32 @@
+"""Using a pretrained image network, exported to ONNX, as the backbone. Executors need `onnxruntime`."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import SparkSession
+
+from lesionlake.execution import collect_summary
+from lesionlake.models.checkpoints import CheckpointError
+from lesionlake.operators.images.tensors import Network
+
+MAX_MODEL_BYTES = 512 * 2**20
+
+
+def onnx_backbone(spark: SparkSession, path: str) -> Callable[[], Network]:
+    """A loader for `Embed`. The model takes a batch of tensors and gives a batch of feature maps or embeddings."""
+    file = spark.read.format("binaryFile").load(path)
+    if [row.length <= MAX_MODEL_BYTES for row in collect_summary(file.select("length"))] != [True]:
+        raise CheckpointError(f"{path} must be a single file of at most {MAX_MODEL_BYTES} bytes")
+    model = spark.sparkContext.broadcast(bytes(file.first().content))
+
+    def load() -> Network:
+        import onnxruntime
+
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1
+        session = onnxruntime.InferenceSession(model.value, options)
+        input_name = session.get_inputs()[0].name
+        return lambda tensor: session.run(None, {input_name: tensor[None]})[0][0]
+
+    return load

@@ -29,10 +29,10 @@ from lesionlake.workspace import ship_package
 _CHUNK_ROWS = 128
 
 
-def example_views(examples: DataFrame, maps: DataFrame, kinds: Iterable[str]) -> DataFrame:
+def example_views(examples: DataFrame, maps: DataFrame, kinds: Iterable[str], n_channels: int) -> DataFrame:
     """The views of each example, from stored feature maps. An example without any keeps one empty view."""
     with_crop = any(ARCHITECTURES[kind].with_crop for kind in kinds)
-    views = view_embeddings(maps, ("whole", "crop") if with_crop else ("whole",))
+    views = view_embeddings(maps, ("whole", "crop") if with_crop else ("whole",), n_channels)
     return spread(examples, "example_id").join(views.hint("merge"), "example_id", "left")
 
 
@@ -92,8 +92,9 @@ def score_views(views: DataFrame, models: Mapping[int, Model]) -> DataFrame:
     """
     ship_package(views.sparkSession)
     entries = [part for checkpoint_id, model in models.items() for part in (F.lit(checkpoint_id), _margin(model))]
+    margins = F.create_map(*entries).cast("map<bigint, double>")
     return (
-        views.select("*", F.explode(F.create_map(*entries).cast("map<bigint, double>")).alias("checkpoint_id", "margin"))
+        views.select("*", F.explode(margins).alias("checkpoint_id", "margin"))
         .withColumn("probability", sigmoid(F.col("margin")))
         .drop("whole", "crop", "metadata")
     )

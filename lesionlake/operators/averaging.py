@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from lesionlake.functions.numbers import finite_or_null, usable_score
 
 SCORED_EXAMPLE = ("run_id", "example_id", "split", "true_label")
+BLEND_MEMBER_NO = 0
 
+_BLENDED_EXAMPLE = ("ensemble_id", "example_id", "split", "true_label")
 _BLOCK_BITS = 3
 _BLOCK_SLOTS = tuple(f"view_{slot}" for slot in range(1 << _BLOCK_BITS))
 
@@ -68,23 +70,39 @@ def by_pass(averaged: DataFrame, score_type: str = "float") -> DataFrame:
     return averaged.selectExpr("*", passes).drop("single_score", "tta_score")
 
 
-def blend_ensembles(scores: DataFrame, runs: DataFrame) -> DataFrame:
-    """The weighted sum of the members' scores, for the examples that every member of an ensemble scored."""
+def _member_scores(scores: DataFrame, runs: DataFrame) -> DataFrame:
+    """The scores of runs that belong to an ensemble, with its `n_members` and the run's `member_no` from 1."""
+    ensemble = Window.partitionBy("ensemble_id")
     members = runs.where("ensemble_id IS NOT NULL").select(
         "run_id",
         "ensemble_id",
         "weight",
-        F.count("*").over(Window.partitionBy("ensemble_id")).cast("int").alias("n_members"),
+        F.count("*").over(ensemble).cast("int").alias("n_members"),
+        F.row_number().over(ensemble.orderBy("run_id")).alias("member_no"),
     )
+    return scores.join(members, "run_id")
+
+
+def blend_ensembles(scores: DataFrame, runs: DataFrame) -> DataFrame:
+    """The weighted sum of the members' scores, for the examples that every member of an ensemble scored."""
     return (
-        scores.join(members, "run_id")
-        .groupBy("ensemble_id", "example_id", "split", "true_label", "n_members")
+        _member_scores(scores, runs)
+        .groupBy(*_BLENDED_EXAMPLE, "n_members")
         .agg(F.expr("sum(weight * score) AS score"), F.expr("count(*) AS n_scored"))
         .where("n_scored = n_members")
         .drop("n_scored")
     )
 
 
+def blends_and_members(scores: DataFrame, runs: DataFrame) -> DataFrame:
+    """The blend's FLOAT score, as `member_no` 0, and each member's own, all on the examples of the blend."""
+    blends = blend_ensembles(scores, runs)
+    members = _member_scores(scores, runs).join(blends, list(_BLENDED_EXAMPLE), "left_semi")
+    columns = (*_BLENDED_EXAMPLE, "member_no", "float(score) AS score")
+    blends = blends.withColumn("member_no", F.lit(BLEND_MEMBER_NO))
+    return blends.selectExpr(*columns).union(members.selectExpr(*columns))
+
+
 def audit_unusable(view_scores: DataFrame) -> DataFrame:
     """Per run and split, count the null, NaN and infinite scores and the examples that they touch."""
     totals = (

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BLEND_MEMBER_NO = 0
+from lesionlake.operators.averaging import BLEND_MEMBER_NO
 
 
 def pass_gains(

@@ -49,17 +49,17 @@ def batch_weighted_loss(margins: DataFrame, loss: Loss) -> DataFrame:
 
 def _training_totals(logits: DataFrame, loss: Loss) -> DataFrame:
     batches = (
-        logged_margins(logits.where(IN_TRAIN), "soft_label")
-        .groupBy(*EPOCH, "batch_id")
+        logged_margins(logits.where(f"NOT ({IN_VAL})"), "soft_label")
+        .groupBy(*EPOCH_SPLIT, "batch_id")
         .agg(
             *map(F.expr, _ROW_COUNTS),
             F.sum(loss.of_row(F.col("margin"), F.col("target"))).alias("loss"),
             F.expr("count_if(int(margin > 0) = true_label) AS n_correct"),
         )
     )
-    sound = "FILTER (WHERE n_bad = 0)"
+    sound = f"FILTER (WHERE {IN_TRAIN} AND n_bad = 0)"
     return batches.groupBy(*EPOCH).agg(
-        F.expr("count_if(n_bad > 0) AS skipped_batches"),
+        F.expr(f"count_if({IN_TRAIN} AND n_bad > 0) AS skipped_batches"),
         F.expr(f"sum(loss) {sound} / sum(n_rows) {sound} AS train_loss"),
         F.expr(f"sum(n_correct) {sound} / sum(n_rows) {sound} AS train_acc"),
     )

@@ -114,14 +114,17 @@ class ColorJitter(Step):
 
 
 def _turn_hue(values: np.ndarray, turns: float) -> np.ndarray:
+    """On a colour circle of six units the primaries lie at 0, 2 and 4; each fades as the hue moves away."""
     red, green, blue = values
     top = values.max(axis=0)
     chroma = top - values.min(axis=0)
-    along = np.where(top == red, green - blue, np.where(top == green, blue - red + 2 * chroma, red - green + 4 * chroma))
-    sixths = along / np.maximum(chroma, 1e-6) + 6 * turns
-    offset = sixths - np.array([0, 2, 4], np.float32)[:, None, None]
-    distance = np.abs(offset - 6 * np.rint(offset / 6))
-    return top - chroma * np.clip(distance - 1, 0, 1)
+    unless_red = np.where(top == green, blue - red + 2 * chroma, red - green + 4 * chroma)
+    hue = np.where(top == red, green - blue, unless_red) / np.maximum(chroma, 1e-6) + 6 * turns
+    for channel, primary in zip(values, (0, 2, 4)):
+        offset = hue - primary
+        offset -= 6 * np.rint(offset / 6)
+        channel[:] = top - chroma * (np.abs(offset) - 1).clip(0, 1)
+    return values
 
 
 @dataclass(frozen=True)

@@ -87,7 +87,9 @@ def outer_regions(mask: np.ndarray) -> list[Region]:
     return [Region(area, *box) for area, box in zip(areas[1:].tolist(), boxes[1:].tolist())]
 
 
-REGIONS = Record("regions", "ARRAY<STRUCT<area: DOUBLE, x: INT, y: INT, box_width: INT, box_height: INT>>", outer_regions)
+REGIONS = Record(
+    "regions", "ARRAY<STRUCT<area: DOUBLE, x: INT, y: INT, box_width: INT, box_height: INT>>", outer_regions
+)
 
 
 class FindRegions(Step):

@@ -5,7 +5,7 @@ The augmentation chains end in a tensor. Append `records.TENSOR` to get it as a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from lesionlake.operators.images.geometry import MODEL_SIZE, Flip, RandomRotate,
 from lesionlake.operators.images.hair import RemoveHair
 from lesionlake.operators.images.lesion import CROP_PRESETS, FindRegions
 from lesionlake.operators.images.records import FRAME, PIXELS, TENSOR
-from lesionlake.operators.images.tensors import Normalize, RandomErase
+from lesionlake.operators.images.tensors import Embed, Network, Normalize, RandomErase
 
 N_VIEWS = 8
 
@@ -30,6 +30,8 @@ VIEW_CHANGES = (
     ColorJitter(brightness=0.1, contrast=0.1, saturation=0.05),
 )
 
+CLEAN_UP = (RemoveHair(), EqualizeLighting())
+
 EVALUATION = (Resize(), Normalize())
 LIGHT = (Resize(224), *LIGHT_CHANGES, Normalize())
 STANDARD = (
@@ -86,6 +88,20 @@ def lesion_views(frames: DataFrame, records: Sequence[Step] = TENSOR, *, trainin
     return run_steps(frames, [*prepare, PIXELS, Normalize(edge_channel=True), *records])
 
 
+def branch_embeddings(frames: DataFrame, load: Callable[[], Network], *, edge_channel: bool = False) -> DataFrame:
+    """The `embedding` of both branches of `dual_views`, each clean (`view_no` 0) and mirrored (1)."""
+    finish = (Normalize(edge_channel), Embed(load))
+    crop = CROP_PRESETS["wide"]
+    views = {
+        "whole 0": (Resize(), *finish),
+        "whole 1": (Resize(), Flip("hflip"), *finish),
+        "crop 0": (crop, Resize(), *finish),
+        "crop 1": (crop, Resize(), Flip("hflip"), *finish),
+    }
+    embedded = run_branches(frames, [*CLEAN_UP, FindRegions()], "view", views)
+    return embedded.selectExpr("*", "split(view, ' ')[0] AS branch", "int(split(view, ' ')[1]) AS view_no").drop("view")
+
+
 def dual_views(frames: DataFrame, records: Sequence[Step] = TENSOR, *, training: bool = False) -> DataFrame:
     """Two four-channel tensors per photo, `branch` 'whole' and 'crop', with the frame that each was made from.
 
@@ -93,4 +109,4 @@ def dual_views(frames: DataFrame, records: Sequence[Step] = TENSOR, *, training:
     """
     finish = (*FRAME, Resize(), *(LIGHT_CHANGES if training else ()), Normalize(edge_channel=True), *records)
     branches = {"whole": finish, "crop": (FindRegions(), CROP_PRESETS["wide"], *finish)}
-    return run_branches(frames, [RemoveHair(), EqualizeLighting()], "branch", branches).fillna(0, ["x", "y"])
+    return run_branches(frames, CLEAN_UP, "branch", branches).fillna(0, ["x", "y"])

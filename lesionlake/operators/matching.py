@@ -89,8 +89,12 @@ def triage_lines(lines: DataFrame, index: DataFrame) -> DataFrame:
     The status is 'accepted', or the first reason against: 'no_record', 'no_label', 'bad_label' or 'no_photo'.
     """
     status = "CASE WHEN status != 'kept' THEN status WHEN image_path IS NULL THEN 'no_photo' ELSE 'accepted' END"
-    located = locate_photos(check_labels(lines), index).drop("candidate_no")
-    return located.withColumns({"status": F.expr(status), "image_path": F.expr("if(status = 'kept', image_path, NULL)")})
+    return (
+        locate_photos(check_labels(lines), index)
+        .withColumn("status", F.expr(status))
+        .withColumn("image_path", F.expr("if(status = 'accepted', image_path, NULL)"))
+        .drop("candidate_no")
+    )
 
 
 def _rule_index(files: DataFrame, rule: str) -> DataFrame:
@@ -109,10 +113,11 @@ def repair_paths(
     found = rows.withColumn("_wanted", F.when(base_name(path) != "", F.col(path)))
     for rule in rules:
         found = lookup(found, NAME_RULES[rule](F.col("_wanted")), _rule_index(files, rule), "key")
-    return found.selectExpr(
+    first_rule = " ".join(f"WHEN _by_{rule} IS NOT NULL THEN '{rule}'" for rule in rules)
+    return found.select(
         *rows.columns,
-        f"CASE {' '.join(f'WHEN _by_{rule} IS NOT NULL THEN {rule!r}' for rule in rules)} ELSE 'none' END AS matched_by",
-        f"coalesce({', '.join(f'_by_{rule}' for rule in rules)}) AS photo_path",
+        F.expr(f"CASE {first_rule} ELSE 'none' END AS matched_by"),
+        F.coalesce(*[f"_by_{rule}" for rule in rules]).alias("photo_path"),
     )
 
 

@@ -11,30 +11,34 @@ N_CHANNELS = 16
 MAP_KEY = ("example_id", "branch", "view_no")
 
 
+def _sum_of(values: str) -> str:
+    return f"aggregate({values}, 0D, (total, value) -> total + value)"
+
+
 def pool_maps(maps: DataFrame, n_channels: int = N_CHANNELS) -> DataFrame:
     """Replace `activations` by `n_positions` and `embedding`, the mean of each channel; null for an unsound map.
 
     A map is sound if its length is a positive multiple of the channels and all its values are finite. A null,
     NaN or infinite value carries through to its channel's mean, so only the means need checking.
     """
-    size = "size(activations)"
-    channel = "slice(activations, channel * n_positions + 1, n_positions)"
-    means = f"transform(sequence(0, {n_channels - 1}), channel -> aggregate({channel}, 0D, (a, b) -> a + b) / n_positions)"
+    n = f"if(size(activations) % {n_channels} = 0, nullif(int(size(activations) / {n_channels}), 0), NULL)"
+    mean = _sum_of("slice(activations, channel * n + 1, n)") + " / n"
     kept = [column for column in maps.columns if column != "activations"]
     return (
-        maps.selectExpr("*", f"if({size} > 0 AND {size} % {n_channels} = 0, int({size} / {n_channels}), NULL) AS n_positions")
-        .selectExpr(*kept, "n_positions", f"{means} AS means")
-        .selectExpr("*", "abs(aggregate(means, 0D, (a, b) -> a + b)) < double('inf') AS sound")
-        .selectExpr(*kept, "if(sound, n_positions, NULL) AS n_positions", "if(sound, means, NULL) AS embedding")
+        maps.withColumn("n", F.expr(n))
+        .withColumn("means", F.expr(f"transform(sequence(0, {n_channels - 1}), channel -> {mean})"))
+        .withColumn("sound", F.expr(f"abs({_sum_of('means')}) < double('inf')"))
+        .selectExpr(*kept, "if(sound, n, NULL) AS n_positions", "if(sound, means, NULL) AS embedding")
     )
 
 
-def distinct_embeddings(maps: DataFrame) -> DataFrame:
+def distinct_embeddings(maps: DataFrame, n_channels: int = N_CHANNELS) -> DataFrame:
     """Every map once, with `sound`. Pooling comes first, so the shuffle moves embeddings instead of whole maps."""
-    return pool_maps(maps).dropDuplicates(list(MAP_KEY)).withColumn("sound", F.isnotnull("embedding"))
+    return pool_maps(maps, n_channels).dropDuplicates(list(MAP_KEY)).withColumn("sound", F.isnotnull("embedding"))
 
 
-def view_embeddings(maps: DataFrame, branches: Sequence[str] = ("whole",)) -> DataFrame:
+def view_embeddings(maps: DataFrame, branches: Sequence[str] = ("whole",), n_channels: int = N_CHANNELS) -> DataFrame:
     """One row per example and view, with an embedding column named after each branch; null if lost or unsound."""
+    pooled = pool_maps(maps.where(F.col("branch").isin(*branches)), n_channels)
     embeddings = [F.expr(f"first(embedding) FILTER (WHERE branch = '{branch}') AS {branch}") for branch in branches]
-    return pool_maps(maps.where(F.col("branch").isin(*branches))).groupBy("example_id", "view_no").agg(*embeddings)
+    return pooled.groupBy("example_id", "view_no").agg(*embeddings)

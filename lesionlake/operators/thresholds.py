@@ -115,7 +115,8 @@ def sweep_with_auc(
     tally: DataFrame, by: Sequence[str], grid: Grid = FINE_GRID, sums: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """The sweep with the group's `auc` and any `sums` on every row, all from a single pass over the tally."""
-    swept = sweep_counts(pairs_won(_with_grid_point(tally, grid), by, sums, ["point"]), by, grid, ["won", *(sums or {})])
+    counts = pairs_won(_with_grid_point(tally, grid), by, sums, ["point"])
+    swept = sweep_counts(counts, by, grid, ["won", *(sums or {})])
     return swept.withColumn("auc", ratio("won", F.expr("double(tp + fn) * (fp + tn)"))).drop("won")
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from lesionlake.execution import concurrently
 from lesionlake.models.fusion import ARCHITECTURES
-from lesionlake.operators.averaging import by_pass
-from lesionlake.operators.comparison import BLEND_MEMBER_NO, with_best_member
+from lesionlake.operators.averaging import BLEND_MEMBER_NO, by_pass
+from lesionlake.operators.comparison import with_best_member
 from lesionlake.operators.curves import precision_recall_points, roc_points, tally_scores
 from lesionlake.operators.images.recipes import N_VIEWS
 from lesionlake.operators.metrics import CELLS, RATES, histogram, with_predictions

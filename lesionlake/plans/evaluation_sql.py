@@ -12,7 +12,8 @@ _GATED_SCORES = " UNION ALL ".join(map(_on_test, (SCORE_AFFINE_FUSION, SCORE_DUA
 
 _MEMBERS_AND_BLEND = f"""
 WITH members AS MATERIALIZED ({_on_test(SCORE_BOUNDED_FUSION)})
-SELECT (dense_rank() OVER (ORDER BY checkpoint_id))::INT AS member_no, true_label, tta_score::FLOAT AS score FROM members
+SELECT (dense_rank() OVER (ORDER BY checkpoint_id))::INT AS member_no, true_label, tta_score::FLOAT AS score
+FROM members
 UNION ALL
 SELECT 0, true_label, avg(tta_score)::FLOAT FROM members GROUP BY example_id, true_label
 """

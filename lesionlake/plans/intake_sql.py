@@ -52,7 +52,8 @@ WITH numbered AS (
     SELECT row_id, candidate_no,
            concat_ws('/', ['', 'images', 'image', 'img', 'imgs', 'release', 'data'][(candidate_no + 1) // 2],
                      CASE WHEN candidate_no % 2 = 1 THEN folder END, name) AS written,
-           array_to_string([s FOR s IN string_split(replace(written, '\', '/'), '/') IF s NOT IN ('', '.')], '/') AS path
+           string_split(replace(written, '\', '/'), '/') AS segments,
+           array_to_string([s FOR s IN segments IF s NOT IN ('', '.')], '/') AS path
     FROM numbered
     WHERE name != '' AND (folder != '' OR candidate_no % 2 = 0)
 ), found AS (

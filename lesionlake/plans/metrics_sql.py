@@ -17,8 +17,10 @@ SELECT *, {ratio("tp + tn", "tp + fp + fn + tn")} AS accuracy, {ratio("tp", "tp
        {ratio("tp", "tp + fn")} AS recall, {ratio("2 * tp", "2 * tp + fp + fn")} AS f1
 FROM (
     SELECT {by}, thousandths::INT AS thousandths, thousandths / 1000 AS threshold,
-           count(*) FILTER (flagged AND true_label = 1) AS tp, count(*) FILTER (flagged AND true_label = 0) AS fp,
-           count(*) FILTER (NOT flagged AND true_label = 1) AS fn, count(*) FILTER (NOT flagged AND true_label = 0) AS tn
+           count(*) FILTER (flagged AND true_label = 1) AS tp,
+           count(*) FILTER (flagged AND true_label = 0) AS fp,
+           count(*) FILTER (NOT flagged AND true_label = 1) AS fn,
+           count(*) FILTER (NOT flagged AND true_label = 0) AS tn
     FROM (SELECT *, score >= (thousandths / 1000)::{score_type} AS flagged
           FROM (SELECT *, unnest({thousandths}) AS thousandths FROM ({scored})))
     GROUP BY {by}, thousandths

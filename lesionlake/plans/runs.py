@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lesionlake.columns import IN_TEST
 from lesionlake.operators import averaging, curves, metrics
 from lesionlake.operators.cleaning import fill_categories
-from lesionlake.operators.comparison import pass_gains, rank_runs
+from lesionlake.operators.comparison import pass_gains, rank_runs, with_best_member
 from lesionlake.operators.metrics import CELLS
 from lesionlake.operators.thresholds import operating_points
 from lesionlake.plans.shared import RUN_SPLIT, read_scores
@@ -127,6 +127,16 @@ def tta_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return pass_gains(operating_points(curves.tally_scores(passes, by), by), RUN_SPLIT)
 
 
+def ensemble_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ensemble and split, what the blend gains over its best member on the same examples: AUC and melanomas."""
+    ensemble, by = ("ensemble_id", "split"), ("ensemble_id", "split", "member_no")
+    scored = averaging.blends_and_members(read_scores(spark, data_dir), read_table(spark, data_dir, "model_runs"))
+    points = with_best_member(operating_points(curves.tally_scores(scored, by), by), ensemble)
+    gains = ("auc - best_member_auc AS auc_gain", "tp - best_member_tp AS tp_gain")
+    blends = points.where(F.col("member_no") == averaging.BLEND_MEMBER_NO)
+    return blends.selectExpr(*ensemble, "threshold", "auc", "tp", *gains)
+
+
 def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The league table of all runs on the test split, with the melanomas each catches beyond the first run."""
     ranked = rank_runs(operating_points(_read_tally(spark, data_dir).where(IN_TEST), RUN_SPLIT), ["split"])

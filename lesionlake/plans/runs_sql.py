@@ -133,6 +133,21 @@ FROM (SELECT *, unnest(['auc', 'precision', 'recall']) AS metric, unnest([auc, p
 GROUP BY run_id, split, metric
 """
 
+_BLENDS_AND_MEMBERS = f"""
+WITH blends AS MATERIALIZED ({ENSEMBLE_SCORES})
+SELECT ensemble_id, split, 'blend' AS member, true_label, score::FLOAT AS score FROM blends
+UNION ALL
+SELECT ensemble_id, split, run_id::VARCHAR, true_label, score
+FROM ({EXAMPLE_SCORES}) JOIN model_runs USING (run_id) SEMI JOIN blends USING (ensemble_id, example_id)
+"""
+
+ENSEMBLE_GAIN = f"""
+WITH points AS MATERIALIZED ({operating_points(_BLENDS_AND_MEMBERS, "ensemble_id, split, member")})
+SELECT ensemble_id, split, b.threshold, b.auc, b.tp, min(b.auc - m.auc) AS auc_gain, min(b.tp - m.tp) AS tp_gain
+FROM points b JOIN points m USING (ensemble_id, split) WHERE b.member = 'blend' AND m.member != 'blend'
+GROUP BY ALL
+"""
+
 RUN_COMPARISON = f"""
 SELECT run_id, run_name, (row_number() OVER (ORDER BY auc DESC, tp DESC, run_id))::INT AS place, auc, threshold, tp,
        precision, recall, tp - first(tp) OVER (ORDER BY run_id) AS tp_gain

@@ -68,7 +68,8 @@ SELECT {_VIEW}, 1 / (1 + exp(v[1] - v[2])) AS probability FROM ({_dense(_dense(f
 def _example_scores(kind: str, view_probabilities: str) -> str:
     return f"""
 SELECT checkpoint_id, example_id, count(probability)::INT AS n_views,
-       coalesce(max(probability) FILTER (view_no = 0), 0.5) AS single_score, coalesce(avg(probability), 0.5) AS tta_score
+       coalesce(max(probability) FILTER (view_no = 0), 0.5) AS single_score,
+       coalesce(avg(probability), 0.5) AS tta_score
 FROM (SELECT example_id,
              unnest((SELECT list(DISTINCT checkpoint_id) FROM checkpoint_layers WHERE kind = '{kind}')) AS checkpoint_id
       FROM split_rows)

@@ -58,6 +58,7 @@ class Classifiers:
     models: Mapping[int, Model]
     state: FeatureState
     examples: DataFrame
+    n_channels: int = N_CHANNELS
 
     @classmethod
     def from_table(
@@ -82,11 +83,11 @@ class Classifiers:
         rows = read_table(spark, data_dir, "split_rows")
         if state.encoding == ORDINAL:
             rows = fill_by_split(rows, fit_scalings(rows))
-        return cls(spark, data_dir, {0: model}, state, state.with_model_inputs(rows))
+        return cls(spark, data_dir, {0: model}, state, state.with_model_inputs(rows), model.n_channels)
 
-    def checked(self, n_channels: int = N_CHANNELS) -> Mapping[int, Model]:
-        """The models, once they are known to fit their kinds, the metadata and embeddings of that width."""
-        check_layers(self.models, n_channels, self.state.n_inputs)
+    def checked(self, n_channels: int | None = None) -> Mapping[int, Model]:
+        """The models, once they are known to fit their kinds, the metadata and the width of the embeddings."""
+        check_layers(self.models, n_channels or self.n_channels, self.state.n_inputs)
         return self.models
 
     def score_maps(self) -> DataFrame:
@@ -118,7 +119,8 @@ class Classifiers:
         return combine_views(score_views(views, self.checked(backbone.n_channels)), [*_TEST_EXAMPLE, "readable"])
 
     def _score_maps(self, examples: DataFrame, maps: DataFrame, kept: Sequence[str]) -> DataFrame:
-        views = example_views(examples.select(*kept, "metadata"), maps, [model.kind for model in self.models.values()])
+        kinds = [model.kind for model in self.models.values()]
+        views = example_views(examples.select(*kept, "metadata"), maps, kinds, self.n_channels)
         return combine_views(score_views(views, self.checked()), kept)
 
     def _table(self, name: str) -> DataFrame:

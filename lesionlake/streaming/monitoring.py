@@ -23,7 +23,9 @@ from lesionlake.streaming.runner import StreamRun
 from lesionlake.workspace import materialize, output_folder
 
 _THRESHOLDS_SCHEMA = "run_id BIGINT, split STRING, threshold DOUBLE, tp BIGINT, fp BIGINT, fn BIGINT, tn BIGINT"
-_REGISTER_SCHEMA = "trial_id BIGINT, n_epochs INT, last_epoch INT, best_epoch INT, best_auc DOUBLE, epochs_since_best INT"
+_REGISTER_SCHEMA = (
+    "trial_id BIGINT, n_epochs INT, last_epoch INT, best_epoch INT, best_auc DOUBLE, epochs_since_best INT"
+)
 
 
 def _arriving_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +78,8 @@ def stream_threshold(
     The stream maintains counts per grid interval; each refresh chooses from those and never rereads a score.
     """
     run = StreamRun(output_folder(spark, "stream_threshold", output_dir), interval)
-    clean = _arriving_scores(spark, data_dir).where("view_no = 0").select(*RUN_SPLIT, "example_id", "true_label", "score")
-    counts = grid_counts(as_tally(clean.dropDuplicates(["run_id", "example_id"]), RUN_SPLIT), RUN_SPLIT)
+    clean = _arriving_scores(spark, data_dir).where("view_no = 0").dropDuplicates(["run_id", "example_id"])
+    counts = grid_counts(as_tally(clean, RUN_SPLIT), RUN_SPLIT)
     table = KeyedTable(spark, f"{run.folder}/thresholds", _THRESHOLDS_SCHEMA, RUN_SPLIT)
 
     def refresh(all_counts: DataFrame, batch_no: int) -> None:

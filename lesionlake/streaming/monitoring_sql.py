@@ -8,7 +8,8 @@ from lesionlake.plans.training_logs_sql import MERGED_HISTORY
 VIEW_SCORES = f"""
 SELECT checkpoint_id, example_id, view_no, probability IS NOT NULL AS sound, coalesce(probability, 0.5) AS score
 FROM (SELECT DISTINCT example_id, view_no,
-             unnest((SELECT list(DISTINCT checkpoint_id) FROM checkpoint_layers WHERE kind = 'bounded')) AS checkpoint_id
+             unnest((SELECT list(DISTINCT checkpoint_id) FROM checkpoint_layers WHERE kind = 'bounded'))
+                 AS checkpoint_id
       FROM feature_maps WHERE branch = 'whole' AND example_id IN (SELECT example_id FROM split_rows))
 LEFT JOIN ({BOUNDED_VIEW_PROBABILITIES}) USING (checkpoint_id, example_id, view_no)
 """

@@ -6,10 +6,18 @@ import pytest
 
 from lesionlake.session import build_session
 
+# The tests run many short queries, which small memory pages and the JVM's quick compiler serve best.
+TEST_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session("local[*]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,4 +1,4 @@
-"""Made-up workbooks and picture files for the tests."""
+"""Made-up workbooks, picture files and models for the tests."""
 
 from __future__ import annotations
 
@@ -22,7 +22,8 @@ def workbook(rows: str, shared: str = "") -> bytes:
     notes = f'<row r="1">{text_cell("A1", "record_id")}</row><row r="2">{text_cell("A2", "a note")}</row>'
     parts = {
         "xl/workbook.xml": (
-            f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>'
+            f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">'
+            '<sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>'
         ),
         "xl/_rels/workbook.xml.rels": (
             f'<Relationships><Relationship Id="a" Type="{_LINKS}/worksheet" Target="worksheets/sheet1.xml"/>'
@@ -56,12 +57,25 @@ def bmp(photo: np.ndarray, top_down: bool = False) -> bytes:
 
 def tiff(samples: np.ndarray, byte_order: str = "<") -> bytes:
     height, width, bands = np.atleast_3d(samples).shape
-    tags = {256: width, 257: height, 258: 8, 259: 1, 262: min(bands, 2), 273: 122, 277: bands, 278: height, 279: samples.size}
+    tags = {256: width, 257: height, 258: 8, 259: 1, 262: min(bands, 2)}
+    tags |= {273: 122, 277: bands, 278: height, 279: samples.size}
     entries = b"".join(struct.pack(f"{byte_order}HHIH2x", tag, 3, 1, value) for tag, value in tags.items())
     head = (b"II" if byte_order == "<" else b"MM") + struct.pack(f"{byte_order}HIH", 42, 8, len(tags))
     return head + entries + bytes(4) + samples.tobytes()
 
 
+def onnx_relu() -> bytes:
+    """An ONNX model of a single ReLU, spelt out as nested protocol buffer fields."""
+
+    def field(number: int, *content: bytes) -> bytes:
+        return bytes([number << 3 | 2, sum(map(len, content))]) + b"".join(content)
+
+    floats = field(2, field(1, b"\x08\x01"))
+    node = field(1, field(1, b"x"), field(2, b"y"), field(4, b"Relu"))
+    graph = field(7, node, field(2, b"g"), field(11, field(1, b"x"), floats), field(12, field(1, b"y"), floats))
+    return b"\x08\x08" + graph + field(8, b"\x10\x0d")
+
+
 def flat_jpeg(*levels: int) -> bytes:
     """An 8x8 baseline JPEG of one colour, given as gray or as Y, Cb and Cr, each from 64 to 127 away from 128."""
 

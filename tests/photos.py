@@ -6,7 +6,13 @@ from collections.abc import Mapping
 
 import numpy as np
 
-INCOMPLETE_FRAMES = [(-1, 2, 2, bytes(11)), (-2, 2, 2, None), (-3, None, 2, bytes(12)), (-4, 0, 3, b""), (-5, -2, -2, bytes(12))]
+INCOMPLETE_FRAMES = [
+    (-1, 2, 2, bytes(11)),
+    (-2, 2, 2, None),
+    (-3, None, 2, bytes(12)),
+    (-4, 0, 3, b""),
+    (-5, -2, -2, bytes(12)),
+]
 
 
 def skin(height: int, width: int, seed: int = 0, noise: float = 2) -> np.ndarray:

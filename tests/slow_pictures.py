@@ -28,7 +28,8 @@ def resize(picture, size=300, antialias=True):
     def weights(old):
         scale = old / size
         reach = max(1, scale) if antialias else 1
-        raw = np.maximum(0, 1 - np.abs(np.subtract.outer((np.arange(size) + 0.5) * scale, np.arange(old) + 0.5)) / reach)
+        distance = np.abs(np.subtract.outer((np.arange(size) + 0.5) * scale, np.arange(old) + 0.5))
+        raw = np.maximum(0, 1 - distance / reach)
         return raw / raw.sum(axis=1, keepdims=True)
 
     down, across = map(weights, picture.shape[:2])
@@ -142,7 +143,8 @@ def otsu(picture):
         dark, light = smooth[smooth <= level], smooth[smooth > level]
         if not dark.size or not light.size:
             return 0
-        return dark.size * light.size * (Fraction(int(dark.sum()), dark.size) - Fraction(int(light.sum()), light.size)) ** 2
+        gap = Fraction(int(dark.sum()), dark.size) - Fraction(int(light.sum()), light.size)
+        return dark.size * light.size * gap**2
 
     level = max(range(256), key=separation)
     return level, smooth <= level
@@ -214,11 +216,12 @@ def crop(picture, preset):
     """The crop's fallback, x, y, width and height, and its pixels."""
     low, high, padding = {"tight": (20, 8000, 30), "wide": (15, 7500, 40)}[preset]
     height, width = picture.shape[:2]
-    accepted = [r for r in regions(cleaned_masks(picture)[1]) if low * height * width < 10_000 * r[0] < high * height * width]
+    accepted = [r for r in regions(cleaned_masks(picture)[1]) if low < 10_000 * r[0] / (height * width) < high]
     if not accepted:
         return (True, 0, 0, width, height), picture
     _, x, y, wide, high = max(accepted, key=lambda region: region[0])
-    x1, y1, x2, y2 = max(x - padding, 0), max(y - padding, 0), min(x + wide + padding, width), min(y + high + padding, height)
+    x1, y1 = max(x - padding, 0), max(y - padding, 0)
+    x2, y2 = min(x + wide + padding, width), min(y + high + padding, height)
     return (False, x1, y1, x2 - x1, y2 - y1), picture[y1:y2, x1:x2]
 
 
@@ -263,7 +266,9 @@ def _tile_map(tile):
 
 
 def clahe(picture):
-    to_xyz = np.array([[0.4124564, 0.3575761, 0.1804375], [0.2126729, 0.7151522, 0.072175], [0.0193339, 0.119192, 0.9503041]])
+    to_xyz = np.array(
+        [[0.4124564, 0.3575761, 0.1804375], [0.2126729, 0.7151522, 0.072175], [0.0193339, 0.119192, 0.9503041]]
+    )
     white, unit = np.array([0.95047, 1, 1.08883]), picture / 255
     xyz = np.where(unit <= 0.04045, unit / 12.92, ((unit + 0.055) / 1.055) ** 2.4) @ to_xyz.T / white
     fx, fy, fz = np.where(xyz > 216 / 24389, np.cbrt(xyz), (24389 / 27 * xyz + 16) / 116).transpose(2, 0, 1)

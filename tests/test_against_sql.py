@@ -64,6 +64,7 @@ SQL_OF_JOB = {
     runs.score_histogram: runs_sql.SCORE_HISTOGRAM,
     runs.cohort_metrics: runs_sql.COHORT_METRICS,
     runs.tta_gain: runs_sql.TTA_GAIN,
+    runs.ensemble_gain: runs_sql.ENSEMBLE_GAIN,
     runs.run_comparison: runs_sql.RUN_COMPARISON,
     thresholds.threshold_relaxed_floor: thresholds_sql.THRESHOLD_RELAXED_FLOOR,
     thresholds.threshold_precision_floor: thresholds_sql.THRESHOLD_PRECISION_FLOOR,

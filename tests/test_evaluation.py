@@ -75,8 +75,9 @@ def test_the_approximate_auc_errs_only_on_close_pairs(spark, small_dir):
     key = ("run_id", "split", "view_no")
     close = {group: row["share"] for group, row in by_key(bounds.to_pylist(), *key).items()}
     exact = by_key(run_sql(runs_sql.AUC_PER_VIEW, small_dir).to_pylist(), *key)
-    expected = {group: row | {"auc": approx(row["auc"], abs=close.get(group, 0) / 2 + 1e-12)} for group, row in exact.items()}
-    assert by_key(runs.roc_auc_approx(spark, small_dir), *key) == expected
+    for group, row in exact.items():
+        row["auc"] = approx(row["auc"], abs=close.get(group, 0) / 2 + 1e-12)
+    assert by_key(runs.roc_auc_approx(spark, small_dir), *key) == exact
 
 
 def test_the_text_report(spark, tmp_path):
@@ -125,15 +126,16 @@ def test_histories_are_written_in_epoch_order(spark, small_dir, tmp_path):
 
 def test_the_history_is_the_same_whatever_the_deliveries(spark, small_dir, tmp_path):
     lines, out = table_rows(small_dir, "trial_history"), str(tmp_path / "out")
-    older, newer = (add_rows(tmp_path / name, trial_history=part) for name, part in (("a", lines[1::2]), ("b", lines[::2])))
-    for data_dir in (newer, older):
+    halves = [add_rows(tmp_path / str(half), trial_history=lines[half::2]) for half in (0, 1)]
+    for data_dir in halves:
         training_logs.merge_history(spark, data_dir, out, deliveries=3)
-    assert_matches_sql(training_logs.merge_history(spark, older, out), training_logs_sql.MERGED_HISTORY, small_dir)
+    assert_matches_sql(training_logs.merge_history(spark, halves[0], out), training_logs_sql.MERGED_HISTORY, small_dir)
 
 
 def test_the_ensemble_report_has_a_block_per_member(spark, tiny_dir, tmp_path):
     blend = evaluation.evaluate_ensemble(spark, tiny_dir, str(tmp_path)).where("member_no = 0").first()
     report = text_under(tmp_path / "report")
     assert [line for line in report.splitlines() if "==" in line] == ["== Blend ==", "== Member 1 ==", "== Member 2 =="]
-    assert f"AUC {blend.auc - blend.best_member_auc:+.4f}, true positives {blend.tp - blend.best_member_tp:+d}" in report
+    auc_gain, tp_gain = blend.auc - blend.best_member_auc, blend.tp - blend.best_member_tp
+    assert f"AUC {auc_gain:+.4f}, true positives {tp_gain:+d}" in report
     assert len(list((tmp_path / "sweep").rglob("*.csv"))) == 3

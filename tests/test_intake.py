@@ -42,9 +42,9 @@ def exports_dir(spark, tmp_path):
 
 
 def test_workbook_cells_headers_and_damage(spark, tmp_path):
-    headings = zip(("A1", "B1", "C1", "D1", "E1", "AB1"), (" Record ID", "MELANOMA", "Length (mm)", "extra", "melanoma", "Race"))
+    headings = {"A": " Record ID", "B": "MELANOMA", "C": "Length (mm)", "D": "extra", "E": "melanoma", "AB": "Race"}
     content = workbook(
-        f'<row r="1">{"".join(text_cell(*heading) for heading in headings)}</row>'
+        f'<row r="1">{"".join(text_cell(f"{column}1", name) for column, name in headings.items())}</row>'
         '<row r="2"><c r="A2" t="s"><v>0</v></c><c r="B2" t="b"><v>1</v></c><c r="C2"><v>2.50</v></c>'
         f'{text_cell("E2", "ignored")}{text_cell("AB2", " two&#13;&#10;lines ")}</row>'
         f'<row r="4">{text_cell("A4", "")}{text_cell("D4", "only an unknown column")}<c r="B4"/></row>'
@@ -55,9 +55,10 @@ def test_workbook_cells_headers_and_damage(spark, tmp_path):
     data_dir = add_rows(tmp_path, workbook_files=[("ok", content), ("blank", workbook("")), *damaged.items()])
 
     lines = rows_of(intake.scan_workbooks(spark, data_dir, str(tmp_path / "out")).orderBy("row_no"))
+    assert [line.pop("file_path") for line in lines] == ["ok", "ok"]
     assert [{column: value for column, value in line.items() if value is not None} for line in lines] == [
-        {"file_path": "ok", "row_no": 2, "record_id": "p1", "melanoma": "true", "length_mm": "2.50", "race": " two\r\nlines "},
-        {"file_path": "ok", "row_no": 7, "record_id": "p2", "melanoma": "false"},
+        {"row_no": 2, "record_id": "p1", "melanoma": "true", "length_mm": "2.50", "race": " two\r\nlines "},
+        {"row_no": 7, "record_id": "p2", "melanoma": "false"},
     ]
     reported = spark.read.csv(str(tmp_path / "out/unreadable_workbooks"), header=True)
     assert by_key(reported, "file_path").keys() == damaged.keys()
@@ -106,7 +107,8 @@ def test_lossless_pictures_decode_exactly_whatever_their_extension(spark, tmp_pa
         ("tiff", tiff(gray, ">"), np.dstack([gray] * 3)),
     ]
     files = [(f"{i}.JPG", content, None) for i, (_, content, _) in enumerate(pictures)]
-    decoded = by_key(intake.decode_images(spark, add_rows(tmp_path, photo_files=[*files, ("a.txt", png(rgb), None)])), "file_path")
+    data_dir = add_rows(tmp_path, photo_files=[*files, ("a.txt", png(rgb), None)])
+    decoded = by_key(intake.decode_images(spark, data_dir), "file_path")
     assert len(decoded) == len(pictures)
     for i, (file_format, _, photo) in enumerate(pictures):
         pixels = photo.tobytes()

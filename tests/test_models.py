@@ -99,7 +99,9 @@ def test_the_backbone_sees_mixed_photos_and_gets_their_gradient():
     assert gradient @ direction == approx(expected, rel=1e-4)
 
 
-@pytest.mark.parametrize(("recipe", "n_draws", "positive_chance"), [(AFFINE_FOCAL, 850, 0.5), (MIXED_BATCHES, 1000, 0.76 / 1.7)])
+@pytest.mark.parametrize(
+    ("recipe", "n_draws", "positive_chance"), [(AFFINE_FOCAL, 850, 0.5), (MIXED_BATCHES, 1000, 0.76 / 1.7)]
+)
 def test_shard_quotas_add_up_to_the_draws_of_the_whole_table(spark, recipe, n_draws, positive_chance):
     with Shards(examples(spark, 1000), recipe, shard_rows=50) as shards:
         quotas = np.array([shards.quotas(epoch) for epoch in range(1, 201)])
@@ -120,7 +122,8 @@ def test_an_epoch_sees_every_example_and_does_not_depend_on_partitioning(spark):
 
 
 def test_a_batch_with_a_non_finite_loss_touches_neither_weights_nor_totals(spark):
-    shard = examples(spark, 64).withColumn("image", F.expr("if(example_id = 3, array(float('inf'), 0F), image)")).toArrow()
+    one_infinite = F.expr("if(example_id = 3, array(float('inf'), 0F), image)")
+    shard = examples(spark, 64).withColumn("image", one_infinite).toArrow()
     model = fresh_model("late", 2, 2, LATE_FUSION.widths, seed=0)
     epoch = LocalEpoch(LATE_FUSION, LOSSES[-1], model, 1)
     weights, totals = epoch.run(shard, EmbeddingBatches(shard), np.array([51, 13]), np.random.default_rng(0))

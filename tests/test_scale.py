@@ -38,7 +38,8 @@ def test_every_job_copes_with_empty_tables(spark, empty_dir, name):
     ids=lambda job: job.__name__,
 )
 def test_tabular_jobs_stay_in_the_jvm_and_out_of_a_single_partition(spark, tiny_dir, capsys, job):
-    assert not re.search("Python|InArrow|SinglePartition|Cartesian|NestedLoop", final_plan(job(spark, tiny_dir), capsys))
+    plan = final_plan(job(spark, tiny_dir), capsys)
+    assert not re.search("Python|InArrow|SinglePartition|Cartesian|NestedLoop", plan)
 
 
 @pytest.mark.parametrize("job", [tensors.augment_heavy, tensors.dual_view_tensors, scoring.score_bounded_fusion])

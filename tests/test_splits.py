@@ -28,10 +28,12 @@ def sheet(spark, n_patients: int):
 
 
 @pytest.mark.parametrize(
-    ("n_patients", "train", "val", "test"), [(0, 0, 0, 0), (1, 0, 0, 1), (4, 2, 1, 1), (10, 7, 1, 2), (9001, 6300, 1350, 1351)]
+    ("n_patients", "train", "val", "test"),
+    [(0, 0, 0, 0), (1, 0, 0, 1), (4, 2, 1, 1), (10, 7, 1, 2), (9001, 6300, 1350, 1351)],
 )
 def test_patient_counts_are_exact(spark, n_patients, train, val, test):
-    assert patients_per_split(split_by_group(sheet(spark, n_patients)).collect()) == Counter(train=train, val=val, test=test)
+    rows = split_by_group(sheet(spark, n_patients)).collect()
+    assert patients_per_split(rows) == Counter(train=train, val=val, test=test)
 
 
 def test_the_split_depends_on_the_seed_but_not_on_partitioning(spark):
@@ -82,5 +84,6 @@ def test_prepared_splits_and_their_files(spark, tmp_path):
         assert int(line["label_encoded"]) == row["label"]
         assert all(line[column] == row[column] for column in ("image_path", "record_id", *CATEGORIES))
     positives = Counter(row["status"] for row in triaged.values() if row["label"] == 1)
-    assert f"1,{positives['accepted'] + positives['no_photo']},{positives['accepted']}" in text_under(out / "label_counts")
-    assert f"all,{len(prepared)},1,{positives['accepted']}," in text_under(out / "class_shares")
+    n_kept = positives["accepted"]
+    assert f"1,{n_kept + positives['no_photo']},{n_kept}" in text_under(out / "label_counts")
+    assert f"all,{len(prepared)},1,{n_kept}," in text_under(out / "class_shares")

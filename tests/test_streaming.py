@@ -14,7 +14,7 @@ from lesionlake.streaming import arrivals, arrivals_sql, monitoring, monitoring_
 from tests import slow_pictures as slow
 from tests.odd_tables import write_odd_tables
 from tests.photos import INCOMPLETE_FRAMES, assorted_photos, frame_rows
-from tests.tables import add_rows, assert_matches_sql, by_key, table_rows
+from tests.tables import add_rows, assert_matches_sql, table_rows
 
 STATIC_TABLES = ("photo_files", "split_rows", "checkpoint_layers")
 
@@ -65,13 +65,13 @@ def test_arriving_frames_are_cropped_once(spark, tmp_path):
     photos, out = assorted_photos(), str(tmp_path / "out")
     frames = [*frame_rows(photos), *INCOMPLETE_FRAMES]
     arrivals.stream_image_prepare(spark, add_rows(tmp_path, photo_frames=frames[::2]), out)
-    crops = by_key(arrivals.stream_image_prepare(spark, add_rows(tmp_path, photo_frames=frames[1::2]), out), "example_id")
+    crops = arrivals.stream_image_prepare(spark, add_rows(tmp_path, photo_frames=frames[1::2]), out)
 
     expected = {frame[0]: (False, *[None] * 6) for frame in INCOMPLETE_FRAMES}
     for example_id, photo in photos.items():
         box, pixels = slow.crop(photo, "tight")
         expected[example_id] = (True, *box, hashlib.sha256(pixels.tobytes()).hexdigest())
-    assert {example_id: tuple(row.values())[1:] for example_id, row in crops.items()} == expected
+    assert sorted(crops.collect()) == [(example_id, *crop) for example_id, crop in sorted(expected.items())]
 
 
 def test_a_keyed_table_stays_right_across_snapshots_and_unfinished_deliveries(spark, tmp_path):

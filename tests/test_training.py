@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 from dataclasses import replace
 
 import numpy as np
@@ -32,7 +31,7 @@ def f1(rows: pd.DataFrame, flagged: pd.Series) -> float:
 
 
 def csv_under(folder) -> pd.DataFrame:
-    return pd.concat(pd.read_csv(io.StringIO(path.read_text())) for path in sorted(folder.rglob("*.csv")))
+    return pd.concat(map(pd.read_csv, sorted(folder.rglob("*.csv"))))
 
 
 def lesion_photo(seed: int, label: int) -> np.ndarray:
@@ -70,10 +69,12 @@ def test_training_on_feature_maps(spark, small_dir, tmp_path, job, recipe):
         assert set(rows["threshold"]) == {max(np.arange(5, 96) / 100, key=lambda t: f1(val, val["score"] >= t))}
     if recipe.decision is recipes.Decision.PRECISION_FLOOR:
         rows.to_parquet(tmp_path / "rows.parquet")
-        chosen = run_sql(metrics_sql.operating_points(f"FROM '{tmp_path}/rows.parquet'", "split"), small_dir).to_pandas()
+        choice = metrics_sql.operating_points(f"FROM '{tmp_path}/rows.parquet'", "split")
+        chosen = run_sql(choice, small_dir).to_pandas()
         assert set(zip(rows["split"], rows["threshold"])) == set(zip(chosen["split"], chosen["threshold"]))
     else:
-        assert tuple(history.loc[best_epoch, ["val_f1", "val_auc"]]) == approx((f1(val, val["pred_label"] == 1), auc(val)))
+        assert history.loc[best_epoch, "val_f1"] == approx(f1(val, val["pred_label"] == 1))
+        assert history.loc[best_epoch, "val_auc"] == approx(auc(val))
 
     assert len(csv_under(tmp_path / "predictions")) == len(test)
     assert f"AUC:       {auc(test):.4f}" in text_under(tmp_path / "report")
@@ -171,7 +172,9 @@ def test_photo_files_score_like_their_embeddings(spark, tiny_dir, tmp_path):
     (patch,) = (row for row in layers if row["kind"] == "backbone")
     embedding = slow.embed(slow.tensor(slow.resize(photo)), patch["weights"], patch["biases"])
     paths = {1: "d/a.png", 2: "E:\\old\\A.PNG", 3: "cut.png", 4: "d/a.jpg", 5: None}
-    examples = [{"example_id": i, "split": "test", "true_label": i % 2, "image_path": paths[i], "age": 9.0 * i} for i in paths]
+    examples = [
+        {"example_id": i, "split": "test", "true_label": i % 2, "image_path": paths[i], "age": 9.0 * i} for i in paths
+    ]
     data_dir = add_rows(
         tmp_path,
         split_rows=[*examples, *[{"example_id": i, "split": "train", "true_label": 0, "age": i} for i in (20, 40)]],
