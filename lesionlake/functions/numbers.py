@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The score of a photo that could not be judged.
+# The score of a photo that could not be assessed.
 NEUTRAL_SCORE = 0.5
 
 

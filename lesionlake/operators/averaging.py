@@ -60,7 +60,7 @@ def average_views(view_scores: DataFrame) -> DataFrame:
 
 
 def example_scores(view_scores: DataFrame) -> DataFrame:
-    """The `score` by which a run is judged on an example: the mean over its views, as a FLOAT."""
+    """A run's `score` for an example: the mean over its views, as a FLOAT."""
     return average_views(view_scores).selectExpr(*SCORED_EXAMPLE, "float(tta_score) AS score")
 
 

@@ -13,7 +13,7 @@ from lesionlake.columns import CATEGORIES, CLASS_NAMES, IN_TRAIN, NUMERICS, ORDI
 from lesionlake.execution import collect_summary, concurrently, local_table
 from lesionlake.operators.cleaning import MISSING_TOKEN, present
 from lesionlake.operators.imputation import Scaling, fill_by_split, fill_from, fit_scalings
-from lesionlake.operators.vocabulary import Vocabulary
+from lesionlake.operators.vocabulary import TABLE_SCHEMA, Vocabulary
 
 ONE_HOT, ORDINAL = "one_hot", "ordinal"
 ORDINAL_MISSING_TOKEN = "nan"
@@ -29,7 +29,6 @@ _LAYOUT_SCHEMA = """
     encoding STRING, numerics ARRAY<STRING>, categories ARRAY<STRING>, missing_token STRING, classes ARRAY<STRING>,
     scalings ARRAY<STRUCT<feature: STRING, fill_value: DOUBLE, center: DOUBLE, scale: DOUBLE>>
 """
-_VOCABULARY_SCHEMA = "feature STRING, category STRING, n BIGINT, slot INT"
 
 
 @dataclass(frozen=True)
@@ -86,7 +85,7 @@ class FeatureState:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FeatureState:
         (layout,) = collect_summary(spark.read.schema(_LAYOUT_SCHEMA).parquet(f"{folder}/layout"))
-        values = spark.read.schema(_VOCABULARY_SCHEMA).parquet(f"{folder}/vocabulary")
+        values = spark.read.schema(TABLE_SCHEMA).parquet(f"{folder}/vocabulary")
         scalings = {feature: Scaling(*numbers) for feature, *numbers in layout.scalings}
         vocabulary = Vocabulary.of_table(values, layout.categories, layout.missing_token)
         return cls(layout.encoding, tuple(layout.numerics), scalings, vocabulary)

@@ -10,6 +10,9 @@ from lesionlake.operators.images.color import gray_bytes
 from lesionlake.operators.images.filters import closed, dilated, square
 from lesionlake.operators.images.frames import Step, apply_steps, to_bytes
 
+# Filling a pixel gathers about a kilobyte, so a long front is worked off in pieces.
+_PIXELS_AT_ONCE = 1024
+
 
 @dataclass(frozen=True)
 class Blackhat(Step):
@@ -51,50 +54,67 @@ class RemoveHair(Step):
 
 
 def inpainted(picture: np.ndarray, hole: np.ndarray, radius: int) -> np.ndarray:
-    """Fill a hole from its border inward by fast marching (Telea 2004), advancing the whole front at once.
-
-    A pixel becomes a mean of what the known pixels within `radius` predict for it from their value and slope.
-    Those count most that are near, lie along the front's normal and were reached at about the same time.
-    """
-    height, width = hole.shape
-    stride = width + 2 * radius
-    known, waiting = np.pad(~hole, radius).ravel(), np.pad(hole, radius).ravel()
-    arrival = np.where(known, np.float32(0), np.float32(np.inf))
-    darkest, lightest = np.where(hole, 255, picture).min(axis=(1, 2)), (picture * ~hole).max(axis=(1, 2))
-
-    values = np.pad(picture * ~hole, ((0, 0), (radius, radius), (radius, radius))).reshape(3, -1).astype(np.float32)
-    planes = np.zeros((3, *values.shape), np.float32)
-    planes[0] = values
-    for slope, step in zip(planes[1:], (1, stride)):
-        both_known = known[2 * step :] & known[: -2 * step]
-        slope[:, step:-step] = (values[:, 2 * step :] - values[:, : -2 * step]) * (both_known * np.float32(0.5))
-    value_and_slopes = np.ascontiguousarray(planes.transpose(2, 0, 1))
-
-    dy, dx = np.mgrid[-radius : radius + 1, -radius : radius + 1].reshape(2, -1)
-    in_disc = (0 < dx * dx + dy * dy) & (dx * dx + dy * dy <= radius * radius)
-    disc, offsets = (dy * stride + dx)[in_disc], np.array([dx[in_disc], dy[in_disc]], np.float32)
-    closeness = np.hypot(*offsets) ** -3
-    extrapolation = np.vstack([np.ones_like(closeness), -offsets]).T
-    sides = np.array([-1, 1, -stride, stride])
-
+    """Fill a hole from its border inward by fast marching (Telea 2004), advancing a whole front at a time."""
+    canvas = _Canvas(picture, hole, radius)
     front = np.flatnonzero(np.pad(hole & dilated(~hole, (1, 3, 1)), radius))
     while front.size:
-        left, right, above, below = arrival[front + sides[:, None]]
+        for start in range(0, front.size, _PIXELS_AT_ONCE):
+            canvas.fill(front[start : start + _PIXELS_AT_ONCE])
+        front = canvas.unfilled_neighbours(front)
+    return canvas.picture()
+
+
+class _Canvas:
+    """A picture being inpainted. It has a margin and is flat, so a neighbour is a fixed offset away."""
+
+    def __init__(self, picture: np.ndarray, hole: np.ndarray, radius: int):
+        self._margin, self._stride = radius, hole.shape[1] + 2 * radius
+        self._sides = np.array([[-1], [1], [-self._stride], [self._stride]])
+        dy, dx = np.mgrid[-radius : radius + 1, -radius : radius + 1].reshape(2, -1)
+        in_disc = (0 < dx * dx + dy * dy) & (dx * dx + dy * dy <= radius * radius)
+        self._disc, self._offsets = (dy * self._stride + dx)[in_disc], np.float32([dx[in_disc], dy[in_disc]])
+
+        known, kept = np.pad(~hole, radius).ravel(), picture * ~hole
+        self._unfilled = np.pad(hole, radius).ravel()
+        self._arrival = np.where(known, np.float32(0), np.float32(np.inf))
+        self._range = ((picture | to_bytes(hole)).min(axis=(1, 2)), kept.max(axis=(1, 2)))
+
+        values = np.pad(kept, ((0, 0), (radius, radius), (radius, radius))).reshape(3, -1).astype(np.float32)
+        planes = np.zeros((3, *values.shape), np.float32)
+        planes[0] = values
+        for slope, step in zip(planes[1:], (1, self._stride)):
+            both_known = known[2 * step :] & known[: -2 * step]
+            slope[:, step:-step] = (values[:, 2 * step :] - values[:, : -2 * step]) * (both_known * np.float32(0.5))
+        self._value_and_slopes = np.ascontiguousarray(planes.transpose(2, 0, 1))
+
+    def fill(self, pixels: np.ndarray) -> None:
+        """Give each pixel a mean of what the known pixels around it predict from their value and slopes.
+
+        Those count most that are near, lie along the front's normal and were reached at about the same time.
+        """
+        time, normal = self._advance(pixels)
+        around = pixels[:, None] + self._disc
+        weights = (np.abs(normal.T @ self._offsets) + 0.01) * np.hypot(*self._offsets) ** -3
+        weights /= 1 + np.abs(self._arrival[around] - time[:, None])
+        weights /= weights.sum(axis=1, keepdims=True)
+        terms = np.stack([weights, *(-weights * offset for offset in self._offsets)], axis=2)
+        known = self._value_and_slopes.take(around, axis=0)
+        estimate = terms.reshape(len(pixels), 1, -1) @ known.reshape(len(pixels), -1, 3)
+        self._value_and_slopes[pixels, 0] = estimate[:, 0].clip(*self._range)
+        self._arrival[pixels], self._unfilled[pixels] = time, False
+
+    def unfilled_neighbours(self, pixels: np.ndarray) -> np.ndarray:
+        neighbours = (pixels + self._sides).ravel()
+        return np.unique(neighbours[self._unfilled[neighbours]])
+
+    def picture(self) -> np.ndarray:
+        inside = slice(self._margin, -self._margin)
+        return to_bytes(self._value_and_slopes[:, 0].T.reshape(3, -1, self._stride)[:, inside, inside]).copy()
+
+    def _advance(self, pixels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """When a front of unit speed reaches each pixel, and in which direction it is moving then."""
+        left, right, above, below = self._arrival[pixels + self._sides]
         across, down = np.minimum(left, right), np.minimum(above, below)
         lag = np.minimum(np.abs(across - down), 1)
         time = np.minimum(across, down) + (lag + np.sqrt(2 - lag * lag)) / 2
-        normal = np.minimum([right, below], time) - np.minimum([left, above], time)
-
-        around = front[:, None] + disc
-        weights = (np.abs(normal.T @ offsets) + 0.01) * closeness / (1 + np.abs(arrival[around] - time[:, None]))
-        weights /= weights.sum(axis=1, keepdims=True)
-        terms = (weights[:, :, None] * extrapolation).reshape(len(front), 1, -1)
-        estimate = terms @ value_and_slopes.take(around, axis=0).reshape(len(front), -1, 3)
-        value_and_slopes[front, 0] = np.clip(estimate[:, 0], darkest, lightest)
-
-        arrival[front], waiting[front] = time, False
-        reached = (front + sides[:, None]).ravel()
-        front = np.unique(reached[waiting[reached]])
-
-    filled = value_and_slopes[:, 0].T.reshape(3, -1, stride)
-    return to_bytes(filled[:, radius : radius + height, radius : radius + width])
+        return time, np.minimum([right, below], time) - np.minimum([left, above], time)

@@ -1,7 +1,7 @@
 """The confusion matrix and the metrics that follow from it.
 
 Inputs are scored examples: rows with a finite `score` and a `true_label`. `by` names the columns that tell
-evaluations apart, so one job judges any number of runs, epochs or cohorts.
+evaluations apart, so one job covers any number of runs, epochs or cohorts.
 """
 
 from __future__ import annotations

@@ -13,12 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lesionlake.execution import collect_summary
+from lesionlake.execution import collect_summary, local_table
 from lesionlake.operators.cleaning import fill_categories
 from lesionlake.operators.joins import lookup
 from lesionlake.operators.ordering import running_totals
 from lesionlake.workspace import materialize
 
+TABLE_SCHEMA = "feature STRING, category STRING, n BIGINT, slot INT"
+
 # Up to this many values are numbered by a plain window; more are sorted in ranges.
 MAX_WINDOW_VALUES = 100_000
 
@@ -47,6 +49,8 @@ class Vocabulary:
 
     @classmethod
     def fit(cls, train: DataFrame, columns: Sequence[str], missing_token: str) -> Vocabulary:
+        if not columns:
+            return cls(local_table(train.sparkSession, [], TABLE_SCHEMA), {}, missing_token)
         values = fill_categories(train, columns, missing_token).unpivot([], list(columns), "feature", "category")
         counts = materialize(values.groupBy("feature", "category").agg(F.expr("count(*) AS n")))
         return cls.of_table(_numbered(counts), columns, missing_token)

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lesionlake.models.recipes import AFFINE_FOCAL, LATE_FUSION, MIXED_BATCHES, Recipe
-from lesionlake.operators.images.frames import complete_frames
+from lesionlake.operators.images.frames import Step, complete_frames
 from lesionlake.operators.images.mixing import Blend, PasteBox, mix_frames, plan_cutmix, plan_mixup
-from lesionlake.operators.images.records import BLOCK_MEANS
+from lesionlake.operators.images.records import BLOCK_MEANS, TENSOR
 from lesionlake.operators.sampling import cut_batches, draw_epochs, pair_within_batches, schedule_mixing, shuffle_epochs
 from lesionlake.plans.shared import read_train_labels
 from lesionlake.sources.tables import read_table
 
-_MIXED_PAIR = ("example_id", "true_label", "batch_no", "partner_id")
-_MIXED_RESULT = ("lam", "soft_label", "block_means")
-
 
 def balanced_resample(spark: SparkSession, data_dir: str, recipe: Recipe = AFFINE_FOCAL) -> DataFrame:
     """Epochs of draws with replacement in which both classes are equally likely."""
@@ -37,20 +36,24 @@ def epoch_batch_plan(spark: SparkSession, data_dir: str, recipe: Recipe = MIXED_
     )
 
 
-def _framed_examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The training examples that have a complete frame, and all complete frames."""
+def _mixed_photos(
+    spark: SparkSession, data_dir: str, plan: Callable[[DataFrame], DataFrame], mix: Step, with_tensor: bool
+) -> DataFrame:
+    """Plan on the training examples that have a complete frame, then mix their frames."""
     frames = complete_frames(read_table(spark, data_dir, "photo_frames"))
-    return read_train_labels(spark, data_dir).join(frames.select("example_id"), "example_id", "left_semi"), frames
+    planned = plan(read_train_labels(spark, data_dir).join(frames.select("example_id"), "example_id", "left_semi"))
+    mixed = mix_frames(planned, frames, mix, [BLOCK_MEANS, *(TENSOR if with_tensor else ())])
+    return mixed.drop("height", "width")
+
 
+def cutmix(spark: SparkSession, data_dir: str, *, with_tensor: bool = False) -> DataFrame:
+    """Paste a box from a batch partner into each training photo, and blend the labels by area.
 
-def cutmix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Paste a box from a batch partner into each training photo, and blend the labels by area."""
-    examples, frames = _framed_examples(spark, data_dir)
-    mixed = mix_frames(plan_cutmix(examples), frames, PasteBox(), [BLOCK_MEANS])
-    return mixed.select(*_MIXED_PAIR, "x1", "y1", "x2", "y2", *_MIXED_RESULT)
+    The mixed picture is summarised as `block_means`; `with_tensor` adds all its values.
+    """
+    return _mixed_photos(spark, data_dir, plan_cutmix, PasteBox(), with_tensor)
 
 
-def mixup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Blend each training photo and its label with those of a batch partner."""
-    examples, frames = _framed_examples(spark, data_dir)
-    return mix_frames(plan_mixup(examples), frames, Blend(), [BLOCK_MEANS]).select(*_MIXED_PAIR, *_MIXED_RESULT)
+def mixup(spark: SparkSession, data_dir: str, *, with_tensor: bool = False) -> DataFrame:
+    """Blend each training photo and its label with those of a batch partner. Results are as in `cutmix`."""
+    return _mixed_photos(spark, data_dir, plan_mixup, Blend(), with_tensor)

@@ -1,4 +1,4 @@
-"""Jobs that judge saved models on the test split and write their predictions, curves and reports."""
+"""Jobs that evaluate saved models on the test split and write their predictions, curves and reports."""
 
 from __future__ import annotations
 

@@ -52,8 +52,8 @@ GROUP BY {by}"""
 def operating_points(scored: str, by: str) -> str:
     """The choice under the relaxed precision floor, together with the AUC."""
     return f"""
-WITH judged AS MATERIALIZED ({scored})
-SELECT * FROM ({best_recall(sweep("FROM judged", by, FINE_GRID), by)}) JOIN ({auc("FROM judged", by)}) USING ({by})"""
+WITH scored AS MATERIALIZED ({scored})
+SELECT * FROM ({best_recall(sweep("FROM scored", by, FINE_GRID), by)}) JOIN ({auc("FROM scored", by)}) USING ({by})"""
 
 
 def by_pass(averaged: str) -> str:

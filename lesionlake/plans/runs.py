@@ -1,6 +1,6 @@
 """Jobs that measure earlier runs from the scores they logged for each view of each example.
 
-Unless a job says otherwise, it judges an example by the mean over its views, and gives a result per run and split.
+Unless a job says otherwise, an example's score is the mean over its views, and results are per run and split.
 Repeated rows count once, and an unusable score counts as 0.5.
 """
 

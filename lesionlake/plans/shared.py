@@ -109,7 +109,7 @@ class Classifiers:
         """
         if any(model.architecture.with_crop for model in self.models.values()):
             raise CheckpointError("a model that also sees the lesion crop can only be scored from feature maps")
-        tuned = [model for model in self.models.values() if BACKBONE_LAYER in model.weights]
+        tuned = self._tuned_backbones()
         backbone = tuned[0] if tuned else first_backbone(self._table("checkpoint_layers"))
         photos, test = self._table("photo_files"), self.examples.where(IN_TEST).select(*_TEST_EXAMPLE, "metadata")
         repaired = materialize(repair_paths(test, photos, rules=("exact", "root", "name")))
@@ -119,9 +119,14 @@ class Classifiers:
         return combine_views(score_views(views, self.checked(backbone.n_channels)), [*_TEST_EXAMPLE, "readable"])
 
     def _score_maps(self, examples: DataFrame, maps: DataFrame, kept: Sequence[str]) -> DataFrame:
+        if self._tuned_backbones():
+            raise CheckpointError("stored feature maps are not those of a fine-tuned backbone; score from photos")
         kinds = [model.kind for model in self.models.values()]
         views = example_views(examples.select(*kept, "metadata"), maps, kinds, self.n_channels)
         return combine_views(score_views(views, self.checked()), kept)
 
+    def _tuned_backbones(self) -> list[Model]:
+        return [model for model in self.models.values() if BACKBONE_LAYER in model.weights]
+
     def _table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)

@@ -11,7 +11,7 @@ from numpy.testing import assert_allclose, assert_array_equal
 from pytest import approx
 
 from lesionlake.models import recipes
-from lesionlake.models.checkpoints import first_backbone, restore_model
+from lesionlake.models.checkpoints import CheckpointError, first_backbone, restore_model
 from lesionlake.plans import features, metrics_sql, scoring, scoring_sql, training
 from lesionlake.plans.evaluation import evaluate_checkpoint
 from lesionlake.sources.tables import read_table
@@ -117,6 +117,16 @@ def test_finetuning_moves_the_backbone_only_once_it_is_unfrozen(spark, tiny_dir,
     tuned, _ = restore_model(spark, str(tmp_path / "out/checkpoint"))
     given = first_backbone(read_table(spark, data_dir, "checkpoint_layers"))
     assert np.array_equal(tuned.weights["patch"][0], given.weights["patch"][0]) == (unfreeze_epoch > recipe.epochs)
+    with pytest.raises(CheckpointError, match="score from photos"):
+        evaluate_checkpoint(spark, tiny_dir, experiment_dir=str(tmp_path / "out"))
+
+
+@pytest.mark.parametrize("name", ["late_plain_focal", "affine_plain_focal", "cutmix_only", "finetune_heavy"])
+def test_the_other_recipes_run(spark, tiny_dir, name):
+    recipe = replace(recipes.RECIPES[name], epochs=1)
+    job = training.finetune_backbone if recipe.augmentation else training.train_on_feature_maps
+    scores = [row.score for row in job(spark, tiny_dir, recipe=recipe).collect()]
+    assert len(set(scores)) > 1 and all(0 < score < 1 for score in scores)
 
 
 def test_training_from_workbooks(spark, tiny_dir, tmp_path):
