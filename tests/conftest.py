@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -38,6 +39,23 @@ def medium_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="module")
+def run_ahead(request):
+    """A function that starts `compute(**parameters)` for every selected case of a test, a few at a time.
+
+    Planning a small query keeps one core busy, so this shortens tests with many cases. It returns the futures
+    by test name.
+    """
+    pool = ThreadPoolExecutor(4)
+
+    def start(test, compute):
+        cases = [item for item in request.session.items if item.function is test]
+        return {case.name: pool.submit(compute, **case.callspec.params) for case in cases}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the end of the test."""

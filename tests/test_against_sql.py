@@ -24,7 +24,7 @@ from lesionlake.plans import (
 )
 from lesionlake.streaming import arrivals, arrivals_sql, monitoring, monitoring_sql
 from tests.odd_tables import write_odd_tables
-from tests.tables import assert_matches_sql, table_rows
+from tests.tables import assert_same_rows, rows_of, run_sql, table_rows
 
 SQL_OF_JOB = {
     intake.clean_labels: intake_sql.CLEAN_LABELS,
@@ -87,19 +87,21 @@ SQL_OF_JOB = {
     monitoring.stream_best_epoch: monitoring_sql.BEST_EPOCHS,
 }
 
-every_job = pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
-
 
 @pytest.fixture(scope="module")
-def odd_dir(spark, tiny_dir, tmp_path_factory):
-    return write_odd_tables(tmp_path_factory.mktemp("odd"), table_rows(tiny_dir, "checkpoint_layers"))
+def folders(spark, small_dir, tmp_path_factory):
+    awkward = write_odd_tables(tmp_path_factory.mktemp("odd"), table_rows(small_dir, "checkpoint_layers"))
+    return {"ordinary": small_dir, "awkward": awkward}
 
 
-@every_job
-def test_on_the_test_tables(spark, small_dir, job):
-    assert_matches_sql(job(spark, small_dir), SQL_OF_JOB[job], small_dir)
+@pytest.fixture(scope="module")
+def results(spark, folders, run_ahead):
+    return run_ahead(test_job_matches_its_sql, lambda job, tables: rows_of(job(spark, folders[tables])))
 
 
-@every_job
-def test_on_awkward_tables(spark, odd_dir, job):
-    assert_matches_sql(job(spark, odd_dir), SQL_OF_JOB[job], odd_dir)
+@pytest.mark.parametrize("tables", ["ordinary", "awkward"])
+@pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
+def test_job_matches_its_sql(request, results, folders, job, tables):
+    expected = run_sql(SQL_OF_JOB[job], folders[tables]).to_pylist()
+    assert expected
+    assert_same_rows(results[request.node.name].result(), expected)

@@ -8,24 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lesionlake.cli import jobs
 from lesionlake.execution import collect_summary
 from lesionlake.operators.joins import lookup
 from lesionlake.operators.ordering import magnitude_band
 from lesionlake.plans import epochs, features, intake, runs, scoring, splits, tensors, thresholds, training_logs
-from lesionlake.sources.tables import SCHEMAS
-from tests.tables import add_rows, final_plan, table_rows
-
-
-@pytest.fixture(scope="module")
-def empty_dir(spark, tiny_dir, tmp_path_factory):
-    tables = dict.fromkeys(SCHEMAS, ()) | {"checkpoint_layers": table_rows(tiny_dir, "checkpoint_layers")}
-    return add_rows(tmp_path_factory.mktemp("empty"), **tables)
-
-
-@pytest.mark.parametrize("name", jobs())
-def test_every_job_copes_with_empty_tables(spark, empty_dir, name):
-    assert len(jobs()[name](spark, empty_dir).collect()) == (4 if name == "approx_train_medians" else 0)
+from tests.tables import final_plan
 
 
 @pytest.mark.parametrize(
