@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lesionlake.columns import CATEGORIES, NUMERICS, SHEET_COLUMNS
+from lesionlake.workspace import matching_paths
 
 # How much input a micro-batch takes per core, so that a long backlog is worked off in resumable steps.
 STREAM_BYTES_PER_CORE = 512 * 2**20
@@ -53,6 +54,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream of its files. The path is a glob, which may name a single file as well as a folder."""
+    pattern = f"{data_dir}/{{{name}.parquet}}"
+    if not matching_paths(spark, pattern):
+        raise FileNotFoundError(f"there is no table {name}.parquet in {data_dir}")
     batch_bytes = STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)

@@ -61,6 +61,11 @@ def test_three_deliveries_with_a_crash_in_between(spark, odd_dir, tmp_path, monk
     assert_matches_sql(stream(spark, data_dir, out), sql, odd_dir)
 
 
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="view_scores"):
+        monitoring.stream_threshold(spark, str(tmp_path))
+
+
 def test_arriving_frames_are_cropped_once(spark, tmp_path):
     photos, out = assorted_photos(), str(tmp_path / "out")
     frames = [*frame_rows(photos), *INCOMPLETE_FRAMES]
