@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import html
 import io
+import re
 import struct
 import zipfile
 import zlib
@@ -41,6 +43,22 @@ def workbook(rows: str, shared: str = "") -> bytes:
     return content.getvalue()
 
 
+def plain_sheet(content: bytes) -> dict[int, dict[str, str]]:
+    """The first sheet of a regularly written workbook by row and column letter, read with regular expressions."""
+    if not zipfile.is_zipfile(io.BytesIO(content)):
+        return {}
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        parts = {name.removeprefix("xl/"): archive.read(name).decode() for name in archive.namelist()}
+    link = re.search(r'<sheet [^>]*r:id="(\w+)"', parts["workbook.xml"])[1]
+    sheet = parts[re.search(rf'Id="{link}"[^>]*Target="(.*?)"', parts["_rels/workbook.xml.rels"])[1]]
+    shared = re.findall("<si>(.*?)</si>", parts["sharedStrings.xml"], re.DOTALL)
+    rows = {}
+    for letter, row_no, kind, body in re.findall(r'<c r="([A-Z]+)(\d+)"(?: t="(\w+)")?>(.*?)</c>', sheet, re.DOTALL):
+        text = html.unescape(re.sub("<.*?>", "", shared[int(body[3:-4])] if kind == "s" else body))
+        rows.setdefault(int(row_no), {})[letter] = ("false", "true")[int(text)] if kind == "b" else text
+    return rows
+
+
 def png(samples: np.ndarray, color_type: int = 2, extra_chunks: tuple[bytes, ...] = ()) -> bytes:
     header = struct.pack(">IIBB3x", samples.shape[1], samples.shape[0], 8, color_type)
     data = zlib.compress(b"".join(b"\0" + row.tobytes() for row in samples))

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import hashlib
+import io
 from collections import Counter
+from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
+from lesionlake.columns import SHEET_COLUMNS
 from lesionlake.operators.cleaning import normalize_columns
 from lesionlake.operators.sampling import draw_sample
-from lesionlake.plans import intake
+from lesionlake.plans import intake, intake_sql
 from lesionlake.sources.folders import read_folder
-from tests.files import bmp, flat_jpeg, png, text_cell, tiff, workbook
+from tests.files import bmp, flat_jpeg, plain_sheet, png, text_cell, tiff, workbook
 from tests.photos import as_array
-from tests.tables import add_rows, by_key, rows_of, table_rows, text_under
+from tests.tables import add_rows, assert_same_rows, by_key, rows_of, run_sql, table_rows, text_under
 
 EXPORTS = {
     "a/train_split.csv": (
@@ -64,6 +68,39 @@ def test_workbook_cells_headers_and_damage(spark, tmp_path):
     assert by_key(reported, "file_path").keys() == damaged.keys()
 
 
+def test_delivered_workbooks_match_a_plain_reading(spark, small_dir):
+    expected = []
+    for file in table_rows(small_dir, "workbook_files"):
+        rows = plain_sheet(file["file_bytes"] or b"")
+        letters = {name.strip().lower().replace(" ", "_"): letter for letter, name in reversed(rows.pop(1, {}).items())}
+        for row_no, cells in rows.items():
+            line = {name: cells.get(letters.get(name.replace("_mm", "_(mm)"))) or None for name in SHEET_COLUMNS}
+            if any(line.values()):
+                expected.append({"file_path": file["file_path"], "row_no": row_no, **line})
+    assert len(expected) > 100
+    assert_same_rows(rows_of(intake.scan_workbooks(spark, small_dir)), expected)
+
+
+def test_delivered_exports_match_a_reading_with_pandas(spark, medium_dir, tmp_path):
+    lines = []
+    for file in filter(itemgetter("file_bytes"), table_rows(medium_dir, "split_files")):
+        table = pd.read_csv(io.BytesIO(file["file_bytes"]), keep_default_na=False, na_values=[""])
+        table.columns = table.columns.str.strip().str.lower().str.replace(" ", "_")
+        says_yes = table.filter(["melanoma"]).map(lambda word: str(word).strip().lower() == "yes")
+        labels = pd.concat([table.filter(["label_encoded", "label"]).select_dtypes("number"), says_yes], axis=1)
+        paths = table.filter(["image_path", "abs_path", "path"])
+        if labels.size and paths.size:
+            pairs = zip(labels.iloc[:, 0], paths.iloc[:, 0].fillna(""))
+            lines += [(file["file_path"], int(label), path) for label, path in pairs if label in (0, 1)]
+
+    examples = [{"example_id": i, "image_path": path} for i, (_, _, path) in enumerate(lines)]
+    data_dir = add_rows(tmp_path, split_rows=examples, photo_files=table_rows(medium_dir, "photo_files"))
+    found = run_sql(f"FROM ({intake_sql.RESOLVE_BY_NAME}) WHERE matched_by != 'none'", data_dir).to_pylist()
+    loaded = intake.load_split_files(spark, medium_dir).select("file_path", "label", "raw_path", "photo_path")
+    assert len(found) > 1000
+    assert sorted(loaded.collect()) == sorted((*lines[row["example_id"]], row["photo_path"]) for row in found)
+
+
 def test_split_file_layouts(spark, exports_dir):
     layouts = {row.file_path[0]: tuple(row)[1:] for row in intake.validate_split_files(spark, exports_dir).collect()}
     assert layouts == {

@@ -151,7 +151,7 @@ def test_training_from_workbooks(spark, tiny_dir, tmp_path):
     assert "Confusion matrix" in text_under(tmp_path / "out/report")
 
 
-@pytest.mark.parametrize("folder", ["tiny_dir", "small_dir"])
+@pytest.mark.parametrize("folder", ["tiny_dir", "medium_dir"])
 def test_the_linear_head_reaches_the_minimum(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     fitted = training.fit_linear_head(spark, data_dir).toPandas()
