@@ -50,7 +50,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def collect_summary(summary: DataFrame, max_rows: int = MAX_SUMMARY_ROWS) -> list[Row]:
     """Collect an aggregate that has a row per class, split or feature, and refuse anything larger."""
-    rows = summary.coalesce(1).limit(max_rows + 1).collect()
+    rows = summary.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         raise ValueError(f"expected at most {max_rows} rows of {summary.columns}")
     return rows

@@ -70,8 +70,8 @@ def by_pass(averaged: DataFrame, score_type: str = "float") -> DataFrame:
     return averaged.selectExpr("*", passes).drop("single_score", "tta_score")
 
 
-def _member_scores(scores: DataFrame, runs: DataFrame) -> DataFrame:
-    """The scores of runs that belong to an ensemble, with its `n_members` and the run's `member_no` from 1."""
+def _blends(scores: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per ensemble and example, the blended `score` and the few scores of the `members`, numbered from 1."""
     ensemble = Window.partitionBy("ensemble_id")
     members = runs.where("ensemble_id IS NOT NULL").select(
         "run_id",
@@ -80,27 +80,28 @@ def _member_scores(scores: DataFrame, runs: DataFrame) -> DataFrame:
         F.count("*").over(ensemble).cast("int").alias("n_members"),
         F.row_number().over(ensemble.orderBy("run_id")).alias("member_no"),
     )
-    return scores.join(members, "run_id")
-
-
-def blend_ensembles(scores: DataFrame, runs: DataFrame) -> DataFrame:
-    """The weighted sum of the members' scores, for the examples that every member of an ensemble scored."""
     return (
-        _member_scores(scores, runs)
+        scores.join(members, "run_id")
         .groupBy(*_BLENDED_EXAMPLE, "n_members")
-        .agg(F.expr("sum(weight * score) AS score"), F.expr("count(*) AS n_scored"))
+        .agg(
+            F.expr("sum(weight * score) AS blended"),
+            F.expr("count(*) AS n_scored"),
+            F.expr("collect_list(struct(member_no, score)) AS members"),
+        )
         .where("n_scored = n_members")
-        .drop("n_scored")
+        .selectExpr(*_BLENDED_EXAMPLE, "n_members", "blended AS score", "members")
     )
 
 
+def blend_ensembles(scores: DataFrame, runs: DataFrame) -> DataFrame:
+    """The weighted sum of the members' scores, for the examples that every member of an ensemble scored."""
+    return _blends(scores, runs).drop("members")
+
+
 def blends_and_members(scores: DataFrame, runs: DataFrame) -> DataFrame:
     """The blend's FLOAT score, as `member_no` 0, and each member's own, all on the examples of the blend."""
-    blends = blend_ensembles(scores, runs)
-    members = _member_scores(scores, runs).join(blends, list(_BLENDED_EXAMPLE), "left_semi")
-    columns = (*_BLENDED_EXAMPLE, "member_no", "float(score) AS score")
-    blends = blends.withColumn("member_no", F.lit(BLEND_MEMBER_NO))
-    return blends.selectExpr(*columns).union(members.selectExpr(*columns))
+    blend = f"struct({BLEND_MEMBER_NO} AS member_no, float(score) AS score)"
+    return _blends(scores, runs).selectExpr(*_BLENDED_EXAMPLE, f"inline(array_append(members, {blend}))")
 
 
 def audit_unusable(view_scores: DataFrame) -> DataFrame:

@@ -11,10 +11,6 @@ N_CHANNELS = 16
 MAP_KEY = ("example_id", "branch", "view_no")
 
 
-def _sum_of(values: str) -> str:
-    return f"aggregate({values}, 0D, (total, value) -> total + value)"
-
-
 def pool_maps(maps: DataFrame, n_channels: int = N_CHANNELS) -> DataFrame:
     """Replace `activations` by `n_positions` and `embedding`, the mean of each channel; null for an unsound map.
 
@@ -22,14 +18,16 @@ def pool_maps(maps: DataFrame, n_channels: int = N_CHANNELS) -> DataFrame:
     NaN or infinite value carries through to its channel's mean, so only the means need checking.
     """
     n = f"if(size(activations) % {n_channels} = 0, nullif(int(size(activations) / {n_channels}), 0), NULL)"
-    mean = _sum_of("slice(activations, channel * n + 1, n)") + " / n"
+    # Values are fetched by index, because `slice` copies the whole map every time that it is called.
+    mean = "aggregate(positions, 0D, (total, position) -> total + get(activations, start + position)) / n"
     kept = [column for column in maps.columns if column != "activations"]
-    return (
-        maps.withColumn("n", F.expr(n))
-        .withColumn("means", F.expr(f"transform(sequence(0, {n_channels - 1}), channel -> {mean})"))
-        .withColumn("sound", F.expr(f"abs({_sum_of('means')}) < double('inf')"))
-        .selectExpr(*kept, "if(sound, n, NULL) AS n_positions", "if(sound, means, NULL) AS embedding")
-    )
+    return maps.selectExpr(
+        *kept,
+        f"{n} AS n",
+        "sequence(0, n - 1) AS positions",
+        f"transform(sequence(0, size(activations) - n, size(positions)), start -> {mean}) AS means",
+        "abs(aggregate(means, 0D, (total, mean) -> total + mean)) < double('inf') AS sound",
+    ).selectExpr(*kept, "if(sound, n, NULL) AS n_positions", "if(sound, means, NULL) AS embedding")
 
 
 def distinct_embeddings(maps: DataFrame, n_channels: int = N_CHANNELS) -> DataFrame:

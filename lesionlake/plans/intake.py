@@ -17,7 +17,7 @@ from lesionlake.sources.sheets import csv_sheets, workbook_sheets
 from lesionlake.sources.split_files import inspect_layouts, labelled_rows, rejected_files
 from lesionlake.sources.tables import read_table
 from lesionlake.sources.workbooks import metadata_lines, unreadable_workbooks
-from lesionlake.workspace import materialize, output_folder
+from lesionlake.workspace import materialize, output_folder, store
 
 # The formats that any viewer can show.
 _VIEWABLE_EXTENSIONS = ("jpg", "jpeg", "png", "bmp")
@@ -47,20 +47,19 @@ def validate_split_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_split_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The labelled rows of all exported split CSVs whose photo can still be found.
 
-    Writes them with their metadata to `rows`, the skipped files to `rejected_files`, and the unresolved, positive
-    and negative rows per split to `resolution_counts`.
+    Writes all labelled rows with their metadata to `rows`, where an unresolved one has no `photo_path`; the skipped
+    files to `rejected_files`; and the unresolved, positive and negative rows per split to `resolution_counts`.
     """
     folder = output_folder(spark, "load_split_files", output_dir)
     layouts = materialize(inspect_layouts(csv_sheets(_read_files(spark, data_dir, "split_files"))))
     photos = read_table(spark, data_dir, "photo_files")
-    repaired = materialize(matching.repair_paths(coerce_numerics(labelled_rows(layouts)), photos, "raw_path"))
-    loaded = repaired.where("photo_path IS NOT NULL")
+    rows = store(matching.repair_paths(coerce_numerics(labelled_rows(layouts)), photos, "raw_path"), f"{folder}/rows")
     concurrently(
         spark,
-        lambda: loaded.write.parquet(f"{folder}/rows", mode="overwrite"),
         lambda: write_csv(rejected_files(layouts).hint("rebalance"), f"{folder}/rejected_files"),
-        lambda: write_csv(matching.resolution_counts(repaired, "label"), f"{folder}/resolution_counts"),
+        lambda: write_csv(matching.resolution_counts(rows, "label"), f"{folder}/resolution_counts"),
     )
+    loaded = rows.where("photo_path IS NOT NULL")
     return loaded.select("file_path", "split", "record_id", "label", "raw_path", "photo_path")
 
 

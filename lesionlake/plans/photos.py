@@ -26,7 +26,7 @@ from lesionlake.operators.images.variants import render_variants
 from lesionlake.plans.shared import read_frames
 from lesionlake.sinks.csv_files import write_csv
 from lesionlake.sinks.png_files import WritePng
-from lesionlake.workspace import output_folder, qualified_uri
+from lesionlake.workspace import output_folder, qualified_uri, store
 
 
 def image_resize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,8 +131,6 @@ def image_variants(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = output_folder(spark, "image_variants", output_dir)
     write = WritePng(qualified_uri(spark, f"{folder}/pictures"), "{method}/{example_id}.png")
     files = render_variants(read_frames(spark, data_dir), [write])
-    files = files.select("example_id", "method", "partner_id", *write.columns)
-    files.write.parquet(f"{folder}/manifest", mode="overwrite")
-    manifest = spark.read.schema(files.schema).parquet(f"{folder}/manifest")
+    manifest = store(files.select("example_id", "method", "partner_id", *write.columns), f"{folder}/manifest")
     write_csv(manifest.groupBy("method").count(), f"{folder}/file_counts")
     return manifest

@@ -15,7 +15,7 @@ from lesionlake.operators.splitting import split_by_group, split_by_hash, split_
 from lesionlake.plans.shared import read_train_labels
 from lesionlake.sinks.csv_files import write_csv, write_csv_by
 from lesionlake.sources.tables import read_table
-from lesionlake.workspace import materialize, output_folder
+from lesionlake.workspace import output_folder, store
 
 
 def publish_splits(lines: DataFrame, photos: DataFrame, folder: str) -> DataFrame:
@@ -23,9 +23,10 @@ def publish_splits(lines: DataFrame, photos: DataFrame, folder: str) -> DataFram
 
     Writes the lines to `splits`, the labels left after each filter to `label_counts`, and the size and class
     shares of each split to `class_shares`. A numeric column without a training value is left out of the files.
+    All lines with a usable label, also those without a photo, are kept in `labelled_lines`.
     """
     labelled = triage_lines(lines, search_index(photos)).where("status IN ('accepted', 'no_photo')")
-    labelled = materialize(fill_categories(coerce_numerics(labelled)))
+    labelled = store(fill_categories(coerce_numerics(labelled)), f"{folder}/labelled_lines")
     split = split_by_group(labelled.where("status = 'accepted'").drop("status"))
     scalings = fit_scalings(split.where(IN_TRAIN)).get("train", {})
     prepared = fill_from(split, scalings)

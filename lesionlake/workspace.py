@@ -50,6 +50,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, folder: str) -> DataFrame:
+    """Write `rows` as a Parquet table and read them from there. Unlike a checkpoint, it can be read by column."""
+    rows.write.parquet(folder, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """`path` with the scheme and authority that Spark would assume for it."""
     file_system, hadoop_path = _locate(spark, path)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from lesionlake.execution import collect_summary
@@ -72,6 +74,13 @@ def test_magnitude_bands_rise_with_the_value_and_stay_narrow(spark):
     assert bands.value_counts().max() * stride < 450_000
 
 
+def test_collecting_a_summary_leaves_the_work_before_it_in_separate_tasks(spark):
+    def task_id(_batches):
+        yield pa.record_batch({"task": [TaskContext.get().taskAttemptId()]})
+
+    assert len(set(collect_summary(spark.range(0, 6, 1, 6).mapInArrow(task_id, "task BIGINT")))) == 6
+
+
 def test_a_summary_that_is_not_small_is_refused(spark):
     with pytest.raises(ValueError, match="at most 10 rows"):
         collect_summary(spark.range(11), max_rows=10)
