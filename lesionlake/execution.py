@@ -17,9 +17,9 @@ from pyspark.sql.types import StructType
 from lesionlake.workspace import ship_package
 
 MAX_SUMMARY_ROWS = 10_000
-OUTPUT_BATCH_BYTES = 4 * 2**20
+OUTPUT_BATCH_BYTES, OUTPUT_BATCH_ROWS = 4 * 2**20, 10_000
 
-RowFunction = Callable[[pa.Buffer | None, dict], Iterable[dict]]
+RowFunction = Callable[[dict], Iterable[dict]]
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -86,17 +86,16 @@ def keep_freed_memory() -> None:
     np.empty(30 * 2**20, np.uint8)
 
 
-def map_rows(rows: DataFrame, payload: str, function: RowFunction, schema: str) -> DataFrame:
-    """Turn each row's binary `payload` into any number of rows, for work that only Python can do.
+def map_rows(rows: DataFrame, function: RowFunction, schema: str, consumed: Sequence[str] = ()) -> DataFrame:
+    """Turn each row into any number of rows, for work on pictures and files that only Python can do.
 
-    `function` gets the payload, without a copy, and the row's other values. It yields dicts with the columns of
-    `schema`, in which numpy arrays may stand for ARRAY values. The other input columns are carried along, unless
-    `schema` replaces them or their name starts with an underscore. Results leave the task every few megabytes,
-    however much a row expands.
+    `function` gets the row as a dict. It yields dicts with the columns of `schema`, in which numpy arrays may stand
+    for ARRAY values. The input columns are carried along, unless they are `consumed`, `schema` replaces them or
+    their name starts with an underscore. Results leave the task every few megabytes, however much a row expands.
     """
     ship_package(rows.sparkSession)
     added = StructType.fromDDL(schema)
-    carried = [f for f in rows.schema if f.name not in (payload, *added.names) and not f.name.startswith("_")]
+    carried = [f for f in rows.schema if f.name not in (*consumed, *added.names) and not f.name.startswith("_")]
     carried_names, added_types = [field.name for field in carried], to_arrow_schema(added)
 
     def assemble(batch: pa.RecordBatch, sources: list[int], results: list[dict]) -> pa.RecordBatch:
@@ -108,13 +107,12 @@ def map_rows(rows: DataFrame, payload: str, function: RowFunction, schema: str)
         keep_freed_memory()
         for batch in batches:
             sources, results, size = [], [], 0
-            for source, (content, row) in enumerate(zip(batch[payload], batch.drop_columns(payload).to_pylist())):
-                size += content.as_buffer().size if content.is_valid else 0
-                for result in function(content.as_buffer(), row):
+            for source, row in enumerate(batch.to_struct_array()):
+                for result in function(row.as_py()):
                     sources.append(source)
                     results.append(result)
                     size += sum(memoryview(v).nbytes for v in result.values() if isinstance(v, bytes | np.ndarray))
-                    if size >= OUTPUT_BATCH_BYTES:
+                    if size >= OUTPUT_BATCH_BYTES or len(results) >= OUTPUT_BATCH_ROWS:
                         yield assemble(batch, sources, results)
                         sources, results, size = [], [], 0
             if results:

@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,12 +75,12 @@ def run_steps(frames: DataFrame, steps: Sequence[Step], dice: Dice = _PER_EXAMPL
     A frame whose `pixels` are null passes through with null results.
     """
 
-    def process(pixels: pa.Buffer | None, row: dict) -> Iterator[dict]:
-        if pixels is not None:
-            apply_steps(to_picture(pixels, row), row, steps)
+    def process(row: dict) -> Iterator[dict]:
+        if row["pixels"] is not None:
+            apply_steps(to_picture(row), row, steps)
         yield row
 
-    return map_rows(frames.withColumns(draws_of(steps, dice)), "pixels", process, _schema(_columns_of(steps)))
+    return map_rows(frames.withColumns(draws_of(steps, dice)), process, _schema(_columns_of(steps)), ["pixels"])
 
 
 def run_branches(
@@ -101,8 +100,8 @@ def run_branches(
         draws = draws_of(steps, dice.fork(branch))
         return F.struct(branch.alias(name), *[draw.alias(column) for column, draw in draws.items()])
 
-    def process(pixels: pa.Buffer | None, row: dict) -> Iterator[dict]:
-        picture = None if pixels is None else apply_steps(to_picture(pixels, row), row, shared)
+    def process(row: dict) -> Iterator[dict]:
+        picture = None if row["pixels"] is None else apply_steps(to_picture(row), row, shared)
         for settings in row["_branches"]:
             result = row | settings
             if picture is not None:
@@ -111,7 +110,7 @@ def run_branches(
 
     drawn = frames.withColumns(draws_of(shared, dice) | {"_branches": F.transform(F.lit(list(branches)), settings_of)})
     settings = {field.name: field.dataType.simpleString() for field in drawn.schema["_branches"].dataType.elementType}
-    return map_rows(drawn, "pixels", process, _schema(settings | _columns_of([*shared, *steps])))
+    return map_rows(drawn, process, _schema(settings | _columns_of([*shared, *steps])), ["pixels"])
 
 
 def draws_of(steps: Iterable[Step], dice: Dice) -> dict[str, Column]:
@@ -124,8 +123,9 @@ def apply_steps(picture: np.ndarray, row: dict, steps: Iterable[Step]) -> np.nda
     return picture
 
 
-def to_picture(pixels: pa.Buffer | bytes, size: Mapping[str, int]) -> np.ndarray:
-    return np.frombuffer(pixels, np.uint8).reshape(size["height"], size["width"], 3).transpose(2, 0, 1).copy()
+def to_picture(frame: Mapping) -> np.ndarray:
+    pixels = np.frombuffer(frame["pixels"], np.uint8).reshape(frame["height"], frame["width"], 3)
+    return pixels.transpose(2, 0, 1).copy()
 
 
 def to_bytes(picture: np.ndarray) -> np.ndarray:

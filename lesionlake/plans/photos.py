@@ -26,7 +26,7 @@ from lesionlake.operators.images.variants import render_variants
 from lesionlake.plans.shared import read_frames
 from lesionlake.sinks.csv_files import write_csv
 from lesionlake.sinks.png_files import WritePng
-from lesionlake.workspace import output_folder, qualified_uri, store
+from lesionlake.workspace import TaskFolder, output_folder, store
 
 
 def image_resize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +129,7 @@ def image_variants(spark: SparkSession, data_dir: str, output_dir: str | None =
     pictures by name and deletes none, so it is the manifest that says which are current.
     """
     folder = output_folder(spark, "image_variants", output_dir)
-    write = WritePng(qualified_uri(spark, f"{folder}/pictures"), "{method}/{example_id}.png")
+    write = WritePng(TaskFolder(spark, f"{folder}/pictures"), "{method}/{example_id}.png")
     files = render_variants(read_frames(spark, data_dir), [write])
     manifest = store(files.select("example_id", "method", "partner_id", *write.columns), f"{folder}/manifest")
     write_csv(manifest.groupBy("method").count(), f"{folder}/file_counts")

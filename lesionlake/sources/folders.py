@@ -1,26 +1,45 @@
-"""Turning a folder of loose files into the file table that the jobs read."""
+"""Turning a folder of loose files into the file table that the jobs read.
+
+Spark's binary file source holds the whole listing in one process, and it passes over empty files and names that
+start with '_', as cameras write them. Here the tasks list the folder, one level at a time.
+"""
 
 from __future__ import annotations
 
-from urllib.parse import unquote, urlsplit
+import posixpath
+from collections.abc import Iterator
+from functools import reduce
 
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from lesionlake.workspace import qualified_uri
 
-_SCHEME_AND_HOST = "^[^/]+:(//[^/]*)?"
+from lesionlake.execution import RowFunction, local_table, map_rows, spread
+from lesionlake.workspace import TaskFolder, materialize
 
 
 def read_folder(spark: SparkSession, root: str) -> DataFrame:
-    """`file_path` relative to `root`, `file_bytes` and `modified_at` of the files at any depth.
-
-    Contents are read only if they are selected. Spark passes over empty files and names that start with '_' or '.'.
-    """
-    prefix = unquote(urlsplit(qualified_uri(spark, root)).path).rstrip("/") + "/"
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return files.select(
-        F.substr(F.regexp_replace("path", _SCHEME_AND_HOST, ""), F.lit(len(prefix) + 1)).alias("file_path"),
-        F.col("content").alias("file_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
+    """`file_path` relative to `root`, `file_bytes` and `modified_at` of all files at any depth."""
+    folder = TaskFolder(spark, root)
+
+    def list_entries(parent: dict) -> Iterator[dict]:
+        for entry in folder.file_system.get_file_info(FileSelector(folder.path(parent["file_path"]))):
+            if entry.type in (FileType.File, FileType.Directory):
+                path = posixpath.join(parent["file_path"], entry.base_name)
+                yield {"file_path": path, "is_file": entry.is_file, "modified_at": entry.mtime}
+
+    def read_file(file: dict) -> Iterator[dict]:
+        with folder.file_system.open_input_stream(folder.path(file["file_path"]), compression=None) as stream:
+            yield {"file_bytes": stream.read()}
+
+    subfolders, files = local_table(spark, [("",)], "file_path STRING"), []
+    while not subfolders.isEmpty():
+        entries = _per_path(subfolders, list_entries, "file_path STRING, is_file BOOLEAN, modified_at TIMESTAMP")
+        entries = materialize(entries)
+        subfolders = entries.where("NOT is_file")
+        files.append(entries.where("is_file"))
+    contents = _per_path(reduce(DataFrame.union, files), read_file, "file_bytes BINARY")
+    return contents.select("file_path", "file_bytes", "modified_at")
+
+
+def _per_path(paths: DataFrame, function: RowFunction, schema: str) -> DataFrame:
+    return map_rows(spread(paths, "file_path"), function, schema)

@@ -7,14 +7,17 @@ from __future__ import annotations
 
 import io
 import logging
+import posixpath
 import re
 import tempfile
 import uuid
 import zipfile
 from collections.abc import Mapping
+from functools import cached_property
 from pathlib import Path
 from weakref import WeakSet
 
+from pyarrow.fs import FileSystem
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,10 +59,23 @@ def store(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def qualified_uri(spark: SparkSession, path: str) -> str:
-    """`path` with the scheme and authority that Spark would assume for it."""
-    file_system, hadoop_path = _locate(spark, path)
-    return file_system.makeQualified(hadoop_path).toUri().toString()
+class TaskFolder:
+    """A folder that Python tasks read or write directly, on any file system that PyArrow knows."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._uri = re.sub(r"^s3[an]:", "s3:", _qualified_uri(spark, folder))
+
+    @cached_property
+    def _opened(self) -> tuple[FileSystem, str]:
+        return FileSystem.from_uri(self._uri)
+
+    @property
+    def file_system(self) -> FileSystem:
+        return self._opened[0]
+
+    def path(self, name: str) -> str:
+        """The path of an entry, as `file_system` takes it."""
+        return posixpath.join(self._opened[1], name)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -81,7 +97,7 @@ def publish_archive(spark: SparkSession, extension: str, members: Mapping[str, b
         stream.write(content.getvalue())
     finally:
         stream.close()
-    return qualified_uri(spark, path)
+    return _qualified_uri(spark, path)
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -94,6 +110,12 @@ def ship_package(spark: SparkSession) -> None:
     _contexts_with_package.add(context)
 
 
+def _qualified_uri(spark: SparkSession, path: str) -> str:
+    """`path` with the scheme and authority that Spark would assume for it."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
 def _locate(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

@@ -183,13 +183,15 @@ def test_decoding_agrees_with_sparks_image_source(spark, small_dir, tmp_path):
 
 
 def test_a_folder_becomes_a_file_table(spark, tmp_path):
-    names = ["a.jpg", "ward 7/b+c%20#1?.png", "x/y/z (1).bmp"]
+    names = ["a.jpg", "ward 7/b+c%20#1?.png", "x/y/z (1).bmp", "_raw/_DSC1.jpg", ".b.gz"]
     for name in names:
         path = tmp_path / "the root" / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text(name)
+    (tmp_path / "the root/empty").touch()
     files = read_folder(spark, f"{tmp_path}/the root/").collect()
-    assert {row.file_path: row.file_bytes.decode() for row in files} == {name: name for name in names}
+    assert {row.file_path: row.file_bytes.decode() for row in files} == {name: name for name in names} | {"empty": ""}
+    assert all(row.modified_at.timestamp() == pytest.approx(path.stat().st_mtime, abs=60) for row in files)
 
 
 def test_sampling_files_takes_all_viewable_ones_if_there_are_few(spark, tmp_path):
