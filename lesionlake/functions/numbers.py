@@ -9,13 +9,9 @@ from pyspark.sql import functions as F
 NEUTRAL_SCORE = 0.5
 
 
-def is_finite(value: Column) -> Column:
-    """False for NaN, which Spark orders above infinity, and for both infinities; null for null."""
-    return F.abs(value) < float("inf")
-
-
 def finite_or_null(value: Column) -> Column:
-    return F.when(is_finite(value), value)
+    """Null in place of both infinities and of NaN, which Spark orders above them."""
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def usable_score(score: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lesionlake.columns import NUMERICS
 from lesionlake.execution import collect_summary, local_table
-from lesionlake.functions.numbers import finite_or_null, is_finite
+from lesionlake.functions.numbers import finite_or_null
 
 log = logging.getLogger(__name__)
 
@@ -38,20 +38,19 @@ def fit_scalings(rows: DataFrame, columns: Sequence[str] = NUMERICS) -> dict[str
     """
     if not columns:
         return {}
-    values = rows.unpivot("split", list(columns), "feature", "value").where(is_finite(F.col("value")))
+    values = rows.unpivot("split", list(columns), "feature", "value")
+    values = values.withColumn("value", finite_or_null(F.col("value")))
     quantiles = [0.5 - _BRACKET_MARGIN, 0.5 + _BRACKET_MARGIN]
     moments = collect_summary(
-        rows.unpivot("split", list(columns), "feature", "value")
-        .withColumn("value", finite_or_null(F.col("value")))
-        .groupBy("split", "feature")
+        values.groupBy("split", "feature")
         .agg(
-            F.expr("count(value) / count(*) AS filled_share"),
+            F.expr("count(value) / count(*) AS present_share"),
             F.expr("avg(value) AS mean"),
             F.expr("var_pop(value) AS variance"),
             F.expr("min(value) = max(value) AS constant"),
             F.percentile_approx("value", quantiles, SKETCH_ACCURACY).alias("bracket"),
         )
-        .where("filled_share > 0")
+        .where("present_share > 0")
     )
     medians = _exact_medians(values, {(row.split, row.feature): row.bracket for row in moments})
     scalings: dict[str, dict[str, Scaling]] = {}
@@ -69,7 +68,8 @@ def _exact_medians(values: DataFrame, brackets: Mapping[tuple, Sequence[float]])
     bounds = local_table(values.sparkSession, still_open, "split STRING, feature STRING, low DOUBLE, high DOUBLE")
     group = Window.partitionBy("split", "feature")
     middles = (
-        values.join(F.broadcast(bounds), ["split", "feature"])
+        values.where("value IS NOT NULL")
+        .join(F.broadcast(bounds), ["split", "feature"])
         .groupBy("split", "feature", F.expr("least(greatest(value, low), high) AS value"))
         .agg(F.expr("count(*) AS n"))
         .withColumns({"reached": F.sum("n").over(group.orderBy("value")), "total": F.sum("n").over(group)})
@@ -84,7 +84,7 @@ def _after_filling(moments: Row, median: float) -> Scaling:
     """The filled column is a mixture of the present values and a spike at the median."""
     if moments.constant:
         return Scaling(median, median, 1.0)
-    share, gap = moments.filled_share, median - moments.mean
+    share, gap = moments.present_share, median - moments.mean
     deviation = math.sqrt(share * moments.variance + share * (1 - share) * gap * gap)
     return Scaling(median, moments.mean + (1 - share) * gap, deviation or 1.0)
 

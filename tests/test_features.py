@@ -37,6 +37,14 @@ def test_medians_stay_exact_beyond_the_sketchs_accuracy(many_numbers):
         assert (scaling.center, scaling.scale) == approx((filled.mean(), filled.std(ddof=0)))
 
 
+def test_the_bracket_holds_the_median_at_every_size(spark):
+    sizes = [*range(1, 41), *(base + extra for base in (1666, 3333, 5000, 10_000, 20_000) for extra in (-1, 0, 1, 2))]
+    rows = spark.range(0, max(sizes), 1, 5).withColumn("size", F.explode(F.lit(sizes))).where("id < size")
+    rows = rows.selectExpr("string(size) AS split", "xxhash64(id, size) / 1e18 AS age").repartition(5, "age")
+    medians = {split: fitted["age"].fill_value for split, fitted in fit_scalings(rows, ["age"]).items()}
+    assert medians == rows.toPandas().groupby("split")["age"].median().to_dict()
+
+
 def test_sketched_medians_are_within_a_thousandth_of_the_middle_rank(many_numbers):
     values = many_numbers.toPandas()
     for row in sketch_medians(many_numbers).collect():
