@@ -23,13 +23,13 @@ RowFunction = Callable[[dict], Iterable[dict]]
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash rows over all cores.
+    """Hash rows over all cores, or over the shuffle partitions if the session was configured with more of those.
 
     Spark sizes partitions by bytes, which leaves cores idle when few bytes stand for much work, as with
     compressed pictures. A stated partition count is not merged again.
     """
     spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
     return rows.repartition(tasks, *keys)
 
 
