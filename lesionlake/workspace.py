@@ -10,9 +10,11 @@ import logging
 import posixpath
 import re
 import tempfile
+import threading
 import uuid
 import zipfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import cached_property
 from pathlib import Path
 from weakref import WeakSet
@@ -25,6 +27,7 @@ log = logging.getLogger(__name__)
 
 _PACKAGE = Path(__file__).parent
 _contexts_with_package: WeakSet[SparkContext] = WeakSet()
+_settings_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,9 +50,17 @@ def output_folder(spark: SparkSession, job: str, output_dir: str | None = None)
     return folder.rstrip("/")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, for results that several actions read."""
+def materialize(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
+    """Compute `rows` once into the shared folder, for results that several actions read.
+
+    With `free_shuffles`, Spark drops the shuffle files of this computation as soon as it ends. Otherwise they fill
+    the executors' disks until the next garbage collection.
+    """
     shared_folder(rows.sparkSession)
+    if free_shuffles:
+        # A DataFrame takes this setting when it is made.
+        with _setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+            rows = rows.select("*")
     return rows.checkpoint()
 
 
@@ -110,6 +121,17 @@ def ship_package(spark: SparkSession) -> None:
     _contexts_with_package.add(context)
 
 
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    with _settings_lock:
+        before = spark.conf.get(key)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, before)
+
+
 def _qualified_uri(spark: SparkSession, path: str) -> str:
     """`path` with the scheme and authority that Spark would assume for it."""
     file_system, hadoop_path = _locate(spark, path)
