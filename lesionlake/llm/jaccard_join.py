@@ -2,7 +2,7 @@
 
 With all shingles in one order, rarest first, two similar sets share a shingle within their first fifth or so. If
 both prefixes are longer by `k - 1` shingles, they share `k`. Each document picks its own `k` by estimated cost, and
-a pair is verified only if its prefixes share the smaller of its two `k`.
+the whole sets of a candidate pair are fetched and compared only if its prefixes share the smaller of its two `k`.
 
 Texts are split at ASCII white space, with A to Z in lower case. A text with fewer words than a shingle is one
 shingle. A null or wordless text has an empty set and links with nothing. Every row is a document of its own, so
@@ -165,15 +165,15 @@ def _cheapest_matches(max_matches: int) -> Column:
 
 
 def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row per prefix shingle. If it is among the first matches of a link, the partner's size is within `reach`."""
+    """A row per shingle that can be the first match of a link, with the size `reach` that the partner may then have."""
     percent = similarity.min_percent
-    best_overlap = f"(n_shingles * {percent} + 99) div 100 + spare - greatest(0, place - matches + 1)"
-    entries = sets.select("*", F.posexplode("prefix").alias("place", "shingle"))
+    best_overlap = f"(n_shingles * {percent} + 99) div 100 + spare - place"
+    entries = sets.select("*", F.posexplode(F.slice("prefix", 1, F.col("spare") + 1)).alias("place", "shingle"))
     return entries.withColumn("reach", F.expr(f"({best_overlap}) * {100 + percent} div {percent} - n_shingles"))
 
 
 def _entry(name: str) -> Column:
-    return F.struct("n_shingles", "node", "reach", "matches").alias(name)
+    return F.struct("n_shingles", "node", "reach").alias(name)
 
 
 def _in_reach() -> Column:
@@ -203,22 +203,22 @@ def _matches_across_components(postings: DataFrame) -> DataFrame:
 
 
 def _verify(matches: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs with enough prefix matches whose whole sets are similar."""
-    pairs = (
-        matches.groupBy(
-            F.least("a.node", "b.node").alias("node_a"),
-            F.greatest("a.node", "b.node").alias("node_b"),
-            F.least("a.matches", "b.matches").alias("required"),
-            F.expr("a.n_shingles + b.n_shingles AS n_both"),
-        )
-        .count()
-        .where("count >= required")
+    """The matched pairs whose lengthened prefixes share enough, and whose whole sets are similar."""
+    ends = ("a.node", "b.node")
+    pairs = matches.select(F.least(*ends).alias("node_a"), F.greatest(*ends).alias("node_b")).distinct()
+    promising = _with_both(pairs, sets, "prefix", "matches").where(
+        "size(array_intersect(prefix_a, prefix_b)) >= least(matches_a, matches_b)"
     )
-    for side in "ab":
-        contents = sets.selectExpr("node", f"set_id AS set_{side}", f"shingles AS shingles_{side}")
-        pairs = lookup(pairs, F.col(f"node_{side}"), contents, "node")
     return (
-        pairs.withColumn("n_common", F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long"))
-        .where(f"{100 + similarity.min_percent} * n_common >= {similarity.min_percent} * n_both")
-        .withColumn("n_union", F.expr("n_both - n_common"))
+        _with_both(promising, sets, "set_id", "n_shingles", "shingles")
+        .withColumn("n_common", F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long"))
+        .withColumn("n_union", F.expr("n_shingles_a + n_shingles_b - n_common"))
+        .where(f"{100 + similarity.min_percent} * n_common >= {similarity.min_percent} * (n_shingles_a + n_shingles_b)")
     )
+
+
+def _with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    for side in "ab":
+        wanted = sets.selectExpr("node", *[f"{column} AS {column}_{side}" for column in columns])
+        pairs = lookup(pairs, F.col(f"node_{side}"), wanted, "node")
+    return pairs
