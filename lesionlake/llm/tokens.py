@@ -9,17 +9,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from lesionlake.execution import keep_freed_memory
-from lesionlake.llm.words import joined_bytes
+from lesionlake.llm.words import flat_values, joined_bytes, offsets_of
 from lesionlake.workspace import ship_package
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# What a Python worker remembers: up to so many chunks, of up to so many bytes each.
-_KNOWN_CHUNKS, _KNOWN_CHUNK_BYTES = 500_000, 48
+# What a Python worker remembers of the chunks it has encoded: about a million words with their ids.
+_REMEMBERED_BYTES = 40 * 2**20
+_CHUNKS_PER_RUN = 256
 
 
 class SharedTokenizer:
@@ -41,58 +44,90 @@ class SharedTokenizer:
 
 
 class _Encoder:
-    """Gives the ids that the tokenizer gives, many times faster, by encoding each distinct chunk of text only once.
-
-    A byte-level tokenizer never merges across the end of a word, so texts may be cut there. Any other tokenizer gets
-    its texts whole.
-    """
+    """Hands whole texts to the tokenizer."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._may_cut = _splits_after_words(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+        return flat_values(ids), ids.value_lengths().to_numpy()
+
+
+class _ChunkEncoder(_Encoder):
+    """Gives the same ids many times faster, for a byte-level tokenizer, which never merges across a word's end.
+
+    Texts are cut there, and the tokenizer gets only the chunks that it has not seen lately.
+    """
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        n_bytes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        n_bytes |= {n: len(token.content.encode()) for n, token in self._tokenizer.get_added_tokens_decoder().items()}
+        self._token_bytes = np.bincount(list(n_bytes), list(n_bytes.values())).astype(np.int64)
+        self._chunks = self._ids = pa.array([], pa.binary())
+        self._ages = np.empty(0, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, borders = joined_bytes(texts)
-        is_cut = _word_ends(data) if self._may_cut else np.zeros(len(data) + 1, bool)
+        is_cut = _word_ends(data)
         is_cut[borders] = True
         cuts = np.flatnonzero(is_cut)
-        chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        distinct = chunks.dictionary_encode()
-        encoded = self._encode_chunks(distinct.dictionary.to_numpy(zero_copy_only=False))
-        ids, chunk_borders = joined_bytes(pa.array(encoded, pa.large_binary()).take(distinct.indices))
+        chunks = _cut_bytes(data, cuts).dictionary_encode()
+        ids, chunk_borders = joined_bytes(self._recall(chunks.dictionary).take(chunks.indices))
         return ids.view(np.uint32), np.diff(chunk_borders[np.searchsorted(cuts, borders)]) // 4
 
-    def _encode_chunks(self, chunks: np.ndarray) -> list[bytes]:
-        encoded = list(map(self._known.get, chunks))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        if len(self._known) + len(unknown) > _KNOWN_CHUNKS:
-            self._known = {chunk: ids for chunk, ids in zip(chunks, encoded) if ids is not None}
-        for place in unknown:
-            ids = self._tokenizer.encode(chunks[place].decode(errors="replace"), add_special_tokens=False).ids
-            encoded[place] = np.array(ids, np.uint32).tobytes()
-            if len(chunks[place]) <= _KNOWN_CHUNK_BYTES:
-                self._known[chunks[place]] = encoded[place]
-        return encoded
+    def _recall(self, chunks: pa.Array) -> pa.Array:
+        """The packed ids of distinct chunks. When too many are remembered, the longest unused are forgotten."""
+        wanted_as = pc.index_in(self._chunks, chunks).fill_null(-1).to_numpy()
+        known, places = np.flatnonzero(wanted_as >= 0), np.full(len(chunks), -1)
+        places[wanted_as[known]] = known
+        new = chunks.filter(places < 0)
+        places[places < 0] = len(self._chunks) + np.arange(len(new))
+
+        self._chunks = pa.concat_arrays([self._chunks, new])
+        self._ids = pa.concat_arrays([self._ids, self._encode_chunks(new)])
+        self._ages = np.append(self._ages + 1, np.zeros(len(new), np.int32))
+        self._ages[known] = 0
+        recalled = self._ids.take(places)
+        if (n_bytes := self._chunks.nbytes + self._ids.nbytes) > _REMEMBERED_BYTES:
+            youngest = np.argsort(self._ages, kind="stable")[: int(0.8 * len(self._ages) * _REMEMBERED_BYTES / n_bytes)]
+            self._chunks, self._ids, self._ages = (old.take(youngest) for old in (self._chunks, self._ids, self._ages))
+        return recalled
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """Chunks are encoded in runs wherever their junction is a word's end, and told apart by their lengths."""
+        data, borders = joined_bytes(chunks)
+        starts_run = ~_word_ends(data)[borders] | (np.arange(len(borders)) % _CHUNKS_PER_RUN == 0)
+        ids, _ = super().encode(_cut_bytes(data, borders[starts_run]).cast(pa.string()))
+        return _cut_bytes(ids, 4 * np.searchsorted(offsets_of(self._token_bytes[ids]), borders))
 
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> _Encoder:
     keep_freed_memory()
-    return _Encoder(definition)
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core.
+    return (_ChunkEncoder if _splits_after_words(json.loads(definition)) else _Encoder)(definition)
 
 
 def _splits_after_words(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    stay_whole = all(
-        not (token["lstrip"] or token["rstrip"] or token["single_word"])
-        and not _word_ends(np.frombuffer(token["content"].encode(), np.uint8)).any()
-        for token in definition.get("added_tokens", ())
-    )
-    return byte_level and not splitter["add_prefix_space"] and not definition.get("normalizer") and stay_whole
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    if splitter.get("type") != "ByteLevel" or model.get("type") != "BPE" or not splitter.get("use_regex", True):
+        return False
+    changes = [definition.get("normalizer"), splitter["add_prefix_space"], ByteLevel.alphabet() - model["vocab"].keys()]
+    changes += [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
+    for token in definition.get("added_tokens", ()):
+        changes += [token["lstrip"], token["rstrip"], token["single_word"]]
+        changes += [_word_ends(np.frombuffer(token["content"].encode(), np.uint8)).any()]
+    return not any(changes)
+
+
+def _cut_bytes(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:

@@ -11,22 +11,23 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lesionlake.llm import tokens as encoding
 from lesionlake.llm.packing import best_fit, pack_documents
 from lesionlake.llm.queries import packing_layout, token_file_contents
 from lesionlake.llm.token_files import write_token_files
-from lesionlake.llm.tokens import _Encoder
 from lesionlake.llm.wavelet import WaveletMatrix
 from tests.llm.texts import checksum, documents, in_any_order, prose, token_ids, tokenizer, with_odd_rows
 from tests.tables import table_rows
 
 
 @pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_chunked_encoding_equals_the_tokenizer(vocabulary):
+def test_chunked_encoding_equals_the_tokenizer(vocabulary, monkeypatch):
+    monkeypatch.setattr(encoding, "_REMEMBERED_BYTES", 50_000)
     parts = [*"   \n\n\t\r.,'asZ09éß\u00a0\u0085\u2003\u3000\x1c漢\U0001f600", "'ll", "the", "<|endoftext|>", "..."]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(4000)]
-    encoder = _Encoder(tokenizer(vocabulary).to_str())
-    for batch in (texts, texts[:50], [""]):
+    encoder = encoding._encoder(tokenizer(vocabulary).to_str())
+    for batch in (texts, texts[:50], texts[:50], [""], texts[::-1]):
         ids, lengths = encoder.encode(pa.array(["skipped", *batch])[1:])
         expected = [tokenizer(vocabulary).encode(text, add_special_tokens=False).ids for text in batch]
         assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == expected
