@@ -58,7 +58,7 @@ class Rules:
     max_repeat_percent: int = 30
     # The divergence tests, and the lengths from which they apply.
     max_char_distance: float = 0.18
-    max_word_distance: float = 0.28
+    max_word_distance: float = 0.14
     min_chars_tested: int = 100
     min_words_tested: int = 50
     # The references: for the `max_languages` largest languages, if `min_documents` of theirs pass the base rules.

@@ -28,13 +28,13 @@ def graded_text(number: int) -> str:
 
 @pytest.fixture(scope="module")
 def severity_model(spark):
-    labels = local_table(spark, [*((n, n % 4) for n in range(400)), (None, 3), (0, None), (9999, 1)], LABELS)
-    return fit_severity(documents(spark, [(n, graded_text(n)) for n in range(400)]), labels, "grade")
+    labels = local_table(spark, [*((n, n % 4) for n in range(800)), (None, 3), (0, None), (9999, 1)], LABELS)
+    return fit_severity(documents(spark, [(n, graded_text(n)) for n in range(800)]), labels, "grade")
 
 
 def test_four_grades_are_learned_with_one_weight_vector(spark, severity_model):
     assert severity_model.grades.tolist() == [0, 1, 2, 3] and (np.diff(severity_model.thresholds) > 0).all()
-    held_out = documents(spark, [(n, graded_text(n)) for n in range(400, 600)])
+    held_out = documents(spark, [(n, graded_text(n)) for n in range(800, 1000)])
     for row in score_toxicity(held_out, severity_model).collect():
         assert row.grade == row.doc_id % 4 == round(row.expected_severity) and row.toxic == (row.grade > 0)
 
