@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from lesionlake.llm.corpus import count_portions, doc_id, whole_text
 from lesionlake.llm.tokens import SharedTokenizer
-from lesionlake.llm.words import as_lists, offsets_of, small_batches
+from lesionlake.llm.words import as_lists, offsets_of, release_memory, small_batches
 
 # The pieces of this much text, some thousands, are packed together.
 GROUP_TEXT_BYTES = 16 * 2**20
@@ -125,6 +125,7 @@ def _cut_into_pieces(
 
 
 def _pack_group(pieces: pa.Table, window: int, pad_id: int, id_type: np.dtype) -> pa.Table:
+    release_memory()
     pieces = pieces.sort_by([("length", "descending"), *((name, "ascending") for name in _DESCRIPTION)])
     lengths = pieces["length"].to_numpy()
     sequences, offsets = best_fit(lengths.tolist(), window)

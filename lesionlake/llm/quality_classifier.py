@@ -22,8 +22,17 @@ from pyspark.sql import functions as F
 
 from lesionlake.llm.corpus import doc_id, whole_text
 from lesionlake.llm.examples import labelled_sample
-from lesionlake.llm.words import SLICE_BYTES, Words, as_lists, code_points, hash_strings, small_batches, window_hashes
-from lesionlake.workspace import materialize, ship_package
+from lesionlake.llm.words import (
+    SLICE_BYTES,
+    Words,
+    as_lists,
+    code_points,
+    hash_strings,
+    prepare_tasks,
+    small_batches,
+    window_hashes,
+)
+from lesionlake.workspace import materialize
 
 N_BUCKETS = 2**19
 GRAM_SIZES = (2, 3, 4)
@@ -58,7 +67,7 @@ def fit_quality(
     docs: DataFrame, labels: DataFrame, label: str = "quality", training: Training = Training()
 ) -> SubwordModel:
     """Fit on the column `label` of `labels`, in which a value above 0 marks a good text."""
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     sample = labelled_sample(docs, labels, label, training.max_examples)
     bags = materialize(sample.mapInArrow(_bags, "draw BIGINT, label INT, buckets ARRAY<INT>, shares ARRAY<FLOAT>"))
     sizes = bags.select("draw", F.size("buckets").alias("size")).toArrow().sort_by("draw")
@@ -68,7 +77,7 @@ def fit_quality(
 
 def score_quality(docs: DataFrame, model: SubwordModel) -> DataFrame:
     """Per row: `doc_id` and `score`, the probability of label 1."""
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     # The output layer is linear, so it can be applied before the mean: one number per bucket is all that tasks need.
     margins = docs.sparkSession.sparkContext.broadcast(model.vectors @ (model.output[:, 1] - model.output[:, 0]))
 

@@ -30,9 +30,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lesionlake.llm.corpus import doc_id, whole_text
-from lesionlake.llm.words import Words, extend_hashes, small_batches, window_hashes
+from lesionlake.llm.words import Words, extend_hashes, prepare_tasks, small_batches, window_hashes
 from lesionlake.operators.ordering import first_per_group
-from lesionlake.workspace import materialize, ship_package
+from lesionlake.workspace import materialize
 
 # Character classes, by Unicode category or its first letter. The last three are lists of characters and prevail.
 CLASSES = ("other", "Ll", "Lu", "L", "N", "P", "S", string.whitespace, ".,;:", "#*$%&|<>")
@@ -80,7 +80,7 @@ def fit_references(docs: DataFrame, rules: Rules = Rules()) -> dict[str, Referen
     A little junk must not make its own words and symbols look normal. So the common words are those in the most
     documents, alphabetically among equals, and the class shares are medians over documents.
     """
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -124,7 +124,7 @@ def apply_quality_rules(docs: DataFrame, references: Mapping[str, Reference], ru
     `n_dup_lines`, the lines with a word that equal an earlier line; and `n_repeat_words`, the words within runs of
     eight that occur more than once. The distances, and `reference_lang`, are null if nothing can be compared.
     """
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):

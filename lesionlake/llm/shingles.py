@@ -31,10 +31,11 @@ from lesionlake.llm.words import (
     flat_values,
     hash_strings,
     offsets_of,
+    prepare_tasks,
+    release_memory,
     small_batches,
     window_hashes,
 )
-from lesionlake.workspace import ship_package
 
 # There is a bucket for this much text, which makes about three million shingles.
 BUCKET_TEXT_BYTES = 16 * 2**20
@@ -70,7 +71,7 @@ def shared_shingles(docs: DataFrame, width: int, bucket_text_bytes: int = BUCKET
     `shingles` are the 64-bit hashes of those that another row holds too, and `frequencies` say how many rows hold
     each. They are in one order for the whole corpus: rarest first, then by hash.
     """
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     n_buckets = count_portions(docs, bucket_text_bytes)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,6 +138,7 @@ def _parcel_batch(**columns) -> pa.RecordBatch:
 def _count_bucket(parcels: pa.Table) -> pa.Table:
     if parcels["bucket"][0].as_py() < 0:
         return parcels
+    release_memory()
     shingles, holders = flat_values(parcels["shingles"]), flat_values(parcels["holders"])
     codes = pd.factorize(shingles)[0]
     frequencies = np.bincount(codes, np.maximum(1, -holders))[codes]
@@ -153,6 +155,7 @@ def _count_bucket(parcels: pa.Table) -> pa.Table:
 
 
 def _hand_out(parcels: pa.Table) -> pa.Table:
+    release_memory()
     is_roster = parcels["bucket"].to_numpy() < 0
     roster, answers = parcels.filter(is_roster), parcels.filter(~is_roster)
     shingles, holders, frequencies = (flat_values(answers[name]) for name in ("shingles", "holders", "frequencies"))

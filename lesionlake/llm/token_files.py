@@ -23,10 +23,9 @@ from lesionlake.execution import keep_freed_memory
 from lesionlake.llm.corpus import doc_id, whole_text
 from lesionlake.llm.tokens import SharedTokenizer
 from lesionlake.llm.wavelet import WaveletMatrix
-from lesionlake.llm.words import SLICE_BYTES, as_lists, offsets_of, small_batches
+from lesionlake.llm.words import SLICE_BYTES, as_lists, offsets_of, prepare_tasks, small_batches
 from lesionlake.operators.joins import lookup
 from lesionlake.operators.ordering import running_totals
-from lesionlake.workspace import ship_package
 
 SHARD_TOKENS = 2**22
 
@@ -78,7 +77,7 @@ class TokenFiles:
     """Queries on a folder of shards. Each shard is answered in the task that reads it."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        ship_package(spark)
+        prepare_tasks(spark)
         self._shards = spark.read.schema(from_arrow_schema(_SHARD)).parquet(folder)
 
     def documents(self, with_ids: bool = True) -> DataFrame:

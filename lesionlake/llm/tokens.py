@@ -14,14 +14,12 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from lesionlake.execution import keep_freed_memory
-from lesionlake.llm.words import flat_values, joined_bytes, offsets_of
-from lesionlake.workspace import ship_package
+from lesionlake.llm.words import flat_values, joined_bytes, offsets_of, prepare_tasks
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # What a Python worker remembers of the chunks it has encoded: about a million words with their ids.
-_REMEMBERED_BYTES = 40 * 2**20
+_REMEMBERED_BYTES = 32 * 2**20
 _CHUNKS_PER_RUN = 256
 
 
@@ -31,7 +29,7 @@ class SharedTokenizer:
     def __init__(self, spark: SparkSession, path: str | None, end_id: int):
         """Without `path`, the byte-level vocabulary in the folder `TOKENIZER_DIR` is used."""
         definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text("utf-8")
-        ship_package(spark)
+        prepare_tasks(spark)
         self._definition = spark.sparkContext.broadcast(definition)
         self.end_id = end_id
         self.max_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
@@ -108,7 +106,6 @@ class _ChunkEncoder(_Encoder):
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> _Encoder:
-    keep_freed_memory()
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core.
     return (_ChunkEncoder if _splits_after_words(json.loads(definition)) else _Encoder)(definition)
 

@@ -26,8 +26,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from lesionlake.execution import OUTPUT_BATCH_BYTES
 from lesionlake.llm.corpus import whole_text
 from lesionlake.llm.json_values import canonical, check_supported, parse, violations
+from lesionlake.llm.words import prepare_tasks
 from lesionlake.operators.joins import lookup
-from lesionlake.workspace import ship_package
 
 ROLES = ("system", "user", "assistant", "tool")
 
@@ -61,7 +61,7 @@ def format_chats(turns: DataFrame, tools: Mapping[str, Mapping], record_turns: i
     """
     for schema in tools.values():
         check_supported(schema)
-    ship_package(turns.sparkSession)
+    prepare_tasks(turns.sparkSession)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, n_bytes = [], 0

@@ -35,10 +35,10 @@ from lesionlake.llm.words import (
     hash_strings,
     joined_bytes,
     offsets_of,
+    prepare_tasks,
     small_batches,
     text_slices,
 )
-from lesionlake.workspace import ship_package
 
 _STEM_CHARS = range(3, 9)
 _PUNCTUATION_TO_SPACES = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -108,7 +108,7 @@ def drop_toxic(docs: DataFrame, model: SeverityModel, max_probability: float = 0
 
 
 def _severity(spark: SparkSession, model: SeverityModel) -> Column:
-    ship_package(spark)
+    prepare_tasks(spark)
 
     @F.arrow_udf("expected_severity DOUBLE, grade INT, toxic_probability DOUBLE")
     def severity(texts: pa.Array) -> pa.Array:
@@ -168,7 +168,7 @@ class _Examples:
 
 
 def _collect_examples(docs: DataFrame, labels: DataFrame, column: str, fitting: Fitting) -> _Examples:
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     sample = labelled_sample(docs, labels, column, fitting.max_examples)
     features = _promising_features(sample, fitting)
 

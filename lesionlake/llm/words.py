@@ -9,17 +9,41 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
+
+from lesionlake.workspace import ship_package
 
 # Tasks work on this much text at a time, which bounds their temporary arrays. A longer text is taken alone.
 SLICE_BYTES, SLICE_ROWS = 4 * 2**20, 10_000
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ship the code, and have Spark hand over about a slice at a time unless the session sets its own batch size.
+
+    Both the JVM and the Python worker hold a batch several times over, outside the heap.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES * 3 // 4)
+
+
+def release_memory() -> None:
+    """Return freed memory to the system, and let Arrow share NumPy's heap instead of keeping one of its own.
+
+    Python workers are reused, so whatever one stage leaves them counts against the executor in the next.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of `texts`, which must not be null, with at most `max_bytes` or a single text each."""
     ends = offsets_of(pc.binary_length(texts).to_numpy())
     start = 0
+    release_memory()
     while start < len(texts):
         fitting = int(np.searchsorted(ends, ends[start] + max_bytes, "right")) - 1
         stop = min(max(fitting, start + 1), start + SLICE_ROWS)
