@@ -179,4 +179,4 @@ def _revealing_forms(docs: DataFrame, mentions: DataFrame, policy: Policy) -> Da
     prior = F.col("n_entity") / max(1, docs.count())
     disclosure = F.try_divide(F.log(F.col("n_together") / F.col("n_form") / prior), -F.log(prior))
     revealing = counts.where(disclosure > policy.max_disclosure).select(F.struct("entity", "form").alias("pairing"))
-    return materialize(revealing, free_shuffles=True)
+    return materialize(revealing)
