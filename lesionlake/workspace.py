@@ -54,7 +54,8 @@ def materialize(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
     """Compute `rows` once into the shared folder, for results that several actions read.
 
     With `free_shuffles`, Spark drops the shuffle files of this computation as soon as it ends. Otherwise they fill
-    the executors' disks until the next garbage collection.
+    the executors' disks until the next garbage collection. It is for plans without joins: adaptive execution may
+    leave one side of a join running, which would then wait for the dropped files.
     """
     shared_folder(rows.sparkSession)
     if free_shuffles:
@@ -116,7 +117,8 @@ def ship_package(spark: SparkSession) -> None:
     context = spark.sparkContext
     if context in _contexts_with_package or not _PACKAGE.is_dir():
         return
-    modules = {path.relative_to(_PACKAGE.parent).as_posix(): path.read_bytes() for path in _PACKAGE.rglob("*.py")}
+    needed = (path for path in _PACKAGE.rglob("*.py") if not path.stem.endswith("_sql"))
+    modules = {path.relative_to(_PACKAGE.parent).as_posix(): path.read_bytes() for path in needed}
     context.addPyFile(publish_archive(spark, "zip", modules))
     _contexts_with_package.add(context)
 
