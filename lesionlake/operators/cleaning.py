@@ -2,26 +2,17 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lesionlake.columns import CATEGORIES, NUMERICS
-from lesionlake.functions.text import WHITE_SPACE, to_label, to_number
+from lesionlake.functions.text import to_label, to_number
 
 MISSING_TOKEN = "missing"
 
 
-def normalize_columns(rows: DataFrame) -> DataFrame:
-    """Strip and lower-case the column names, with underscores for spaces. Names that then collide are refused."""
-    names = [name.strip(WHITE_SPACE).lower().replace(" ", "_") for name in rows.columns]
-    if repeated := [name for name, n in Counter(names).items() if n > 1]:
-        raise ValueError(f"columns differ only in case or spacing: {repeated}")
-    return rows.toDF(*names)
-
-
 def present(rows: DataFrame, columns: Sequence[str]) -> list[str]:
     """Those of `columns` that `rows` has; deliveries need not carry every metadata column."""
     return [column for column in columns if column in rows.columns]

@@ -20,7 +20,8 @@ def decode_pictures(files: DataFrame) -> DataFrame:
     """Replace `file_bytes` by `readable`, `file_format`, `height`, `width` and RGB `pixels`.
 
     The bytes decide the format: JPEG, PNG, BMP or TIFF. Gray fills three channels, palettes are looked up and
-    alpha is dropped. Anything else, or a cut-off file, is not readable and has nulls.
+    alpha is dropped. Anything else, or a cut-off file, is not readable and has nulls. A picture whose pixels
+    exceed the 2 GiB of a BINARY value stops the job.
     """
     _register_decoder(files.sparkSession)
     kept = [column for column in files.columns if column != "file_bytes"]

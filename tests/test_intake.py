@@ -13,7 +13,6 @@ import pytest
 from numpy.testing import assert_allclose
 
 from lesionlake.columns import SHEET_COLUMNS
-from lesionlake.operators.cleaning import normalize_columns
 from lesionlake.operators.sampling import draw_sample
 from lesionlake.plans import intake, intake_sql
 from lesionlake.sources.folders import read_folder
@@ -207,8 +206,11 @@ def test_a_sample_is_spread_evenly_and_survives_repartitioning(spark):
     assert_allclose(np.bincount([row.id // 2500 for row in first]), [250] * 4, atol=60)
 
 
-def test_column_names_are_normalised_unless_they_collide(spark):
-    rows = spark.range(1).selectExpr("id", "id")
-    assert normalize_columns(rows.toDF(" Body Site\t", "Length (mm)")).columns == ["body_site", "length_(mm)"]
-    with pytest.raises(ValueError, match="age"):
-        normalize_columns(rows.toDF("Age", "age "))
+def test_a_header_is_damage_if_the_file_cannot_hold_it_and_else_too_large_a_picture_fails(spark, tmp_path):
+    whole = png(np.zeros((2, 2, 3), np.uint8))
+    huge = whole[:16] + (30_000).to_bytes(4) * 2 + whole[24:]
+    damaged_dir = add_rows(tmp_path / "damaged", photo_files=[("a.png", huge, None)])
+    assert not intake.decode_images(spark, damaged_dir).first().readable
+    large_dir = add_rows(tmp_path / "large", photo_files=[("a.png", huge + bytes(200_000), None)])
+    with pytest.raises(Exception, match="more pixels than a BINARY value"):
+        intake.decode_images(spark, large_dir).collect()
