@@ -58,8 +58,7 @@ def inpainted(picture: np.ndarray, hole: np.ndarray, radius: int) -> np.ndarray:
     canvas = _Canvas(picture, hole, radius)
     front = np.flatnonzero(np.pad(hole & dilated(~hole, (1, 3, 1)), radius))
     while front.size:
-        for start in range(0, front.size, _PIXELS_AT_ONCE):
-            canvas.fill(front[start : start + _PIXELS_AT_ONCE])
+        canvas.fill(front)
         front = canvas.unfilled_neighbours(front)
     return canvas.picture()
 
@@ -87,8 +86,14 @@ class _Canvas:
             slope[:, step:-step] = (values[:, 2 * step :] - values[:, : -2 * step]) * (both_known * np.float32(0.5))
         self._value_and_slopes = np.ascontiguousarray(planes.transpose(2, 0, 1))
 
-    def fill(self, pixels: np.ndarray) -> None:
-        """Give each pixel a mean of what the known pixels around it predict from their value and slopes.
+    def fill(self, front: np.ndarray) -> None:
+        """Estimate a front in pieces of bounded size, and only then mark it as known, so the pieces do not matter."""
+        pieces = np.split(front, range(_PIXELS_AT_ONCE, front.size, _PIXELS_AT_ONCE))
+        values, times = map(np.concatenate, zip(*map(self._estimate, pieces)))
+        self._value_and_slopes[front, 0], self._arrival[front], self._unfilled[front] = values, times, False
+
+    def _estimate(self, pixels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each pixel, a mean of what the known pixels around it predict, and when the front reaches it.
 
         Those count most that are near, lie along the front's normal and were reached at about the same time.
         """
@@ -100,8 +105,7 @@ class _Canvas:
         terms = np.stack([weights, *(-weights * offset for offset in self._offsets)], axis=2)
         known = self._value_and_slopes.take(around, axis=0)
         estimate = terms.reshape(len(pixels), 1, -1) @ known.reshape(len(pixels), -1, 3)
-        self._value_and_slopes[pixels, 0] = estimate[:, 0].clip(*self._range)
-        self._arrival[pixels], self._unfilled[pixels] = time, False
+        return estimate[:, 0].clip(*self._range), time
 
     def unfilled_neighbours(self, pixels: np.ndarray) -> np.ndarray:
         neighbours = (pixels + self._sides).ravel()
