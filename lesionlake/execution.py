@@ -86,12 +86,19 @@ def keep_freed_memory() -> None:
     np.empty(30 * 2**20, np.uint8)
 
 
-def map_rows(rows: DataFrame, function: RowFunction, schema: str, consumed: Sequence[str] = ()) -> DataFrame:
+def map_rows(
+    rows: DataFrame,
+    function: RowFunction,
+    schema: str,
+    consumed: Sequence[str] = (),
+    finish: Callable[[], None] = lambda: None,
+) -> DataFrame:
     """Turn each row into any number of rows, for work on pictures and files that only Python can do.
 
     `function` gets the row as a dict. It yields dicts with the columns of `schema`, in which numpy arrays may stand
     for ARRAY values. The input columns are carried along, unless they are `consumed`, `schema` replaces them or
     their name starts with an underscore. Results leave the task every few megabytes, however much a row expands.
+    `finish` is called just before, and may still complete the dicts.
     """
     ship_package(rows.sparkSession)
     added = StructType.fromDDL(schema)
@@ -99,6 +106,7 @@ def map_rows(rows: DataFrame, function: RowFunction, schema: str, consumed: Sequ
     carried_names, added_types = [field.name for field in carried], to_arrow_schema(added)
 
     def assemble(batch: pa.RecordBatch, sources: list[int], results: list[dict]) -> pa.RecordBatch:
+        finish()
         columns = [batch[name].take(sources) for name in carried_names]
         columns += [pa.array([result.get(field.name) for result in results], field.type) for field in added_types]
         return pa.record_batch(columns, names=[*carried_names, *added_types.names])

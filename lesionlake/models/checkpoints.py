@@ -6,6 +6,7 @@ import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +48,15 @@ def load_models(layers: DataFrame, kinds: Sequence[str]) -> dict[int, Model]:
     return models
 
 
+def broadcast_model(spark: SparkSession, model: Model, precision: type = np.float32) -> Broadcast[Model]:
+    """Send a model to the executors once, with its weights in the given precision."""
+    n_weights = sum(part.size for parts in model.weights.values() for part in parts)
+    if n_weights > MAX_WEIGHTS:
+        raise CheckpointError(f"{n_weights} weights are too many to send to every task; use fewer or narrower inputs")
+    weights = {name: tuple(part.astype(precision) for part in parts) for name, parts in model.weights.items()}
+    return spark.sparkContext.broadcast(Model(model.kind, weights))
+
+
 def load_backbones(layers: DataFrame) -> dict[int, Model]:
     backbones = load_models(layers, [BACKBONE_KIND])
     for checkpoint_id, backbone in backbones.items():

@@ -98,7 +98,7 @@ ARCHITECTURES = {
 
 @dataclass(frozen=True)
 class Model:
-    """A kind of classifier, or a backbone, with its weights. A fine-tuned classifier includes its backbone."""
+    """A kind of classifier, or a backbone, with its weights. One trained on photos includes its backbone."""
 
     kind: str
     weights: Weights
@@ -122,20 +122,20 @@ class Model:
 
     def network(self) -> Callable[[np.ndarray], np.ndarray]:
         """The loader of the backbone, as `Embed` takes it."""
-        return self.feature_map
+        return self.feature_maps
 
-    def feature_map(self, tensor: np.ndarray) -> np.ndarray:
-        """Run the backbone: one dense layer with ReLU over each square patch, giving channels by patches."""
+    def feature_maps(self, tensors: np.ndarray) -> np.ndarray:
+        """Run the backbone on a batch: one dense layer with ReLU over each square patch, giving channels by patches."""
         matrix, biases = self.weights[BACKBONE_LAYER]
-        return np.maximum(matrix @ patches_of(tensor, matrix).T + biases[:, None], 0)
+        return np.maximum(patches_of(tensors, matrix) @ matrix.T + biases, 0).transpose(0, 2, 1)
 
 
-def patches_of(tensor: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """The tensor's non-overlapping patches as rows that fit `matrix`, listed by channel, row and column."""
-    channels, height, width = tensor.shape
+def patches_of(tensors: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """Per tensor, its non-overlapping patches as rows that fit `matrix`, listed by channel, row and column."""
+    n_tensors, channels, height, width = tensors.shape
     side = math.isqrt(matrix.shape[1] // channels)
-    grid = tensor.reshape(channels, height // side, side, width // side, side)
-    return grid.transpose(1, 3, 0, 2, 4).reshape(-1, matrix.shape[1])
+    grid = tensors.reshape(n_tensors, channels, height // side, side, width // side, side)
+    return grid.transpose(0, 2, 4, 1, 3, 5).reshape(n_tensors, -1, matrix.shape[1])
 
 
 def fresh_model(kind: str, n_image: int, n_metadata: int, widths: Mapping[str, int], seed: int) -> Model:

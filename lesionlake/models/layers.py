@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -28,6 +29,13 @@ class Pass:
     random: np.random.Generator | None = None
 
 
+class Gathered(NamedTuple):
+    """A batch of wide, sparse vectors: their `values` in the few `columns` where any of them is not zero."""
+
+    values: np.ndarray
+    columns: np.ndarray
+
+
 Layer = Callable[[np.ndarray, Pass], tuple[np.ndarray, Backward]]
 
 
@@ -47,14 +55,18 @@ def chain(layers: Sequence[Layer], values: np.ndarray, run: Pass) -> tuple[np.nd
 
 @dataclass(frozen=True)
 class Dense:
+    """An affine layer. Of `Gathered` input, it touches only the weights of the gathered columns."""
+
     name: str
 
     def __call__(self, values, run):
-        matrix, biases = run.weights[self.name]
+        values, columns = values if isinstance(values, Gathered) else (values, slice(None))
+        matrix, biases = run.weights[self.name][0][:, columns], run.weights[self.name][1]
 
         def backward(gradient):
             of_matrix, of_biases = run.gradients[self.name]
-            np.matmul(gradient.T, values, out=of_matrix)
+            of_matrix.fill(0)
+            of_matrix[:, columns] = gradient.T @ values
             gradient.sum(axis=0, out=of_biases)
             return gradient @ matrix
 

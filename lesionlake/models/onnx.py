@@ -27,6 +27,6 @@ def onnx_backbone(spark: SparkSession, path: str) -> Callable[[], Network]:
         options.intra_op_num_threads = 1
         session = onnxruntime.InferenceSession(model.value, options)
         input_name = session.get_inputs()[0].name
-        return lambda tensor: session.run(None, {input_name: tensor[None]})[0][0]
+        return lambda tensors: session.run(None, {input_name: tensors})[0]
 
     return load

@@ -11,15 +11,16 @@ from collections.abc import Iterable, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lesionlake.execution import spread
 from lesionlake.functions.numbers import NEUTRAL_SCORE, sigmoid
+from lesionlake.models.checkpoints import broadcast_model
 from lesionlake.models.fusion import ARCHITECTURES, Model
-from lesionlake.models.layers import Pass
+from lesionlake.models.layers import Gathered, Pass
 from lesionlake.operators.images.frames import attach_frames
-from lesionlake.operators.images.recipes import expand_views
+from lesionlake.operators.images.recipes import branch_embeddings, expand_views
 from lesionlake.operators.images.tensors import Embed
 from lesionlake.operators.pooling import view_embeddings
 from lesionlake.sources.pictures import decode_pictures
@@ -36,15 +37,24 @@ def example_views(examples: DataFrame, maps: DataFrame, kinds: Iterable[str], n_
     return spread(examples, "example_id").join(views.hint("merge"), "example_id", "left")
 
 
-def photo_views(examples: DataFrame, photos: DataFrame, backbone: Model, n_views: int) -> DataFrame:
+def photo_views(
+    examples: DataFrame, photos: DataFrame, backbone: Model, n_views: int, with_crop: bool = False
+) -> DataFrame:
     """The views of examples whose `image_path` is a photo file, with `readable`. Unreadable photos give empty views.
 
-    A photo is decoded and embedded once, however many examples share it.
+    A photo is decoded and embedded once, however many examples share it. `with_crop` cleans it of hairs, and gives
+    the whole photo and the lesion crop, clean and mirrored.
     """
     wanted = examples.select("image_path").distinct()
     files = attach_frames(wanted, photos.selectExpr("file_path AS image_path", "file_bytes"), "image_path")
-    views = expand_views(decode_pictures(files), [Embed(backbone.network)], n_views, "image_path")
-    embedded = views.selectExpr("image_path", "readable", "view_no", "embedding AS whole")
+    view = ("image_path", "readable", "view_no")
+    if with_crop:
+        branches = branch_embeddings(decode_pictures(files), backbone.network).where(F.col("view_no") < n_views)
+        sides = [F.expr(f"first(embedding) FILTER (WHERE branch = '{name}') AS {name}") for name in ("whole", "crop")]
+        embedded = branches.groupBy(*view).agg(*sides)
+    else:
+        views = expand_views(decode_pictures(files), [Embed(backbone.network)], n_views, "image_path")
+        embedded = views.selectExpr(*view, "embedding AS whole")
     return examples.join(embedded.hint("merge"), "image_path")
 
 
@@ -62,24 +72,26 @@ def as_matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), len(lists[0]))
 
 
-def metadata_matrix(metadata: pa.StructArray, width: int) -> np.ndarray:
-    """Spell out the sparse metadata of a few rows."""
+def gather_metadata(metadata: pa.StructArray) -> Gathered:
+    """The metadata of a few rows, without the inputs that none of them sets, however many categories there are."""
     values, ones = as_matrix(metadata.field("values")), metadata.field("ones")
-    dense = np.zeros((len(metadata), width), np.float32)
-    dense[:, : values.shape[1]] = values
-    dense[pc.list_parent_indices(ones).to_numpy(), ones.flatten().to_numpy()] = 1
-    return dense
+    used, places = np.unique(ones.flatten().to_numpy(), return_inverse=True)
+    flags = np.zeros((len(metadata), len(used)), np.float32)
+    flags[pc.list_parent_indices(ones).to_numpy(), places] = 1
+    return Gathered(np.hstack([values, flags]), np.concatenate([np.arange(values.shape[1]), used]))
 
 
-def _margin(model: Model) -> Column:
+def _margin(spark: SparkSession, model: Model) -> Column:
+    shared, architecture = broadcast_model(spark, model, np.float64), model.architecture
+
     @F.arrow_udf("double")
     def classifier_margin(image: pa.Array, metadata: pa.Array) -> pa.Array:
-        run = Pass({name: tuple(part.astype(np.float64) for part in parts) for name, parts in model.weights.items()})
+        run = Pass(shared.value.weights)
         usable = image.is_valid()
         image, metadata, margins = image.filter(usable), metadata.filter(usable), [np.empty(0)]
         for start in range(0, len(image), _CHUNK_ROWS):
-            inputs = metadata_matrix(metadata.slice(start, _CHUNK_ROWS), model.n_metadata)
-            margins.append(model.architecture.margins(as_matrix(image.slice(start, _CHUNK_ROWS)), inputs, run)[0])
+            inputs = gather_metadata(metadata.slice(start, _CHUNK_ROWS))
+            margins.append(architecture.margins(as_matrix(image.slice(start, _CHUNK_ROWS)), inputs, run)[0])
         return pc.replace_with_mask(pa.nulls(len(usable), pa.float64()), usable, pa.array(np.concatenate(margins)))
 
     return classifier_margin(image_input(model.kind), "metadata")
@@ -90,8 +102,9 @@ def score_views(views: DataFrame, models: Mapping[int, Model]) -> DataFrame:
 
     The views cross to Python once, however many models there are.
     """
-    ship_package(views.sparkSession)
-    entries = [part for checkpoint_id, model in models.items() for part in (F.lit(checkpoint_id), _margin(model))]
+    spark = views.sparkSession
+    ship_package(spark)
+    entries = [part for number, model in models.items() for part in (F.lit(number), _margin(spark, model))]
     margins = F.create_map(*entries).cast("map<bigint, double>")
     return (
         views.select("*", F.explode(margins).alias("checkpoint_id", "margin"))

@@ -21,10 +21,6 @@ ORDINAL_MISSING_TOKEN = "nan"
 # Per encoding, its category columns and the text that stands for a missing one.
 _CATEGORIES = {ONE_HOT: (CATEGORIES, MISSING_TOKEN), ORDINAL: (ORDINAL_CATEGORIES, ORDINAL_MISSING_TOKEN)}
 
-# A model gets at most this many inputs per category column. Beyond it, slots share inputs (the hashing trick),
-# which keeps the weights that every task receives from growing with the data.
-MAX_INPUTS_PER_CATEGORY = 1024
-
 _LAYOUT_SCHEMA = """
     encoding STRING, numerics ARRAY<STRING>, categories ARRAY<STRING>, missing_token STRING, classes ARRAY<STRING>,
     scalings ARRAY<STRUCT<feature: STRING, fill_value: DOUBLE, center: DOUBLE, scale: DOUBLE>>
@@ -53,7 +49,7 @@ class FeatureState:
         """Replace the metadata columns by `metadata`: the scaled `values` and the positions of the `ones`."""
         sizes = self._block_sizes()
         ones = [
-            f"if({column} < {size}, {start} + {column} % {MAX_INPUTS_PER_CATEGORY}, NULL)"
+            f"if({column} < {size}, {start} + {column}, NULL)"
             for (column, size), start in zip(sizes.items(), self._input_starts())
         ]
         positions = F.expr(f"array_compact(CAST(array({', '.join(ones)}) AS ARRAY<INT>)) AS ones")
@@ -115,8 +111,7 @@ class FeatureState:
         return {column: stats.size for column, stats in one_hot.items()}
 
     def _input_starts(self) -> list[int]:
-        widths = [min(size, MAX_INPUTS_PER_CATEGORY) for size in self._block_sizes().values()]
-        return list(accumulate(widths, initial=len(self._scaled_columns())))
+        return list(accumulate(self._block_sizes().values(), initial=len(self._scaled_columns())))
 
 
 def _one_hot_block(code: str, size: int) -> Column:

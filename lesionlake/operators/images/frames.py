@@ -8,6 +8,7 @@ them visible in the result and the same when a task is retried.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -39,6 +40,9 @@ class Step:
         """Return the next picture, leaving the given one unchanged."""
         raise NotImplementedError
 
+    def finish(self) -> None:
+        """Write any results that `apply` has put off. It is called before rows leave the task."""
+
 
 class Aside(Step):
     """Run steps for what they record, then carry on with the picture as it was before them."""
@@ -54,6 +58,9 @@ class Aside(Step):
         apply_steps(picture, row, self._steps)
         return picture
 
+    def finish(self):
+        _finish(self._steps)
+
 
 def complete_frames(frames: DataFrame) -> DataFrame:
     """The frames with positive sides and exactly three bytes per pixel."""
@@ -80,7 +87,8 @@ def run_steps(frames: DataFrame, steps: Sequence[Step], dice: Dice = _PER_EXAMPL
             apply_steps(to_picture(row), row, steps)
         yield row
 
-    return map_rows(frames.withColumns(draws_of(steps, dice)), process, _schema(_columns_of(steps)), ["pixels"])
+    drawn = frames.withColumns(draws_of(steps, dice))
+    return map_rows(drawn, process, _schema(_columns_of(steps)), ["pixels"], partial(_finish, steps))
 
 
 def run_branches(
@@ -110,7 +118,8 @@ def run_branches(
 
     drawn = frames.withColumns(draws_of(shared, dice) | {"_branches": F.transform(F.lit(list(branches)), settings_of)})
     settings = {field.name: field.dataType.simpleString() for field in drawn.schema["_branches"].dataType.elementType}
-    return map_rows(drawn, process, _schema(settings | _columns_of([*shared, *steps])), ["pixels"])
+    schema = _schema(settings | _columns_of([*shared, *steps]))
+    return map_rows(drawn, process, schema, ["pixels"], partial(_finish, [*shared, *steps]))
 
 
 def draws_of(steps: Iterable[Step], dice: Dice) -> dict[str, Column]:
@@ -141,6 +150,11 @@ def to_pixels(picture: np.ndarray) -> np.ndarray:
     return np.stack(values, axis=-1) if values.ndim == 3 else values
 
 
+def _finish(steps: Iterable[Step]) -> None:
+    for step in steps:
+        step.finish()
+
+
 def _columns_of(steps: Iterable[Step]) -> dict[str, str]:
     return {column: data_type for step in steps for column, data_type in step.columns.items()}
 

@@ -84,19 +84,27 @@ class Embed(Step):
     """Run an image network and record `embedding`, the mean of each channel of its output.
 
     `load` is called once per task, on the executor, so it may open a runtime that cannot be pickled. It returns
-    a function from a tensor to a feature map with the channels on its first axis.
+    a function from a batch of up to `batch_size` tensors to their feature maps, with the channels on the second axis.
     """
 
     columns = {"embedding": "ARRAY<FLOAT>"}
 
-    def __init__(self, load: Callable[[], Network]):
-        self._load = load
+    def __init__(self, load: Callable[[], Network], batch_size: int = 8):
+        self._load, self._batch_size = load, batch_size
+        self._waiting: list[tuple[np.ndarray, dict]] = []
 
     @cached_property
     def _network(self) -> Network:
         return self._load()
 
     def apply(self, picture, row):
-        feature_map = self._network(picture)
-        row["embedding"] = feature_map.reshape(len(feature_map), -1).mean(axis=1).astype(np.float32)
+        if len(self._waiting) == self._batch_size or (self._waiting and self._waiting[0][0].shape != picture.shape):
+            self.finish()
+        self._waiting.append((picture, row))
         return picture
+
+    def finish(self):
+        if self._waiting:
+            (tensors, rows), self._waiting = zip(*self._waiting), []
+            for row, feature_map in zip(rows, self._network(np.stack(tensors)), strict=True):
+                row["embedding"] = feature_map.reshape(len(feature_map), -1).mean(axis=1).astype(np.float32)

@@ -13,6 +13,7 @@ from lesionlake.operators.images.records import BLOCK_MEANS, TENSOR
 from lesionlake.operators.sampling import cut_batches, draw_epochs, pair_within_batches, schedule_mixing, shuffle_epochs
 from lesionlake.plans.shared import read_train_labels
 from lesionlake.sources.tables import read_table
+from lesionlake.workspace import materialize
 
 
 def balanced_resample(spark: SparkSession, data_dir: str, recipe: Recipe = AFFINE_FOCAL) -> DataFrame:
@@ -41,8 +42,8 @@ def _mixed_photos(
 ) -> DataFrame:
     """Plan on the training examples that have a complete frame, then mix their frames."""
     frames = complete_frames(read_table(spark, data_dir, "photo_frames"))
-    planned = plan(read_train_labels(spark, data_dir).join(frames.select("example_id"), "example_id", "left_semi"))
-    mixed = mix_frames(planned, frames, mix, [BLOCK_MEANS, *(TENSOR if with_tensor else ())])
+    usable = read_train_labels(spark, data_dir).join(frames.select("example_id"), "example_id", "left_semi")
+    mixed = mix_frames(plan(materialize(usable)), frames, mix, [BLOCK_MEANS, *(TENSOR if with_tensor else ())])
     return mixed.drop("height", "width")
 
 

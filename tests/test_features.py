@@ -8,8 +8,8 @@ from numpy.testing import assert_array_equal
 from pyspark.sql import functions as F
 from pytest import approx
 
-from lesionlake.models.scoring import metadata_matrix
-from lesionlake.operators.features import MAX_INPUTS_PER_CATEGORY, ONE_HOT, ORDINAL, FeatureState, fit_features
+from lesionlake.models.scoring import gather_metadata
+from lesionlake.operators.features import ONE_HOT, ORDINAL, FeatureState, fit_features
 from lesionlake.operators.imputation import fill_from, fit_scalings, sketch_medians
 from lesionlake.operators.vocabulary import Vocabulary
 from lesionlake.plans.features import approx_train_medians
@@ -83,11 +83,17 @@ def test_a_large_vocabulary_is_numbered_like_a_small_one(spark):
     assert (stats.size, stats.center, stats.scale) == approx((160_001, coded["note"].mean(), coded["note"].std(ddof=0)))
 
 
-def test_model_inputs_stop_growing_with_the_vocabulary(spark):
-    rows = spark.range(3 * MAX_INPUTS_PER_CATEGORY).selectExpr("'train' AS split", "string(id) AS race")
-    state, rows = fit_features(rows, ONE_HOT)
-    assert state.n_inputs == MAX_INPUTS_PER_CATEGORY
-    assert state.with_model_inputs(rows).selectExpr("max(metadata.ones[0])").first()[0] == state.n_inputs - 1
+def spelled_out(metadata, width: int) -> np.ndarray:
+    gathered, dense = gather_metadata(metadata.combine_chunks()), np.zeros((len(metadata), width), np.float32)
+    dense[:, gathered.columns] = gathered.values
+    return dense
+
+
+def test_every_category_is_a_model_input_of_its_own(spark):
+    state, rows = fit_features(spark.range(3000).selectExpr("id", "'train' AS split", "string(id) AS race"), ONE_HOT)
+    assert state.n_inputs == 3000
+    sparse, dense = (encode(rows).toArrow().sort_by("id") for encode in (state.with_model_inputs, state.with_features))
+    assert_array_equal(spelled_out(sparse["metadata"], 3000), np.stack(dense["features"].to_numpy()))
 
 
 @pytest.mark.parametrize("encoding", [ONE_HOT, ORDINAL])
@@ -99,7 +105,7 @@ def test_restored_state_and_model_inputs_give_the_same_vectors(spark, small_dir,
     assert by_key(restored.with_features(examples), "example_id") == fresh
 
     sparse = restored.with_model_inputs(examples).toArrow()
-    dense = metadata_matrix(sparse["metadata"].combine_chunks(), restored.n_inputs)
+    dense = spelled_out(sparse["metadata"], restored.n_inputs)
     assert_array_equal(dense, [fresh[example_id]["features"] for example_id in sparse["example_id"].to_pylist()])
 
 

@@ -1,4 +1,4 @@
-"""The arithmetic of training: gradients, losses, draws per shard and the averaging of weights."""
+"""The arithmetic of training: gradients, losses, planned batches and the averaging of weights."""
 
 from __future__ import annotations
 
@@ -19,9 +19,12 @@ from lesionlake.models.fusion import fresh_model
 from lesionlake.models.inputs import PhotoBatches
 from lesionlake.models.layers import Pass
 from lesionlake.models.recipes import AFFINE_FOCAL, DUAL_BRANCH, LATE_FUSION, MIXED_BATCHES
+from lesionlake.models.scoring import gather_metadata
 from lesionlake.models.shards import Shards
 from lesionlake.operators.images.recipes import EVALUATION
+from lesionlake.plans.epochs import epoch_batch_plan
 from lesionlake.plans.scoring import score_affine_fusion
+from lesionlake.plans.shared import read_train_labels
 from tests import slow_pictures as slow
 from tests.photos import skin, with_disc
 from tests.tables import add_rows, table_rows
@@ -99,22 +102,39 @@ def test_the_backbone_sees_mixed_photos_and_gets_their_gradient():
     assert gradient @ direction == approx(expected, rel=1e-4)
 
 
-@pytest.mark.parametrize(
-    ("recipe", "n_draws", "positive_chance"), [(AFFINE_FOCAL, 850, 0.5), (MIXED_BATCHES, 1000, 0.76 / 1.7)]
-)
-def test_shard_quotas_add_up_to_the_draws_of_the_whole_table(spark, recipe, n_draws, positive_chance):
-    with Shards(examples(spark, 1000), recipe, shard_rows=50) as shards:
-        quotas = np.array([shards.quotas(epoch) for epoch in range(1, 201)])
-    assert quotas.shape == (200, 20, 2) and (quotas.sum(axis=(1, 2)) == n_draws).all()
-    positives = quotas[:, :, 1].sum(axis=1)
-    assert positives.mean() / n_draws == approx(positive_chance, abs=0.005)
-    assert positives.var() == approx(n_draws * positive_chance * (1 - positive_chance), rel=0.3)
+def test_the_trained_batches_are_those_of_the_published_plan(spark, tiny_dir):
+    recipe, columns = replace(MIXED_BATCHES, epochs=7), ("batch_no", "slot", "example_id", "true_label", "partner_slot")
+    planned = epoch_batch_plan(spark, tiny_dir, recipe).where("epoch = 7").select(*columns, "mix_mode")
+    mode = "CASE WHEN box IS NOT NULL THEN 'cutmix' WHEN lam < 1 THEN 'mixup' ELSE 'clean' END"
+    with Shards(read_train_labels(spark, tiny_dir), recipe) as shards:
+        trained = shards.batches(7).selectExpr(*columns, mode).collect()
+    assert sorted(trained) == sorted(planned.collect()) and any(row.partner_slot is not None for row in trained)
+
+
+@pytest.mark.parametrize("n_examples", [100, 5000])
+def test_a_task_gets_the_same_number_of_batches_at_any_size(spark, n_examples):
+    with Shards(examples(spark, n_examples), replace(LATE_FUSION, epochs=1, batches_per_task=3)) as shards:
+        sizes = [n for _, n in sorted(shards.batches(1).groupBy("shard").count().collect())]
+    assert sizes == [48] * (n_examples // 48) + [n_examples % 48]
+
+
+def test_far_apart_categories_learn_opposite_labels():
+    rows = [
+        {"true_label": n % 2, "metadata": {"values": [0.0], "ones": [5 + 1024 * (n % 2)]}, "image": [0.0]}
+        for n in range(1600)
+    ]
+    shard, model = pa.Table.from_pylist(rows), fresh_model("late", 1, 3000, LATE_FUSION.widths, seed=0)
+    source = EmbeddingBatches(shard)
+    weights, _ = LocalEpoch(LATE_FUSION, LOSSES[-1], model, 1).run(shard, source, np.random.default_rng(0))
+    inputs = gather_metadata(shard["metadata"].combine_chunks()[:2])
+    margins, _ = model.architecture.margins(np.zeros((2, 1)), inputs, Pass(unflatten(weights, model.weights)))
+    assert margins[0] < -1 and margins[1] > 1
 
 
 def test_an_epoch_sees_every_example_and_does_not_depend_on_partitioning(spark):
     model, results = fresh_model("late", 2, 2, LATE_FUSION.widths, seed=0), []
     for parts in (1, 5):
-        with Shards(examples(spark, 700).repartition(parts), LATE_FUSION, shard_rows=100) as shards:
+        with Shards(examples(spark, 700).repartition(parts), replace(LATE_FUSION, epochs=1)) as shards:
             results.append(shards.train_epoch(model, 1, EmbeddingBatches, {}))
     assert [totals.rows for _, totals in results] == [700, 700]
     assert_array_equal(*[flatten(trained.weights) for trained, _ in results])
@@ -126,7 +146,7 @@ def test_a_batch_with_a_non_finite_loss_touches_neither_weights_nor_totals(spark
     shard = examples(spark, 64).withColumn("image", one_infinite).toArrow()
     model = fresh_model("late", 2, 2, LATE_FUSION.widths, seed=0)
     epoch = LocalEpoch(LATE_FUSION, LOSSES[-1], model, 1)
-    weights, totals = epoch.run(shard, EmbeddingBatches(shard), np.array([51, 13]), np.random.default_rng(0))
+    weights, totals = epoch.run(shard, EmbeddingBatches(shard), np.random.default_rng(0))
     assert (totals.rows, totals.skipped_batches) == (48, 1)
     assert np.isfinite([*weights, totals.loss]).all()
 
