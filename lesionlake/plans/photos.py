@@ -26,7 +26,7 @@ from lesionlake.operators.images.variants import render_variants
 from lesionlake.plans.shared import read_frames
 from lesionlake.sinks.csv_files import write_csv
 from lesionlake.sinks.png_files import WritePng
-from lesionlake.workspace import TaskFolder, output_folder, store
+from lesionlake.workspace import TaskFolder, matching_paths, materialize, output_folder, store
 
 
 def image_resize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,11 +126,15 @@ def image_variants(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Write every photo under all seventeen methods to `pictures/<method>/<example_id>.png`, and list the files.
 
     The list is kept in `manifest` and the number of files per method in `file_counts`. A rerun overwrites the
-    pictures by name and deletes none, so it is the manifest that says which are current.
+    pictures by name and deletes none, so those of earlier runs that are no longer current are listed in
+    `superseded`.
     """
     folder = output_folder(spark, "image_variants", output_dir)
     write = WritePng(TaskFolder(spark, f"{folder}/pictures"), "{method}/{example_id}.png")
     files = render_variants(read_frames(spark, data_dir), [write])
+    lists = matching_paths(spark, f"{folder}/{{manifest,superseded}}")
+    earlier = materialize(spark.read.schema("file_name STRING").parquet(*lists))
     manifest = store(files.select("example_id", "method", "partner_id", *write.columns), f"{folder}/manifest")
+    store(earlier.join(manifest, "file_name", "left_anti"), f"{folder}/superseded")
     write_csv(manifest.groupBy("method").count(), f"{folder}/file_counts")
     return manifest

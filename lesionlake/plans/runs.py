@@ -45,19 +45,23 @@ def ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_ids: Sequence[int] = ()
 ) -> DataFrame:
-    """Publish the predictions at threshold 0.5 as CSV under `predictions`, and return all that lies there.
+    """Publish the predictions at threshold 0.5 as CSV under `predictions`, and return all that are current.
 
     Each run and split has its own folder. Given `run_ids`, only the folders of those runs are rewritten.
+    `current_splits` lists the splits that each run had when it was last written. The folder of a split that a run has
+    lost is not deleted, but it leaves that list and the result.
     """
-    folder = f"{output_folder(spark, 'write_predictions', output_dir)}/predictions"
+    folder = output_folder(spark, "write_predictions", output_dir)
     scores = read_scores(spark, data_dir)
-    if run_ids:
-        scores = scores.where(F.col("run_id").isin(*run_ids))
+    scores = materialize(scores.where(F.col("run_id").isin(*run_ids)) if run_ids else scores)
     paths = read_table(spark, data_dir, "split_rows").selectExpr("example_id", "nullif(image_path, '') AS image_path")
     predictions = metrics.with_predictions(scores.join(paths, "example_id", "left"))
     columns = ("example_id", "image_path", "true_label", "score", "pred_label")
-    write_csv_by(predictions.select(*columns, *RUN_SPLIT), folder, RUN_SPLIT, keep_others=True)
-    return read_csv(spark, folder, PREDICTIONS_SCHEMA).select("run_id", "example_id", "split", *columns[1:])
+    write_csv_by(predictions.select(*columns, *RUN_SPLIT), f"{folder}/predictions", RUN_SPLIT, keep_others=True)
+    write_csv_by(scores.select(*RUN_SPLIT).distinct(), f"{folder}/current_splits", ["run_id"], keep_others=True)
+    current = read_csv(spark, f"{folder}/current_splits", "split STRING, run_id BIGINT")
+    published = read_csv(spark, f"{folder}/predictions", PREDICTIONS_SCHEMA).join(current, list(RUN_SPLIT), "left_semi")
+    return published.select("run_id", "example_id", "split", *columns[1:])
 
 
 def non_finite_audit(spark: SparkSession, data_dir: str) -> DataFrame:

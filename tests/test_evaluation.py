@@ -107,8 +107,10 @@ def test_the_text_report(spark, tmp_path):
 
 def test_rewriting_one_run_leaves_the_files_of_the_others(spark, tmp_path):
     out = tmp_path / "out"
-    data_dir = add_rows(tmp_path, split_rows=[], view_scores=[(run, 1, 0, "test", 1, 0.75, None) for run in (1, 2)])
-    runs.write_predictions(spark, data_dir, str(out))
+    scores = [(run, 1, 0, "test", 1, 0.75, None) for run in (1, 2)]
+    larger_dir = add_rows(tmp_path / "larger", split_rows=[], view_scores=[*scores, (1, 9, 0, "val", 1, 0.5, None)])
+    data_dir = add_rows(tmp_path, split_rows=[], view_scores=scores)
+    runs.write_predictions(spark, larger_dir, str(out))
     files_of_other = set((out / "predictions/run_id=2").rglob("*.csv"))
     add_rows(data_dir, view_scores=[(run, 1, 1, "test", 1, 0.0, None) for run in (1, 2)])
     published = runs.write_predictions(spark, data_dir, str(out), run_ids=[1])
