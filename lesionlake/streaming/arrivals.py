@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lesionlake.execution import cached, spread
+from lesionlake.execution import cached
 from lesionlake.operators.images.frames import IS_COMPLETE, run_steps
 from lesionlake.operators.images.lesion import CROP_PRESETS, FindRegions
 from lesionlake.operators.images.records import FRAME
@@ -68,5 +68,5 @@ def stream_image_prepare(
         {"complete": F.expr(f"({IS_COMPLETE}) IS TRUE"), "pixels": F.expr(f"if({IS_COMPLETE}, pixels, NULL)")}
     )
     crop = CROP_PRESETS["tight"]
-    crops = run.append(run_steps(spread(frames, "example_id"), [FindRegions(), crop, *FRAME]), "crops")
+    crops = run.append(run_steps(frames, [FindRegions(), crop, *FRAME]), "crops")
     return crops.selectExpr("example_id", "complete", *crop.columns, "sha2(pixels, 256) AS crop_sha256")

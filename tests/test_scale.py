@@ -49,7 +49,21 @@ def test_splitting_by_patient_moves_no_rows(spark, tiny_dir, capsys):
     assert "Exchange" not in final_plan(splits.group_split(spark, tiny_dir), capsys)
 
 
-def test_a_hot_key_is_split_even_when_the_table_was_just_aggregated(spark, settings, capsys):
+@pytest.mark.parametrize("job", [epochs.cutmix, epochs.mixup])
+def test_mixing_attaches_the_pixels_once(spark, tiny_dir, capsys, job):
+    plan = final_plan(job(spark, tiny_dir), capsys)
+    assert plan.count("FileScan") == 1 and not re.search(r"Join \[partner_id", plan)
+
+
+def test_averaging_views_starts_no_job_before_it_is_asked_for_rows(spark, tiny_dir):
+    spark.sparkContext.setJobGroup("building", "building a query")
+    runs.tta_average(spark, tiny_dir)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("building")
+
+
+@pytest.mark.parametrize(("hot", "n_found"), [("0", 300_000), ("NULL", 200_000)])
+def test_a_hot_key_is_split_even_when_the_table_was_just_aggregated(spark, settings, capsys, hot, n_found):
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -58,11 +72,11 @@ def test_a_hot_key_is_split_even_when_the_table_was_just_aggregated(spark, setti
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
         }
     )
-    rows = spark.range(0, 300_000, 1, 16).selectExpr("id", "if(id % 3 = 0, 0, id) AS wanted")
+    rows = spark.range(0, 300_000, 1, 16).selectExpr("id", f"if(id % 3 = 0, {hot}, id) AS wanted")
     table = spark.range(600_000).groupBy(F.expr("id div 2 AS key")).agg(F.min("id").alias("value"))
     joined = lookup(rows, F.col("wanted"), table, "key").selectExpr("count_if(value = 2 * wanted)", "sum(id)")
     assert "skew=true" in final_plan(joined, capsys)
-    assert joined.first()[0] == 300_000
+    assert joined.first()[0] == n_found
 
 
 def test_magnitude_bands_rise_with_the_value_and_stay_narrow(spark):
