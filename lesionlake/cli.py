@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lesionlake.models.checkpoints import CheckpointError
 from lesionlake.models.recipes import RECIPES
 from lesionlake.plans import (
+    datasets,
     epochs,
     evaluation,
     features,
@@ -30,7 +31,7 @@ from lesionlake.sources.folders import read_folder
 from lesionlake.streaming import arrivals, monitoring
 
 _JOB_MODULES = (
-    *(intake, splits, features, epochs, photos, tensors),
+    *(intake, splits, datasets, features, epochs, photos, tensors),
     *(training, scoring, evaluation, runs, thresholds, training_logs),
     *(arrivals, monitoring),
 )
@@ -57,7 +58,8 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
     recipe = RECIPES[arguments.recipe]
-    job = training.finetune_backbone if recipe.augmentation else training.train_on_feature_maps
+    frozen = training.train_on_photo_files if arguments.from_photos else training.train_on_feature_maps
+    job = training.finetune_backbone if recipe.augmentation else frozen
     _deliver(job(spark, arguments.data, recipe=recipe, output_dir=arguments.output), arguments.output)
 
 
@@ -70,11 +72,20 @@ def _evaluate(spark: SparkSession, arguments: argparse.Namespace) -> None:
         experiment_dir=arguments.experiment,
         n_views=arguments.views,
         threshold=arguments.threshold,
+        saved_threshold=arguments.saved_threshold,
         from_photos=arguments.from_photos,
     )
     points.orderBy("checkpoint_id", "pass_name").show()
 
 
+def _blend(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    experiments = {folder: float(weight) for folder, weight in arguments.member}
+    points = evaluation.evaluate_ensemble(
+        spark, arguments.data, arguments.output, experiments=experiments, from_photos=arguments.from_photos
+    )
+    points.orderBy("member_no").show()
+
+
 def _import_folder(spark: SparkSession, arguments: argparse.Namespace) -> None:
     read_folder(spark, arguments.folder).write.parquet(f"{arguments.data}/{arguments.table}.parquet")
 
@@ -118,6 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     train = command("train", _train, "train and test a classifier")
     train.add_argument("recipe", choices=RECIPES)
     train.add_argument("--output", required=True, help="folder for checkpoint, history, predictions and report")
+    train.add_argument("--from-photos", action="store_true", help="embed photo files, not stored feature maps")
 
     evaluate = command("evaluate", _evaluate, "evaluate saved models on the test split")
     which = evaluate.add_mutually_exclusive_group()
@@ -125,9 +137,16 @@ def _parser() -> argparse.ArgumentParser:
     which.add_argument("--experiment", help="output folder of a training job")
     evaluate.add_argument("--output", required=True, help="folder for predictions, curves and report")
     evaluate.add_argument("--views", type=_view_count, help="how many views to average (default: all)")
-    evaluate.add_argument("--threshold", type=_probability, help="a fixed threshold instead of a tuned one")
+    cut = evaluate.add_mutually_exclusive_group()
+    cut.add_argument("--saved-threshold", action="store_true", help="the threshold that the experiment saved")
+    cut.add_argument("--threshold", type=_probability, help="a fixed threshold instead of a tuned one")
     evaluate.add_argument("--from-photos", action="store_true", help="score photo files, not stored feature maps")
 
+    blend = command("blend", _blend, "evaluate a weighted blend of trained models on the test split")
+    blend.add_argument("--member", nargs=2, action="append", required=True, metavar=("EXPERIMENT", "WEIGHT"))
+    blend.add_argument("--output", required=True, help="folder for the report and the threshold sweeps")
+    blend.add_argument("--from-photos", action="store_true", help="score photo files, not stored feature maps")
+
     importer = command("import-folder", _import_folder, "store a folder of files as a new input table")
     importer.add_argument("table", choices=("photo_files", "workbook_files", "split_files"))
     importer.add_argument("folder")

@@ -24,6 +24,9 @@ NAME_RULES: dict[str, Callable[[Column], Column]] = {
     "stem": lambda path: F.lower(stem(base_name(path))),
 }
 
+# A match by stem alone may be another photo, so nothing that is learnt from or scored relies on one.
+SURE_RULES = ("exact", "root", "name")
+
 
 def named_pictures(files: DataFrame) -> DataFrame:
     """The picture files, with their `name` in lower case."""
@@ -121,6 +124,12 @@ def repair_paths(
     )
 
 
+def with_current_paths(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows whose photo is sure to be found, with `image_path` changed to where it lies now."""
+    repaired = repair_paths(rows, files, rules=SURE_RULES).where("photo_path IS NOT NULL")
+    return repaired.withColumn("image_path", F.col("photo_path")).select(*rows.columns)
+
+
 def resolution_counts(repaired: DataFrame, label: str = "true_label") -> DataFrame:
     """Per split: all rows, exact matches, unresolved rows, and the resolved rows of each class."""
     return repaired.groupBy("split").agg(

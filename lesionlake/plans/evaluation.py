@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lesionlake.execution import concurrently
+from lesionlake.models.checkpoints import CheckpointError
 from lesionlake.models.fusion import ARCHITECTURES
 from lesionlake.operators.averaging import BLEND_MEMBER_NO, by_pass
 from lesionlake.operators.comparison import with_best_member
@@ -35,6 +36,7 @@ def evaluate_checkpoint(
     experiment_dir: str | None = None,
     n_views: int | None = None,
     threshold: float | None = None,
+    saved_threshold: bool = False,
     from_photos: bool = False,
 ) -> DataFrame:
     """The operating point of saved models on the test split, for the clean pass and the mean over views.
@@ -47,6 +49,7 @@ def evaluate_checkpoint(
         experiment_dir: the output folder of a training job, to evaluate its model instead.
         n_views: how many views to average; by default all. With one, there is only the clean pass.
         threshold: a fixed threshold, in place of the best one under the precision floor.
+        saved_threshold: use the threshold that the experiment saved with its model, which has seen no test label.
         from_photos: embed the photo files instead of reading stored feature maps.
     """
     folder = output_folder(spark, "evaluate_checkpoint", output_dir)
@@ -54,8 +57,11 @@ def evaluate_checkpoint(
         classifiers = Classifiers.from_experiment(spark, data_dir, experiment_dir)
     else:
         kinds = ARCHITECTURES if checkpoint_ids else EVALUATED_KINDS
-        usable = [kind for kind in kinds if not (from_photos and ARCHITECTURES[kind].with_crop)]
-        classifiers = Classifiers.from_table(spark, data_dir, usable, checkpoint_ids)
+        classifiers = Classifiers.from_table(spark, data_dir, list(kinds), checkpoint_ids)
+    if saved_threshold:
+        if classifiers.saved_threshold is None:
+            raise CheckpointError("only the model of an experiment has a saved threshold")
+        threshold = classifiers.saved_threshold
     if from_photos:
         scores = classifiers.score_test_photos(n_views or N_VIEWS, folder)
     else:
@@ -63,13 +69,13 @@ def evaluate_checkpoint(
 
     scored = by_pass(scores).select(*_PASS, "example_id", "image_path", "true_label", "score")
     scored = materialize(scored.where("pass_name = 'single'") if n_views == 1 else scored)
-    points = materialize(operating_points(tally_scores(scored, _PASS), _PASS, threshold))
-    _write_evaluation(scored, points, folder)
+    tally = materialize(tally_scores(scored, _PASS))
+    points = materialize(operating_points(tally, _PASS, threshold))
+    _write_evaluation(scored, tally, points, folder)
     return points.select(*_PASS, "threshold", *CELLS, *RATES, "auc")
 
 
-def _write_evaluation(scored: DataFrame, points: DataFrame, folder: str) -> None:
-    tally = tally_scores(scored, _PASS)
+def _write_evaluation(scored: DataFrame, tally: DataFrame, points: DataFrame, folder: str) -> None:
     thresholds = F.broadcast(points.select(*_PASS, "threshold"))  # Two rows for each of the loaded models.
     predictions = with_predictions(scored.join(thresholds, _PASS), F.col("threshold")).drop("threshold")
     sweeps = precision_and_recall(sweep_tally(tally, _PASS), _PASS)
@@ -85,20 +91,49 @@ def _write_evaluation(scored: DataFrame, points: DataFrame, folder: str) -> None
     )
 
 
-def evaluate_ensemble(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def _saved_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    members = Classifiers.from_table(spark, data_dir, ["bounded"])
+    own_no = F.array_position(F.lit(list(members.models)).cast("array<bigint>"), F.col("checkpoint_id")).cast("int")
+    return members.score_test_maps().withColumns({"own_no": own_no, "weight": F.lit(1 / max(1, len(members.models)))})
+
+
+def _trained_members(
+    spark: SparkSession, data_dir: str, experiments: Mapping[str, float], from_photos: bool, folder: str
+) -> DataFrame:
+    members = []
+    for own_no, (experiment_dir, weight) in enumerate(experiments.items(), BLEND_MEMBER_NO + 1):
+        member = Classifiers.from_experiment(spark, data_dir, experiment_dir)
+        scores = member.score_test_photos(N_VIEWS, folder) if from_photos else member.score_test_maps()
+        members.append(scores.withColumns({"own_no": F.lit(own_no), "weight": F.lit(float(weight))}))
+    return reduce(DataFrame.unionByName, members)
+
+
+def evaluate_ensemble(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    experiments: Mapping[str, float] | None = None,
+    from_photos: bool = False,
+) -> DataFrame:
     """Whether the equal blend of the main saved models, `member_no` 0, beats the best of them on the test split.
 
     Writes a `report` with each one's gain over the best member, and each one's threshold `sweep`.
+
+    Args:
+        experiments: output folders of training jobs with their weights, to blend those models instead.
+        from_photos: score the experiments from the photo files instead of stored feature maps.
     """
     folder = output_folder(spark, "evaluate_ensemble", output_dir)
-    members = Classifiers.from_table(spark, data_dir, ["bounded"])
-    own_no = F.array_position(F.lit(list(members.models)).cast("array<bigint>"), F.col("checkpoint_id")).cast("int")
+    if experiments:
+        members = _trained_members(spark, data_dir, experiments, from_photos, folder)
+    else:
+        members = _saved_members(spark, data_dir)
     by = ["split", "member_no"]
     scored = (
-        members.score_test_maps()
-        .withColumn("member_no", F.explode(F.array(F.lit(BLEND_MEMBER_NO), own_no)))
+        members.selectExpr("*", f"stack(2, {BLEND_MEMBER_NO}, weight, own_no, 1D) AS (member_no, share)")
         .groupBy(*by, "example_id", "true_label")
-        .agg(F.expr("float(avg(tta_score)) AS score"))
+        .agg(F.expr("float(sum(share * tta_score)) AS score"))
     )
     tally = materialize(tally_scores(scored, by))
     points = materialize(with_best_member(operating_points(tally, by), ["split"]))

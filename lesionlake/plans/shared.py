@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from lesionlake.operators.averaging import example_scores
 from lesionlake.operators.features import ORDINAL, FeatureState, model_examples
 from lesionlake.operators.images.frames import complete_frames
 from lesionlake.operators.imputation import fill_by_split, fit_scalings
-from lesionlake.operators.matching import repair_paths, resolution_counts
+from lesionlake.operators.matching import SURE_RULES, repair_paths, resolution_counts
 from lesionlake.operators.pooling import N_CHANNELS
 from lesionlake.sinks.csv_files import write_csv
 from lesionlake.sources.tables import read_table
@@ -59,6 +60,7 @@ class Classifiers:
     state: FeatureState
     examples: DataFrame
     n_channels: int = N_CHANNELS
+    saved_threshold: float | None = None
 
     @classmethod
     def from_table(
@@ -78,12 +80,12 @@ class Classifiers:
     @classmethod
     def from_experiment(cls, spark: SparkSession, data_dir: str, experiment_dir: str) -> Classifiers:
         """The model that a training job wrote, as checkpoint 0, with the feature state that it was trained with."""
-        model, _ = restore_model(spark, f"{experiment_dir}/checkpoint")
+        model, facts = restore_model(spark, f"{experiment_dir}/checkpoint")
         state = FeatureState.load(spark, f"{experiment_dir}/features")
         rows = read_table(spark, data_dir, "split_rows")
         if state.encoding == ORDINAL:
             rows = fill_by_split(rows, fit_scalings(rows))
-        return cls(spark, data_dir, {0: model}, state, state.with_model_inputs(rows), model.n_channels)
+        return cls(spark, data_dir, {0: model}, state, state.with_model_inputs(rows), model.n_channels, facts["threshold"])
 
     def checked(self, n_channels: int | None = None) -> Mapping[int, Model]:
         """The models, once they are known to fit their kinds, the metadata and the width of the embeddings."""
@@ -105,27 +107,29 @@ class Classifiers:
         """Score the test examples whose photo file can be found, and write how many to `resolution_counts`.
 
         A match by stem alone is not accepted, since it may be another photo. The image network is the model's own
-        if it was fine-tuned, else the lowest-numbered backbone.
+        if it was trained on photos, else the lowest-numbered backbone.
         """
-        if any(model.architecture.with_crop for model in self.models.values()):
-            raise CheckpointError("a model that also sees the lesion crop can only be scored from feature maps")
-        tuned = self._tuned_backbones()
-        backbone = tuned[0] if tuned else first_backbone(self._table("checkpoint_layers"))
+        own = self._own_backbones()
+        backbone = own[0] if own else first_backbone(self._table("checkpoint_layers"))
         photos, test = self._table("photo_files"), self.examples.where(IN_TEST).select(*_TEST_EXAMPLE, "metadata")
-        repaired = materialize(repair_paths(test, photos, rules=("exact", "root", "name")))
+        repaired = materialize(repair_paths(test, photos, rules=SURE_RULES))
         write_csv(resolution_counts(repaired), f"{folder}/resolution_counts")
         found = repaired.where("photo_path IS NOT NULL").withColumn("image_path", F.col("photo_path"))
-        views = photo_views(found.select(*test.columns), photos, backbone, n_views)
-        return combine_views(score_views(views, self.checked(backbone.n_channels)), [*_TEST_EXAMPLE, "readable"])
+        models, scored = self.checked(backbone.n_channels), []
+        for with_crop in {model.architecture.with_crop for model in models.values()} or {False}:
+            alike = {number: model for number, model in models.items() if model.architecture.with_crop == with_crop}
+            views = photo_views(found.select(*test.columns), photos, backbone, n_views, with_crop)
+            scored.append(score_views(views, alike))
+        return combine_views(reduce(DataFrame.unionByName, scored), [*_TEST_EXAMPLE, "readable"])
 
     def _score_maps(self, examples: DataFrame, maps: DataFrame, kept: Sequence[str]) -> DataFrame:
-        if self._tuned_backbones():
-            raise CheckpointError("stored feature maps are not those of a fine-tuned backbone; score from photos")
+        if self._own_backbones():
+            raise CheckpointError("stored feature maps are not those of the model's own backbone; score from photos")
         kinds = [model.kind for model in self.models.values()]
         views = example_views(examples.select(*kept, "metadata"), maps, kinds, self.n_channels)
         return combine_views(score_views(views, self.checked()), kept)
 
-    def _tuned_backbones(self) -> list[Model]:
+    def _own_backbones(self) -> list[Model]:
         return [model for model in self.models.values() if BACKBONE_LAYER in model.weights]
 
     def _table(self, name: str) -> DataFrame:
