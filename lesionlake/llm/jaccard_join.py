@@ -55,7 +55,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     links = _verify(_matches_across_components(postings), sets, similarity)
     named = lookup(documents, F.col("digest"), sets.select("digest", "set_id"), "digest")
     return (
-        links.select("set_a", "set_b", "n_common", "n_union"),
+        links.selectExpr("set_id_a AS set_a", "set_id_b AS set_b", "n_common", "n_union"),
         named.select("key.doc_id", F.coalesce("set_id", "key.doc_id").alias("set_id")),
     )
 
