@@ -2,22 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lesionlake.execution import concurrently
-from lesionlake.models.checkpoints import CheckpointError
+from lesionlake.execution import collect_summary, concurrently, local_table
+from lesionlake.functions.numbers import NEUTRAL_SCORE
+from lesionlake.models.checkpoints import CheckpointError, restore_model, save_model
 from lesionlake.models.fusion import ARCHITECTURES
+from lesionlake.models.recipes import RECIPES
 from lesionlake.operators.averaging import BLEND_MEMBER_NO, by_pass
 from lesionlake.operators.comparison import with_best_member
 from lesionlake.operators.curves import precision_recall_points, roc_points, tally_scores
 from lesionlake.operators.images.recipes import N_VIEWS
-from lesionlake.operators.metrics import CELLS, RATES, histogram, with_predictions
-from lesionlake.operators.thresholds import operating_points, precision_and_recall, sweep_tally
+from lesionlake.operators.metrics import CELLS, RATES, histogram, with_predictions, with_rates
+from lesionlake.operators.thresholds import (
+    COARSE_GRID,
+    F_SCORE_GRID,
+    PRECISION_FLOOR,
+    best_f_score,
+    best_recall,
+    meets_floor,
+    operating_points,
+    precision_and_recall,
+    sweep,
+    sweep_tally,
+    sweep_with_auc,
+)
 from lesionlake.plans.shared import Classifiers
+from lesionlake.plans.training import train_on_feature_maps
 from lesionlake.sinks.csv_files import write_csv_by, write_sorted_csv
 from lesionlake.sinks.reports import write_report
 from lesionlake.workspace import materialize, output_folder
@@ -91,6 +107,62 @@ def _write_evaluation(scored: DataFrame, tally: DataFrame, points: DataFrame, fo
     )
 
 
+def evaluate_saved_threshold(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, experiment_dir: str | None = None
+) -> DataFrame:
+    """Test each model at the threshold that it was saved with, which has seen only the validation split.
+
+    The models of the checkpoint table are first tuned, saved to `checkpoints` and reloaded; an experiment brings its
+    own threshold. A main model that misses the precision floor on test is retuned there, and marked as `retuned`.
+    Writes the files of `evaluate_checkpoint`.
+    """
+    folder = output_folder(spark, "evaluate_saved_threshold", output_dir)
+    if experiment_dir:
+        classifiers = Classifiers.from_experiment(spark, data_dir, experiment_dir)
+        saved = {0: classifiers.saved_threshold}
+    else:
+        classifiers, saved = _save_with_thresholds(Classifiers.from_table(spark, data_dir, EVALUATED_KINDS), folder)
+    rules = [(number, saved[number], model.kind == "bounded") for number, model in classifiers.models.items()]
+    rules = local_table(spark, rules, "checkpoint_id BIGINT, saved_threshold DOUBLE, has_floor BOOLEAN")
+
+    passes = by_pass(classifiers.score_test_maps())
+    scored = materialize(passes.select(*_PASS, "example_id", "image_path", "true_label", "score"))
+    tally = materialize(tally_scores(scored, _PASS))
+    swept = materialize(sweep_with_auc(tally, _PASS, F_SCORE_GRID))
+    at_saved = (
+        swept.join(rules, "checkpoint_id")
+        .where("thousandths = round(1000 * saved_threshold)")
+        .withColumn("retuned", F.col("has_floor") & ~meets_floor(PRECISION_FLOOR))
+        .selectExpr(*_PASS, "saved_threshold", "tp AS saved_tp", "fp AS saved_fp", "retuned")
+    )
+    on_test = _under_floor(scored).selectExpr(*_PASS, "thousandths AS on_test")
+    chosen = at_saved.join(on_test, _PASS).join(swept, _PASS)
+    points = materialize(with_rates(chosen.where("thousandths = if(retuned, on_test, round(1000 * saved_threshold))")))
+    _write_evaluation(scored, tally, points, folder)
+    return points.select(*at_saved.columns, "threshold", *CELLS, *RATES, "auc")
+
+
+def _under_floor(scored: DataFrame) -> DataFrame:
+    return best_recall(sweep(scored, _PASS, COARSE_GRID), _PASS, [PRECISION_FLOOR])
+
+
+def _save_with_thresholds(classifiers: Classifiers, folder: str) -> tuple[Classifiers, dict[int, float]]:
+    """The models and their validation thresholds, as they come back from their checkpoints."""
+    spark, val = classifiers.spark, materialize(by_pass(classifiers.score_val_maps()))
+    by_f1, by_floor = (
+        {(number, name): threshold for number, name, threshold in collect_summary(chosen.select(*_PASS, "threshold"))}
+        for chosen in (best_f_score(sweep(val, _PASS, F_SCORE_GRID), _PASS), _under_floor(val))
+    )
+    models, thresholds = {}, {}
+    for number, model in classifiers.models.items():
+        tuned, path = by_floor if model.kind == "bounded" else by_f1, f"{folder}/checkpoints/{number}"
+        threshold = tuned.get((number, "tta" if model.kind == "dual" else "single"), NEUTRAL_SCORE)
+        save_model(spark, model, path, threshold=threshold)
+        models[number], facts = restore_model(spark, path)
+        thresholds[number] = facts["threshold"]
+    return replace(classifiers, models=models), thresholds
+
+
 def _saved_members(spark: SparkSession, data_dir: str) -> DataFrame:
     members = Classifiers.from_table(spark, data_dir, ["bounded"])
     own_no = F.array_position(F.lit(list(members.models)).cast("array<bigint>"), F.col("checkpoint_id")).cast("int")
@@ -98,10 +170,10 @@ def _saved_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trained_members(
-    spark: SparkSession, data_dir: str, experiments: Mapping[str, float], from_photos: bool, folder: str
+    spark: SparkSession, data_dir: str, experiments: Iterable[tuple[str, float]], from_photos: bool, folder: str
 ) -> DataFrame:
     members = []
-    for own_no, (experiment_dir, weight) in enumerate(experiments.items(), BLEND_MEMBER_NO + 1):
+    for own_no, (experiment_dir, weight) in enumerate(experiments, BLEND_MEMBER_NO + 1):
         member = Classifiers.from_experiment(spark, data_dir, experiment_dir)
         scores = member.score_test_photos(N_VIEWS, folder) if from_photos else member.score_test_maps()
         members.append(scores.withColumns({"own_no": F.lit(own_no), "weight": F.lit(float(weight))}))
@@ -126,11 +198,49 @@ def evaluate_ensemble(
     """
     folder = output_folder(spark, "evaluate_ensemble", output_dir)
     if experiments:
-        members = _trained_members(spark, data_dir, experiments, from_photos, folder)
+        members = _trained_members(spark, data_dir, experiments.items(), from_photos, folder)
     else:
         members = _saved_members(spark, data_dir)
+    _, points = _compare_blend(members, folder, list((experiments or {}).values()))
+    return points.select(
+        "member_no", "threshold", *CELLS, "precision", "recall", "f1", "auc", "best_member_auc", "best_member_tp"
+    )
+
+
+def blend_experiments(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    experiment_dirs: tuple[str, str] | None = None,
+    weights: tuple[float, float] = (0.5, 0.5),
+) -> DataFrame:
+    """Blend the test scores of two experiments, with what the blend gains over the better one on every row.
+
+    Without `experiment_dirs`, the main model is first trained without and with MixUp, into the folders `a` and `b`.
+    The weights are not rescaled. Writes the files of `evaluate_ensemble`.
+    """
+    folder = output_folder(spark, "blend_experiments", output_dir)
+    if not experiment_dirs:
+        experiment_dirs = (f"{folder}/a", f"{folder}/b")
+        planned = zip((RECIPES["cutmix_only"], RECIPES["mixed_batches"]), experiment_dirs)
+        concurrently(spark, *[partial(train_on_feature_maps, spark, data_dir, *experiment) for experiment in planned])
+    members = _trained_members(spark, data_dir, zip(experiment_dirs, weights), False, folder)
+    scored, points = _compare_blend(members.withColumn("tta_score", F.expr("float(tta_score)")), folder, weights)
+
+    gains = ("auc - best_member_auc AS auc_gain", "tp - best_member_tp AS tp_gain")
+    blend = F.broadcast(points.where(F.col("member_no") == BLEND_MEMBER_NO).selectExpr("split", "threshold", *gains))
+    names = {"score_a": 1, "score_b": 2, "score": BLEND_MEMBER_NO}
+    scores = [F.expr(f"max(if(member_no = {number}, score, NULL)) AS {name}") for name, number in names.items()]
+    rows = scored.groupBy("split", "example_id", "true_label").agg(*scores).join(blend, "split")
+    predictions = with_predictions(rows, F.col("threshold"))
+    return predictions.select("example_id", "true_label", *names, "threshold", "pred_label", "auc_gain", "tp_gain")
+
+
+def _compare_blend(members: DataFrame, folder: str, weights: Sequence[float]) -> tuple[DataFrame, DataFrame]:
+    """The scores and operating points of the members and their blend, after writing their report and sweeps."""
     by = ["split", "member_no"]
-    scored = (
+    scored = materialize(
         members.selectExpr("*", f"stack(2, {BLEND_MEMBER_NO}, weight, own_no, 1D) AS (member_no, share)")
         .groupBy(*by, "example_id", "true_label")
         .agg(F.expr("float(sum(share * tta_score)) AS score"))
@@ -138,7 +248,8 @@ def evaluate_ensemble(
     tally = materialize(tally_scores(scored, by))
     points = materialize(with_best_member(operating_points(tally, by), ["split"]))
 
-    title = F.expr(f"if(member_no = {BLEND_MEMBER_NO}, 'Blend', concat('Member ', member_no))")
+    blend = f"Blend with weights {', '.join(f'{weight:g}' for weight in weights)}" if weights else "Blend"
+    title = F.expr(f"if(member_no = {BLEND_MEMBER_NO}, '{blend}', concat('Member ', member_no))")
     gains = F.format_string(
         "Minus the best member: AUC %+.4f, true positives %+d",
         F.expr("auc - best_member_auc"),
@@ -146,10 +257,8 @@ def evaluate_ensemble(
     )
     sweeps = precision_and_recall(sweep_tally(tally, ["member_no"]), ["member_no"])
     concurrently(
-        spark,
+        scored.sparkSession,
         partial(write_report, points, f"{folder}/report", title, closing=gains),
         partial(write_sorted_csv, sweeps, f"{folder}/sweep", ["member_no"], ["thousandths"]),
     )
-    return points.select(
-        "member_no", "threshold", *CELLS, "precision", "recall", "f1", "auc", "best_member_auc", "best_member_tp"
-    )
+    return scored, points

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lesionlake.columns import IN_TEST, IN_TRAIN
+from lesionlake.columns import IN_TEST, IN_TRAIN, IN_VAL
 from lesionlake.execution import concurrently, spread_scan
 from lesionlake.models.checkpoints import (
     CheckpointError,
@@ -85,7 +85,8 @@ class Classifiers:
         rows = read_table(spark, data_dir, "split_rows")
         if state.encoding == ORDINAL:
             rows = fill_by_split(rows, fit_scalings(rows))
-        return cls(spark, data_dir, {0: model}, state, state.with_model_inputs(rows), model.n_channels, facts["threshold"])
+        examples = state.with_model_inputs(rows)
+        return cls(spark, data_dir, {0: model}, state, examples, model.n_channels, facts["threshold"])
 
     def checked(self, n_channels: int | None = None) -> Mapping[int, Model]:
         """The models, once they are known to fit their kinds, the metadata and the width of the embeddings."""
@@ -96,6 +97,10 @@ class Classifiers:
         """Score every example from its stored feature maps."""
         return self._score_maps(self.examples, self._table("feature_maps"), ["example_id"])
 
+    def score_val_maps(self) -> DataFrame:
+        """Score the validation examples from their stored feature maps."""
+        return self._score_maps(self.examples.where(IN_VAL), self._table("feature_maps"), ["example_id", "true_label"])
+
     def score_test_maps(self, n_views: int | None = None) -> DataFrame:
         """Score the test examples from their first `n_views` stored feature maps, or from all of them."""
         maps = self._table("feature_maps").join(self._table("split_rows").where(IN_TEST), "example_id", "left_semi")

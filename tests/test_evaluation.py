@@ -9,7 +9,7 @@ from lesionlake.execution import local_table
 from lesionlake.operators.curves import area_under_roc, tally_scores
 from lesionlake.operators.history import Monitor, replay_early_stopping
 from lesionlake.operators.thresholds import COARSE_GRID, F_SCORE_GRID, Grid, best_f_score, best_recall, sweep
-from lesionlake.plans import evaluation, runs, runs_sql, training_logs, training_logs_sql
+from lesionlake.plans import evaluation, runs, runs_sql, scoring_sql, training_logs, training_logs_sql
 from tests.tables import add_rows, assert_matches_sql, by_key, run_sql, table_rows, text_under
 
 BY = ["name"]
@@ -141,3 +141,22 @@ def test_the_ensemble_report_has_a_block_per_member(spark, tiny_dir, tmp_path):
     auc_gain, tp_gain = blend.auc - blend.best_member_auc, blend.tp - blend.best_member_tp
     assert f"AUC {auc_gain:+.4f}, true positives {tp_gain:+d}" in report
     assert len(list((tmp_path / "sweep").rglob("*.csv"))) == 3
+
+
+def test_saved_thresholds_come_from_validation_and_apply_on_test(spark, small_dir):
+    points = by_key(evaluation.evaluate_saved_threshold(spark, small_dir), "checkpoint_id", "pass_name")
+    scores = f"FROM ({scoring_sql.SCORE_AFFINE_FUSION}) JOIN split_rows USING (example_id) WHERE checkpoint_id = 3"
+    splits = dict(list(run_sql(scores, small_dir).to_pandas().groupby("split")))
+
+    def flagged(split: str, threshold: float):
+        return splits[split].loc[splits[split]["single_score"] >= threshold, "true_label"]
+
+    n_positive = splits["val"]["true_label"].sum()
+    grid = [step / 100 for step in range(5, 96)]
+    best = max(grid, key=lambda at: flagged("val", at).sum() / (len(flagged("val", at)) + n_positive))
+    assert (points[3, "single"]["threshold"], points[3, "single"]["tp"]) == (best, flagged("test", best).sum())
+    assert len(points) == 10
+    for (number, _), row in points.items():
+        misses_floor = not row["saved_tp"] or 3 * row["saved_tp"] < 2 * row["saved_fp"]
+        assert row["retuned"] == (number in (6, 7) and misses_floor)
+        assert row["retuned"] or (row["threshold"], row["tp"]) == (row["saved_threshold"], row["saved_tp"])
