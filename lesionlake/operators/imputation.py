@@ -7,18 +7,20 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lesionlake.columns import NUMERICS
 from lesionlake.execution import collect_summary, local_table
 from lesionlake.functions.numbers import finite_or_null
+from lesionlake.operators.ordering import running_totals
 
 log = logging.getLogger(__name__)
 
 # The quantile sketch misplaces a rank by at most 1 / SKETCH_ACCURACY of the rows.
 SKETCH_ACCURACY = 10_000
 _BRACKET_MARGIN = 3 / SKETCH_ACCURACY
+_BANDS_PER_BRACKET = 2**16
 
 
 @dataclass(frozen=True)
@@ -60,20 +62,25 @@ def fit_scalings(rows: DataFrame, columns: Sequence[str] = NUMERICS) -> dict[str
 
 
 def _exact_medians(values: DataFrame, brackets: Mapping[tuple, Sequence[float]]) -> dict[tuple, float]:
-    """Clamping values into a bracket around the median leaves the median alone and few distinct values."""
+    """Clamping values into a bracket around the median leaves the median alone and few distinct values.
+
+    Those still grow with the table, so they are ranked in bands of equal width and not in one task.
+    """
     medians = {group: low for group, (low, high) in brackets.items() if low == high}
     still_open = [(*group, *bracket) for group, bracket in brackets.items() if group not in medians]
     if not still_open:
         return medians
     bounds = local_table(values.sparkSession, still_open, "split STRING, feature STRING, low DOUBLE, high DOUBLE")
-    group = Window.partitionBy("split", "feature")
-    middles = (
+    counts = (
         values.where("value IS NOT NULL")
         .join(F.broadcast(bounds), ["split", "feature"])
-        .groupBy("split", "feature", F.expr("least(greatest(value, low), high) AS value"))
+        .groupBy("split", "feature", "low", "high", F.expr("least(greatest(value, low), high) AS value"))
         .agg(F.expr("count(*) AS n"))
-        .withColumns({"reached": F.sum("n").over(group.orderBy("value")), "total": F.sum("n").over(group)})
-        .where("2 * reached >= total AND 2 * (reached - n) <= total")
+    )
+    band = F.expr(f"floor(try_divide(value / 2 - low / 2, high / 2 - low / 2) * {_BANDS_PER_BRACKET})")
+    middles = (
+        running_totals(counts, ["split", "feature"], ["value"], band, {"reached": F.col("n")})
+        .where("2 * reached >= total_reached AND 2 * (reached - n) <= total_reached")
         .groupBy("split", "feature")
         .agg(F.expr("min(value) / 2 + max(value) / 2 AS median"))
     )
