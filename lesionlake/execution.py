@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lesionlake.workspace import ship_package
+from lesionlake.workspace import output_folder, qualified_path, ship_package
 
 MAX_SUMMARY_ROWS = 10_000
 OUTPUT_BATCH_BYTES, OUTPUT_BATCH_ROWS = 4 * 2**20, 10_000
@@ -28,9 +29,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Spark sizes partitions by bytes, which leaves cores idle when few bytes stand for much work, as with
     compressed pictures. A stated partition count is not merged again.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(_task_count(rows.sparkSession), *keys)
+
+
+def _task_count(spark: SparkSession) -> int:
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
 
 
 def spread_scan(scan: DataFrame, *keys: str) -> DataFrame:
@@ -48,6 +51,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def bucketed(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Store `rows` in the shared folder, in buckets by `key`, so that the joins of a `with` block never move them."""
+    spark, table = rows.sparkSession, f"lesionlake_{uuid.uuid4().hex}"
+    writer = spread(rows, key).write.bucketBy(_task_count(spark), key)
+    writer.saveAsTable(table, "parquet", path=qualified_path(spark, output_folder(spark, "buckets")))
+    try:
+        yield spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
 def collect_summary(summary: DataFrame, max_rows: int = MAX_SUMMARY_ROWS) -> list[Row]:
     """Collect an aggregate that has a row per class, split or feature, and refuse anything larger."""
     rows = summary.limit(max_rows + 1).collect()

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lesionlake.functions.numbers import finite_or_null
 from lesionlake.operators.ordering import first_per_group
@@ -17,6 +19,9 @@ LINE_KEY = ("trial_id", "epoch")
 LINE_RECENCY = ("logged_at", "log_id")
 LOGGED_METRICS = ("train_loss", "train_acc", "val_loss", "val_acc", "val_auc", "val_f1", "threshold")
 
+_CURVE = "trial_id BIGINT, epochs ARRAY<INT>, aucs ARRAY<DOUBLE>"
+_CURVE_STATE = "epochs ARRAY<INT>, times ARRAY<BIGINT>, log_ids ARRAY<BIGINT>, aucs ARRAY<DOUBLE>"
+
 
 @dataclass(frozen=True)
 class Monitor:
@@ -77,18 +82,36 @@ def replay_early_stopping(lines: DataFrame, monitors: Sequence[Monitor] = (F1_MO
     )
 
 
-def best_epochs(lines: DataFrame) -> DataFrame:
-    """Per trial, the first epoch with its highest positive validation AUC, and how many were logged since."""
-    best_first = Window.partitionBy("trial_id").orderBy(F.desc_nulls_last("auc"), "epoch")
-    return (
-        lines.withColumn("auc", finite_or_null(F.expr("if(val_auc > 0, val_auc, NULL)")))
-        .withColumn("best", F.expr("first(if(auc IS NULL, NULL, epoch))").over(best_first))
-        .groupBy("trial_id")
-        .agg(
-            F.expr("int(count(*)) AS n_epochs"),
-            F.expr("max(epoch) AS last_epoch"),
-            F.expr("max(best) AS best_epoch"),
-            F.expr("max(auc) AS best_auc"),
-            F.expr("int(count_if(best IS NULL OR epoch > best)) AS epochs_since_best"),
-        )
+def running_auc_curves(arriving: DataFrame) -> DataFrame:
+    """For each trial that a micro-batch touches, all its `epochs` in order and their `aucs`; 0 where not finite.
+
+    A restarted epoch can withdraw the best value, so a running maximum would not do. The state of a trial is the
+    newest line of each epoch, and does not grow with restarts.
+    """
+    auc = F.coalesce(finite_or_null(F.col("val_auc")), F.lit(0.0)).alias("auc")
+    lines = arriving.select(*LINE_KEY, F.unix_micros("logged_at").alias("logged_at"), "log_id", auc)
+
+    def keep_newest(trial: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        newest = {line[0]: line for line in zip(*state.get)} if state.exists else {}
+        for batch in batches:
+            for line in zip(*(batch[column].tolist() for column in ("epoch", *LINE_RECENCY, "auc"))):
+                newest[line[0]] = max(line, newest.get(line[0], line))
+        epochs, times, log_ids, aucs = map(list, zip(*sorted(newest.values())))
+        state.update((epochs, times, log_ids, aucs))
+        yield pd.DataFrame({"trial_id": trial, "epochs": [epochs], "aucs": [aucs]})
+
+    trials = lines.groupBy("trial_id")
+    return trials.applyInPandasWithState(keep_newest, _CURVE, _CURVE_STATE, "update", GroupStateTimeout.NoTimeout)
+
+
+def best_epochs(curves: DataFrame) -> DataFrame:
+    """Per curve, the first epoch with its highest positive validation AUC, and how many were logged since."""
+    place = F.expr("if(array_max(aucs) > 0, int(array_position(aucs, array_max(aucs))), 0)")
+    return curves.withColumn("place", place).selectExpr(
+        "trial_id",
+        "size(epochs) AS n_epochs",
+        "array_max(epochs) AS last_epoch",
+        "get(epochs, place - 1) AS best_epoch",
+        "get(aucs, place - 1) AS best_auc",
+        "size(epochs) - place AS epochs_since_best",
     )

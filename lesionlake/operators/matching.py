@@ -63,17 +63,27 @@ def search_index(files: DataFrame, folders: Sequence[str] = SEARCH_FOLDERS) -> D
     )
 
 
+def _candidate_keys() -> dict[str, Column]:
+    folder, name = strip("folder"), strip("file_name")
+    return {
+        "_nested": F.when((folder != "") & (name != ""), join_path(folder, name)),
+        "_bare": F.when(name != "", join_path(name)),
+    }
+
+
+def entries_for(lines: DataFrame, index: DataFrame) -> DataFrame:
+    """The part of a `search_index` that the lines ask for. The index streams past their paths and is not sorted."""
+    wanted = lines.select(F.explode(F.array(*_candidate_keys().values())).alias("relative_path")).distinct()
+    return index.join(wanted.hint("shuffle_hash"), "relative_path", "left_semi")
+
+
 def locate_photos(lines: DataFrame, index: DataFrame, folders: Sequence[str] = SEARCH_FOLDERS) -> DataFrame:
     """Add `image_path` and `candidate_no`: the first candidate path that exists, or nulls.
 
     The candidates are `folder/file_name` and then `file_name`, under the root and under each search folder in
     turn. The `search_index` already knows the first place of each, so a line needs two lookups, not fourteen.
     """
-    folder, name = strip("folder"), strip("file_name")
-    keys = {
-        "_nested": F.when((folder != "") & (name != ""), join_path(folder, name)),
-        "_bare": F.when(name != "", join_path(name)),
-    }
+    keys = _candidate_keys()
     found = lines.withColumns(keys)
     for key in keys:
         found = lookup(found, F.col(key), index.withColumnRenamed("place", f"{key}_place"), "relative_path")

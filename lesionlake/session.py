@@ -6,7 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -14,7 +15,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
+    STATE_STORE: ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Spark deletes the checkpoints that this session made once no result needs them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lesionlake.execution import cached
+from lesionlake.execution import bucketed, cached
 from lesionlake.operators.images.frames import IS_COMPLETE, run_steps
 from lesionlake.operators.images.lesion import CROP_PRESETS, FindRegions
 from lesionlake.operators.images.records import FRAME
-from lesionlake.operators.matching import named_pictures, search_index, triage_lines
+from lesionlake.operators.matching import entries_for, named_pictures, search_index, triage_lines
 from lesionlake.sinks.tables import AppendedTable
 from lesionlake.sources.tables import SCHEMAS, read_table, stream_table
 from lesionlake.streaming.runner import StreamRun
-from lesionlake.workspace import materialize, output_folder
+from lesionlake.workspace import output_folder
 
 
 def stream_record_intake(
@@ -22,20 +22,21 @@ def stream_record_intake(
     """Clean and match sheet lines as they arrive, against the photos that exist when the run starts.
 
     Usable lines are appended to `accepted` and the others, with the reason as their status, to `rejected`.
-    Each micro-batch is matched as a batch job, in which adaptive execution can split a hot file name.
+    Each micro-batch picks its entries from the bucketed index, which never moves, and is then matched as a batch
+    job, in which adaptive execution can split a hot file name.
     """
     run = StreamRun(output_folder(spark, "stream_record_intake", output_dir), interval)
-    index = materialize(search_index(read_table(spark, data_dir, "photo_files")))
     arriving = stream_table(spark, data_dir, "lesion_records")
     schema = f"{SCHEMAS['lesion_records']}, label INT, status STRING, image_path STRING"
     accepted, rejected = (AppendedTable(spark, f"{run.folder}/{name}", schema) for name in ("accepted", "rejected"))
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        with cached(triage_lines(batch, index)) as lines:
+        with cached(entries_for(batch, index)) as entries, cached(triage_lines(batch, entries)) as lines:
             accepted.append(lines.where("status = 'accepted'"), batch_no)
             rejected.append(lines.where("status != 'accepted'"), batch_no)
 
-    run.for_each_batch(arriving, store)
+    with bucketed(search_index(read_table(spark, data_dir, "photo_files")), "relative_path") as index:
+        run.for_each_batch(arriving, store)
     return accepted.read().union(rejected.read()).select("row_id", "status", "label", "image_path")
 
 

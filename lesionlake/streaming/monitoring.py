@@ -1,7 +1,7 @@
 """Streams over arriving feature maps, scores and log lines. `output_dir` and `interval` are as in `StreamRun`.
 
 Rows may be repeated or come days late and must still count exactly once, so these streams set no watermark and
-their state grows with the keys. Run large ones on the RocksDB state store.
+their state grows with the keys.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lesionlake.execution import cached
+from lesionlake.execution import bucketed
 from lesionlake.functions.numbers import NEUTRAL_SCORE, usable_score
 from lesionlake.models.scoring import score_views
 from lesionlake.operators import history
@@ -20,12 +20,9 @@ from lesionlake.plans.shared import RUN_SPLIT, Classifiers
 from lesionlake.sinks.tables import KeyedTable
 from lesionlake.sources.tables import stream_table
 from lesionlake.streaming.runner import StreamRun
-from lesionlake.workspace import materialize, output_folder
+from lesionlake.workspace import output_folder
 
 _THRESHOLDS_SCHEMA = "run_id BIGINT, split STRING, threshold DOUBLE, tp BIGINT, fp BIGINT, fn BIGINT, tn BIGINT"
-_REGISTER_SCHEMA = (
-    "trial_id BIGINT, n_epochs INT, last_epoch INT, best_epoch INT, best_auc DOUBLE, epochs_since_best INT"
-)
 
 
 def _arriving_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,17 +34,19 @@ def stream_scoring(
 ) -> DataFrame:
     """Score whole-photo feature maps with the main saved models as they arrive, appending to `scores`.
 
-    Features and weights are fixed before the stream starts. An unsound map gets the neutral score.
+    Features and weights are fixed before the stream starts. The features are stored in buckets, so a micro-batch
+    shuffles only its own rows. An unsound map gets the neutral score.
     """
     run = StreamRun(output_folder(spark, "stream_scoring", output_dir), interval)
     classifiers = Classifiers.from_table(spark, data_dir, ["bounded"])
-    models, metadata = classifiers.checked(), materialize(classifiers.examples.select("example_id", "metadata"))
+    models = classifiers.checked()
     pooled = distinct_embeddings(stream_table(spark, data_dir, "feature_maps").where("branch = 'whole'"))
-    views = pooled.join(metadata.hint("merge"), "example_id")
-    scores = score_views(views.withColumnRenamed("embedding", "whole"), models).selectExpr(
-        "checkpoint_id", "example_id", "view_no", "sound", f"coalesce(probability, {NEUTRAL_SCORE}) AS score"
-    )
-    return run.append(scores, "scores")
+    with bucketed(classifiers.examples.select("example_id", "metadata"), "example_id") as metadata:
+        views = pooled.hint("shuffle_hash").join(metadata, "example_id")
+        scores = score_views(views.withColumnRenamed("embedding", "whole"), models).selectExpr(
+            "checkpoint_id", "example_id", "view_no", "sound", f"coalesce(probability, {NEUTRAL_SCORE}) AS score"
+        )
+        return run.append(scores, "scores")
 
 
 def stream_view_average(
@@ -95,18 +94,8 @@ def stream_best_epoch(
 ) -> DataFrame:
     """Keep the `register` of each trial's best epoch current as log lines arrive.
 
-    A restarted epoch can withdraw the best value, so a running maximum would not do. The lines are upserted into
-    `history`, and the trials that a micro-batch touched are worked out again from there.
+    A micro-batch works on the state of the trials that it touches, and never rereads a line.
     """
     run = StreamRun(output_folder(spark, "stream_best_epoch", output_dir), interval)
-    lines = history.history_table(spark, f"{run.folder}/history")
-    register = KeyedTable(spark, f"{run.folder}/register", _REGISTER_SCHEMA, ["trial_id"])
-
-    def update(batch: DataFrame, batch_no: int) -> None:
-        with cached(history.current_lines(batch)) as arrived:
-            lines.upsert(arrived, batch_no)
-            touched = lines.read().join(arrived.select("trial_id"), "trial_id", "left_semi")
-            register.upsert(history.best_epochs(touched), batch_no)
-
-    run.for_each_batch(history.finite_metrics(stream_table(spark, data_dir, "trial_history")), update)
-    return register.read()
+    curves = history.running_auc_curves(stream_table(spark, data_dir, "trial_history"))
+    return run.upsert(history.best_epochs(curves), "register", ["trial_id"])

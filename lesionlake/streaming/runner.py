@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from lesionlake.session import ROCKSDB, STATE_STORE
 from lesionlake.sinks.tables import KeyedTable
+from lesionlake.workspace import session_setting
 
 
 @dataclass(frozen=True)
@@ -16,7 +18,7 @@ class StreamRun:
     """One stream's `folder`, which holds its progress and its tables. A new run with the same folder resumes.
 
     Without an `interval` a run works off what has arrived and returns. With one, such as '1 minute', it keeps
-    looking for new files until it is stopped.
+    looking for new files until it is stopped. State is kept off the heap, unless the session names a state store.
     """
 
     folder: str
@@ -25,7 +27,7 @@ class StreamRun:
     def append(self, rows: DataFrame, name: str) -> DataFrame:
         """Append the stream to a Parquet table exactly once, and return that table."""
         path = f"{self.folder}/{name}"
-        self._run(rows.writeStream.format("parquet").option("path", path))
+        self._run(rows.sparkSession, rows.writeStream.format("parquet").option("path", path))
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def upsert(self, aggregate: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
@@ -36,11 +38,12 @@ class StreamRun:
 
     def for_each_batch(self, rows: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append") -> None:
         """Hand each micro-batch and its number to `store`, which after a failure sees the last one again."""
-        self._run(rows.writeStream.outputMode(mode).foreachBatch(store))
+        self._run(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(store))
 
-    def _run(self, writer: DataStreamWriter) -> None:
+    def _run(self, spark: SparkSession, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        query = writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
+        with session_setting(spark, STATE_STORE, spark.conf.get(STATE_STORE, ROCKSDB)):
+            query = writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:

@@ -60,7 +60,7 @@ def materialize(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
     shared_folder(rows.sparkSession)
     if free_shuffles:
         # A DataFrame takes this setting when it is made.
-        with _setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        with session_setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
             rows = rows.select("*")
     return rows.checkpoint()
 
@@ -124,14 +124,24 @@ def ship_package(spark: SparkSession) -> None:
 
 
 @contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting for the length of a `with` block."""
     with _settings_lock:
-        before = spark.conf.get(key)
+        before = spark.conf.get(key, None)
         spark.conf.set(key, value)
         try:
             yield
         finally:
-            spark.conf.set(key, before)
+            if before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """`path` in full, as the catalog needs it; that would look for a relative one in the warehouse."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
 
 
 def _qualified_uri(spark: SparkSession, path: str) -> str:

@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import hashlib
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
-from lesionlake.execution import local_table
+from lesionlake.execution import bucketed, local_table
+from lesionlake.operators.matching import entries_for, search_index
+from lesionlake.session import ROCKSDB, STATE_STORE
 from lesionlake.sinks.tables import AppendedTable, KeyedTable
+from lesionlake.sources.tables import read_table
 from lesionlake.streaming import arrivals, arrivals_sql, monitoring, monitoring_sql
 from tests import slow_pictures as slow
 from tests.odd_tables import write_odd_tables
 from tests.photos import INCOMPLETE_FRAMES, assorted_photos, frame_rows
-from tests.tables import add_rows, assert_matches_sql, table_rows
+from tests.tables import add_rows, assert_matches_sql, final_plan, table_rows
 
 STATIC_TABLES = ("photo_files", "split_rows", "checkpoint_layers")
 
@@ -61,6 +66,45 @@ def test_three_deliveries_with_a_crash_in_between(spark, odd_dir, tmp_path, monk
     assert_matches_sql(stream(spark, data_dir, out), sql, odd_dir)
 
 
+def test_scoring_leaves_the_features_in_place_and_its_state_off_the_heap(spark, odd_dir, settings, monkeypatch, capsys):
+    metrics, stop = [], StreamingQuery.stop
+
+    def report_and_stop(query):
+        query.explain()
+        metrics.extend(query.lastProgress.stateOperators[0].customMetrics)
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", report_and_stop)
+    settings({STATE_STORE: ROCKSDB})
+    spark.conf.unset(STATE_STORE)
+    monitoring.stream_scoring(spark, odd_dir)
+    plan = capsys.readouterr().out
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 2 and "Sort" not in plan
+    assert "rocksdbSstFileSize" in metrics and spark.conf.get(STATE_STORE, None) is None
+
+
+def test_arriving_lines_pick_their_entries_without_moving_the_index(spark, odd_dir, capsys):
+    tables_before = spark.catalog.listTables()
+    with bucketed(search_index(read_table(spark, odd_dir, "photo_files")), "relative_path") as index:
+        plan = final_plan(entries_for(read_table(spark, odd_dir, "lesion_records"), index), capsys)
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1 and "Sort" not in plan
+    assert spark.catalog.listTables() == tables_before
+
+
+def test_a_restarted_epoch_withdraws_the_best_and_a_late_line_does_not_restore_it(spark, tmp_path):
+    def deliver(*lines: tuple) -> list:
+        rows = [
+            {"log_id": log_id, "trial_id": 7, "epoch": epoch, "val_auc": auc, "logged_at": datetime(2024, 3, day)}
+            for log_id, epoch, auc, day in lines
+        ]
+        return monitoring.stream_best_epoch(spark, add_rows(tmp_path, trial_history=rows), f"{tmp_path}/out").collect()
+
+    assert deliver((1, 1, 0.7, 1), (2, 2, 0.9, 2), (3, 5, 0.7, 3)) == [(7, 3, 5, 2, 0.9, 1)]
+    restarts = [(log_id, 2, 0.95, 4) for log_id in range(10, 25_000)]
+    assert deliver((25_000, 2, float("nan"), 4), *restarts) == [(7, 3, 5, 1, 0.7, 2)]
+    assert deliver((25_001, 2, 0.99, 3)) == [(7, 3, 5, 1, 0.7, 2)]
+
+
 def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="view_scores"):
         monitoring.stream_threshold(spark, str(tmp_path))
