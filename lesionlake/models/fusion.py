@@ -120,6 +120,18 @@ class Model:
         appended = len(self.weights["meta2"][1]) if self.architecture.meta else 0
         return (self.weights["head1"][0].shape[1] - appended) // (1 + self.architecture.with_crop)
 
+    @property
+    def takes_edges(self) -> bool:
+        """Whether the backbone's square patches have an edge channel after the three colours."""
+        n_inputs = self.weights[BACKBONE_LAYER][0].shape[1]
+        return 4 * math.isqrt(n_inputs // 4) ** 2 == n_inputs
+
+    def with_edge_channel(self) -> Model:
+        """This RGB backbone with a fourth channel, whose weights are the means of those for the three colours."""
+        matrix, biases = self.weights[BACKBONE_LAYER]
+        for_edges = matrix.reshape(len(matrix), 3, -1).mean(axis=1)
+        return Model(self.kind, {**self.weights, BACKBONE_LAYER: (np.hstack([matrix, for_edges]), biases)})
+
     def network(self) -> Callable[[np.ndarray], np.ndarray]:
         """The loader of the backbone, as `Embed` takes it."""
         return self.feature_maps

@@ -20,7 +20,7 @@ from lesionlake.models.checkpoints import broadcast_model
 from lesionlake.models.fusion import ARCHITECTURES, Model
 from lesionlake.models.layers import Gathered, Pass
 from lesionlake.operators.images.frames import attach_frames
-from lesionlake.operators.images.recipes import branch_embeddings, expand_views
+from lesionlake.operators.images.recipes import expand_views, paired_embeddings
 from lesionlake.operators.images.tensors import Embed
 from lesionlake.operators.pooling import view_embeddings
 from lesionlake.sources.pictures import decode_pictures
@@ -37,6 +37,13 @@ def example_views(examples: DataFrame, maps: DataFrame, kinds: Iterable[str], n_
     return spread(examples, "example_id").join(views.hint("merge"), "example_id", "left")
 
 
+def decode_photos(examples: DataFrame, photos: DataFrame) -> DataFrame:
+    """A frame for each distinct `image_path` of the examples, with `readable`."""
+    wanted = examples.select("image_path").distinct()
+    files = photos.selectExpr("file_path AS image_path", "file_bytes")
+    return decode_pictures(attach_frames(wanted, files, "image_path"))
+
+
 def photo_views(
     examples: DataFrame, photos: DataFrame, backbone: Model, n_views: int, with_crop: bool = False
 ) -> DataFrame:
@@ -45,16 +52,13 @@ def photo_views(
     A photo is decoded and embedded once, however many examples share it. `with_crop` cleans it of hairs, and gives
     the whole photo and the lesion crop, clean and mirrored.
     """
-    wanted = examples.select("image_path").distinct()
-    files = attach_frames(wanted, photos.selectExpr("file_path AS image_path", "file_bytes"), "image_path")
-    view = ("image_path", "readable", "view_no")
+    frames = decode_photos(examples, photos)
     if with_crop:
-        branches = branch_embeddings(decode_pictures(files), backbone.network).where(F.col("view_no") < n_views)
-        sides = [F.expr(f"first(embedding) FILTER (WHERE branch = '{name}') AS {name}") for name in ("whole", "crop")]
-        embedded = branches.groupBy(*view).agg(*sides)
+        paired = paired_embeddings(frames, backbone.network, edge_channel=backbone.takes_edges)
+        embedded = paired.selectExpr("image_path", "readable", f"inline(slice(views, 1, {n_views}))")
     else:
-        views = expand_views(decode_pictures(files), [Embed(backbone.network)], n_views, "image_path")
-        embedded = views.selectExpr(*view, "embedding AS whole")
+        views = expand_views(frames, [Embed(backbone.network)], n_views, "image_path")
+        embedded = views.selectExpr("image_path", "readable", "view_no", "embedding AS whole")
     return examples.join(embedded.hint("merge"), "image_path")
 
 

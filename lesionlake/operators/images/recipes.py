@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lesionlake.functions.draws import Dice
 from lesionlake.operators.images.color import ColorJitter, EqualizeLighting, RandomGamma, RandomGray
-from lesionlake.operators.images.frames import Step, run_branches, run_steps
+from lesionlake.operators.images.frames import Aside, Step, run_branches, run_steps
 from lesionlake.operators.images.geometry import MODEL_SIZE, Flip, RandomRotate, RandomShear, RandomWindow, Resize
 from lesionlake.operators.images.hair import RemoveHair
 from lesionlake.operators.images.lesion import CROP_PRESETS, FindRegions
@@ -90,18 +90,34 @@ def lesion_views(frames: DataFrame, records: Sequence[Step] = TENSOR, *, trainin
 
 def branch_embeddings(frames: DataFrame, load: Callable[[], Network], *, edge_channel: bool = False) -> DataFrame:
     """The `embedding` of both branches of `dual_views`, each clean (`view_no` 0) and mirrored (1)."""
-    finish = (Normalize(edge_channel), Embed(load))
-    crop = CROP_PRESETS["wide"]
+    crop, tensor, embed = CROP_PRESETS["wide"], (Resize(), Normalize(edge_channel)), Embed(load)
     views = {
-        "whole 0": (Resize(), *finish),
-        "whole 1": (Resize(), Flip("hflip"), *finish),
-        "crop 0": (crop, Resize(), *finish),
-        "crop 1": (crop, Resize(), Flip("hflip"), *finish),
+        "whole 0": (*tensor, embed),
+        "whole 1": (*tensor, Flip("hflip"), embed),
+        "crop 0": (crop, *tensor, embed),
+        "crop 1": (crop, *tensor, Flip("hflip"), embed),
     }
     embedded = run_branches(frames, [*CLEAN_UP, FindRegions()], "view", views)
     return embedded.selectExpr("*", "split(view, ' ')[0] AS branch", "int(split(view, ' ')[1]) AS view_no").drop("view")
 
 
+def paired_embeddings(
+    frames: DataFrame, load: Callable[[], Network], records: Sequence[Step] = (), *, edge_channel: bool = False
+) -> DataFrame:
+    """The embeddings of `branch_embeddings` in one row per frame, so that pairing the branches needs no shuffle.
+
+    `views` lists `view_no`, `whole` and `crop`. The row also has the crop's box and `records` of the cleaned photo.
+    """
+
+    def embed(branch: str) -> list[Step]:
+        clean, mirrored = (Embed(load, column=f"{branch}_{view_no}") for view_no in (0, 1))
+        return [Resize(), Normalize(edge_channel), clean, Flip("hflip"), mirrored]
+
+    steps = [*CLEAN_UP, *records, Aside(*embed("whole")), FindRegions(), CROP_PRESETS["wide"], *embed("crop")]
+    views = [F.expr(f"struct({n} AS view_no, whole_{n} AS whole, crop_{n} AS crop)") for n in (0, 1)]
+    return run_steps(frames, steps).withColumn("views", F.array(*views)).drop("whole_0", "whole_1", "crop_0", "crop_1")
+
+
 def dual_views(frames: DataFrame, records: Sequence[Step] = TENSOR, *, training: bool = False) -> DataFrame:
     """Two four-channel tensors per photo, `branch` 'whole' and 'crop', with the frame that each was made from.
 

@@ -81,16 +81,15 @@ class RandomErase(Step):
 
 
 class Embed(Step):
-    """Run an image network and record `embedding`, the mean of each channel of its output.
+    """Run an image network and record the mean of each channel of its output in `column`.
 
     `load` is called once per task, on the executor, so it may open a runtime that cannot be pickled. It returns
     a function from a batch of up to `batch_size` tensors to their feature maps, with the channels on the second axis.
     """
 
-    columns = {"embedding": "ARRAY<FLOAT>"}
-
-    def __init__(self, load: Callable[[], Network], batch_size: int = 8):
-        self._load, self._batch_size = load, batch_size
+    def __init__(self, load: Callable[[], Network], batch_size: int = 8, column: str = "embedding"):
+        self.columns = {column: "ARRAY<FLOAT>"}
+        self._load, self._batch_size, self._column = load, batch_size, column
         self._waiting: list[tuple[np.ndarray, dict]] = []
 
     @cached_property
@@ -107,4 +106,4 @@ class Embed(Step):
         if self._waiting:
             (tensors, rows), self._waiting = zip(*self._waiting), []
             for row, feature_map in zip(rows, self._network(np.stack(tensors)), strict=True):
-                row["embedding"] = feature_map.reshape(len(feature_map), -1).mean(axis=1).astype(np.float32)
+                row[self._column] = feature_map.reshape(len(feature_map), -1).mean(axis=1).astype(np.float32)

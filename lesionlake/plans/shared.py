@@ -20,20 +20,22 @@ from lesionlake.models.checkpoints import (
     select_checkpoints,
 )
 from lesionlake.models.fusion import BACKBONE_LAYER, Model
-from lesionlake.models.scoring import combine_views, example_views, photo_views, score_views
+from lesionlake.models.scoring import combine_views, decode_photos, example_views, photo_views, score_views
 from lesionlake.operators.averaging import example_scores
 from lesionlake.operators.features import ORDINAL, FeatureState, model_examples
 from lesionlake.operators.images.frames import complete_frames
+from lesionlake.operators.images.recipes import paired_embeddings
+from lesionlake.operators.images.records import PIXELS
 from lesionlake.operators.imputation import fill_by_split, fit_scalings
 from lesionlake.operators.matching import SURE_RULES, repair_paths, resolution_counts
 from lesionlake.operators.pooling import N_CHANNELS
 from lesionlake.sinks.csv_files import write_csv
 from lesionlake.sources.tables import read_table
-from lesionlake.workspace import materialize
+from lesionlake.workspace import materialize, store
 
 RUN_SPLIT = ("run_id", "split")
 
-_TEST_EXAMPLE = ("example_id", "split", "true_label", "image_path")
+_EXAMPLE = ("example_id", "split", "true_label", "image_path")
 
 
 def read_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +108,7 @@ class Classifiers:
         maps = self._table("feature_maps").join(self._table("split_rows").where(IN_TEST), "example_id", "left_semi")
         if n_views is not None:
             maps = maps.where(F.col("view_no") < n_views)
-        return self._score_maps(self.examples.where(IN_TEST), maps, _TEST_EXAMPLE)
+        return self._score_maps(self.examples.where(IN_TEST), maps, _EXAMPLE)
 
     def score_test_photos(self, n_views: int, folder: str) -> DataFrame:
         """Score the test examples whose photo file can be found, and write how many to `resolution_counts`.
@@ -116,16 +118,38 @@ class Classifiers:
         """
         own = self._own_backbones()
         backbone = own[0] if own else first_backbone(self._table("checkpoint_layers"))
-        photos, test = self._table("photo_files"), self.examples.where(IN_TEST).select(*_TEST_EXAMPLE, "metadata")
-        repaired = materialize(repair_paths(test, photos, rules=SURE_RULES))
-        write_csv(resolution_counts(repaired), f"{folder}/resolution_counts")
-        found = repaired.where("photo_path IS NOT NULL").withColumn("image_path", F.col("photo_path"))
+        found = self._with_photos(self.examples.where(IN_TEST), folder)
         models, scored = self.checked(backbone.n_channels), []
         for with_crop in {model.architecture.with_crop for model in models.values()} or {False}:
             alike = {number: model for number, model in models.items() if model.architecture.with_crop == with_crop}
-            views = photo_views(found.select(*test.columns), photos, backbone, n_views, with_crop)
+            views = photo_views(found, self._table("photo_files"), backbone, n_views, with_crop)
             scored.append(score_views(views, alike))
-        return combine_views(reduce(DataFrame.unionByName, scored), [*_TEST_EXAMPLE, "readable"])
+        return combine_views(reduce(DataFrame.unionByName, scored), [*_EXAMPLE, "readable"])
+
+    def score_cleaned_photos(self, folder: str) -> tuple[DataFrame, DataFrame]:
+        """The scores of two-branch models for all examples with a photo file, and the cleaned photos by `image_path`.
+
+        A model that was trained on photos keeps its own image network. Others get the lowest-numbered backbone,
+        widened by an edge channel. Writes `resolution_counts` and `cleaned_photos`.
+        """
+        if not all(model.architecture.with_crop for model in self.models.values()):
+            raise CheckpointError("only two-branch models are scored from cleaned photos")
+        own = self._own_backbones()
+        backbone = own[0] if own else first_backbone(self._table("checkpoint_layers")).with_edge_channel()
+        models, found = self.checked(backbone.n_channels), self._with_photos(self.examples, folder)
+        frames = decode_photos(found, self._table("photo_files"))
+        cleaned = paired_embeddings(frames, backbone.network, [PIXELS], edge_channel=backbone.takes_edges)
+        cleaned = store(cleaned, f"{folder}/cleaned_photos")
+        views = found.join(cleaned.selectExpr("image_path", "inline(views)").hint("merge"), "image_path")
+        return combine_views(score_views(views, models), _EXAMPLE), cleaned
+
+    def _with_photos(self, examples: DataFrame, folder: str) -> DataFrame:
+        """The examples whose photo is sure to be found, with its current path; `resolution_counts` tells how many."""
+        examples = examples.select(*_EXAMPLE, "metadata")
+        repaired = materialize(repair_paths(examples, self._table("photo_files"), rules=SURE_RULES))
+        write_csv(resolution_counts(repaired), f"{folder}/resolution_counts")
+        found = repaired.where("photo_path IS NOT NULL").withColumn("image_path", F.col("photo_path"))
+        return found.select(*examples.columns)
 
     def _score_maps(self, examples: DataFrame, maps: DataFrame, kept: Sequence[str]) -> DataFrame:
         if self._own_backbones():

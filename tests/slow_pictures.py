@@ -120,7 +120,7 @@ def layout_check(values):
 
 def embed(values, weights, biases):
     patches = [values[:, y : y + 10, x : x + 10].ravel() for y in range(0, 300, 10) for x in range(0, 300, 10)]
-    return np.maximum(np.array(patches) @ np.reshape(weights, (16, 300)).T + biases, 0).mean(axis=0)
+    return np.maximum(np.array(patches) @ np.reshape(weights, (16, -1)).T + biases, 0).mean(axis=0)
 
 
 def gray(picture):
