@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -109,14 +110,19 @@ def best_fit(lengths: Sequence[int], window: int) -> tuple[np.ndarray, np.ndarra
 def _cut_into_pieces(
     batches: Iterable[pa.RecordBatch], tokenizer: SharedTokenizer, window: int
 ) -> Iterator[pa.RecordBatch]:
-    """Repeated rows get different salts, so that even a great many of them spread over the groups."""
+    """Repeated rows get different salts, so that even a great many of them spread over the groups.
+
+    Only rows that agree in id and tokens are numbered. They are interchangeable, so a task that is run again sends
+    the same pieces to each group, in whichever order it gets its rows.
+    """
     seen, partition = Counter(), TaskContext.get().partitionId()
     for batch in small_batches(batches):
         ids, lengths = tokenizer.encode(batch["text"])
         rows = []
         for name, document in zip(batch["doc_id"].to_pylist(), np.split(ids, np.cumsum(lengths)[:-1])):
-            salt = seen[name] and (partition << 32) + seen[name]
-            seen[name] += 1
+            content = (name, xxhash.xxh3_64_intdigest(document))
+            salt = seen[content] and (partition << 32) + seen[content]
+            seen[content] += 1
             for start in range(0, len(document), window):
                 piece = document[start : start + window]
                 checksum = zlib.crc32(piece.astype("<u4"))

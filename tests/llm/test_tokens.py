@@ -70,6 +70,15 @@ def test_a_hot_repeated_row_spreads_over_the_packing_groups(spark):
     assert loads.total() == 4000 and len(loads) == 8 and max(loads.values()) < 600
 
 
+def test_packing_does_not_depend_on_the_order_in_which_a_repeated_task_gets_its_rows(spark):
+    docs = documents(spark, [((None, 7)[n % 2], prose(n, 5 + n % 30)) for n in range(200)])
+    first, again = (
+        sorted(pack_documents(docs.sortWithinPartitions("text", ascending=up), group_text_bytes=5000).collect())
+        for up in (True, False)
+    )
+    assert first == again
+
+
 def test_the_packing_job_wastes_little(spark, small_dir):
     pieces = packing_layout(spark, small_dir).collect()
     rows = [(document["doc_id"], document["text"]) for document in table_rows(small_dir, "documents")]
