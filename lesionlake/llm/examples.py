@@ -22,6 +22,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_example
         .dropna()
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
+        .join(docs.select(doc_id()).distinct(), "doc_id", "left_semi")
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )

@@ -88,6 +88,12 @@ def test_the_sample_is_bounded_and_merges_copies(spark):
     assert labelled_sample(docs, labels, "grade", 99).where("text = 'copy'").select("label").collect() == [(1,)]
 
 
+def test_labels_without_a_document_take_no_place_in_the_sample(spark):
+    docs = documents(spark, [(n, f"text {n}") for n in range(20)])
+    labels = local_table(spark, [(n, n % 2) for n in range(5000)], LABELS)
+    assert labelled_sample(docs, labels, "grade", 20).count() == 20
+
+
 def test_quality_is_learned_from_subwords_of_unseen_words(spark):
     def text(number: int) -> str:
         return prose(number, 30, 10**6).replace(" ", " " if number % 2 else "xq ")
