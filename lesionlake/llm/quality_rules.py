@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from lesionlake.execution import collect_summary
 from lesionlake.llm.corpus import doc_id, whole_text
 from lesionlake.llm.words import Words, extend_hashes, prepare_tasks, small_batches, window_hashes
 from lesionlake.operators.ordering import first_per_group
@@ -61,10 +62,10 @@ class Rules:
     max_word_distance: float = 0.14
     min_chars_tested: int = 100
     min_words_tested: int = 50
-    # The references: for the `max_languages` largest languages, if `min_documents` of theirs pass the base rules.
+    # A language gets a reference if `min_documents` of its documents pass the base rules.
     n_common_words: int = 16
     min_documents: int = 10
-    max_languages: int = 500
+    max_languages: int = 10_000  # Every task holds all references, so more languages than this are refused.
 
 
 @dataclass(frozen=True)
@@ -98,10 +99,8 @@ def fit_references(docs: DataFrame, rules: Rules = Rules()) -> dict[str, Referen
         tallies.groupBy("lang")
         .agg(F.expr("sum(n_documents) FILTER (WHERE class = 0) AS n_documents"), F.sum("n_uses"))
         .where(F.col("n_documents") >= rules.min_documents)
-        .orderBy(F.desc("n_documents"), "lang")
-        .limit(rules.max_languages)
     )
-    n_words = {lang: total for lang, _, total in languages.collect()}
+    n_words = {lang: total for lang, _, total in collect_summary(languages, rules.max_languages)}
     tallies = tallies.where(F.col("lang").isin(list(n_words)))
     median = F.percentile("share", 0.5, F.col("n_documents")).alias("share")
     medians = tallies.where("word IS NULL").groupBy("lang", "class").agg(median).toPandas().sort_values("class")

@@ -63,6 +63,13 @@ def test_texts_that_diverge_from_their_language_go(spark):
     assert judged[5].reference_lang == judged[6].reference_lang == "de"
 
 
+def test_every_language_gets_its_reference_or_the_fit_is_refused(spark):
+    docs = documents(spark, [(n, prose(n, 30), f"lang{n}") for n in range(700)], SCHEMA)
+    assert len(fit_references(docs, Rules(min_documents=1))) == 700
+    with pytest.raises(ValueError, match="at most 699 rows"):
+        fit_references(docs, Rules(min_documents=1, max_languages=699))
+
+
 def test_distances_run_from_zero_to_one():
     distances = jensen_shannon_distance(np.array([[4, 0], [0, 9], [1, 1]]), np.array([1.0, 0.0]))
     assert distances == pytest.approx([0, 1, np.sqrt(1.5 - 0.75 * np.log2(3))])
