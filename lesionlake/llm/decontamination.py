@@ -7,8 +7,8 @@ overlap contains an intact seed, so joining seeds and verifying the words around
 
 An item shorter than the window must occur whole and unchanged. One shorter than the first mask is a common phrase,
 and counts only for a document that consists of it. Null and wordless texts, and an empty benchmark, overlap nothing.
-Words that several items share are credited to the smallest `item_id`. Every row is judged by its own whole text,
-whatever its id and other columns. No documents give no rows.
+Words that several items share are credited to each of them. Every row is judged by its own whole text, whatever its
+id and other columns. No documents give no rows.
 """
 
 from __future__ import annotations
@@ -58,19 +58,22 @@ class SpacedSeeds:
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """The distinct overlapping windows: `doc_id`, `item_id`, `first_word` from 0, `n_words` and `n_substituted`."""
-    overlaps = _overlaps(docs, benchmark, seeds)
+    overlaps = _with_items(_overlaps(docs, benchmark, seeds).distinct(), benchmark, seeds)
     return overlaps.select("key.doc_id", "item_id", "first_word", "n_words", "n_substituted").distinct()
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """Per row: `doc_id`, whether it is `contaminated`, by which `item_ids`, and in how many `overlap_words`."""
     covered = F.transform("windows", lambda one: F.sequence(one["first_word"], one["first_word"] + one["n_words"] - 1))
-    found = (
+    quoted = (
         _overlaps(docs, benchmark, seeds)
         .groupBy("key")
-        .agg(F.collect_set("item_id").alias("items"), F.collect_set(F.struct("first_word", "n_words")).alias("windows"))
-        .select("key", "items", F.size(F.array_distinct(F.flatten(covered))).alias("n_covered"))
+        .agg(F.collect_set("item_set").alias("sets"), F.collect_set(F.struct("first_word", "n_words")).alias("windows"))
+        .select("key", "sets", F.size(F.array_distinct(F.flatten(covered))).alias("n_covered"))
+        .select("key", "n_covered", F.explode("sets").alias("item_set"))
     )
+    items = F.collect_set("item_id").alias("items")
+    found = _with_items(quoted, benchmark, seeds).groupBy("key", "n_covered").agg(items)
     return lookup(docs.select(document_key()), F.col("key"), found, "key").select(
         "key.doc_id",
         F.isnotnull("n_covered").alias("contaminated"),
@@ -88,15 +91,32 @@ def _hashed_words() -> Column:
     return F.transform(terms_of(whole_text()), lambda term: F.xxhash64(term)).alias("words")
 
 
-def _seed_index(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """Every `seed` of every distinct `passage` of a window's length, with its `offset` there."""
-    passages = (
+def _passages(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Each `item_id` with its distinct runs of a window's length, as `passage`."""
+    return (
         benchmark.select(F.col("item_id").cast("long"), _hashed_words())
         .where("size(words) > 0")
         .selectExpr("*", f"explode(sequence(1, greatest(1, size(words) - {seeds.window - 1}))) AS first")
-        .groupBy(F.slice("words", F.col("first"), seeds.window).alias("passage"))
-        .agg(F.min("item_id").alias("item_id"))
+        .select("item_id", F.slice("words", F.col("first"), seeds.window).alias("passage"))
+        .distinct()
     )
+
+
+def _item_sets(passages: DataFrame) -> DataFrame:
+    """Per passage, a hash of the `item_set` that holds it, so that a preamble of many items is searched for once."""
+    return passages.groupBy("passage").agg(F.bit_xor(F.xxhash64("item_id")).alias("item_set"))
+
+
+def _with_items(found: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Each row once for every `item_id` in its `item_set`."""
+    passages = _passages(benchmark, seeds)
+    members = lookup(passages, F.col("passage"), _item_sets(passages), "passage").select("item_set", "item_id")
+    return found.join(members.distinct(), "item_set")
+
+
+def _seed_index(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Every `seed` of every distinct `passage`, with its `offset` there."""
+    passages = _item_sets(_passages(benchmark, seeds))
     placed = ", ".join(
         f"struct({seeds.seed_sql(mask, 'passage', offset)} AS seed, {offset} AS offset)"
         for mask, offset in seeds.placements()
@@ -140,5 +160,5 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
         .where("first_word >= 0 AND first_word + n_words <= doc_words")
         .where(f"n_substituted <= if(n_words = {seeds.window}, {seeds.max_substitutions}, 0)")
         .where(f"n_words >= {len(seeds.masks[0])} OR n_words = doc_words")
-        .select("key", "item_id", "first_word", "n_words", "n_substituted")
+        .select("key", "item_set", "first_word", "n_words", "n_substituted")
     )

@@ -29,12 +29,13 @@ def test_overlaps_equal_brute_force_on_a_tiny_vocabulary(spark):
         return [tuple(words[start : start + 13]) for start in range(len(words) - 12)]
 
     texts, items = [prose(n, 10 + n, 2) for n in range(40)], [prose(100 + n, 13 + n, 2) for n in range(8)]
-    owners = {window: item for item in reversed(range(8)) for window in windows(items[item])}
+    items += [items[7], f"{items[3]} {items[4]}"]
+    passages = {(window, item) for item, text in enumerate(items) for window in windows(text)}
     expected = {
         (name, item, start, 13, n_different)
         for name, text in enumerate(texts)
         for start, window in enumerate(windows(text))
-        for passage, item in owners.items()
+        for passage, item in passages
         if (n_different := sum(a != b for a, b in zip(window, passage))) <= 2
     }
     found = find_overlaps(documents(spark, enumerate(texts)), documents(spark, enumerate(items), ITEMS))
@@ -45,8 +46,8 @@ def test_short_items_layout_long_texts_and_odd_rows(spark):
     long, short, phrase = prose(1, 30), prose(2, 9), "just a phrase"
     items = documents(spark, [(5, long), (4, long), (None, short), (6, phrase), (7, None), (8, "?!")], ITEMS)
     dirty = {
-        long.upper().replace(" ", ",\n"): ([4], 30),
-        f"{prose(3, 200_000)} {long}": ([4], 30),
+        long.upper().replace(" ", ",\n"): ([4, 5], 30),
+        f"{prose(3, 200_000)} {long}": ([4, 5], 30),
         f"before {short} after": ([], 9),
         "Just a phrase.": ([6], 3),
     }
