@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -122,10 +123,20 @@ def _rule_index(files: DataFrame, rule: str) -> DataFrame:
 def repair_paths(
     rows: DataFrame, files: DataFrame, path: str = "image_path", rules: Sequence[str] = tuple(NAME_RULES)
 ) -> DataFrame:
-    """Add `photo_path`, the file that a possibly stale path means, and `matched_by`, the rule that found it."""
-    found = rows.withColumn("_wanted", F.when(base_name(path) != "", F.col(path)))
-    for rule in rules:
-        found = lookup(found, NAME_RULES[rule](F.col("_wanted")), _rule_index(files, rule), "key")
+    """Add `photo_path`, the file that a possibly stale path means, and `matched_by`, the rule that found it.
+
+    Only the rows that the first rule leaves unresolved go on to the joins of the looser rules.
+    """
+
+    def try_rule(pending: DataFrame, rule: str) -> DataFrame:
+        # Spark would add this filter for the resolved rows alone, and the two branches could not share a shuffle.
+        index = _rule_index(files, rule).where(f"_by_{rule} IS NOT NULL")
+        return lookup(pending, NAME_RULES[rule](F.col("_wanted")), index, "key")
+
+    strictest, *looser = rules
+    tried = try_rule(rows.withColumn("_wanted", F.when(base_name(path) != "", F.col(path))), strictest)
+    stale = reduce(try_rule, looser, tried.where(f"_by_{strictest} IS NULL"))
+    found = stale.unionByName(tried.where(f"_by_{strictest} IS NOT NULL"), allowMissingColumns=True)
     first_rule = " ".join(f"WHEN _by_{rule} IS NOT NULL THEN '{rule}'" for rule in rules)
     return found.select(
         *rows.columns,

@@ -45,6 +45,12 @@ def test_matching_reads_no_file_contents(spark, tiny_dir, capsys):
     assert "file_bytes" not in final_plan(intake.resolution_audit(spark, tiny_dir), capsys)
 
 
+def test_exact_matches_skip_the_looser_rules_without_a_second_scan(spark, settings, tiny_dir, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = final_plan(intake.resolve_by_name(spark, tiny_dir), capsys)
+    assert "Filter isnull(_by_exact" in plan and len(re.findall(r"FileScan parquet \[example_id", plan)) == 1
+
+
 def test_splitting_by_patient_moves_no_rows(spark, tiny_dir, capsys):
     assert "Exchange" not in final_plan(splits.group_split(spark, tiny_dir), capsys)
 
