@@ -131,15 +131,19 @@ def meets_floor(floor: float) -> Column:
     return F.expr(f"tp > 0 AND 1000 * tp >= {round(1000 * floor)} * (tp + fp)")
 
 
-def best_recall(swept: DataFrame, by: Sequence[str], floors: Sequence[float] = RELAXED_FLOORS) -> DataFrame:
+def best_recall(
+    swept: DataFrame, by: Sequence[str], floors: Sequence[float] = RELAXED_FLOORS, preferred: float | None = None
+) -> DataFrame:
     """Per group, the lowest threshold with the most true positives under the first floor that can be met.
 
-    Adds `floor_used`. Where no floor can be met it is null, and the threshold is 0.5.
+    Adds `floor_used`. Where no floor can be met it is null, and the threshold is 0.5. A `preferred` grid point is
+    taken wherever it meets that floor, even if another would find more.
     """
     floor_used = F.coalesce(*[F.when(meets_floor(floor), float(floor)) for floor in sorted(floors, reverse=True)])
     candidates = swept.withColumn("floor_used", floor_used)
     candidates = candidates.where(f"floor_used IS NOT NULL OR thousandths = {FALLBACK_THOUSANDTHS}")
-    return first_per_group(candidates, by, F.desc_nulls_last("floor_used"), F.desc("tp"), "thousandths")
+    preference = [] if preferred is None else [F.col("threshold") != preferred]
+    return first_per_group(candidates, by, F.desc_nulls_last("floor_used"), *preference, F.desc("tp"), "thousandths")
 
 
 def best_f_score(swept: DataFrame, by: Sequence[str], beta: float = 1.0) -> DataFrame:

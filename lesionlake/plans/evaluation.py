@@ -223,7 +223,8 @@ def blend_experiments(
     folder = output_folder(spark, "blend_experiments", output_dir)
     if not experiment_dirs:
         experiment_dirs = (f"{folder}/a", f"{folder}/b")
-        planned = zip((RECIPES["cutmix_only"], RECIPES["mixed_batches"]), experiment_dirs)
+        main = RECIPES["mixed_batches"]
+        planned = zip((replace(RECIPES["cutmix_only"], decision=main.decision), main), experiment_dirs)
         concurrently(spark, *[partial(train_on_feature_maps, spark, data_dir, *experiment) for experiment in planned])
     members = _trained_members(spark, data_dir, zip(experiment_dirs, weights), False, folder)
     scored, points = _compare_blend(members.withColumn("tta_score", F.expr("float(tta_score)")), folder, weights)

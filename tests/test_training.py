@@ -10,8 +10,10 @@ import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 from pytest import approx
 
+from lesionlake.execution import local_table
 from lesionlake.models import recipes
 from lesionlake.models.checkpoints import CheckpointError, first_backbone, restore_model
+from lesionlake.operators.thresholds import COARSE_GRID, best_recall, sweep
 from lesionlake.plans import features, metrics_sql, scoring, scoring_sql, training
 from lesionlake.plans.evaluation import evaluate_checkpoint
 from lesionlake.sources.tables import read_table
@@ -125,6 +127,28 @@ def test_the_other_recipes_run(spark, tiny_dir, name):
     assert len(set(scores)) > 1 and all(0 < score < 1 for score in scores)
 
 
+def test_the_validation_threshold_is_saved_and_kept_where_it_meets_the_floor(spark, small_dir, tmp_path):
+    recipe = replace(recipes.RECIPES["cutmix_only"], epochs=3, test_views=1)
+    rows = training.train_on_feature_maps(spark, small_dir, recipe, str(tmp_path)).toPandas()
+
+    def precise_thresholds(split: str) -> list[float]:
+        """Those with precision 0.40 or more. The lowest finds the most."""
+        own = rows[rows["split"] == split]
+        flagged = {step / 100: own.loc[own["score"] >= step / 100, "true_label"] for step in range(5, 95)}
+        return [threshold for threshold, labels in flagged.items() if 5 * labels.sum() >= max(1, 2 * len(labels))]
+
+    saved, on_test = restore_model(spark, str(tmp_path / "checkpoint"))[1]["threshold"], precise_thresholds("test")
+    assert saved == precise_thresholds("val")[0]
+    assert set(rows.loc[rows["split"] == "test", "threshold"]) == {saved if saved in on_test else on_test[0]}
+
+
+@pytest.mark.parametrize(("preferred", "expected"), [(0.8, 0.8), (0.1, 0.21), (None, 0.21)])
+def test_a_preferred_threshold_gives_way_only_if_it_misses_the_floor(spark, preferred, expected):
+    scores = [("test", 0.9, 1), ("test", 0.4, 1), *[("test", 0.2, 0)] * 9]
+    swept = sweep(local_table(spark, scores, "split STRING, score DOUBLE, true_label INT"), ["split"], COARSE_GRID)
+    assert best_recall(swept, ["split"], [0.4], preferred).first().threshold == expected
+
+
 def test_training_from_workbooks(spark, tiny_dir, tmp_path):
     labels = {i: int(i % 3 == 0) for i in range(240)}
     lines = [("Record Id", "Melanoma", "File Name")]
