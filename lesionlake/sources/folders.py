@@ -6,11 +6,13 @@ start with '_', as cameras write them. Here the tasks list the folder, one level
 
 from __future__ import annotations
 
+import os
 import posixpath
 from collections.abc import Iterator
+from datetime import datetime
 from functools import reduce
 
-from pyarrow.fs import FileSelector, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from lesionlake.execution import RowFunction, local_table, map_rows, spread
@@ -22,14 +24,15 @@ def read_folder(spark: SparkSession, root: str) -> DataFrame:
     folder = TaskFolder(spark, root)
 
     def list_entries(parent: dict) -> Iterator[dict]:
-        for entry in folder.file_system.get_file_info(FileSelector(folder.path(parent["file_path"]))):
-            if entry.type in (FileType.File, FileType.Directory):
-                path = posixpath.join(parent["file_path"], entry.base_name)
-                yield {"file_path": path, "is_file": entry.is_file, "modified_at": entry.mtime}
+        for name, is_file, modified_at in _entries(folder.file_system, folder.path(parent["file_path"])):
+            path = posixpath.join(parent["file_path"], name)
+            yield {"file_path": path, "is_file": is_file, "modified_at": modified_at}
 
     def read_file(file: dict) -> Iterator[dict]:
-        with folder.file_system.open_input_stream(folder.path(file["file_path"]), compression=None) as stream:
-            yield {"file_bytes": stream.read()}
+        path = folder.path(file["file_path"])
+        modified_at = file["modified_at"] or folder.file_system.get_file_info(path).mtime
+        with folder.file_system.open_input_stream(path, compression=None) as stream:
+            yield {"file_bytes": stream.read(), "modified_at": modified_at}
 
     subfolders, files = local_table(spark, [("",)], "file_path STRING"), []
     while not subfolders.isEmpty():
@@ -37,9 +40,24 @@ def read_folder(spark: SparkSession, root: str) -> DataFrame:
         entries = materialize(entries)
         subfolders = entries.where("NOT is_file")
         files.append(entries.where("is_file"))
-    contents = _per_path(reduce(DataFrame.union, files), read_file, "file_bytes BINARY")
+    contents = _per_path(reduce(DataFrame.union, files), read_file, "file_bytes BINARY, modified_at TIMESTAMP")
     return contents.select("file_path", "file_bytes", "modified_at")
 
 
+def _entries(file_system: FileSystem, path: str) -> Iterator[tuple[str, bool, datetime | None]]:
+    """The name of each file and subfolder, whether it is a file, and its time if the listing tells it.
+
+    A mounted folder is streamed by name, so a task's memory does not grow with it, and the tasks that read the files
+    look up their times. Other file systems only give a folder's listing as a whole.
+    """
+    if isinstance(file_system, LocalFileSystem):
+        with os.scandir(path) as entries:
+            yield from ((entry.name, entry.is_file(), None) for entry in entries if entry.is_file() or entry.is_dir())
+    else:
+        for entry in file_system.get_file_info(FileSelector(path)):
+            if entry.type in (FileType.File, FileType.Directory):
+                yield entry.base_name, entry.is_file, entry.mtime
+
+
 def _per_path(paths: DataFrame, function: RowFunction, schema: str) -> DataFrame:
     return map_rows(spread(paths, "file_path"), function, schema)
