@@ -29,10 +29,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Spark sizes partitions by bytes, which leaves cores idle when few bytes stand for much work, as with
     compressed pictures. A stated partition count is not merged again.
     """
-    return rows.repartition(_task_count(rows.sparkSession), *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def _task_count(spark: SparkSession) -> int:
+def task_count(spark: SparkSession) -> int:
+    """How many parts it takes to give every core and every shuffle partition some work."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
 
 
@@ -55,7 +56,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def bucketed(rows: DataFrame, key: str) -> Iterator[DataFrame]:
     """Store `rows` in the shared folder, in buckets by `key`, so that the joins of a `with` block never move them."""
     spark, table = rows.sparkSession, f"lesionlake_{uuid.uuid4().hex}"
-    writer = spread(rows, key).write.bucketBy(_task_count(spark), key)
+    writer = spread(rows, key).write.bucketBy(task_count(spark), key)
     writer.saveAsTable(table, "parquet", path=qualified_path(spark, output_folder(spark, "buckets")))
     try:
         yield spark.table(table)
