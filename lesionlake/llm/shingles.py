@@ -8,7 +8,8 @@ only those that several documents share come back:
 2. A bucket adds up the counts and answers each block with those of its shingles that two or more documents hold.
 3. A block hands the answers out to its documents.
 
-Blocks and buckets have a fixed size, and their number grows with the corpus.
+Blocks and buckets have a bounded size, and their number grows with the corpus. There are never fewer buckets than
+tasks, so the counting uses the whole cluster.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from lesionlake.execution import task_count
 from lesionlake.llm.corpus import count_portions, document_key, whole_text
 from lesionlake.llm.words import (
     Words,
@@ -72,7 +74,7 @@ def shared_shingles(docs: DataFrame, width: int, bucket_text_bytes: int = BUCKET
     each. They are in one order for the whole corpus: rarest first, then by hash.
     """
     prepare_tasks(docs.sparkSession)
-    n_buckets = count_portions(docs, bucket_text_bytes)
+    n_buckets = max(count_portions(docs, bucket_text_bytes), task_count(docs.sparkSession))
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_block = TaskContext.get().partitionId() << _BLOCK_BITS
