@@ -9,6 +9,9 @@ This is the share of the entity's information that the term gives away. Probabil
 term co-occurs with an entity if it stands near it. A term that discloses too much is generalised to its first
 letters, or removed if even those disclose too much, throughout every document in which it stands near the entity.
 
+One text is evidence enough. For an entity that occurs once, the formula comes to IC(term) / IC(entity), so a term
+beside it goes if it is nearly as rare in the corpus as the entity itself.
+
 A document without a protected entity never changes. A null text has no spans and stays null. Every row gives one row,
 whatever its id and other columns, and repeated rows count as often as they occur. Texts are searched whole, however
 long. No documents give no rows.
@@ -23,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lesionlake.llm.corpus import doc_id, document_key, join_findings, unused_name, whole_text
-from lesionlake.llm.spans import TERM, Detector, find_all, fixed_width, let, piece, replace_spans, terms_of
+from lesionlake.llm.spans import TERM, Detector, find_all, fixed_width, let, piece, replace_spans, running, terms_of
 from lesionlake.operators.joins import lookup
 from lesionlake.workspace import materialize
 
@@ -68,7 +71,6 @@ class Policy:
     detectors: Sequence[Detector] = IDENTIFIERS
     max_disclosure: float = 0.9
     context_chars: int = 60  # A term is near an entity within this distance, if no other entity lies between.
-    min_texts: int = 2  # Fewer different texts than this are no evidence that a term goes with an entity.
     stem_chars: int = 3  # What a generalised term keeps.
 
 
@@ -95,10 +97,29 @@ def _spans(remedies: Column, policy: Policy) -> Column:
     def remedied(one: Column) -> Column:
         return one.withField("value", F.try_element_at(remedies, F.lower(one["value"])))
 
-    entities = F.transform(find_all(whole_text(), policy.detectors), masked)
-    terms = F.transform(Detector("term", TERM).find(whole_text()), remedied)
-    revealing = F.when(remedies.isNotNull(), F.filter(terms, lambda one: one["value"].isNotNull()))
-    return F.concat(entities, F.coalesce(revealing, F.array()))
+    def with_terms(entities: Column) -> Column:
+        terms = F.transform(Detector("term", TERM).find(whole_text()), remedied)
+        revealing = _outside(F.filter(terms, lambda one: one["value"].isNotNull()), entities)
+        return F.concat(entities, F.coalesce(F.when(remedies.isNotNull(), revealing), F.array()))
+
+    return let(F.transform(find_all(whole_text(), policy.detectors), masked), with_terms)
+
+
+def _outside(terms: Column, entities: Column) -> Column:
+    """The spans of `terms` that no entity contains. A name within an address is masked with the address."""
+
+    def tagged(spans: Column, is_term: bool) -> Column:
+        tag = F.lit(is_term).alias("is_term")
+        return F.transform(spans, lambda one: F.struct(one["start"].alias("start"), tag, one.alias("span")))
+
+    def uncovered(ordered: Column) -> Column:
+        ends = F.transform(ordered, lambda one: F.when(one["is_term"], 0).otherwise(one["span"]["end"]))
+        return let(
+            running(ends, F.greatest),
+            lambda covered: F.filter(ordered, lambda one, at: one["is_term"] & (one["span"]["end"] > covered[at])),
+        )
+
+    return let(F.sort_array(F.concat(tagged(entities, False), tagged(terms, True))), uncovered)["span"]
 
 
 def _with_remedies(docs: DataFrame, policy: Policy) -> tuple[DataFrame, str]:
@@ -168,12 +189,9 @@ def _revealing_forms(docs: DataFrame, mentions: DataFrame, policy: Policy) -> Da
     )
     entities = mentions.groupBy("entity").agg(F.count_distinct("row").alias("n_entity"))
     together = (
-        mentions.select("entity", "row", "key.fingerprint", F.explode(_forms(F.col("terms"), policy)).alias("form"))
-        .groupBy("entity", F.xxhash64("form").alias("form"), "fingerprint")
-        .agg(F.count_distinct("row").alias("n_rows"))
-        .groupBy("entity", "form")
-        .agg(F.sum("n_rows").alias("n_together"), F.count("*").alias("n_texts"))
-        .where(F.col("n_texts") >= policy.min_texts)
+        mentions.select("entity", "row", F.explode(_forms(F.col("terms"), policy)).alias("form"))
+        .groupBy("entity", F.xxhash64("form").alias("form"))
+        .agg(F.count_distinct("row").alias("n_together"))
     )
     counts = lookup(lookup(together, F.col("entity"), entities, "entity"), F.col("form"), forms, "form")
     prior = F.col("n_entity") / max(1, docs.count())

@@ -51,11 +51,11 @@ def test_identifiers_equal_those_of_the_plain_patterns(spark, capsys):
 
 
 def test_revealing_terms_are_generalised_or_removed_and_common_ones_stay(spark):
-    background = [f"please write to the market {prose(n, 20, 30)}" for n in range(300)]
+    background = [f"please write to the market nested here at the end {prose(n, 20, 30)}" for n in range(300)]
     changes = {
         "Please write to Marbleton Zyxa q@h.example": "Please write to mar* [REDACTED] [EMAIL]",
         f"Q@h.example, the zyxa marbleton{' to' * 40} Zyxa!": f"[EMAIL], the [REDACTED] mar*{' to' * 40} [REDACTED]!",
-        "Onlyonce 10.0.0.1": "Onlyonce [IP]",
+        "Onlyonce 10.0.0.1": "[REDACTED] [IP]",
         "\ufeff\U0001f600 +1 4111111111118\ufeff": "\ufeff\U0001f600 [PHONE]\ufeff",
         "end 4111-1111-1111-1111": "end [CARD]",
         "nested u1.2.3.4@h.example here": "nested [EMAIL] here",
@@ -68,11 +68,19 @@ def test_revealing_terms_are_generalised_or_removed_and_common_ones_stay(spark):
     assert_columns_survive(clean, docs)
 
 
+def test_a_name_beside_an_address_of_a_single_text_goes_however_often_that_is_copied(spark):
+    once, copied = "write to Quillfeather quillfeather@h.example", "write to Marbleton m@h.example"
+    changes = {once: "write to [REDACTED] [EMAIL]", copied: "write to mar* [EMAIL]"}
+    rows = list(enumerate([once, *[copied] * 50, *(f"write to the market {prose(n, 20, 30)}" for n in range(300))]))
+    clean = sanitise(documents(spark, rows)).select("doc_id", "text")
+    assert dict(clean.collect()) == {name: changes.get(text, text) for name, text in rows}
+
+
 def test_long_runs_and_thousands_of_spans(spark):
     runs = "a" * 300_000 + " " + "7" * 100_000 + " and " + "1 " * 50_000
     rows = [(0, runs + "x@y" + ".z" * 50_000), (1, "é 10.0.0.1," * 20_000)]
     clean = dict(sanitise(documents(spark, rows)).select("doc_id", "text").collect())
-    assert clean == {0: runs + "[EMAIL]", 1: "é [IP]," * 20_000}
+    assert clean == {0: runs + "[EMAIL]", 1: "[REDACTED] [IP]," * 20_000}
 
 
 def test_the_job_counts_and_digests_the_identifiers(spark, small_dir):

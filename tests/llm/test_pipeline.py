@@ -27,18 +27,19 @@ def empty_dir(spark, tmp_path_factory):
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
-    # The insult and the address are made up.
+    # The insult, the name and the address are made up.
     clean = [*((n, prose(n, 60)) for n in range(100)), *enumerate(ODD_TEXTS[5:], 100), (110, ""), (111, None)]
     clean += [(None, prose(900, 60)), (1, prose(901, 60)), (112, prose(902, 30_000))]
+    clean += [(n, f"write to {prose(n, 60)} today") for n in range(120, 130)]
     toxic = [(n, f"{prose(n, 60)} vexwort") for n in range(200, 230)]
     copies = [(300, prose(0, 60)), (301, prose(1, 60) + " more"), (2, prose(2, 60))]
-    leaked, personal = [(400, f"{prose(400, 40)} {prose(999, 20)}")], [(500, "write to q@h.example today")]
+    leaked, personal = [(400, f"{prose(400, 40)} {prose(999, 20)}")], [(500, "write to q@h.example today, Zyxa")]
     labels = [(name, 1, int(name >= 200)) for name in (*range(90), *range(200, 225))]
     data_dir = write_tables(spark, tmp_path, labels=labels, benchmark=[(0, prose(999, 20))])
 
     rows = [(*row, None, None, len(row[1] or "")) for row in clean + toxic + copies + leaked + personal]
     docs = original = documents(spark, rows, SCHEMAS["documents"])
-    masked = [(500, "write to [EMAIL] today")]
+    masked = [(500, "write to [EMAIL] today, [REDACTED]")]
     remaining = [clean + copies + leaked + personal, clean + leaked + personal, clean + personal, clean + masked]
     for (name, stage), expected in zip(corpus_pipeline.STAGES, remaining):
         docs = store(stage(spark, docs, data_dir), f"{tmp_path}/{name}")
