@@ -5,9 +5,10 @@ beside them still tells whose they were. So the corpus is asked how much each te
 
     disclosure = PMI(entity; term) / IC(entity) = log(p(entity | term) / p(entity)) / -log p(entity)
 
-This is the share of the entity's information that the term gives away. Probabilities are shares of documents, and a
-term co-occurs with an entity if it stands near it. A term that discloses too much is generalised to its first
-letters, or removed if even those disclose too much, throughout every document in which it stands near the entity.
+This is the share of the entity's information that the term gives away. Probabilities are shares of whole documents.
+A pair is judged if the term stands near the entity anywhere in the corpus. A term that discloses too much is
+generalised to its first letters, or removed if even those disclose too much, throughout every document that holds the
+entity, at any distance.
 
 One text is evidence enough. For an entity that occurs once, the formula comes to IC(term) / IC(entity), so a term
 beside it goes if it is nearly as rare in the corpus as the entity itself.
@@ -70,7 +71,7 @@ class Policy:
 
     detectors: Sequence[Detector] = IDENTIFIERS
     max_disclosure: float = 0.9
-    context_chars: int = 60  # A term is near an entity within this distance, if no other entity lies between.
+    context_chars: int = 60  # A pair is judged if, in any document, the term is this near to the entity.
     stem_chars: int = 3  # What a generalised term keeps.
 
 
@@ -124,16 +125,17 @@ def _outside(terms: Column, entities: Column) -> Column:
 
 def _with_remedies(docs: DataFrame, policy: Policy) -> tuple[DataFrame, str]:
     """`docs` with a map from their revealing terms to what replaces them, and the name of that column."""
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), document_key(), "text")
-    mentions = materialize(numbered.select("row", "key", F.inline(_mentions(policy))))
-    revealing = _revealing_forms(docs, mentions, policy).withColumn("reveals", F.lit(True))
+    holders = materialize(docs.select(document_key(), F.explode(_mentions(policy)).alias("mentions"), whole_text()))
+    revealing = _revealing_forms(docs, holders, policy)
 
-    near = mentions.select("key", "entity", F.explode("terms").alias("term"))
-    exposed = lookup(near, _pairing(F.col("term")), revealing, "pairing").where("reveals").drop("reveals")
-    stem = _stem(F.col("term"), policy)
-    judged = lookup(exposed, _pairing(stem), revealing, "pairing")
-    must_go = F.max(F.isnotnull("reveals")) | (F.length("term") <= policy.stem_chars)
-    per_term = judged.groupBy("key", "term").agg(F.when(must_go, REMOVED).otherwise(stem).alias("remedy"))
+    def remedy(term: Column) -> Column:
+        stem = _stem(term, policy)
+        must_go = F.array_contains("forms", stem) | (F.length(term) <= policy.stem_chars)
+        return F.struct(term.alias("term"), F.when(must_go, REMOVED).otherwise(stem).alias("remedy"))
+
+    per_stem = revealing.groupBy("key", _stem(F.col("form"), policy)).agg(F.collect_set("form").alias("forms"))
+    terms = F.filter("forms", lambda form: ~form.endswith("*"))
+    per_term = per_stem.select("key", F.inline(F.transform(terms, remedy)))
 
     name = unused_name(docs, "remedies")
     remedies = per_term.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("term", "remedy"))).alias(name))
@@ -141,16 +143,18 @@ def _with_remedies(docs: DataFrame, policy: Policy) -> tuple[DataFrame, str]:
 
 
 def _mentions(policy: Policy) -> Column:
-    """For each protected span, a hash of the `entity` and the whole `terms` near it."""
+    """For each protected span, a hash of the `entity` and the whole `terms` near it.
+
+    The list comes in an array of its own, null if it is empty. Unlike a filter, exploding that searches a text once.
+    """
 
     def whole_terms(wide: Column, start: Column, end: Column) -> Column:
         """`wide` has a space at either end, and one more character each way shows whether a term is cut."""
         return F.regexp_extract_all(F.lower(piece(wide, start, end + 2)), F.lit(rf"\A{TERM}|({TERM})(?!\z)"), 1)
 
     def with_context(wide: Column, ordered: Column) -> Column:
-        def mention(one: Column, place: Column) -> Column:
-            first = F.greatest(one["start"] - policy.context_chars, F.get(ordered, place - 1)["end"], F.lit(0))
-            last = F.least(one["end"] + policy.context_chars, F.get(ordered, place + 1)["start"])
+        def mention(one: Column) -> Column:
+            first, last = F.greatest(one["start"] - policy.context_chars, F.lit(0)), one["end"] + policy.context_chars
             terms = F.array_union(whole_terms(wide, first, one["start"]), whole_terms(wide, one["end"], last))
             entity = F.xxhash64(one["kind"], F.translate(F.lower(one["value"]), " ()-", ""))
             return F.struct(entity.alias("entity"), F.array_remove(terms, "").alias("terms"))
@@ -159,7 +163,7 @@ def _mentions(policy: Policy) -> Column:
 
     def of_spans(ordered: Column) -> Column:
         padded = fixed_width(F.concat(F.lit(" "), whole_text(), F.lit(" ")))
-        return F.when(F.size(ordered) > 0, let(padded, lambda wide: with_context(wide, ordered)))
+        return F.when(F.size(ordered) > 0, F.array(let(padded, lambda wide: with_context(wide, ordered))))
 
     return let(F.sort_array(find_all(whole_text(), policy.detectors)), of_spans)
 
@@ -168,33 +172,46 @@ def _stem(term: Column, policy: Policy) -> Column:
     return F.concat(F.substring(term, 1, policy.stem_chars), F.lit("*"))
 
 
-def _forms(terms: Column, policy: Policy) -> Column:
-    """The distinct terms and their distinct generalisations."""
-    return let(
+def _each_form(terms: Column, policy: Policy) -> Column:
+    """A row with a `form` for each of the distinct terms and their distinct generalisations."""
+    forms = let(
         F.array_distinct(terms),
         lambda distinct: F.concat(distinct, F.array_distinct(F.transform(distinct, lambda term: _stem(term, policy)))),
     )
+    return F.explode(forms).alias("form")
+
 
+def _revealing_forms(docs: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
+    """Each document's `key` with every `form`, a term or a generalised one, that discloses one of its entities."""
+    prior = F.col("n_entity") / max(1, docs.count())
+
+    def discloses(n_together: Column) -> Column:
+        return F.try_divide(F.log(n_together / F.col("n_form") / prior), -F.log(prior)) > policy.max_disclosure
 
-def _pairing(form: Column) -> Column:
-    return F.struct("entity", F.xxhash64(form).alias("form"))
+    # A pair cannot share more documents than either part has. Leaving out the pairs that would be harmless even then
+    # changes no result, and keeps the documents of a common word from being joined with every entity.
+    proposed = _proposed_pairs(docs, holders, policy)
+    candidates = materialize(proposed.where(discloses(F.least("n_entity", "n_form"))))
 
+    held = holders.select("key", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
+    with_form = holders.select("key", _each_form(terms_of(whole_text()), policy)).join(candidates, "form")
+    shared = materialize(with_form.join(held, ["key", "entity"], "left_semi"))
+    pairing = F.struct("entity", "form")
+    together = shared.groupBy(pairing.alias("pairing")).agg(F.count("*").alias("n_together"))
+    return lookup(shared, pairing, together, "pairing").where(discloses(F.col("n_together"))).select("key", "form")
 
-def _revealing_forms(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    """Each `pairing` of an entity with a term, or a generalised term, that discloses too much about it."""
+
+def _proposed_pairs(docs: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
+    """Each `entity` with every `form` that stands near it somewhere, and how many documents hold either."""
     forms = (
-        docs.select(F.explode(_forms(terms_of(whole_text()), policy)).alias("form"))
+        docs.select(_each_form(terms_of(whole_text()), policy))
         .groupBy(F.xxhash64("form").alias("form"))
         .agg(F.count("*").alias("n_form"))
     )
-    entities = mentions.groupBy("entity").agg(F.count_distinct("row").alias("n_entity"))
-    together = (
-        mentions.select("entity", "row", F.explode(_forms(F.col("terms"), policy)).alias("form"))
-        .groupBy("entity", F.xxhash64("form").alias("form"))
-        .agg(F.count_distinct("row").alias("n_together"))
+    entities = (
+        holders.select(F.explode(F.array_distinct("mentions.entity")).alias("entity"))
+        .groupBy("entity")
+        .agg(F.count("*").alias("n_entity"))
     )
-    counts = lookup(lookup(together, F.col("entity"), entities, "entity"), F.col("form"), forms, "form")
-    prior = F.col("n_entity") / max(1, docs.count())
-    disclosure = F.try_divide(F.log(F.col("n_together") / F.col("n_form") / prior), -F.log(prior))
-    revealing = counts.where(disclosure > policy.max_disclosure).select(F.struct("entity", "form").alias("pairing"))
-    return materialize(revealing)
+    pairs = holders.select(F.inline("mentions")).select("entity", _each_form(F.col("terms"), policy)).distinct()
+    return lookup(lookup(pairs, F.col("entity"), entities, "entity"), F.xxhash64("form"), forms, "form")

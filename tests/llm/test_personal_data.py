@@ -76,6 +76,20 @@ def test_a_name_beside_an_address_of_a_single_text_goes_however_often_that_is_co
     assert dict(clean.collect()) == {name: changes.get(text, text) for name, text in rows}
 
 
+def test_a_pair_seen_near_once_is_counted_and_changed_in_whole_documents(spark):
+    gap = " to" * 40
+    changes = {
+        "Zyxa q@h.example": "[REDACTED] [EMAIL]",
+        **{f"Zyxa{gap * n} q@h.example": f"[REDACTED]{gap * n} [EMAIL]" for n in range(1, 9)},
+        "Wobry 10.0.0.1 to w@h.example": "[REDACTED] [IP] to [EMAIL]",
+        **{f"Wobry{gap * n} w@h.example": f"[REDACTED]{gap * n} [EMAIL]" for n in range(1, 9)},
+        "Zyxa to 10.0.0.2": "Zyxa to [IP]",
+    }
+    rows = list(enumerate([*changes, "to Zyxa", *(f"to {prose(n, 20, 30)}" for n in range(300))]))
+    clean = sanitise(documents(spark, rows)).select("doc_id", "text")
+    assert dict(clean.collect()) == {name: changes.get(text, text) for name, text in rows}
+
+
 def test_long_runs_and_thousands_of_spans(spark):
     runs = "a" * 300_000 + " " + "7" * 100_000 + " and " + "1 " * 50_000
     rows = [(0, runs + "x@y" + ".z" * 50_000), (1, "é 10.0.0.1," * 20_000)]
