@@ -48,10 +48,9 @@ _MAX_STEPS, _TOLERANCE = 500, 1e-3
 
 @dataclass(frozen=True)
 class Fitting:
-    """The model is fitted on at most `max_examples` labelled texts, and has at most `max_features` weights."""
+    """The model is fitted on at most `max_examples` labelled texts, and on every feature that passes the z test."""
 
     max_examples: int = 20_000
-    max_features: int = 2_000
     min_z_score: float = 3.5  # How clearly a feature must go with higher grades to be considered.
     penalty: float = 1.0  # What a unit of weight costs, in units of log-likelihood.
 
@@ -186,7 +185,7 @@ def _collect_examples(docs: DataFrame, labels: DataFrame, column: str, fitting:
 
 
 def _promising_features(sample: DataFrame, fitting: Fitting) -> np.ndarray:
-    """The features whose texts are most clearly above the lowest grade, by a score test that Spark aggregates."""
+    """The features whose texts are clearly above the lowest grade, by a score test that Spark aggregates."""
     per_grade = sorted(sample.groupBy("label").count().collect())
     if len(per_grade) < 2:
         return np.empty(0, np.int64)
@@ -202,16 +201,14 @@ def _promising_features(sample: DataFrame, fitting: Fitting) -> np.ndarray:
             yield pa.record_batch({"feature": features, "n": n_texts, "n_raised": n_raised})
 
     expected = F.col("n") * raised_share
-    best = (
+    passing = (
         sample.mapInArrow(tally, "feature BIGINT, n BIGINT, n_raised BIGINT")
         .groupBy("feature")
         .agg(F.sum("n").alias("n"), F.sum("n_raised").alias("n_raised"))
         .withColumn("z", F.try_divide(F.col("n_raised") - expected, F.sqrt(expected * (1 - raised_share))))
         .where((F.col("n") > 1) & (F.col("z") >= fitting.min_z_score))
-        .orderBy(F.desc("z"), "feature")
-        .limit(fitting.max_features)
     )
-    return np.sort(best.select("feature").toArrow()["feature"].to_numpy())
+    return np.sort(passing.select("feature").toArrow()["feature"].to_numpy())
 
 
 def _fit(examples: _Examples, penalty: float) -> SeverityModel:

@@ -48,6 +48,17 @@ def test_toxic_rows_go_however_long_and_odd_rows_stay(spark, severity_model):
     assert_columns_survive(kept, docs)
 
 
+def test_rare_insults_are_learned_beside_hundreds_of_commoner_ones(spark):
+    insults = ["".join(random.Random(n).choices("bcdefghjqwxy", k=10)) for n in range(600)]
+    flagged = insults[:500] * 8 + insults[500:] * 6
+    texts = [*flagged, *[""] * 10_000]
+    docs = documents(spark, [(n, f"{prose(n, 6, 30)} {text}") for n, text in enumerate(texts)])
+    labels = local_table(spark, [(n, int(bool(text))) for n, text in enumerate(texts)], LABELS)
+    model = fit_severity_from_flags(docs, labels, "grade")
+    held_out = documents(spark, [(n, f"{prose(-n, 7, 30)} {text}") for n, text in enumerate([*insults, ""])])
+    assert [row.doc_id for row in drop_toxic(held_out, model).collect()] == [len(insults)]
+
+
 def test_the_gradient_is_that_of_the_ordinal_likelihood():
     draw = np.random.default_rng(0)
     values, levels, parameters = draw.integers(0, 3, (30, 4)), np.arange(30) % 4, draw.random(7) + 0.2
