@@ -5,10 +5,10 @@ runs of letters and digits, in any case, so punctuation and layout do not matter
 that a mask selects; it survives substitutions at the places that the mask ignores. The masks are such that every
 overlap contains an intact seed, so joining seeds and verifying the words around each hit misses none.
 
-An item shorter than the window must occur whole and unchanged. One shorter than the first mask is a common phrase,
-and counts only for a document that consists of it. Null and wordless texts, and an empty benchmark, overlap nothing.
-Words that several items share are credited to each of them. Every row is judged by its own whole text, whatever its
-id and other columns. No documents give no rows.
+An item of 8 to 12 words must occur whole, with at most one word changed, and has shorter masks of its own. One of
+fewer words is a common phrase, and counts only for a document that consists of it. Null and wordless texts, and an
+empty benchmark, overlap nothing. Words that several items share are credited to each of them. Every row is judged by
+its own whole text, whatever its id and other columns. No documents give no rows.
 """
 
 from __future__ import annotations
@@ -36,16 +36,31 @@ class SpacedSeeds:
     window: int = 13
     max_substitutions: int = 2
     masks: Sequence[str] = ("11110111", "110011111", "11101001011")
+    short_window: int = 8  # The fewest words of an item that is searched for within longer texts.
+    short_masks: Sequence[str] = ("1011111", "1110111", "1111101")
 
     def __post_init__(self):
-        seeds = [{offset + place for place in self.places(mask)} for mask, offset in self.placements()]
-        for changed in combinations(range(self.window), self.max_substitutions):
-            if not any(seed.isdisjoint(changed) for seed in seeds):
-                raise ValueError(f"substitutions at {changed} would break every seed")
-
-    def placements(self) -> list[tuple[str, int]]:
-        """Each mask at each offset at which it fits into the window."""
-        return [(mask, offset) for mask in self.masks for offset in range(self.window - len(mask) + 1)]
+        for window, substitutions, placements in (
+            (self.window, self.max_substitutions, self.placements()),
+            (self.short_window, self.short_substitutions, self.placements(short=True)),
+        ):
+            seeds = [{offset + place for place in self.places(mask)} for mask, offset in placements]
+            for changed in combinations(range(window), substitutions):
+                if not any(seed.isdisjoint(changed) for seed in seeds):
+                    raise ValueError(f"substitutions at {changed} would break every seed")
+
+    @property
+    def short_substitutions(self) -> int:
+        return min(1, self.max_substitutions)
+
+    def placements(self, short: bool = False) -> list[tuple[str, int]]:
+        """Each mask at each offset at which it fits into its window."""
+        masks, window = (self.short_masks, self.short_window) if short else (self.masks, self.window)
+        return [(mask, offset) for mask in masks for offset in range(window - len(mask) + 1)]
+
+    def by_length_sql(self, full: str | int, short: str | int, phrase: str | int) -> str:
+        """One of three values: for a `passage` that fills the window, the short window, or neither."""
+        return f"if(size(passage) = {self.window}, {full}, if(size(passage) >= {self.short_window}, {short}, {phrase}))"
 
     @staticmethod
     def places(mask: str) -> list[int]:
@@ -53,7 +68,7 @@ class SpacedSeeds:
 
     def seed_sql(self, mask: str, words: str, start: str | int) -> str:
         selected = ", ".join(f"get({words}, {start} + {place})" for place in self.places(mask))
-        return f"xxhash64({self.masks.index(mask)}, {selected})"
+        return f"xxhash64({[*self.masks, *self.short_masks].index(mask)}, {selected})"
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
@@ -116,14 +131,18 @@ def _with_items(found: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> D
 
 def _seed_index(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """Every `seed` of every distinct `passage`, with its `offset` there."""
-    passages = _item_sets(_passages(benchmark, seeds))
-    placed = ", ".join(
-        f"struct({seeds.seed_sql(mask, 'passage', offset)} AS seed, {offset} AS offset)"
-        for mask, offset in seeds.placements()
-    )
-    # A short item tolerates no substitution, so its first seed is enough.
-    n_seeds = f"if(size(passage) = {seeds.window}, {len(seeds.placements())}, 1)"
-    return passages.selectExpr("*", f"inline(slice(array({placed}), 1, {n_seeds}))")
+
+    def placed(placements: list[tuple[str, int]]) -> str:
+        structs = ", ".join(
+            f"struct({seeds.seed_sql(mask, 'passage', offset)} AS seed, {offset} AS offset)"
+            for mask, offset in placements
+        )
+        return f"array({structs})"
+
+    # A short item always has an intact seed among its first words. A phrase must be unchanged, so one seed is enough.
+    full, short = seeds.placements(), seeds.placements(short=True)
+    chosen = seeds.by_length_sql(placed(full), placed(short), placed(full[:1]))
+    return _item_sets(_passages(benchmark, seeds)).selectExpr("*", f"inline({chosen})")
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
@@ -137,10 +156,12 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
     bits = F.expr("shiftleft(1L, int(seed & 63)) | shiftleft(1L, int(shiftright(seed, 6) & 63))")
     bloom_filter = index.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
 
+    has_short_items = not index.where(seeds.by_length_sql("false", "true", "false")).isEmpty()
+    masks = [*seeds.masks, *seeds.short_masks] if has_short_items else seeds.masks
     probes = (
         docs.select(document_key(), _hashed_words())
-        .selectExpr("*", f"explode(sequence(0, greatest(0, size(words) - {min(map(len, seeds.masks))}))) AS hit")
-        .selectExpr("*", f"explode(array({', '.join(seeds.seed_sql(m, 'words', 'hit') for m in seeds.masks)})) AS seed")
+        .selectExpr("*", f"explode(sequence(0, greatest(0, size(words) - {min(map(len, masks))}))) AS hit")
+        .selectExpr("*", f"explode(array({', '.join(seeds.seed_sql(m, 'words', 'hit') for m in masks)})) AS seed")
     )
     lead = max(offset for _, offset in seeds.placements())
     hits = (
@@ -158,7 +179,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
         hits.join(index.hint("shuffle_hash"), "seed")
         .selectExpr("*", "hit - offset AS first_word", "size(passage) AS n_words", f"{differences} AS n_substituted")
         .where("first_word >= 0 AND first_word + n_words <= doc_words")
-        .where(f"n_substituted <= if(n_words = {seeds.window}, {seeds.max_substitutions}, 0)")
-        .where(f"n_words >= {len(seeds.masks[0])} OR n_words = doc_words")
+        .where(f"n_substituted <= {seeds.by_length_sql(seeds.max_substitutions, seeds.short_substitutions, 0)}")
+        .where(f"n_words >= {min(seeds.short_window, len(seeds.masks[0]))} OR n_words = doc_words")
         .select("key", "item_set", "first_word", "n_words", "n_substituted")
     )

@@ -23,6 +23,17 @@ def test_any_two_substitutions_are_tolerated_and_no_three(spark, capsys):
     assert sorted(found.collect()) == expected
 
 
+def test_items_of_8_to_12_words_tolerate_any_one_substitution_and_no_two(spark):
+    items, rows, expected = {length: prose(1000 + length, length) for length in range(8, 13)}, [], []
+    for length, item in items.items():
+        for changed in (changed for count in range(3) for changed in combinations(range(length), count)):
+            n, words = len(rows), ["other" if place in changed else word for place, word in enumerate(item.split())]
+            rows.append((n, f"{prose(n, n % 7)} {' '.join(words)} {prose(-n, n % 3)}"))
+            if len(changed) < 2:
+                expected.append((n, length, n % 7, length, len(changed)))
+    assert sorted(find_overlaps(documents(spark, rows), documents(spark, items.items(), ITEMS)).collect()) == expected
+
+
 def test_overlaps_equal_brute_force_on_a_tiny_vocabulary(spark):
     def windows(text: str) -> list[tuple]:
         words = text.split()
@@ -49,9 +60,10 @@ def test_short_items_layout_long_texts_and_odd_rows(spark):
         long.upper().replace(" ", ",\n"): ([4, 5], 30),
         f"{prose(3, 200_000)} {long}": ([4, 5], 30),
         f"before {short} after": ([], 9),
+        short.rpartition(" ")[0] + " other": ([], 9),
         "Just a phrase.": ([6], 3),
     }
-    rows = with_odd_rows([*dirty, f"this is {phrase}", short.rpartition(" ")[0] + " other", "?!", prose(4, 100)])
+    rows = with_odd_rows([*dirty, f"this is {phrase}", short.rsplit(" ", 2)[0] + " two others", "?!", prose(4, 100)])
     docs = documents(spark, rows)
     expected = [(name, text in dirty, *dirty.get(text, ([], 0))) for name, text in rows]
     assert in_any_order(flag_contaminated(docs, items).collect()) == in_any_order(expected)
@@ -64,6 +76,8 @@ def test_short_items_layout_long_texts_and_odd_rows(spark):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="break every seed"):
         SpacedSeeds(masks=("1111111",))
+    with pytest.raises(ValueError, match="break every seed"):
+        SpacedSeeds(short_masks=("11111",))
 
 
 def test_the_job_flags_the_documents_that_quote_an_item(spark, small_dir):
