@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lesionlake.execution import spread_scan
+from lesionlake.llm.collocations import mine_collocations
 from lesionlake.llm.corpus import read_table
 from lesionlake.llm.decontamination import flag_contaminated
+from lesionlake.llm.fill_in_middle import fill_in_middle, restored_text
 from lesionlake.llm.jaccard_join import near_duplicate_groups
+from lesionlake.llm.language_id import fit_languages, identify_languages
 from lesionlake.llm.packing import pack_documents
 from lesionlake.llm.personal_data import IDENTIFIERS, find_personal_data
 from lesionlake.llm.quality_classifier import fit_quality, score_quality
@@ -77,8 +80,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn quality from four fifths of `labels`, and score every document. The other fifth is `held_out`."""
-    docs = _documents(spark, data_dir)
-    held_out = F.crc32(F.col("doc_id").cast("string")) % N_FOLDS == 0
+    docs, held_out = _documents(spark, data_dir), _held_out()
     scores = score_quality(docs, fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out)))
     predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
@@ -89,6 +91,35 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+def infilling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange half of the documents for infilling, with digests of each output and of the text rebuilt from it."""
+    return fill_in_middle(_documents(spark, data_dir)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from four fifths of the documents, and name that of each. The other fifth is `held_out`."""
+    docs = _documents(spark, data_dir)
+    named = identify_languages(docs, fit_languages(docs.where(~_held_out())))
+    return named.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def collocation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the 2,000 phrases of each language whose words stick together most."""
+    return mine_collocations(_documents(spark, data_dir))
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % N_FOLDS == 0
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_scan(read_table(spark, data_dir, "documents"), "doc_id")
 

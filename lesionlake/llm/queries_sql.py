@@ -25,3 +25,62 @@ reached(doc_id, target) AS (
 SELECT doc_id, n_shingles, min(target) AS component_id, count(*) AS component_size, doc_id = min(target) AS kept
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+INFILLING_DIGESTS = r"""
+WITH
+cut AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS units, len(units) AS n,
+           [('0x' || substr(sha256('42:' || doc_id), 8 * k + 1, 8))::BIGINT FOR k IN range(4)] AS h,
+           least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high
+    FROM documents),
+parts AS (
+    SELECT doc_id, whole, n,
+           CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 50 THEN 'plain'
+                WHEN h[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form,
+           coalesce(array_to_string(units[1:low], ''), '') AS head,
+           coalesce(array_to_string(units[low + 1:high], ''), '') AS middle,
+           coalesce(array_to_string(units[high + 1:n], ''), '') AS tail
+    FROM cut)
+SELECT doc_id, n, form,
+       if(form = 'plain', NULL, length(head)) AS prefix_chars, if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM parts
+"""
+
+TOP_COLLOCATIONS = rf"""
+WITH
+pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array({_LOWER_CASE}, '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents),
+worded AS (
+    SELECT lang, row_number() OVER () AS piece_no, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces),
+placed AS (SELECT lang, piece_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded),
+followed AS (
+    SELECT lang, word, lead(word, 1) OVER piece AS w2, lead(word, 2) OVER piece AS w3, lead(word, 3) OVER piece AS w4
+    FROM placed WINDOW piece AS (PARTITION BY piece_no ORDER BY place)),
+spelt AS (
+    SELECT lang, word, word || ' ' || w2 AS two, two || ' ' || w3 AS three, three || ' ' || w4 AS four FROM followed),
+runs AS (SELECT lang, unnest([word, two, three, four]) AS phrase FROM spelt),
+totals AS (SELECT lang, count(*) AS n FROM placed GROUP BY lang),
+counts AS MATERIALIZED (
+    SELECT lang, string_split(phrase, ' ') AS words, count(*) AS f
+    FROM runs WHERE phrase IS NOT NULL GROUP BY lang, phrase HAVING f >= 30),
+inner_runs AS (
+    SELECT lang, words[low:high] AS words, f FROM counts, range(1, 5) lows(low), range(1, 5) highs(high)
+    WHERE low < high AND high <= len(counts.words) AND high - low + 1 < len(counts.words)),
+cuts AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.f AS a, head.f AS l, tail.f AS r,
+           (2000000::HUGEINT * a // (l + r))::BIGINT AS score
+    FROM counts c JOIN range(1, 4) places(k) ON k < len(c.words)
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN counts tail ON tail.lang = c.lang AND tail.words = c.words[k + 1:]
+    WHERE NOT EXISTS (FROM inner_runs i WHERE i.lang = c.lang AND i.words = c.words AND 100 * i.f >= 80 * c.f)
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM cuts JOIN totals USING (lang) QUALIFY rank <= 2000
+"""

@@ -7,18 +7,11 @@ import re
 import pytest
 
 import corpus_pipeline
-from lesionlake.execution import local_table
 from lesionlake.llm import queries
 from lesionlake.llm.corpus import SCHEMAS, read_table
 from lesionlake.llm.tool_calls import format_chats
 from lesionlake.workspace import store
-from tests.llm.texts import ODD_TEXTS, assert_columns_survive, documents, in_any_order, prose, tokenizer
-
-
-def write_tables(spark, folder, **tables) -> str:
-    for name, schema in SCHEMAS.items():
-        local_table(spark, tables.get(name, ()), schema).write.parquet(f"{folder}/{name}.parquet")
-    return str(folder)
+from tests.llm.texts import ODD_TEXTS, assert_columns_survive, documents, in_any_order, prose, tokenizer, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +63,9 @@ def test_the_pipeline_packs_most_of_the_supplied_documents(spark, tiny_dir):
         queries.secret_report,
         queries.quality_scores,
         queries.contamination_report,
+        queries.infilling_report,
+        queries.language_report,
+        queries.collocation_report,
         lambda spark, data_dir: format_chats(read_table(spark, data_dir, "conversations"), {}),
         corpus_pipeline.run,
     ],

@@ -9,12 +9,16 @@ import zlib
 from collections.abc import Iterable, Sequence
 from functools import cache
 
+import duckdb
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lesionlake.execution import local_table
+from lesionlake.llm.corpus import SCHEMAS
+from tests.tables import assert_same_rows, rows_of
 
 ODD_TEXTS = [
     None,
@@ -54,6 +58,13 @@ def documents(spark: SparkSession, rows: Iterable[Sequence], schema: str = "doc_
     return local_table(spark, rows, schema).repartition(3, "text").select("*", *extras)
 
 
+def write_tables(spark: SparkSession, folder, **tables: Iterable[Sequence]) -> str:
+    """A folder with all text tables; those that are not given are empty."""
+    for name, schema in SCHEMAS.items():
+        local_table(spark, tables.get(name, ()), schema).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def with_odd_rows(texts: Sequence[str]) -> list[tuple[int | None, str | None]]:
     """The numbered texts and the odd ones, and then a repeated row, a repeated id and two null ids."""
     rows = list(enumerate([*texts, *ODD_TEXTS]))
@@ -69,6 +80,14 @@ def assert_columns_survive(result: DataFrame, docs: DataFrame) -> None:
     assert tuple(result.first()[name] for name in CLASHING) == CLASHING
 
 
+def assert_matches_text_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        expected = pa.table(connection.sql(sql)).to_pylist()
+    assert expected
+    assert_same_rows(rows_of(result), expected)
+
+
 def assert_no_python(result: DataFrame, capsys) -> None:
     result.explain()
     assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
