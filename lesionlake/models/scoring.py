@@ -19,10 +19,10 @@ from lesionlake.functions.numbers import NEUTRAL_SCORE, sigmoid
 from lesionlake.models.checkpoints import broadcast_model
 from lesionlake.models.fusion import ARCHITECTURES, Model
 from lesionlake.models.layers import Gathered, Pass
-from lesionlake.operators.images.frames import attach_frames
 from lesionlake.operators.images.recipes import expand_views, paired_embeddings
 from lesionlake.operators.images.tensors import Embed
 from lesionlake.operators.pooling import view_embeddings
+from lesionlake.sources.folders import fetch_files
 from lesionlake.sources.pictures import decode_pictures
 from lesionlake.workspace import ship_package
 
@@ -39,9 +39,7 @@ def example_views(examples: DataFrame, maps: DataFrame, kinds: Iterable[str], n_
 
 def decode_photos(examples: DataFrame, photos: DataFrame) -> DataFrame:
     """A frame for each distinct `image_path` of the examples, with `readable`."""
-    wanted = examples.select("image_path").distinct()
-    files = photos.selectExpr("file_path AS image_path", "file_bytes")
-    return decode_pictures(attach_frames(wanted, files, "image_path"))
+    return decode_pictures(fetch_files(examples.select("image_path").distinct(), photos))
 
 
 def photo_views(

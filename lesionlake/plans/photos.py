@@ -25,8 +25,9 @@ from lesionlake.operators.images.records import FRAME, MEAN_VALUE, PIXELS, count
 from lesionlake.operators.images.variants import render_variants
 from lesionlake.plans.shared import read_frames
 from lesionlake.sinks.csv_files import write_csv
-from lesionlake.sinks.png_files import WritePng
-from lesionlake.workspace import TaskFolder, matching_paths, materialize, output_folder, store
+from lesionlake.sinks.loose_files import publish_files
+from lesionlake.sinks.png_files import EncodePng
+from lesionlake.workspace import output_folder
 
 
 def image_resize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,18 +124,16 @@ def image_remove_hair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def image_variants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write every photo under all seventeen methods to `pictures/<method>/<example_id>.png`, and list the files.
+    """Write every photo under all seventeen methods as `<method>/<example_id>.png`, and list the files.
 
-    The list is kept in `manifest` and the number of files per method in `file_counts`. A rerun overwrites the
-    pictures by name and deletes none, so those of earlier runs that are no longer current are listed in
-    `superseded`.
+    The pictures are published together, as a new release under `pictures` that takes the place of the earlier one.
+    The result is that release's manifest, and `file_counts` has the number of files per method.
     """
     folder = output_folder(spark, "image_variants", output_dir)
-    write = WritePng(TaskFolder(spark, f"{folder}/pictures"), "{method}/{example_id}.png")
-    files = render_variants(read_frames(spark, data_dir), [write])
-    lists = matching_paths(spark, f"{folder}/{{manifest,superseded}}")
-    earlier = materialize(spark.read.schema("file_name STRING").parquet(*lists))
-    manifest = store(files.select("example_id", "method", "partner_id", *write.columns), f"{folder}/manifest")
-    store(earlier.join(manifest, "file_name", "left_anti"), f"{folder}/superseded")
+    measures = ("height", "width", "mean_value")
+    name = "format_string('%s/%d.png', method, example_id) AS file_path"
+    variants = render_variants(read_frames(spark, data_dir), [EncodePng()])
+    files = variants.selectExpr("example_id", "method", "partner_id", *measures, name, "file_bytes")
+    manifest = publish_files(files, f"{folder}/pictures").manifest()
     write_csv(manifest.groupBy("method").count(), f"{folder}/file_counts")
-    return manifest
+    return manifest.selectExpr("example_id", "method", "partner_id", "file_path AS file_name", *measures)

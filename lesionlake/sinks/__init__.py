@@ -1 +1 @@
-"""Writers for CSV files, text reports, PNG pictures and keyed tables."""
+"""Writers for CSV files, text reports, PNG pictures, loose files and keyed tables."""

@@ -1,63 +1,65 @@
-"""Turning a folder of loose files into the file table that the jobs read.
+"""Folders of loose files as file tables, without copying them.
 
-Spark's binary file source holds the whole listing in one process, and it passes over empty files and names that
-start with '_', as cameras write them. Here the tasks list the folder, one level at a time.
+The listing of a folder can stand in for a table such as `photo_files`. In place of `file_bytes` it has the URI of its
+`folder`, and a file is opened only once a job has decided that it needs that very file.
 """
 
 from __future__ import annotations
 
-import os
-import posixpath
 from collections.abc import Iterator
-from datetime import datetime
-from functools import reduce
+from functools import lru_cache
 
-from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lesionlake.execution import RowFunction, local_table, map_rows, spread
-from lesionlake.workspace import TaskFolder, materialize
+from lesionlake.execution import map_rows, spread, task_count
+from lesionlake.operators.images.frames import attach_frames
+from lesionlake.sources.listing import FolderListing
+from lesionlake.workspace import TaskFolder, materialize, qualified_uri, register_source, session_setting
+
+LISTING_SCHEMA = "file_path STRING, n_bytes BIGINT, modified_at TIMESTAMP, folder STRING"
+
+_open_folder = lru_cache(maxsize=16)(TaskFolder)
+
+
+def list_folder(spark: SparkSession, root: str, where: Column | str = "true") -> DataFrame:
+    """The files below `root`, listed once, in the columns of `LISTING_SCHEMA`. Empty and hidden files count too.
+
+    `where` may also test a file's `extension`, in lower case. Folders that a prefix of `file_path` rules out are not
+    opened.
+    """
+    uri = qualified_uri(spark, root)
+    reader = spark.read.format(register_source(spark, FolderListing)).options(tasks=task_count(spark), pushdown=True)
+    with session_setting(spark, "spark.sql.python.filterPushdown.enabled", "true"):
+        files = materialize(reader.load(uri).where(where).drop("extension"))
+    return files.withColumn("folder", F.lit(uri))
 
 
 def read_folder(spark: SparkSession, root: str) -> DataFrame:
     """`file_path` relative to `root`, `file_bytes` and `modified_at` of all files at any depth."""
-    folder = TaskFolder(spark, root)
-
-    def list_entries(parent: dict) -> Iterator[dict]:
-        for name, is_file, modified_at in _entries(folder.file_system, folder.path(parent["file_path"])):
-            path = posixpath.join(parent["file_path"], name)
-            yield {"file_path": path, "is_file": is_file, "modified_at": modified_at}
-
-    def read_file(file: dict) -> Iterator[dict]:
-        path = folder.path(file["file_path"])
-        modified_at = file["modified_at"] or folder.file_system.get_file_info(path).mtime
-        with folder.file_system.open_input_stream(path, compression=None) as stream:
-            yield {"file_bytes": stream.read(), "modified_at": modified_at}
-
-    subfolders, files = local_table(spark, [("",)], "file_path STRING"), []
-    while not subfolders.isEmpty():
-        entries = _per_path(subfolders, list_entries, "file_path STRING, is_file BOOLEAN, modified_at TIMESTAMP")
-        entries = materialize(entries)
-        subfolders = entries.where("NOT is_file")
-        files.append(entries.where("is_file"))
-    contents = _per_path(reduce(DataFrame.union, files), read_file, "file_bytes BINARY, modified_at TIMESTAMP")
-    return contents.select("file_path", "file_bytes", "modified_at")
-
-
-def _entries(file_system: FileSystem, path: str) -> Iterator[tuple[str, bool, datetime | None]]:
-    """The name of each file and subfolder, whether it is a file, and its time if the listing tells it.
-
-    A mounted folder is streamed by name, so a task's memory does not grow with it, and the tasks that read the files
-    look up their times. Other file systems only give a folder's listing as a whole.
-    """
-    if isinstance(file_system, LocalFileSystem):
-        with os.scandir(path) as entries:
-            yield from ((entry.name, entry.is_file(), None) for entry in entries if entry.is_file() or entry.is_dir())
-    else:
-        for entry in file_system.get_file_info(FileSelector(path)):
-            if entry.type in (FileType.File, FileType.Directory):
-                yield entry.base_name, entry.is_file, entry.mtime
+    return with_contents(list_folder(spark, root)).select("file_path", "file_bytes", "modified_at")
+
+
+def with_contents(files: DataFrame) -> DataFrame:
+    """Rows of a file table or a listing, with `file_bytes`. They are null if the file has gone since it was listed."""
+    if "file_bytes" in files.columns:
+        return files
+    return map_rows(spread(files, "file_path"), _read_file, "file_bytes BINARY", ["folder"])
+
+
+def fetch_files(wanted: DataFrame, files: DataFrame, path: str = "image_path") -> DataFrame:
+    """The rows of `wanted` whose `path` is in a file table or a listing, with `file_bytes`. No other file is opened."""
+    if "file_bytes" in files.columns:
+        return attach_frames(wanted, files.selectExpr(f"file_path AS {path}", "file_bytes"), path)
+    listed = wanted.join(files.select("file_path", "folder"), F.col(path) == F.col("file_path"))
+    return with_contents(listed).drop("file_path")
 
 
-def _per_path(paths: DataFrame, function: RowFunction, schema: str) -> DataFrame:
-    return map_rows(spread(paths, "file_path"), function, schema)
+def _read_file(file: dict) -> Iterator[dict]:
+    folder = _open_folder(file["folder"])
+    try:
+        with folder.file_system.open_input_stream(folder.path(file["file_path"]), compression=None) as stream:
+            content = stream.read()
+    except FileNotFoundError:
+        content = None
+    yield {"file_bytes": content}

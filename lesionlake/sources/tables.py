@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lesionlake.columns import CATEGORIES, NUMERICS, SHEET_COLUMNS
+from lesionlake.sources.folders import LISTING_SCHEMA
 from lesionlake.workspace import matching_paths
 
+PHOTO_LISTING = "photo_listing"
+
 # How much input a micro-batch takes per core, so that a long backlog is worked off in resumable steps.
 STREAM_BYTES_PER_CORE = 512 * 2**20
 
@@ -49,6 +52,10 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Where there is no table `photo_files`, the listing of a photo folder may stand in for it."""
+    if name == "photo_files" and not matching_paths(spark, f"{data_dir}/{name}.parquet"):
+        if matching_paths(spark, listing := f"{data_dir}/{PHOTO_LISTING}.parquet"):
+            return spark.read.schema(LISTING_SCHEMA).parquet(listing)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

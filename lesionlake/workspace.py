@@ -17,16 +17,18 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import cached_property
 from pathlib import Path
-from weakref import WeakSet
+from weakref import WeakKeyDictionary, WeakSet
 
 from pyarrow.fs import FileSystem
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource
 
 log = logging.getLogger(__name__)
 
 _PACKAGE = Path(__file__).parent
 _contexts_with_package: WeakSet[SparkContext] = WeakSet()
+_sources_by_session: WeakKeyDictionary[SparkSession, set[type[DataSource]]] = WeakKeyDictionary()
 _settings_lock = threading.Lock()
 
 
@@ -74,8 +76,8 @@ def store(rows: DataFrame, folder: str) -> DataFrame:
 class TaskFolder:
     """A folder that Python tasks read or write directly, on any file system that PyArrow knows."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._uri = re.sub(r"^s3[an]:", "s3:", _qualified_uri(spark, folder))
+    def __init__(self, uri: str):
+        self._uri = re.sub(r"^s3[an]:", "s3:", uri)
 
     @cached_property
     def _opened(self) -> tuple[FileSystem, str]:
@@ -96,6 +98,11 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ()]
 
 
+def glob_escaped(path: str) -> str:
+    """A glob pattern that matches just `path`. Spark's readers take every path for a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 def publish_archive(spark: SparkSession, extension: str, members: Mapping[str, bytes]) -> str:
     """Write a zip archive under a new name to the shared folder and return its URI."""
     content = io.BytesIO()
@@ -109,7 +116,7 @@ def publish_archive(spark: SparkSession, extension: str, members: Mapping[str, b
         stream.write(content.getvalue())
     finally:
         stream.close()
-    return _qualified_uri(spark, path)
+    return qualified_uri(spark, path)
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -123,6 +130,17 @@ def ship_package(spark: SparkSession) -> None:
     _contexts_with_package.add(context)
 
 
+def register_source(spark: SparkSession, source: type[DataSource]) -> str:
+    """Make a data source of this package known to the session, and return its format name."""
+    ship_package(spark)
+    # Spark looks a source up in the thread's active session, which a new thread lacks.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+    if source not in (known := _sources_by_session.setdefault(spark, set())):
+        spark.dataSource.register(source)
+        known.add(source)
+    return source.name()
+
+
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a setting for the length of a `with` block."""
@@ -144,7 +162,7 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
-def _qualified_uri(spark: SparkSession, path: str) -> str:
+def qualified_uri(spark: SparkSession, path: str) -> str:
     """`path` with the scheme and authority that Spark would assume for it."""
     file_system, hadoop_path = _locate(spark, path)
     return file_system.makeQualified(hadoop_path).toUri().toASCIIString()

@@ -82,6 +82,12 @@ def text_under(folder: Path) -> str:
     return "".join(path.read_text() for path in sorted(folder.rglob("part-*")))
 
 
+def files_under(folder: Path | str) -> dict[str, bytes]:
+    """The contents of all files below a local folder, by relative path."""
+    root = Path(str(folder).removeprefix("file:"))
+    return {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()}
+
+
 def final_plan(result: DataFrame, capsys) -> str:
     """Run the query and return the physical plan that adaptive execution ended up with."""
     result.collect()
