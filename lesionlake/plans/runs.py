@@ -18,7 +18,7 @@ from lesionlake.operators.comparison import pass_gains, rank_runs, with_best_mem
 from lesionlake.operators.metrics import CELLS
 from lesionlake.operators.thresholds import operating_points
 from lesionlake.plans.shared import RUN_SPLIT, read_scores
-from lesionlake.sinks.csv_files import read_csv, write_csv_by
+from lesionlake.sinks.csv_files import read_csv, replace_groups
 from lesionlake.sinks.reports import write_report
 from lesionlake.sources.tables import read_table
 from lesionlake.workspace import materialize, output_folder
@@ -45,22 +45,19 @@ def ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_ids: Sequence[int] = ()
 ) -> DataFrame:
-    """Publish the predictions at threshold 0.5 as CSV under `predictions`, and return all that are current.
+    """Publish the predictions at threshold 0.5 as CSV under `predictions`, and return what that folder then holds.
 
-    Each run and split has its own folder. Given `run_ids`, only the folders of those runs are rewritten.
-    `current_splits` lists the splits that each run had when it was last written. The folder of a split that a run has
-    lost is not deleted, but it leaves that list and the result.
+    Each run and split has its own folder. A run that is written replaces all its earlier files, also those of a split
+    that it has lost. Other runs stay as they are: those without scores, and those that `run_ids` leaves out.
     """
-    folder = output_folder(spark, "write_predictions", output_dir)
+    folder = f"{output_folder(spark, 'write_predictions', output_dir)}/predictions"
     scores = read_scores(spark, data_dir)
-    scores = materialize(scores.where(F.col("run_id").isin(*run_ids)) if run_ids else scores)
+    scores = scores.where(F.col("run_id").isin(*run_ids)) if run_ids else scores
     paths = read_table(spark, data_dir, "split_rows").selectExpr("example_id", "nullif(image_path, '') AS image_path")
     predictions = metrics.with_predictions(scores.join(paths, "example_id", "left"))
     columns = ("example_id", "image_path", "true_label", "score", "pred_label")
-    write_csv_by(predictions.select(*columns, *RUN_SPLIT), f"{folder}/predictions", RUN_SPLIT, keep_others=True)
-    write_csv_by(scores.select(*RUN_SPLIT).distinct(), f"{folder}/current_splits", ["run_id"], keep_others=True)
-    current = read_csv(spark, f"{folder}/current_splits", "split STRING, run_id BIGINT")
-    published = read_csv(spark, f"{folder}/predictions", PREDICTIONS_SCHEMA).join(current, list(RUN_SPLIT), "left_semi")
+    replace_groups(materialize(predictions.select(*columns, *RUN_SPLIT)), folder, *RUN_SPLIT)
+    published = read_csv(spark, folder, PREDICTIONS_SCHEMA)
     return published.select("run_id", "example_id", "split", *columns[1:])
 
 

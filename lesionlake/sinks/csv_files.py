@@ -3,8 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lesionlake.execution import collect_summary, local_table
+from lesionlake.workspace import glob_escaped, matching_paths
+
+# What Spark calls the subfolder of a null or empty value.
+_UNNAMED_PART = "__HIVE_DEFAULT_PARTITION__"
 
 _DIALECT = {
     "header": True,
@@ -30,6 +38,24 @@ def write_csv_by(rows: DataFrame, folder: str, by: Sequence[str], *, keep_others
     writer.partitionBy(*by).csv(folder, mode="overwrite")
 
 
+def replace_groups(rows: DataFrame, folder: str, group: str, part: str) -> None:
+    """Write `<group>=…/<part>=…` subfolders, so that each group in `rows` has exactly its files and no other changes.
+
+    Groups are whole numbers, and `rows` should be cheap to read again. All groups go in one write, which replaces the
+    subfolders that it has rows for. Only a group that has lost a part is then written once more, over its own folder.
+    """
+    spark = rows.sparkSession
+    write_csv_by(rows, folder, [group, part], keep_others=True)
+    paths = matching_paths(spark, f"{glob_escaped(folder)}/{group}=*/{part}=*")
+    keys = [[unquote(name.partition("=")[2]) for name in path.split("/")[-2:]] for path in paths]
+    stored = local_table(spark, [(int(number), name) for number, name in keys], f"{group} BIGINT, stored STRING")
+    name = F.coalesce(F.nullif(F.col(part).cast("string"), F.lit("")), F.lit(_UNNAMED_PART))
+    current = rows.groupBy(group).agg(F.collect_set(name).alias("parts"))
+    outdated = stored.join(current, group).where("NOT array_contains(parts, stored)").select(group).distinct()
+    for (number,) in collect_summary(outdated, len(paths)):
+        write_csv_by(rows.where(F.col(group) == number).drop(group), f"{folder}/{group}={number}", [part])
+
+
 def write_sorted_csv(summary: DataFrame, folder: str, by: Sequence[str], order: Sequence[str]) -> None:
     """Write one sorted file per value of `by`. It is meant for summaries, such as a row per epoch."""
     writer = summary.repartition(*by).sortWithinPartitions(*by, *order).write.options(**_DIALECT)

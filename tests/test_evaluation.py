@@ -116,6 +116,9 @@ def test_rewriting_one_run_leaves_the_files_of_the_others(spark, tmp_path):
     published = runs.write_predictions(spark, data_dir, str(out), run_ids=[1])
     assert sorted(published.select("run_id", "score", "pred_label").collect()) == [(1, 0.375, 0), (2, 0.75, 1)]
     assert set((out / "predictions/run_id=2").rglob("*.csv")) == files_of_other
+    plain = spark.read.csv(str(out / "predictions"), header=True, inferSchema=True)
+    assert sorted(plain.select(*published.columns).collect()) == sorted(published.collect())
+    assert [path.name for path in (out / "predictions/run_id=1").glob("split=*")] == ["split=test"]
 
 
 def test_histories_are_written_in_epoch_order(spark, small_dir, tmp_path):
