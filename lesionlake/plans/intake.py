@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,10 @@ from lesionlake.operators import matching
 from lesionlake.operators.cleaning import check_labels, coerce_numerics, fill_categories
 from lesionlake.operators.sampling import draw_sample
 from lesionlake.sinks.csv_files import write_csv
+from lesionlake.sources.folders import with_contents
 from lesionlake.sources.pictures import decode_pictures
-from lesionlake.sources.sheets import csv_sheets, workbook_sheets
-from lesionlake.sources.split_files import inspect_layouts, labelled_rows, rejected_files
+from lesionlake.sources.sheets import workbook_sheets
+from lesionlake.sources.split_files import SplitExports
 from lesionlake.sources.tables import read_table
 from lesionlake.sources.workbooks import metadata_lines, unreadable_workbooks
 from lesionlake.workspace import materialize, output_folder, store
@@ -40,7 +43,7 @@ def scan_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def validate_split_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per exported split CSV: whether it can be loaded, and where its label and photo path would come from."""
-    layouts = inspect_layouts(csv_sheets(_read_files(spark, data_dir, "split_files")))
+    layouts = SplitExports.of_table(_read_files(spark, data_dir, "split_files")).layouts
     return layouts.select("file_path", "status", "label_source", "path_source", "n_rows", "n_features")
 
 
@@ -51,16 +54,23 @@ def load_split_files(spark: SparkSession, data_dir: str, output_dir: str | None
     files to `rejected_files`; and the unresolved, positive and negative rows per split to `resolution_counts`.
     """
     folder = output_folder(spark, "load_split_files", output_dir)
-    layouts = materialize(inspect_layouts(csv_sheets(_read_files(spark, data_dir, "split_files"))))
-    photos = read_table(spark, data_dir, "photo_files")
-    rows = store(matching.repair_paths(coerce_numerics(labelled_rows(layouts)), photos, "raw_path"), f"{folder}/rows")
+    exports = SplitExports.of_table(_read_files(spark, data_dir, "split_files"))
+    loaded = resolve_exports(exports, read_table(spark, data_dir, "photo_files"), folder)
+    return loaded.select("file_path", "split", "record_id", "label", "raw_path", "photo_path")
+
+
+def resolve_exports(
+    exports: SplitExports, photos: DataFrame, folder: str, rules: Sequence[str] = tuple(matching.NAME_RULES)
+) -> DataFrame:
+    """The labelled rows whose `photo_path` one of `rules` finds. Writes the files of `load_split_files`."""
+    repaired = matching.repair_paths(coerce_numerics(exports.labelled_rows()), photos, "raw_path", rules)
+    rows = store(repaired, f"{folder}/rows")
     concurrently(
-        spark,
-        lambda: write_csv(rejected_files(layouts).hint("rebalance"), f"{folder}/rejected_files"),
+        rows.sparkSession,
+        lambda: write_csv(exports.rejected_files().hint("rebalance"), f"{folder}/rejected_files"),
         lambda: write_csv(matching.resolution_counts(rows, "label"), f"{folder}/resolution_counts"),
     )
-    loaded = rows.where("photo_path IS NOT NULL")
-    return loaded.select("file_path", "split", "record_id", "label", "raw_path", "photo_path")
+    return rows.where("photo_path IS NOT NULL")
 
 
 def file_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +81,7 @@ def file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every picture file as RGB pixels, with a checksum where decoding is exact. Unreadable files are flagged."""
     files = _read_files(spark, data_dir, "photo_files")
-    pictures = decode_pictures(files.where(is_picture("file_path")).select("file_path", "file_bytes"))
+    pictures = decode_pictures(with_contents(files.where(is_picture("file_path"))).select("file_path", "file_bytes"))
     return pictures.withColumn("lossless_sha256", F.expr("if(file_format = 'jpeg', NULL, sha2(pixels, 256))"))
 
 
