@@ -72,14 +72,16 @@ counts AS MATERIALIZED (
 inner_runs AS (
     SELECT lang, words[low:high] AS words, f FROM counts, range(1, 5) lows(low), range(1, 5) highs(high)
     WHERE low < high AND high <= len(counts.words) AND high - low + 1 < len(counts.words)),
+halves AS MATERIALIZED (
+    SELECT lang, array_to_string(words, ' ') AS phrase, f AS a, k, words[:k] AS head, words[k + 1:] AS tail
+    FROM counts c JOIN range(1, 4) places(k) ON k < len(words)
+    WHERE NOT EXISTS (FROM inner_runs i WHERE i.lang = c.lang AND i.words = c.words AND 100 * i.f >= 80 * c.f)),
 cuts AS (
-    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.f AS a, head.f AS l, tail.f AS r,
-           (2000000::HUGEINT * a // (l + r))::BIGINT AS score
-    FROM counts c JOIN range(1, 4) places(k) ON k < len(c.words)
-    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
-    JOIN counts tail ON tail.lang = c.lang AND tail.words = c.words[k + 1:]
-    WHERE NOT EXISTS (FROM inner_runs i WHERE i.lang = c.lang AND i.words = c.words AND 100 * i.f >= 80 * c.f)
-    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1)
+    SELECT h.lang, phrase, a, heads.f AS l, tails.f AS r, (2000000::HUGEINT * a // (l + r))::BIGINT AS score
+    FROM halves h
+    LEFT JOIN counts heads ON heads.lang = h.lang AND heads.words = head
+    LEFT JOIN counts tails ON tails.lang = h.lang AND tails.words = tail
+    QUALIFY row_number() OVER (PARTITION BY h.lang, phrase ORDER BY score, k) = 1)
 SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
        phrase, a, l, r, n, score
 FROM cuts JOIN totals USING (lang) QUALIFY rank <= 2000
