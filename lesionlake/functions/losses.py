@@ -36,7 +36,7 @@ class Loss:
     def of_row(self, margin: Column, target: Column) -> Column:
         """The weighted loss of each row. Huge margins give their true loss, without clamping."""
         target = target.cast("double")
-        smoothed = self._smoothed(target)
+        smoothed = self.smoothed(target)
         loss = self.weight(target) * (smoothed * softplus(-margin) + (1.0 - smoothed) * softplus(margin))
         if not self.gamma:
             return loss
@@ -44,7 +44,7 @@ class Loss:
 
     def of_batch(self, margin: np.ndarray, target: np.ndarray) -> tuple[float, np.ndarray]:
         """The loss of one training batch, and its derivative by each margin."""
-        smoothed, weight = self._smoothed(target), self.weight(target)
+        smoothed, weight = self.smoothed(target), self.weight(target)
         surprise = np.logaddexp(0, -margin)
         probability = np.exp(-surprise)
         loss, slope = surprise + (1 - smoothed) * margin, probability - smoothed
@@ -56,7 +56,8 @@ class Loss:
         share = weight / (weight.sum() if self.per_batch_weight else len(weight))
         return float(share @ loss), share * slope
 
-    def _smoothed(self, target):
+    def smoothed(self, target):
+        """The target after smoothing, given as a Column or an array."""
         return target * (1.0 - 2.0 * self.smoothing) + self.smoothing
 
 
@@ -74,7 +75,7 @@ def balanced_loss(class_sizes: Mapping[int, int]) -> Loss:
     return Loss(class_weights=(negative, positive), per_batch_weight=True)
 
 
-def smoothed_loss(class_sizes: Mapping[int, int], label_smoothing: float = 0.05) -> Loss:
+def smoothed_loss(class_sizes: Mapping[int, float], label_smoothing: float = 0.05) -> Loss:
     """Cross-entropy with inverse-frequency weights that sum to 2; the smoothing is shared by both classes."""
     total = sum(class_sizes.values())
     prevalence = class_sizes.get(1, 0) / total if total else 0.5

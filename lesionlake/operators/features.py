@@ -120,18 +120,19 @@ def _one_hot_block(code: str, size: int) -> Column:
     return F.expr(f"concat({before}, array_repeat(1F, int({code} < {size})), {after})")
 
 
-def fit_features(rows: DataFrame, encoding: str) -> tuple[FeatureState, DataFrame]:
+def fit_features(rows: DataFrame, encoding: str, categories: Sequence[str] = ()) -> tuple[FeatureState, DataFrame]:
     """Fit an encoding on the training split. Returns the state and the rows to apply it to.
 
     The one-hot state fills gaps itself, with training medians. Ordinal models expect each split to be filled with
-    its own medians, which are no part of the state, so for them the rows come back filled.
+    its own medians, which are no part of the state, so for them the rows come back filled. `categories` replace the
+    encoding's usual ones.
     """
-    categories, missing_token = _CATEGORIES[encoding]
+    usual, missing_token = _CATEGORIES[encoding]
     numerics, train = tuple(present(rows, NUMERICS)), rows.where(IN_TRAIN)
     by_split, vocabulary = concurrently(
         rows.sparkSession,
         lambda: fit_scalings(train if encoding == ONE_HOT else rows, numerics),
-        lambda: Vocabulary.fit(train, present(rows, categories), missing_token),
+        lambda: Vocabulary.fit(train, present(rows, categories or usual), missing_token),
     )
     state = FeatureState(encoding, numerics, by_split.get("train", {}), vocabulary)
     return state, rows if encoding == ONE_HOT else fill_by_split(rows, by_split, numerics)
