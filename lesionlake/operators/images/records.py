@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import Any
 
 import numpy as np
@@ -33,6 +33,11 @@ def count_as(column: str) -> Record:
     return Record(column, "BIGINT", np.count_nonzero)
 
 
+def stored_tensor(row: Mapping) -> np.ndarray:
+    """The tensor that `TENSOR_BYTES` recorded in a row."""
+    return np.frombuffer(row["tensor"], "<f4").reshape(row["shape"])
+
+
 def _cell_means(picture: np.ndarray, cells: int) -> np.ndarray:
     """Per channel, the means of a grid of equal cells."""
     channels, height, width = picture.shape
@@ -53,6 +58,8 @@ MEAN_VALUE = Record("mean_value", "DOUBLE", lambda picture: picture.mean(dtype=n
 
 SHAPE = Record("shape", "ARRAY<INT>", np.shape)
 TENSOR = (SHAPE, Record("tensor", "ARRAY<FLOAT>", np.ravel))
+# The values as little-endian 32-bit floats, which are stored and read many times faster than an array.
+TENSOR_BYTES = (SHAPE, Record("tensor", "BINARY", lambda tensor: tensor.astype("<f4", copy=False).tobytes()))
 EXTREMES = (
     Record("min_value", "DOUBLE", lambda tensor: float(tensor.min())),
     Record("max_value", "DOUBLE", lambda tensor: float(tensor.max())),

@@ -49,7 +49,7 @@ def shuffle_epochs(examples: DataFrame, epochs: int, seed: int = DEFAULT_SEED) -
 
 
 def draw_epochs(
-    examples: DataFrame, epochs: int, balance: float, percent: int = 100, seed: int = DEFAULT_SEED
+    examples: DataFrame, epochs: int, balance: float, percent: int = 100, seed: int = DEFAULT_SEED, first_epoch: int = 1
 ) -> DataFrame:
     """Per `epoch`, `group_size` independent draws with replacement: `percent` of the number of examples.
 
@@ -74,7 +74,7 @@ def draw_epochs(
         for label in reversed(sizes)
     ]
     draws = examples.sparkSession.range(epochs * n_draws).selectExpr(
-        f"int(id div {n_draws}) + 1 AS epoch", f"id % {n_draws} AS position", f"{n_draws}L AS group_size"
+        f"int(id div {n_draws}) + {first_epoch} AS epoch", f"id % {n_draws} AS position", f"{n_draws}L AS group_size"
     )
     return lookup(draws, F.coalesce(*picks, unset), numbered, "number", n_examples * _INDEX_ROW_BYTES)
 

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lesionlake.models.recipes import AFFINE_FOCAL, LATE_FUSION, MIXED_BATCHES, Recipe
-from lesionlake.operators.images.frames import Step, complete_frames
-from lesionlake.operators.images.mixing import Blend, PasteBox, mix_frames, plan_cutmix, plan_mixup
-from lesionlake.operators.images.records import BLOCK_MEANS, TENSOR
+from lesionlake.columns import IN_TRAIN
+from lesionlake.execution import map_rows
+from lesionlake.models.recipes import AFFINE_FOCAL, FINETUNE, LATE_FUSION, MIXED_BATCHES, Recipe
+from lesionlake.operators.features import fit_features
+from lesionlake.operators.images.batches import render_batches, with_augmentation_draws
+from lesionlake.operators.images.frames import Step, attach_frames, complete_frames
+from lesionlake.operators.images.mixing import Blend, PasteBox, mix_frames, plan_cutmix, plan_mixup, with_mix_amounts
+from lesionlake.operators.images.records import BLOCK_MEANS, QUADRANT_MEANS, TENSOR, TENSOR_BYTES, stored_tensor
 from lesionlake.operators.sampling import cut_batches, draw_epochs, pair_within_batches, schedule_mixing, shuffle_epochs
 from lesionlake.plans.shared import read_train_labels
 from lesionlake.sources.tables import read_table
-from lesionlake.workspace import materialize
+from lesionlake.workspace import materialize, output_folder
+
+_CORNERS = ("x1", "y1", "x2", "y2")
 
 
 def balanced_resample(spark: SparkSession, data_dir: str, recipe: Recipe = AFFINE_FOCAL) -> DataFrame:
@@ -37,6 +43,56 @@ def epoch_batch_plan(spark: SparkSession, data_dir: str, recipe: Recipe = MIXED_
     )
 
 
+def export_training_epoch(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, epoch: int = 6, recipe: Recipe = FINETUNE
+) -> DataFrame:
+    """Write one epoch for an outside trainer: drawn, augmented and mixed photos with `features` and `soft_label`.
+
+    The folder `batches/epoch=<epoch>` is Parquet with a row per draw and a row group per batch, in slot order. Its
+    `tensor` holds little-endian 32-bit floats in the order of `shape`. Writing an epoch again leaves the others alone.
+    The fitted `features` are saved too. Returns the draws as read back, with `quadrant_means` in place of the tensor.
+    """
+    if not 1 <= epoch <= recipe.epochs:
+        raise ValueError(f"the recipe has epochs 1 to {recipe.epochs}, not {epoch}")
+    if not (recipe.augmentation and recipe.mixing) or recipe.balance is None:
+        raise ValueError("the recipe must draw, augment and mix photos")
+    folder, seed = output_folder(spark, "export_training_epoch", output_dir), recipe.seed
+    state, rows = fit_features(read_table(spark, data_dir, "split_rows"), recipe.encoding)
+    state.save(f"{folder}/features")
+    frames = complete_frames(read_table(spark, data_dir, "photo_frames"))
+    train = state.with_features(rows.where(IN_TRAIN)).select("example_id", "true_label", "features")
+    train = materialize(train.join(frames.select("example_id"), "example_id", "left_semi"))
+
+    draws = draw_epochs(train, 1, recipe.balance, recipe.draw_percent, seed, first_epoch=epoch)
+    paired = pair_within_batches(cut_batches(draws, recipe.batch_size), ["epoch", "batch_no"], seed)
+    planned = with_mix_amounts(schedule_mixing(paired, recipe.mixing, seed), recipe.mixing, seed)
+    drawn = with_augmentation_draws(planned, recipe.augmentation, seed)
+    framed = attach_frames(drawn.join(train.drop("true_label"), "example_id"), frames)
+    batches = render_batches(framed, train.count() // recipe.batch_size, recipe.augmentation, TENSOR_BYTES).selectExpr(
+        *("batch_no", "slot", "example_id", "true_label", "mix_mode", "partner_slot", "partner_id"),
+        *[column for column in drawn.columns if column not in planned.columns],
+        *[f"coalesce(box.{corner}, 0) AS {corner}" for corner in _CORNERS],
+        *("lam", "lam * true_label + (1 - lam) * coalesce(partner_label, 0) AS soft_label"),
+        *("features", "shape", "tensor"),
+    )
+    stored = _store_batches(batches, recipe.batch_size, f"{folder}/batches/epoch={epoch}")
+    measured = map_rows(stored, _measure, "quadrant_means ARRAY<DOUBLE>", ["tensor"])
+    return measured.selectExpr(f"{epoch} AS epoch", "*")
+
+
+def _store_batches(batches: DataFrame, batch_size: int, folder: str) -> DataFrame:
+    """Only the number of rows ends a row group, and nothing ends a file early."""
+    layout = {"parquet.block.row.count.limit": batch_size, "parquet.block.size": 2**30, "maxRecordsPerFile": 0}
+    pages = {"parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
+    batches.write.options(**layout, **pages).parquet(folder, mode="overwrite")
+    return batches.sparkSession.read.schema(batches.schema).parquet(folder)
+
+
+def _measure(draw: dict) -> Iterator[dict]:
+    QUADRANT_MEANS.apply(stored_tensor(draw), measures := {})
+    yield measures
+
+
 def _mixed_photos(
     spark: SparkSession, data_dir: str, plan: Callable[[DataFrame], DataFrame], mix: Step, with_tensor: bool
 ) -> DataFrame:
