@@ -1,10 +1,11 @@
-"""The command line: run any job by name, train from a recipe, evaluate a model, or import a folder of files."""
+"""The command line: run any job by name, train, evaluate or apply a model, or take in a folder of files."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,10 @@ from lesionlake.plans import (
     epochs,
     evaluation,
     features,
+    folders,
     intake,
     photos,
+    portable,
     runs,
     scoring,
     splits,
@@ -28,11 +31,12 @@ from lesionlake.plans import (
 )
 from lesionlake.session import build_session
 from lesionlake.sources.folders import read_folder
+from lesionlake.sources.tables import read_table
 from lesionlake.streaming import arrivals, monitoring
 
 _JOB_MODULES = (
-    *(intake, splits, datasets, features, epochs, photos, tensors),
-    *(training, scoring, evaluation, runs, thresholds, training_logs),
+    *(intake, folders, splits, datasets, features, epochs, photos, tensors),
+    *(training, portable, scoring, evaluation, runs, thresholds, training_logs),
     *(arrivals, monitoring),
 )
 
@@ -52,7 +56,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = jobs()[arguments.job]
     offered = {"output_dir": arguments.output, "interval": arguments.interval, "with_tensor": arguments.with_tensor}
+    given = {"epoch": arguments.epoch, "photo_dir": arguments.photos, "network": arguments.network}
     options = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
+    options |= {name: value for name, value in given.items() if value is not None}
+    if unknown := options.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"lesionlake: {arguments.job} takes no {' or '.join(sorted(unknown))}")
     _deliver(job(spark, arguments.data, **options), arguments.output)
 
 
@@ -74,10 +82,27 @@ def _evaluate(spark: SparkSession, arguments: argparse.Namespace) -> None:
         threshold=arguments.threshold,
         saved_threshold=arguments.saved_threshold,
         from_photos=arguments.from_photos,
+        network=arguments.network,
     )
     points.orderBy("checkpoint_id", "pass_name").show()
 
 
+def _evaluate_network(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    inputs = (arguments.data, arguments.splits, arguments.photos, arguments.network)
+    predictions = evaluation.evaluate_network(spark, *inputs, arguments.output, threshold=arguments.threshold)
+    points = predictions.select("checkpoint_id", "pass_name", "threshold", "auc").distinct()
+    points.orderBy("checkpoint_id", "pass_name").show()
+
+
+def _apply(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    _deliver(portable.apply_portable_model(spark, arguments.data, arguments.model), arguments.output)
+
+
+def _load_splits(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    photo_files = read_table(spark, arguments.data, "photo_files")
+    folders.load_split_folder(spark, arguments.folder, photo_files, arguments.output).groupBy("split").count().show()
+
+
 def _blend(spark: SparkSession, arguments: argparse.Namespace) -> None:
     experiments = {folder: float(weight) for folder, weight in arguments.member}
     points = evaluation.evaluate_ensemble(
@@ -120,11 +145,19 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(action=action)
         return subparser
 
+    def add_network(subparser: argparse.ArgumentParser, required: bool = False) -> None:
+        summary = "the function that loads your own image network; executors must be able to import it"
+        loader = {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"}
+        subparser.add_argument("--network", required=required, help=summary, **loader)
+
     run = command("run", _run, "run a job")
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("--output", help="folder for the job's files and its result; without it, the result is shown")
     run.add_argument("--interval", help="keep a stream running, looking for new files this often, e.g. '1 minute'")
     run.add_argument("--with-tensor", action="store_true", help="include the values of tensors in the result")
+    run.add_argument("--epoch", type=int, help="the epoch to export")
+    run.add_argument("--photos", help="the photo folder to scan")
+    add_network(run)
 
     train = command("train", _train, "train and test a classifier")
     train.add_argument("recipe", choices=RECIPES)
@@ -141,6 +174,22 @@ def _parser() -> argparse.ArgumentParser:
     cut.add_argument("--saved-threshold", action="store_true", help="the threshold that the experiment saved")
     cut.add_argument("--threshold", type=_probability, help="a fixed threshold instead of a tuned one")
     evaluate.add_argument("--from-photos", action="store_true", help="score photo files, not stored feature maps")
+    add_network(evaluate)
+
+    own = command("evaluate-network", _evaluate_network, "evaluate saved heads on your network, CSV files and photos")
+    own.add_argument("--splits", required=True, help="folder of train_split.csv and test_split.csv")
+    own.add_argument("--photos", required=True, help="the photo folder")
+    own.add_argument("--output", required=True, help="folder for predictions, curves and report")
+    own.add_argument("--threshold", type=_probability, help="a fixed threshold instead of a tuned one")
+    add_network(own, required=True)
+
+    apply = command("apply", _apply, "score examples, which need no labels, with a portable model")
+    apply.add_argument("model", help="the folder 'model' of train_portable_model or fit_wide_head")
+    apply.add_argument("--output", help="folder for the result; without it, the result is shown")
+
+    loader = command("load-splits", _load_splits, "make the table split_rows from CSV files where they lie")
+    loader.add_argument("folder", help="folder of the files <split>_split.csv")
+    loader.add_argument("--output", required=True, help="folder for the table and the reports")
 
     blend = command("blend", _blend, "evaluate a weighted blend of trained models on the test split")
     blend.add_argument("--member", nargs=2, action="append", required=True, metavar=("EXPERIMENT", "WEIGHT"))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from lesionlake.models.layers import Backward, Dense, Dropout, Layer, Norm, Pass, Weights, chain, relu, silu
+from lesionlake.operators.images.networks import ImageNetwork
 
 BACKBONE_KIND, BACKBONE_LAYER = "backbone", "patch"
 
@@ -132,9 +133,10 @@ class Model:
         for_edges = matrix.reshape(len(matrix), 3, -1).mean(axis=1)
         return Model(self.kind, {**self.weights, BACKBONE_LAYER: (np.hstack([matrix, for_edges]), biases)})
 
-    def network(self) -> Callable[[np.ndarray], np.ndarray]:
-        """The loader of the backbone, as `Embed` takes it."""
-        return self.feature_maps
+    @property
+    def network(self) -> ImageNetwork:
+        """The backbone, in the form in which users supply networks of their own."""
+        return ImageNetwork(lambda: self.feature_maps, self.takes_edges)
 
     def feature_maps(self, tensors: np.ndarray) -> np.ndarray:
         """Run the backbone on a batch: one dense layer with ReLU over each square patch, giving channels by patches."""

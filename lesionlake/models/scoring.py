@@ -19,6 +19,7 @@ from lesionlake.functions.numbers import NEUTRAL_SCORE, sigmoid
 from lesionlake.models.checkpoints import broadcast_model
 from lesionlake.models.fusion import ARCHITECTURES, Model
 from lesionlake.models.layers import Gathered, Pass
+from lesionlake.operators.images.networks import ImageNetwork
 from lesionlake.operators.images.recipes import expand_views, paired_embeddings
 from lesionlake.operators.images.tensors import Embed
 from lesionlake.operators.pooling import view_embeddings
@@ -43,7 +44,7 @@ def decode_photos(examples: DataFrame, photos: DataFrame) -> DataFrame:
 
 
 def photo_views(
-    examples: DataFrame, photos: DataFrame, backbone: Model, n_views: int, with_crop: bool = False
+    examples: DataFrame, photos: DataFrame, network: ImageNetwork, n_views: int, with_crop: bool = False
 ) -> DataFrame:
     """The views of examples whose `image_path` is a photo file, with `readable`. Unreadable photos give empty views.
 
@@ -52,10 +53,10 @@ def photo_views(
     """
     frames = decode_photos(examples, photos)
     if with_crop:
-        paired = paired_embeddings(frames, backbone.network, edge_channel=backbone.takes_edges)
+        paired = paired_embeddings(frames, network, edge_channel=network.takes_edges)
         embedded = paired.selectExpr("image_path", "readable", f"inline(slice(views, 1, {n_views}))")
     else:
-        views = expand_views(frames, [Embed(backbone.network)], n_views, "image_path")
+        views = expand_views(frames, [Embed(network)], n_views, "image_path")
         embedded = views.selectExpr("image_path", "readable", "view_no", "embedding AS whole")
     return examples.join(embedded.hint("merge"), "image_path")
 
@@ -85,12 +86,15 @@ def gather_metadata(metadata: pa.StructArray) -> Gathered:
 
 def _margin(spark: SparkSession, model: Model) -> Column:
     shared, architecture = broadcast_model(spark, model, np.float64), model.architecture
+    n_image = model.n_channels * (1 + architecture.with_crop)
 
     @F.arrow_udf("double")
     def classifier_margin(image: pa.Array, metadata: pa.Array) -> pa.Array:
         run = Pass(shared.value.weights)
         usable = image.is_valid()
         image, metadata, margins = image.filter(usable), metadata.filter(usable), [np.empty(0)]
+        if len(image) and len(image[0]) != n_image:
+            raise ValueError(f"the model takes embeddings of {n_image} values, not {len(image[0])}")
         for start in range(0, len(image), _CHUNK_ROWS):
             inputs = gather_metadata(metadata.slice(start, _CHUNK_ROWS))
             margins.append(architecture.margins(as_matrix(image.slice(start, _CHUNK_ROWS)), inputs, run)[0])

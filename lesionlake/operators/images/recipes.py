@@ -5,7 +5,7 @@ The augmentation chains end in a tensor. Append `records.TENSOR` to get it as a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +16,9 @@ from lesionlake.operators.images.frames import Aside, Step, run_branches, run_st
 from lesionlake.operators.images.geometry import MODEL_SIZE, Flip, RandomRotate, RandomShear, RandomWindow, Resize
 from lesionlake.operators.images.hair import RemoveHair
 from lesionlake.operators.images.lesion import CROP_PRESETS, FindRegions
+from lesionlake.operators.images.networks import ImageNetwork, Loader
 from lesionlake.operators.images.records import FRAME, PIXELS, TENSOR
-from lesionlake.operators.images.tensors import Embed, Network, Normalize, RandomErase
+from lesionlake.operators.images.tensors import Embed, Normalize, RandomErase
 
 N_VIEWS = 8
 
@@ -56,7 +57,7 @@ HEAVY = (
 )
 
 # What the clean view reports in place of each draw.
-_NO_CHANGE = {
+NO_CHANGE = {
     "hflip": "false",
     "vflip": "false",
     "angle": "0",
@@ -74,7 +75,7 @@ def expand_views(
     finish = (Normalize(), *records)
     views = {view_no: (*VIEW_CHANGES, *finish) if view_no else finish for view_no in range(n_views)}
     expanded = run_branches(frames, [Resize()], "view_no", views, Dice(key))
-    neutral = {draw: F.expr(f"if(view_no = 0, {value}, {draw})") for draw, value in _NO_CHANGE.items()}
+    neutral = {draw: F.expr(f"if(view_no = 0, {value}, {draw})") for draw, value in NO_CHANGE.items()}
     return expanded.withColumns(neutral) if n_views > 1 else expanded
 
 
@@ -88,7 +89,7 @@ def lesion_views(frames: DataFrame, records: Sequence[Step] = TENSOR, *, trainin
     return run_steps(frames, [*prepare, PIXELS, Normalize(edge_channel=True), *records])
 
 
-def branch_embeddings(frames: DataFrame, load: Callable[[], Network], *, edge_channel: bool = False) -> DataFrame:
+def branch_embeddings(frames: DataFrame, load: Loader, *, edge_channel: bool = False) -> DataFrame:
     """The `embedding` of both branches of `dual_views`, each clean (`view_no` 0) and mirrored (1)."""
     crop, tensor, embed = CROP_PRESETS["wide"], (Resize(), Normalize(edge_channel)), Embed(load)
     views = {
@@ -102,15 +103,16 @@ def branch_embeddings(frames: DataFrame, load: Callable[[], Network], *, edge_ch
 
 
 def paired_embeddings(
-    frames: DataFrame, load: Callable[[], Network], records: Sequence[Step] = (), *, edge_channel: bool = False
+    frames: DataFrame, load: Loader, records: Sequence[Step] = (), *, edge_channel: bool = False
 ) -> DataFrame:
     """The embeddings of `branch_embeddings` in one row per frame, so that pairing the branches needs no shuffle.
 
     `views` lists `view_no`, `whole` and `crop`. The row also has the crop's box and `records` of the cleaned photo.
     """
+    network = ImageNetwork.of(load)
 
     def embed(branch: str) -> list[Step]:
-        clean, mirrored = (Embed(load, column=f"{branch}_{view_no}") for view_no in (0, 1))
+        clean, mirrored = (Embed(network, column=f"{branch}_{view_no}") for view_no in (0, 1))
         return [Resize(), Normalize(edge_channel), clean, Flip("hflip"), mirrored]
 
     steps = [*CLEAN_UP, *records, Aside(*embed("whole")), FindRegions(), CROP_PRESETS["wide"], *embed("crop")]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,13 +12,12 @@ from pyspark.sql import functions as F
 
 from lesionlake.operators.images.edges import FindEdges
 from lesionlake.operators.images.frames import Step
+from lesionlake.operators.images.networks import ImageNetwork, Loader, Network, pooled
 
 # Mean and standard deviation of R, G and B in ImageNet, the scale that pretrained networks expect.
 CHANNEL_MEAN = (0.485, 0.456, 0.406)
 CHANNEL_DEVIATION = (0.229, 0.224, 0.225)
 
-Network = Callable[[np.ndarray], np.ndarray]
-
 
 @dataclass(frozen=True)
 class Normalize(Step):
@@ -83,13 +81,13 @@ class RandomErase(Step):
 class Embed(Step):
     """Run an image network and record the mean of each channel of its output in `column`.
 
-    `load` is called once per task, on the executor, so it may open a runtime that cannot be pickled. It returns
-    a function from a batch of up to `batch_size` tensors to their feature maps, with the channels on the second axis.
+    `load` is as for `ImageNetwork`, and is called once per Python worker. The network gets up to `batch_size` tensors
+    at a time, in the task that made them.
     """
 
-    def __init__(self, load: Callable[[], Network], batch_size: int = 8, column: str = "embedding"):
+    def __init__(self, load: Loader, batch_size: int = 8, column: str = "embedding"):
         self.columns = {column: "ARRAY<FLOAT>"}
-        self._load, self._batch_size, self._column = load, batch_size, column
+        self._load, self._batch_size, self._column = ImageNetwork.of(load), batch_size, column
         self._waiting: list[tuple[np.ndarray, dict]] = []
 
     @cached_property
@@ -105,5 +103,5 @@ class Embed(Step):
     def finish(self):
         if self._waiting:
             (tensors, rows), self._waiting = zip(*self._waiting), []
-            for row, feature_map in zip(rows, self._network(np.stack(tensors)), strict=True):
-                row[self._column] = feature_map.reshape(len(feature_map), -1).mean(axis=1).astype(np.float32)
+            for row, embedding in zip(rows, pooled(self._network(np.stack(tensors))), strict=True):
+                row[self._column] = embedding

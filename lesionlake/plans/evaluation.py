@@ -9,6 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lesionlake.columns import IN_TEST, IN_TRAIN
 from lesionlake.execution import collect_summary, concurrently, local_table
 from lesionlake.functions.numbers import NEUTRAL_SCORE
 from lesionlake.models.checkpoints import CheckpointError, restore_model, save_model
@@ -17,7 +18,9 @@ from lesionlake.models.recipes import RECIPES
 from lesionlake.operators.averaging import BLEND_MEMBER_NO, by_pass
 from lesionlake.operators.comparison import with_best_member
 from lesionlake.operators.curves import precision_recall_points, roc_points, tally_scores
+from lesionlake.operators.images.networks import Loader
 from lesionlake.operators.images.recipes import N_VIEWS
+from lesionlake.operators.matching import SURE_RULES
 from lesionlake.operators.metrics import CELLS, RATES, histogram, with_predictions, with_rates
 from lesionlake.operators.thresholds import (
     COARSE_GRID,
@@ -32,10 +35,12 @@ from lesionlake.operators.thresholds import (
     sweep_tally,
     sweep_with_auc,
 )
+from lesionlake.plans.folders import load_split_folder
 from lesionlake.plans.shared import Classifiers
 from lesionlake.plans.training import train_on_feature_maps
 from lesionlake.sinks.csv_files import write_csv_by, write_sorted_csv
 from lesionlake.sinks.reports import write_report
+from lesionlake.sources.folders import list_folder
 from lesionlake.workspace import materialize, output_folder
 
 EVALUATED_KINDS = ("affine", "dual", "bounded")
@@ -54,6 +59,7 @@ def evaluate_checkpoint(
     threshold: float | None = None,
     saved_threshold: bool = False,
     from_photos: bool = False,
+    network: Loader | None = None,
 ) -> DataFrame:
     """The operating point of saved models on the test split, for the clean pass and the mean over views.
 
@@ -67,6 +73,7 @@ def evaluate_checkpoint(
         threshold: a fixed threshold, in place of the best one under the precision floor.
         saved_threshold: use the threshold that the experiment saved with its model, which has seen no test label.
         from_photos: embed the photo files instead of reading stored feature maps.
+        network: the loader of your own image network, with which to embed the photo files.
     """
     folder = output_folder(spark, "evaluate_checkpoint", output_dir)
     if experiment_dir:
@@ -78,17 +85,53 @@ def evaluate_checkpoint(
         if classifiers.saved_threshold is None:
             raise CheckpointError("only the model of an experiment has a saved threshold")
         threshold = classifiers.saved_threshold
-    if from_photos:
-        scores = classifiers.score_test_photos(n_views or N_VIEWS, folder)
+    if from_photos or network:
+        scores = classifiers.score_test_photos(n_views or N_VIEWS, folder, network)
     else:
         scores = classifiers.score_test_maps(n_views)
+    _, points = _evaluate_passes(scores, n_views, threshold, folder)
+    return points.select(*_PASS, "threshold", *CELLS, *RATES, "auc")
+
+
+def evaluate_network(
+    spark: SparkSession,
+    data_dir: str,
+    csv_dir: str,
+    photo_dir: str,
+    network: Loader,
+    output_dir: str | None = None,
+    *,
+    kinds: Sequence[str] = ("bounded",),
+    n_views: int = N_VIEWS,
+    threshold: float | None = None,
+) -> DataFrame:
+    """Evaluate the saved heads of `data_dir` on your own image network, from split CSVs and photos where they lie.
 
-    scored = by_pass(scores).select(*_PASS, "example_id", "image_path", "true_label", "score")
+    The metadata features are fitted on the train file, and only the photos of the test file are opened. Returns each
+    test row's prediction per checkpoint and pass. Writes the files of `evaluate_checkpoint`, and those of
+    `load_split_folder` under `examples`.
+    """
+    folder, photos = output_folder(spark, "evaluate_network", output_dir), list_folder(spark, photo_dir)
+    examples = load_split_folder(spark, csv_dir, photos, f"{folder}/examples", SURE_RULES)
+    classifiers = Classifiers.from_table(spark, data_dir, kinds, examples=examples.where(f"{IN_TRAIN} OR {IN_TEST}"))
+    scores = classifiers.score_test_photos(n_views, folder, network, photos)
+    scores = scores.join(examples.where(IN_TEST).select("example_id", "row_no"), "example_id")
+    scored, points = _evaluate_passes(scores, n_views, threshold, folder, ["row_no", "readable"])
+    judged = scored.join(F.broadcast(points.select(*_PASS, "threshold", "auc")), _PASS)
+    row = ("row_no", "image_path", "true_label", "readable")
+    return with_predictions(judged, F.col("threshold")).select(*_PASS, *row, "score", "threshold", "pred_label", "auc")
+
+
+def _evaluate_passes(
+    scores: DataFrame, n_views: int | None, threshold: float | None, folder: str, details: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Each example's score, and the operating point, per checkpoint and pass, after writing their files."""
+    scored = by_pass(scores).select(*_PASS, "example_id", *details, "image_path", "true_label", "score")
     scored = materialize(scored.where("pass_name = 'single'") if n_views == 1 else scored)
     tally = materialize(tally_scores(scored, _PASS))
     points = materialize(operating_points(tally, _PASS, threshold))
     _write_evaluation(scored, tally, points, folder)
-    return points.select(*_PASS, "threshold", *CELLS, *RATES, "auc")
+    return scored, points
 
 
 def _write_evaluation(scored: DataFrame, tally: DataFrame, points: DataFrame, folder: str) -> None:

@@ -24,6 +24,7 @@ from lesionlake.models.scoring import combine_views, decode_photos, example_view
 from lesionlake.operators.averaging import example_scores
 from lesionlake.operators.features import ORDINAL, FeatureState, model_examples
 from lesionlake.operators.images.frames import complete_frames
+from lesionlake.operators.images.networks import ImageNetwork, Loader
 from lesionlake.operators.images.recipes import paired_embeddings
 from lesionlake.operators.images.records import PIXELS
 from lesionlake.operators.imputation import fill_by_split, fit_scalings
@@ -66,17 +67,22 @@ class Classifiers:
 
     @classmethod
     def from_table(
-        cls, spark: SparkSession, data_dir: str, kinds: Sequence[str], checkpoint_ids: Sequence[int] = ()
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        kinds: Sequence[str],
+        checkpoint_ids: Sequence[int] = (),
+        examples: DataFrame | None = None,
     ) -> Classifiers:
-        """Models of `checkpoint_layers`. That table holds no feature state, so it is refitted on the train split."""
+        """Models of `checkpoint_layers`. That table holds no feature state, so it is refitted on the train split.
+
+        `examples` replace the table `split_rows`.
+        """
+        rows = read_table(spark, data_dir, "split_rows") if examples is None else examples
         layers = read_table(spark, data_dir, "checkpoint_layers")
         if checkpoint_ids:
             layers = select_checkpoints(layers, checkpoint_ids, kinds)
-        models, fitted = concurrently(
-            spark,
-            lambda: load_models(layers, kinds),
-            lambda: model_examples(read_table(spark, data_dir, "split_rows"), ORDINAL),
-        )
+        models, fitted = concurrently(spark, lambda: load_models(layers, kinds), lambda: model_examples(rows, ORDINAL))
         return cls(spark, data_dir, models, *fitted)
 
     @classmethod
@@ -110,19 +116,27 @@ class Classifiers:
             maps = maps.where(F.col("view_no") < n_views)
         return self._score_maps(self.examples.where(IN_TEST), maps, _EXAMPLE)
 
-    def score_test_photos(self, n_views: int, folder: str) -> DataFrame:
+    def score_test_photos(
+        self, n_views: int, folder: str, network: Loader | None = None, photos: DataFrame | None = None
+    ) -> DataFrame:
         """Score the test examples whose photo file can be found, and write how many to `resolution_counts`.
 
-        A match by stem alone is not accepted, since it may be another photo. The image network is the model's own
-        if it was trained on photos, else the lowest-numbered backbone.
+        A match by stem alone is not accepted, since it may be another photo. Unless a `network` is given, it is the
+        model's own if that was trained on photos, else the lowest-numbered backbone. `photos`, a file table or a
+        listing, replaces that of `data_dir`.
         """
-        own = self._own_backbones()
-        backbone = own[0] if own else first_backbone(self._table("checkpoint_layers"))
-        found = self._with_photos(self.examples.where(IN_TEST), folder)
-        models, scored = self.checked(backbone.n_channels), []
+        own, photos = self._own_backbones(), self._table("photo_files") if photos is None else photos
+        if network and own:
+            raise CheckpointError("a model that was trained on photos takes only its own backbone")
+        if network:
+            network, models = ImageNetwork.of(network), self.checked(self._channels_of_heads())
+        else:
+            backbone = own[0] if own else first_backbone(self._table("checkpoint_layers"))
+            network, models = backbone.network, self.checked(backbone.n_channels)
+        found, scored = _with_photos(self.examples.where(IN_TEST), photos, folder), []
         for with_crop in {model.architecture.with_crop for model in models.values()} or {False}:
             alike = {number: model for number, model in models.items() if model.architecture.with_crop == with_crop}
-            views = photo_views(found, self._table("photo_files"), backbone, n_views, with_crop)
+            views = photo_views(found, photos, network, n_views, with_crop)
             scored.append(score_views(views, alike))
         return combine_views(reduce(DataFrame.unionByName, scored), [*_EXAMPLE, "readable"])
 
@@ -136,20 +150,16 @@ class Classifiers:
             raise CheckpointError("only two-branch models are scored from cleaned photos")
         own = self._own_backbones()
         backbone = own[0] if own else first_backbone(self._table("checkpoint_layers")).with_edge_channel()
-        models, found = self.checked(backbone.n_channels), self._with_photos(self.examples, folder)
-        frames = decode_photos(found, self._table("photo_files"))
+        models, photos = self.checked(backbone.n_channels), self._table("photo_files")
+        found = _with_photos(self.examples, photos, folder)
+        frames = decode_photos(found, photos)
         cleaned = paired_embeddings(frames, backbone.network, [PIXELS], edge_channel=backbone.takes_edges)
         cleaned = store(cleaned, f"{folder}/cleaned_photos")
         views = found.join(cleaned.selectExpr("image_path", "inline(views)").hint("merge"), "image_path")
         return combine_views(score_views(views, models), _EXAMPLE), cleaned
 
-    def _with_photos(self, examples: DataFrame, folder: str) -> DataFrame:
-        """The examples whose photo is sure to be found, with its current path; `resolution_counts` tells how many."""
-        examples = examples.select(*_EXAMPLE, "metadata")
-        repaired = materialize(repair_paths(examples, self._table("photo_files"), rules=SURE_RULES))
-        write_csv(resolution_counts(repaired), f"{folder}/resolution_counts")
-        found = repaired.where("photo_path IS NOT NULL").withColumn("image_path", F.col("photo_path"))
-        return found.select(*examples.columns)
+    def _channels_of_heads(self) -> int | None:
+        return max((model.n_channels for model in self.models.values()), default=None)
 
     def _score_maps(self, examples: DataFrame, maps: DataFrame, kept: Sequence[str]) -> DataFrame:
         if self._own_backbones():
@@ -163,3 +173,12 @@ class Classifiers:
 
     def _table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
+
+
+def _with_photos(examples: DataFrame, photos: DataFrame, folder: str) -> DataFrame:
+    """The examples whose photo is sure to be found, with its current path; `resolution_counts` tells how many."""
+    examples = examples.select(*_EXAMPLE, "metadata")
+    repaired = materialize(repair_paths(examples, photos, rules=SURE_RULES))
+    write_csv(resolution_counts(repaired), f"{folder}/resolution_counts")
+    found = repaired.where("photo_path IS NOT NULL").withColumn("image_path", F.col("photo_path"))
+    return found.select(*examples.columns)

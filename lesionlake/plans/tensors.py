@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lesionlake.operators.images import recipes, records
 from lesionlake.operators.images.frames import Step, run_steps
+from lesionlake.operators.images.table_function import register_view_function, view_draws
 from lesionlake.operators.images.tensors import Normalize, RandomErase
 from lesionlake.plans.shared import read_frames
 
@@ -19,6 +20,11 @@ _VIEW_DRAWS = ("hflip", "vflip", "angle", "brightness", "contrast", "saturation"
 _LIGHT_DRAWS = ("hflip", "angle", "brightness", "contrast", "step_order", "gamma")
 _CROP = ("fallback", "x", "y", "crop_width", "crop_height")
 
+_LATERAL_VIEWS = """
+    SELECT example_id, view_no, shape, hflip, vflip, angle, brightness, contrast, saturation, step_order, quadrant_means
+    FROM {frames}, LATERAL measured_views(height, width, pixels, draws)
+"""
+
 
 def _recorded(with_tensor: bool, *measures: Step) -> list[Step]:
     return [*(records.TENSOR if with_tensor else [records.SHAPE]), *measures]
@@ -82,6 +88,12 @@ def tta_views(spark: SparkSession, data_dir: str, *, with_tensor: bool = False)
     return _result(views, "view_no", "shape", *_VIEW_DRAWS, "quadrant_means")
 
 
+def tta_views_lateral(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result of `tta_views` from a SQL query, in which a table function expands each photo."""
+    register_view_function(spark, "measured_views", [records.SHAPE, records.QUADRANT_MEANS])
+    return spark.sql(_LATERAL_VIEWS, frames=read_frames(spark, data_dir).withColumn("draws", view_draws()))
+
+
 def lesion_crop_tensors(spark: SparkSession, data_dir: str, *, with_tensor: bool = False) -> DataFrame:
     """Lesion-centred inputs: every photo cropped, equalised and resized, with an edge channel."""
     crops = recipes.lesion_views(read_frames(spark, data_dir), _recorded(with_tensor, records.EDGE_SHARE))
