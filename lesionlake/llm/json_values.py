@@ -32,6 +32,10 @@ _KEYWORDS = {
 }
 
 
+class TooDeep(ValueError):
+    """A value is nested more than `MAX_DEPTH` levels deep, and may well be valid JSON."""
+
+
 def parse(text: str) -> Any:
     """The value of a JSON text, in which 1.0 and 1 are the same number.
 
@@ -41,7 +45,7 @@ def parse(text: str) -> Any:
         value = json.loads(text, parse_float=_number, parse_constant=_number)
         if _depth(value) <= MAX_DEPTH and canonical(value).encode():
             return value
-    raise ValueError("nested too deeply")
+    raise TooDeep(f"nested more than {MAX_DEPTH} levels deep")
 
 
 def canonical(value: Any) -> str:

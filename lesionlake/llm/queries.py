@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +21,16 @@ from lesionlake.llm.quality_rules import apply_quality_rules, fit_references
 from lesionlake.llm.secret_scan import CERTAIN, scan_secrets
 from lesionlake.llm.spans import Detector, describe, of_kinds
 from lesionlake.llm.token_files import write_token_files
+from lesionlake.llm.tool_calls import format_chats
 from lesionlake.llm.toxicity import fit_severity_from_flags, score_toxicity
 from lesionlake.workspace import output_folder
 
 N_FOLDS = 5
 MIN_QUALITY_SCORE = 0.3
 
+# Some four million tokens. A log with more under one id comes in numbered parts, so that no task has to hold it.
+CHAT_PART_BYTES = 16 * 2**20
+
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn severity from the toxic flags of `labels`, and give every document its expected severity."""
@@ -91,6 +95,11 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+def chat_records(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
+    """Write every conversation as canonical JSON, with its calls linked, ordered and checked against `tools`."""
+    return format_chats(turns, tools, CHAT_PART_BYTES)
+
+
 def infilling_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rearrange half of the documents for infilling, with digests of each output and of the text rebuilt from it."""
     return fill_in_middle(_documents(spark, data_dir)).select(

@@ -5,7 +5,7 @@ The log has a row per turn: `conv_id`, `turn`, `role`, `text`. An assistant's te
     <tool_call>{"id": "b", "name": "fetch", "arguments": {...}, "depends_on": ["a"]}</tool_call>
 
 and the text of a turn with the role `tool` is `{"id": "b", "content": ...}`, however many turns later it arrives.
-Calls, results and dependencies meet in a hash join on conversation and id, so no conversation is ever held whole.
+Calls, results and dependencies meet in a hash join on conversation and id, so linking holds no conversation whole.
 """
 
 from __future__ import annotations
@@ -25,13 +25,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from lesionlake.execution import OUTPUT_BATCH_BYTES
 from lesionlake.llm.corpus import whole_text
-from lesionlake.llm.json_values import canonical, check_supported, parse, violations
+from lesionlake.llm.json_values import TooDeep, canonical, check_supported, parse, violations
 from lesionlake.llm.words import prepare_tasks
 from lesionlake.operators.joins import lookup
+from lesionlake.workspace import materialize
 
 ROLES = ("system", "user", "assistant", "tool")
 
 _CALL = r"(?s)<tool_call>(.*?)(?:</tool_call>|\z)"
+_RANGE_BYTES = 96
 _RECORD = pa.schema(
     [
         ("conv_id", pa.int64()),
@@ -42,17 +44,22 @@ _RECORD = pa.schema(
         ("valid", pa.bool_()),
         ("problems", pa.list_(pa.string())),
         ("json", pa.string()),
+        ("part", pa.int64()),
     ]
 )
 
 
-def format_chats(turns: DataFrame, tools: Mapping[str, Mapping], record_turns: int = 512) -> DataFrame:
-    """One record per conversation, or per `record_turns` turn numbers of a longer one. `tools` are schemas by name.
+def format_chats(turns: DataFrame, tools: Mapping[str, Mapping], part_bytes: int | None = None) -> DataFrame:
+    """One record per conversation, however long. `tools` are schemas by name.
 
     `json` is canonical and holds the `messages`. The calls of a message are in topological order, otherwise as
     written, and their results follow it directly in that order. A record is `valid` if it has no `problems`, which
     name malformed, repeated, cyclic and unanswered calls, dependencies on unknown or later calls, unknown tools,
-    arguments that break their schema, and results that are early, repeated or asked for by no call.
+    arguments that break their schema, and results that are early, repeated or asked for by no call. JSON that is
+    too deep to be checked has a problem of its own, and is kept as text.
+
+    `part` is null, unless `part_bytes` is given and a conversation has more text than that. It then comes as several
+    records, which several tasks write; their messages in the order of `part` are exactly those of the whole.
 
     Nothing is dropped or cut but repeats of a row, which count once. Of calls or results with one id, the first is
     linked and the others stay where they are. A null text is empty. A null or unknown role is a problem, and so are
@@ -65,7 +72,7 @@ def format_chats(turns: DataFrame, tools: Mapping[str, Mapping], record_turns: i
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, n_bytes = [], 0
-        for record in _records((part for batch in batches for part in batch.to_pylist()), tools, record_turns):
+        for record in _records((part for batch in batches for part in batch.to_pylist()), tools):
             rows.append(record.row())
             n_bytes += len(rows[-1]["json"])
             if n_bytes >= OUTPUT_BATCH_BYTES:
@@ -73,8 +80,9 @@ def format_chats(turns: DataFrame, tools: Mapping[str, Mapping], record_turns: i
                 rows, n_bytes = [], 0
         yield pa.RecordBatch.from_pylist(rows, _RECORD)
 
-    section = F.expr(f"if(conv_id IS NULL OR turn IS NULL, xxhash64(turn, message), turn div {record_turns})")
-    parts = _linked_parts(turns).withColumn("section", section).repartition("conv_id", "section")
+    section = F.expr("if(conv_id IS NULL OR turn IS NULL, xxhash64(turn, message), part)")
+    parts = _with_part_numbers(_linked_parts(turns), turns, part_bytes)
+    parts = parts.withColumn("section", section).repartition("conv_id", "section")
     ordered = parts.sortWithinPartitions("conv_id", "section", "turn", "message", "kind", "slot", "id")
     return ordered.mapInArrow(write, from_arrow_schema(_RECORD))
 
@@ -145,18 +153,29 @@ def _linked_parts(turns: DataFrame) -> DataFrame:
     return _stack(texts, outcome)
 
 
+def _with_part_numbers(rows: DataFrame, turns: DataFrame, part_bytes: int | None) -> DataFrame:
+    """Add `part`, which cuts the turn numbers of each oversized conversation into enough equal ranges."""
+    if part_bytes is None:
+        return rows.withColumn("part", F.lit(None).cast("long"))
+    turn, n_parts = F.col("turn").cast("double"), F.ceil(F.sum(F.octet_length(whole_text())) / part_bytes)
+    ranges = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(
+        F.min(turn).alias("lowest"), F.max(turn).alias("highest"), n_parts.alias("n_parts")
+    )
+    oversized = materialize(ranges.where("n_parts > 1 AND conv_id IS NOT NULL"))
+    part = F.expr("floor((turn - lowest) / (highest - lowest + 1) * n_parts) AS part")
+    n_bytes = _RANGE_BYTES * oversized.count()
+    return lookup(rows, F.col("conv_id"), oversized, "conv_id", n_bytes).select(*rows.columns, part)
+
+
 def _stack(*tables: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
-def _records(parts: Iterator[dict], tools: Mapping[str, Mapping], record_turns: int) -> Iterator[_Record]:
+def _records(parts: Iterator[dict], tools: Mapping[str, Mapping]) -> Iterator[_Record]:
     distinct = (part for part, _ in groupby(parts))
-    for (conv_id, _), section in groupby(distinct, itemgetter("conv_id", "section")):
-        record = _Record(conv_id, tools)
+    for (conv_id, number, _), section in groupby(distinct, itemgetter("conv_id", "part", "section")):
+        record = _Record(conv_id, number, tools)
         for (turn, _), message in groupby(section, itemgetter("turn", "message")):
-            if len(record.turns) == record_turns:
-                yield record
-                record = _Record(conv_id, tools)
             record.add(turn, list(message))
         yield record
 
@@ -164,6 +183,7 @@ def _records(parts: Iterator[dict], tools: Mapping[str, Mapping], record_turns:
 @dataclass
 class _Record:
     conv_id: int | None
+    part: int | None
     tools: Mapping[str, Mapping]
     turns: list[int | None] = field(default_factory=list)
     messages: list[dict] = field(default_factory=list)
@@ -174,7 +194,8 @@ class _Record:
     def row(self) -> dict:
         counts = (len(self.messages), self.n_calls, self.n_linked)
         text = canonical({"conv_id": self.conv_id, "messages": self.messages})
-        return dict(zip(_RECORD.names, (self.conv_id, self.turns[0], *counts, not self.problems, self.problems, text)))
+        values = (self.conv_id, self.turns[0], *counts, not self.problems, self.problems, text, self.part)
+        return dict(zip(_RECORD.names, values))
 
     def add(self, turn: int | None, parts: list[dict]) -> None:
         """Add a message, whose last part is its text or, for a result that no call takes, that result."""
@@ -227,9 +248,12 @@ class _Record:
             body = parse(call["text"])
             schema, arguments = self.tools.get(body["name"]), body.get("arguments", {})
             arguments = parse(arguments) if isinstance(arguments, str) else arguments
-        except (ValueError, TypeError, KeyError):
-            self._report("malformed_call", call["id"])
+        except (ValueError, TypeError, KeyError) as fault:
+            self._report("too_deep" if isinstance(fault, TooDeep) else "malformed_call", call["id"])
             return {"id": call["id"], "raw": call["text"]}
+        needed = [] if body.get("depends_on") is None else body["depends_on"]
+        if not (isinstance(needed, list) and all(type(one) in (str, int) for one in needed)):
+            self._report("malformed_call", call["id"], "depends_on is no list of ids")
         if schema is None:
             self._report("unknown_tool", call["id"])
         for violation in violations(arguments, schema or True):
@@ -238,11 +262,12 @@ class _Record:
 
     def _add_result(self, call_id: str | None, text: str) -> None:
         try:
-            content = parse(text)["content"]
-        except (ValueError, TypeError, KeyError):
-            content = text
-            self._report("malformed_result", call_id)
-        self.messages.append({"role": "tool", "tool_call_id": call_id, "content": content})
+            body = parse(text)
+            fields = {"content": body["content"]} | {name: value for name, value in body.items() if name != "id"}
+        except (ValueError, TypeError, KeyError) as fault:
+            fields = {"content": text}
+            self._report("too_deep" if isinstance(fault, TooDeep) else "malformed_result", call_id)
+        self.messages.append(fields | {"role": "tool", "tool_call_id": call_id})
 
     def _report(self, problem: str, *details: str | None) -> None:
         self.problems.append(": ".join([f"{problem} in turn {self.turns[-1]}", *filter(None, details)]))
