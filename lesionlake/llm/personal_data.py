@@ -5,13 +5,15 @@ beside them still tells whose they were. So the corpus is asked how much each te
 
     disclosure = PMI(entity; term) / IC(entity) = log(p(entity | term) / p(entity)) / -log p(entity)
 
-This is the share of the entity's information that the term gives away. Probabilities are shares of whole documents.
-A pair is judged if the term stands near the entity anywhere in the corpus. A term that discloses too much is
-generalised to its first letters, or removed if even those disclose too much, throughout every document that holds the
-entity, at any distance.
+This is the share of the entity's information that the term gives away. Probabilities are shares of whole documents, and
+p(entity | term) is smoothed towards p(entity). Every term of a document is judged against every entity in it, at any
+distance. A term that discloses too much is generalised to its first letters, or removed if even those disclose too
+much, throughout every document that holds the entity.
 
-One text is evidence enough. For an entity that occurs once, the formula comes to IC(term) / IC(entity), so a term
-beside it goes if it is nearly as rare in the corpus as the entity itself.
+Any rare word of a text discloses an address that only this text has, so co-occurrence needs one more piece of evidence.
+Either the term is written like a name in some text with the entity: with a digit, within an identifier, or with a
+capital that does not merely open some other sentence. Or it recurs with the entity in other wordings, that is between
+other neighbours, which copies and near copies of one text do not provide.
 
 A document without a protected entity never changes. A null text has no spans and stays null. Every row gives one row,
 whatever its id and other columns, and repeated rows count as often as they occur. Texts are searched whole, however
@@ -26,13 +28,28 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lesionlake.llm.corpus import doc_id, document_key, join_findings, unused_name, whole_text
-from lesionlake.llm.spans import TERM, Detector, find_all, fixed_width, let, piece, replace_spans, running, terms_of
+from lesionlake.llm.corpus import document_key, join_findings, unused_name, whole_text
+from lesionlake.llm.spans import TERM, Detector, find_all, let, replace_spans, running, span, terms_of
 from lesionlake.operators.joins import lookup
 from lesionlake.workspace import materialize
 
 REMOVED = "[REDACTED]"
 
+# What a span takes in a broadcast table.
+_SPAN_BYTES = 96
+
+# While terms are gathered, this stands for each entity.
+_ENTITY = "\N{OBJECT REPLACEMENT CHARACTER}"
+# Initials and abbreviated titles, whose full stop ends no sentence.
+_TITLE = r"\p{Lu}|Dr|Prof|Mr|Mrs|Ms|Mme|Mlle|Sr|Sra|Hr|Fr"
+_GAP = rf"[^\p{{L}}\p{{M}}\p{{N}}.:!?\n{_ENTITY}]*+"
+# The first word of an ordinary sentence, one that goes on in lower case and holds no entity.
+_PLAIN_OPENING = (
+    rf"(?:\A|[!?\n]|\.(?<!\b(?:{_TITLE})\.)){_GAP}[\p{{L}}\p{{M}}]++"
+    rf"(?={_GAP}[.!?\p{{Ll}}])(?![^.!?\n{_ENTITY}]*+{_ENTITY})"
+)
+_NAME_LIKE = rf"{_PLAIN_OPENING}|(?=[\p{{Lu}}\p{{Lt}}]|[\p{{L}}\p{{M}}]*+\p{{N}})({TERM})|{TERM}"
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -71,8 +88,10 @@ class Policy:
 
     detectors: Sequence[Detector] = IDENTIFIERS
     max_disclosure: float = 0.9
-    context_chars: int = 60  # A pair is judged if, in any document, the term is this near to the entity.
     stem_chars: int = 3  # What a generalised term keeps.
+    # How many documents' worth of doubt is added to the evidence on a name, and on an ordinary word.
+    name_smoothing: float = 0.25
+    word_smoothing: float = 1.0
 
 
 def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -80,30 +99,48 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     The `value` of a span is what replaces it, so the result holds no personal data itself.
     """
-    marked, remedies = _with_remedies(docs.select(doc_id(), whole_text()), policy)
-    return marked.select("doc_id", _spans(F.col(remedies), policy).alias("spans"))
+    found = lookup(docs.select(document_key()), F.col("key"), _findings(docs, policy), "key")
+    return found.select("key.doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """`docs` with entities replaced by their kind, such as `[EMAIL]`, and revealing terms generalised or removed."""
-    marked, remedies = _with_remedies(docs, policy)
-    rewritten = replace_spans(F.col("text").cast("string"), _spans(F.col(remedies), policy))
-    return marked.withColumn("text", rewritten).drop(remedies)
-
-
-def _spans(remedies: Column, policy: Policy) -> Column:
-    def masked(one: Column) -> Column:
-        return one.withField("value", F.concat(F.lit("["), F.upper(one["kind"]), F.lit("]")))
-
-    def remedied(one: Column) -> Column:
-        return one.withField("value", F.try_element_at(remedies, F.lower(one["value"])))
-
-    def with_terms(entities: Column) -> Column:
-        terms = F.transform(Detector("term", TERM).find(whole_text()), remedied)
-        revealing = _outside(F.filter(terms, lambda one: one["value"].isNotNull()), entities)
-        return F.concat(entities, F.coalesce(F.when(remedies.isNotNull(), revealing), F.array()))
-
-    return let(F.transform(find_all(whole_text(), policy.detectors), masked), with_terms)
+    name = unused_name(docs, "spans")
+    findings = _findings(docs, policy).withColumnRenamed("spans", name)
+    marked = join_findings(docs, findings, "left", _SPAN_BYTES * F.size(name))
+    return marked.withColumn("text", replace_spans(F.col("text").cast("string"), F.col(name))).drop(name)
+
+
+def _findings(docs: DataFrame, policy: Policy) -> DataFrame:
+    """The `key` and `spans` of the documents that hold an entity. All further work is on their distinct texts."""
+    # Unlike a filter, exploding a list that is null when nothing was found searches each text only once.
+    found = let(find_all(whole_text(), policy.detectors), lambda spans: F.when(F.size(spans) > 0, F.array(spans)))
+    holders = materialize(docs.select(document_key(), F.explode(found).alias("entities"), whole_text()))
+    alike = [F.first(column).alias(column) for column in ("text", "entities")]
+    text_id = F.col("key.fingerprint").alias("text_id")
+    texts = materialize(holders.groupBy(text_id).agg(F.count("*").alias("n_copies"), *alike))
+
+    terms = _term_spans(texts, materialize(_revealing_forms(docs, texts, policy)), policy)
+    masks = F.transform("entities", lambda one: one.withField("value", F.format_string("[%s]", F.upper(one["kind"]))))
+    masked = holders.select("key", masks.alias("masks")).distinct()
+    spans = F.concat("masks", F.coalesce("terms", F.array())).alias("spans")
+    return lookup(masked, F.col("key.fingerprint"), terms, "text_id").select("key", spans)
+
+
+def _term_spans(texts: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
+    """Per `text_id`, the spans of its revealing `terms`, with their remedies."""
+    stems = revealing.selectExpr("text_id", "form AS stem", "true AS stem_reveals")
+    must_go = F.isnotnull("stem_reveals") | (F.length("form") <= policy.stem_chars)
+    remedies = (
+        revealing.withColumn("stem", _stem(F.col("form"), policy))
+        .join(stems, ["text_id", "stem"], "left")
+        .select("text_id", "form", F.when(must_go, REMOVED).otherwise(F.col("stem")).alias("remedy"))
+    )
+    terms = F.inline(_outside(Detector("term", TERM).find(F.col("text")), F.col("entities")))
+    placed = texts.join(revealing, "text_id", "left_semi").select("text_id", terms).withColumn("form", F.lower("value"))
+    remedied = span(*map(F.col, ("start", "end", "kind", "remedy")))
+    by_text = placed.join(remedies, ["text_id", "form"]).groupBy("text_id")
+    return by_text.agg(F.sort_array(F.collect_list(remedied)).alias("terms"))
 
 
 def _outside(terms: Column, entities: Column) -> Column:
@@ -123,95 +160,95 @@ def _outside(terms: Column, entities: Column) -> Column:
     return let(F.sort_array(F.concat(tagged(entities, False), tagged(terms, True))), uncovered)["span"]
 
 
-def _with_remedies(docs: DataFrame, policy: Policy) -> tuple[DataFrame, str]:
-    """`docs` with a map from their revealing terms to what replaces them, and the name of that column."""
-    holders = materialize(docs.select(document_key(), F.explode(_mentions(policy)).alias("mentions"), whole_text()))
-    revealing = _revealing_forms(docs, holders, policy)
-
-    def remedy(term: Column) -> Column:
-        stem = _stem(term, policy)
-        must_go = F.array_contains("forms", stem) | (F.length(term) <= policy.stem_chars)
-        return F.struct(term.alias("term"), F.when(must_go, REMOVED).otherwise(stem).alias("remedy"))
+def _stem(term: Column, policy: Policy) -> Column:
+    return F.concat(F.substring(term, 1, policy.stem_chars), F.lit("*"))
 
-    per_stem = revealing.groupBy("key", _stem(F.col("form"), policy)).agg(F.collect_set("form").alias("forms"))
-    terms = F.filter("forms", lambda form: ~form.endswith("*"))
-    per_term = per_stem.select("key", F.inline(F.transform(terms, remedy)))
 
-    name = unused_name(docs, "remedies")
-    remedies = per_term.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("term", "remedy"))).alias(name))
-    return join_findings(docs, remedies, "left", F.octet_length(F.to_json(name)) + 32 * F.size(name)), name
+def _stems(terms: Column, policy: Policy) -> Column:
+    return F.array_distinct(F.transform(terms, lambda term: _stem(term, policy)))
 
 
-def _mentions(policy: Policy) -> Column:
-    """For each protected span, a hash of the `entity` and the whole `terms` near it.
+def _uses(docs: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame:
+    """A row per text and `form`, which is a term or a generalised one, and `n_form`, its documents in the corpus.
 
-    The list comes in an array of its own, null if it is empty. Unlike a filter, exploding that searches a text once.
+    `like_name` tells how the text writes it, and `before` and `after` are the least of its neighbours there. A
+    generalised term always counts as a name, since it is asked about only once its term is known to reveal.
     """
 
-    def whole_terms(wide: Column, start: Column, end: Column) -> Column:
-        """`wide` has a space at either end, and one more character each way shows whether a term is cut."""
-        return F.regexp_extract_all(F.lower(piece(wide, start, end + 2)), F.lit(rf"\A{TERM}|({TERM})(?!\z)"), 1)
-
-    def with_context(wide: Column, ordered: Column) -> Column:
-        def mention(one: Column) -> Column:
-            first, last = F.greatest(one["start"] - policy.context_chars, F.lit(0)), one["end"] + policy.context_chars
-            terms = F.array_union(whole_terms(wide, first, one["start"]), whole_terms(wide, one["end"], last))
-            entity = F.xxhash64(one["kind"], F.translate(F.lower(one["value"]), " ()-", ""))
-            return F.struct(entity.alias("entity"), F.array_remove(terms, "").alias("terms"))
-
-        return F.transform(ordered, mention)
-
-    def of_spans(ordered: Column) -> Column:
-        padded = fixed_width(F.concat(F.lit(" "), whole_text(), F.lit(" ")))
-        return F.when(F.size(ordered) > 0, F.array(let(padded, lambda wide: with_context(wide, ordered))))
+    def use(form: Column, like_name: bool, before: Column | None = None, after: Column | None = None) -> Column:
+        fields = {"form": form, "like_name": like_name, "before": before, "after": after}
+        return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
+
+    def all_uses(terms: Column) -> Column:
+        def in_context(term: Column, place: Column) -> Column:
+            return use(term, False, *[F.coalesce(F.get(terms, place + step), F.lit("")) for step in (-1, 1)])
+
+        written = F.concat(F.regexp_extract_all("prose", F.lit(_NAME_LIKE)), F.col("entities.value"))
+        names = terms_of(F.array_join(written, " "))
+        marked = let(names, lambda own: F.concat(own, _stems(F.concat(terms, own), policy)))
+        return F.concat(F.transform(terms, in_context), F.transform(marked, lambda form: use(form, True)))
+
+    placeholders = F.transform("entities", lambda one: one.withField("value", F.lit(_ENTITY)))
+    uses = (
+        texts.withColumn("prose", replace_spans(F.col("text"), placeholders))
+        .select("text_id", "n_copies", F.inline(let(terms_of(F.col("prose")), all_uses)))
+        .groupBy("text_id", "n_copies", "form")
+        .agg(F.max("like_name").alias("like_name"), *[F.min(side).alias(side) for side in ("before", "after")])
+    )
+    forms = let(F.array_distinct(terms_of(whole_text())), lambda terms: F.concat(terms, _stems(terms, policy)))
+    counts = docs.select(F.explode(forms).alias("form")).groupBy(F.xxhash64("form").alias("hashed"))
+    return lookup(uses, F.xxhash64("form"), counts.agg(F.count("*").alias("n_form")), "hashed")
 
-    return let(F.sort_array(find_all(whole_text(), policy.detectors)), of_spans)
 
+def _holdings(texts: DataFrame) -> DataFrame:
+    """A row per text and `circle`, with the circle's `longest` text and `n_entity`, its documents in the corpus.
 
-def _stem(term: Column, policy: Policy) -> Column:
-    return F.concat(F.substring(term, 1, policy.stem_chars), F.lit("*"))
+    A circle stands for all entities that are held by exactly the same texts, since any term discloses them alike.
+    """
 
+    def entity(one: Column) -> Column:
+        return F.xxhash64(one["kind"], F.translate(F.lower(one["value"]), " ()-", ""))
 
-def _each_form(terms: Column, policy: Policy) -> Column:
-    """A row with a `form` for each of the distinct terms and their distinct generalisations."""
-    forms = let(
-        F.array_distinct(terms),
-        lambda distinct: F.concat(distinct, F.array_distinct(F.transform(distinct, lambda term: _stem(term, policy)))),
+    each_entity = F.explode(F.array_distinct(F.transform("entities", entity))).alias("entity")
+    held = texts.withColumn("size", F.octet_length("text")).select("text_id", "n_copies", "size", each_entity)
+    circles = held.groupBy("entity").agg(
+        F.bit_xor(F.xxhash64("text_id")).alias("circle"),
+        F.sum("n_copies").alias("n_entity"),
+        F.max(F.struct("size", "text_id"))["text_id"].alias("longest"),
     )
-    return F.explode(forms).alias("form")
-
+    holdings = lookup(held, F.col("entity"), circles, "entity")
+    return holdings.select("text_id", "circle", "n_entity", "longest").distinct()
 
-def _revealing_forms(docs: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
-    """Each document's `key` with every `form`, a term or a generalised one, that discloses one of its entities."""
-    prior = F.col("n_entity") / max(1, docs.count())
-
-    def discloses(n_together: Column) -> Column:
-        return F.try_divide(F.log(n_together / F.col("n_form") / prior), -F.log(prior)) > policy.max_disclosure
-
-    # A pair cannot share more documents than either part has. Leaving out the pairs that would be harmless even then
-    # changes no result, and keeps the documents of a common word from being joined with every entity.
-    proposed = _proposed_pairs(docs, holders, policy)
-    candidates = materialize(proposed.where(discloses(F.least("n_entity", "n_form"))))
 
-    held = holders.select("key", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
-    with_form = holders.select("key", _each_form(terms_of(whole_text()), policy)).join(candidates, "form")
-    shared = materialize(with_form.join(held, ["key", "entity"], "left_semi"))
-    pairing = F.struct("entity", "form")
-    together = shared.groupBy(pairing.alias("pairing")).agg(F.count("*").alias("n_together"))
-    return lookup(shared, pairing, together, "pairing").where(discloses(F.col("n_together"))).select("key", "form")
+def _revealing_forms(docs: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame:
+    """Each `text_id` with every `form` that discloses one of its entities.
 
+    The result is that of trying all pairs, but a directory page is not multiplied out. What one text says about a
+    form is strongest for its rarest entity. And a pair that several texts share is found in one that is not its
+    entity's longest, which then only has to confirm it.
+    """
+    prior = F.col("n_entity") / max(1, docs.count())
 
-def _proposed_pairs(docs: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
-    """Each `entity` with every `form` that stands near it somewhere, and how many documents hold either."""
-    forms = (
-        docs.select(_each_form(terms_of(whole_text()), policy))
-        .groupBy(F.xxhash64("form").alias("form"))
-        .agg(F.count("*").alias("n_form"))
-    )
-    entities = (
-        holders.select(F.explode(F.array_distinct("mentions.entity")).alias("entity"))
-        .groupBy("entity")
-        .agg(F.count("*").alias("n_entity"))
+    def discloses(n_together: Column, smoothing: float) -> Column:
+        posterior = (n_together + smoothing * prior) / (F.col("n_form") + smoothing)
+        return F.try_divide(F.log(posterior / prior), -F.log(prior)) > policy.max_disclosure
+
+    uses, holdings = materialize(_uses(docs, texts, policy)), materialize(_holdings(texts))
+    rarest = holdings.groupBy("text_id").agg(F.min("n_entity").alias("n_entity"))
+    alone = uses.where("like_name").join(rarest, "text_id").where(discloses(F.col("n_copies"), policy.name_smoothing))
+
+    # A pair cannot share more documents than either part has, which rules out the common words.
+    possible = discloses(F.least("n_entity", "n_form"), min(policy.name_smoothing, policy.word_smoothing))
+    proposed = uses.where("n_form > n_copies").join(holdings.where("text_id != longest"), "text_id").where(possible)
+    asked = proposed.selectExpr("longest AS text_id", "form", "circle", "n_entity", "longest").distinct()
+    shared = materialize(proposed.unionByName(asked.join(uses, ["text_id", "form"])))
+    pair = F.struct("circle", "form")
+    evidence = shared.groupBy(pair.alias("pair")).agg(
+        F.sum("n_copies").alias("n_together"),
+        F.max("like_name").alias("is_name"),
+        F.expr("min(before) != max(before) AND min(after) != max(after) AS recurs"),
     )
-    pairs = holders.select(F.inline("mentions")).select("entity", _each_form(F.col("terms"), policy)).distinct()
-    return lookup(lookup(pairs, F.col("entity"), entities, "entity"), F.xxhash64("form"), forms, "form")
+    as_name = F.col("is_name") & discloses(F.col("n_together"), policy.name_smoothing)
+    as_word = F.col("recurs") & discloses(F.col("n_together"), policy.word_smoothing)
+    together = lookup(shared, pair, evidence, "pair").where(as_name | as_word)
+    return alone.select("text_id", "form").union(together.select("text_id", "form")).distinct()

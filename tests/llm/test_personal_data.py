@@ -3,12 +3,21 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 
 from lesionlake.llm.personal_data import find_personal_data, sanitise
 from lesionlake.llm.queries import personal_data_report
-from tests.llm.texts import assert_columns_survive, assert_no_python, documents, in_any_order, prose, with_odd_rows
+from tests.llm.texts import (
+    assert_columns_survive,
+    assert_no_python,
+    documents,
+    in_any_order,
+    prose,
+    with_odd_rows,
+    word,
+)
 from tests.tables import by_key, table_rows
 
 
@@ -92,9 +101,58 @@ def test_a_pair_seen_near_once_is_counted_and_changed_in_whole_documents(spark):
 
 def test_long_runs_and_thousands_of_spans(spark):
     runs = "a" * 300_000 + " " + "7" * 100_000 + " and " + "1 " * 50_000
-    rows = [(0, runs + "x@y" + ".z" * 50_000), (1, "é 10.0.0.1," * 20_000)]
+    directory = "".join(f"É{word(n)} 10.0.{n // 256}.{n % 256}," for n in range(20_000))
+    rows = [(0, runs + "x@y" + ".z" * 50_000), (1, directory), (2, f"{directory} again"), *[(3, "other")] * 300]
+    rows += [(4, runs)] * 3  # The runs also occur without the address, so they do not reveal it.
     clean = dict(sanitise(documents(spark, rows)).select("doc_id", "text").collect())
-    assert clean == {0: runs + "[EMAIL]", 1: "[REDACTED] [IP]," * 20_000}
+    masked = "[REDACTED] [IP]," * 20_000
+    assert clean == {0: runs + "[EMAIL]", 1: masked, 2: f"{masked} again", 3: "other", 4: runs}
+
+
+def test_planted_names_go_at_any_distance_and_rare_prose_stays(spark):
+    def page(n: int) -> str:
+        sentences = (prose(10 * n + k, 12, 10**7).capitalize() for k in range(8))
+        return ". ".join(sentences)
+
+    places = ["{name}\n{page}. write to {address}", "{page}. see Dr. {name} about it. {page}. {address}"]
+    places += ["{page}. {name} is at {address}", "{address}. {page}, says {name} here."]
+    fields = [{"name": f"Zy{word(n)}", "page": page(n), "address": f"a{n}@h.example"} for n in range(100)]
+    texts = [places[n % 4].format(**own) for n, own in enumerate(fields)]
+    texts += [f"{text} again" for text in texts[:20]]
+    rows = list(enumerate([*texts, *(f"{page(n)}. see Dr. Who" for n in range(100, 400))]))
+    found = find_personal_data(documents(spark, rows)).collect()
+    changed = {name: [rows[name][1][s.start : s.end] for s in spans if s.kind == "term"] for name, spans in found}
+    assert changed == {name: [f"Zy{word(name % 100)}"] * (name < len(texts)) for name, _ in rows}
+
+
+def test_revealing_terms_equal_a_trial_of_all_pairs(spark):
+    draw, texts = random.Random(1), []
+    for _ in range(150):
+        topic = draw.randrange(60)
+        words = [draw.choice([str] * 12 + [str.title])(word(100 + 3 * topic + draw.randrange(5))) for _ in range(6)]
+        addresses = [f"10.0.0.{topic + step}" for step in draw.sample(range(3), draw.randrange(3))]
+        texts += [["start", *words, *addresses]] * draw.choice([1, 1, 1, 4])
+
+    def neighbours(text: list[str], term: str, step: int) -> str:
+        terms = ["", *(token.lower() for token in text if token.isalpha()), ""]
+        return min(terms[place + step] for place, own in enumerate(terms) if own == term)
+
+    def reveals(term: str, entity: str) -> bool:
+        with_term = [text for text in texts if term in map(str.lower, text)]
+        both, prior = [text for text in with_term if entity in text], sum(entity in text for text in texts) / len(texts)
+        is_name = any(term.title() in text for text in both)
+        recurs = all(len({neighbours(text, term, step) for text in both}) > 1 for step in (-1, 1))
+        smoothing = 0.25 if is_name else 1.0
+        posterior = (len(both) + smoothing * prior) / (len(with_term) + smoothing)
+        return (is_name or recurs) and math.log(posterior / prior) / -math.log(prior) > 0.9
+
+    expected = [
+        [own for own in text[1:7] if any(reveals(own.lower(), entity) for entity in text[7:])] for text in texts
+    ]
+    rows = list(enumerate(map(" ".join, texts)))
+    found = sorted(find_personal_data(documents(spark, rows)).collect())
+    assert [[rows[name][1][s.start : s.end] for s in spans if s.kind == "term"] for name, spans in found] == expected
+    assert 20 < sum(map(len, expected)) < 2 * len(texts)
 
 
 def test_the_job_counts_and_digests_the_identifiers(spark, small_dir):
