@@ -6,9 +6,10 @@ that a mask selects; it survives substitutions at the places that the mask ignor
 overlap contains an intact seed, so joining seeds and verifying the words around each hit misses none.
 
 An item of 8 to 12 words must occur whole, with at most one word changed, and has shorter masks of its own. One of
-fewer words is a common phrase, and counts only for a document that consists of it. Null and wordless texts, and an
-empty benchmark, overlap nothing. Words that several items share are credited to each of them. Every row is judged by
-its own whole text, whatever its id and other columns. No documents give no rows.
+fewer words is a phrase that any text may use. It is reported wherever it stands verbatim, but contaminates only a
+document that consists of it. Null and wordless texts, and an empty benchmark, overlap nothing. Words that several items
+share are credited to each of them. Every row is judged by its own whole text, whatever its id and other columns. No
+documents give no rows.
 """
 
 from __future__ import annotations
@@ -20,13 +21,14 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lesionlake.execution import collect_summary
 from lesionlake.llm.corpus import document_key, join_findings, whole_text
 from lesionlake.llm.spans import terms_of
 from lesionlake.operators.joins import lookup
 from lesionlake.workspace import materialize
 
-# The Bloom filter of the benchmark's seeds has at most 2 ** 20 rows of two numbers, however large the benchmark.
-_FILTER_CELL_BITS = 20
+# The Bloom filter has eight cells of 64 bits per seed, in rows of 64 cells, up to 128 MB however large the benchmark.
+_CELLS_PER_SEED, _ROW_BITS, _MAX_CELL_BITS = 8, 6, 24
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,7 @@ class SpacedSeeds:
     masks: Sequence[str] = ("11110111", "110011111", "11101001011")
     short_window: int = 8  # The fewest words of an item that is searched for within longer texts.
     short_masks: Sequence[str] = ("1011111", "1110111", "1111101")
+    max_passages_per_seed: int = 64  # A seed that more passages share is lengthened. This changes no result.
 
     def __post_init__(self):
         for window, substitutions, placements in (
@@ -78,7 +81,10 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
-    """Per row: `doc_id`, whether it is `contaminated`, by which `item_ids`, and in how many `overlap_words`."""
+    """Per row: `doc_id`, whether it is `contaminated`, by which `item_ids`, and in how many `overlap_words`.
+
+    `phrase_item_ids` are the items that it holds verbatim, of those that are too short to be searched with seeds.
+    """
     covered = F.transform("windows", lambda one: F.sequence(one["first_word"], one["first_word"] + one["n_words"] - 1))
     quoted = (
         _overlaps(docs, benchmark, seeds)
@@ -89,11 +95,13 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     )
     items = F.collect_set("item_id").alias("items")
     found = _with_items(quoted, benchmark, seeds).groupBy("key", "n_covered").agg(items)
+    found = found.join(_quoted_phrases(docs, benchmark, seeds), "key", "full")
     return lookup(docs.select(document_key()), F.col("key"), found, "key").select(
         "key.doc_id",
         F.isnotnull("n_covered").alias("contaminated"),
         F.coalesce(F.sort_array("items"), F.array()).alias("item_ids"),
         F.coalesce("n_covered", F.lit(0)).cast("long").alias("overlap_words"),
+        F.coalesce(F.sort_array("phrases"), F.array()).alias("phrase_item_ids"),
     )
 
 
@@ -145,6 +153,75 @@ def _seed_index(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     return _item_sets(_passages(benchmark, seeds)).selectExpr("*", f"inline({chosen})")
 
 
+def _likely_in(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """The probes whose `seed` is in `index`, and a few others, by a Bloom filter that is sized for the index."""
+    cell_bits = min(max((_CELLS_PER_SEED * index.count()).bit_length(), _ROW_BITS + 1), _MAX_CELL_BITS)
+    row = F.shiftrightunsigned("seed", 64 - cell_bits + _ROW_BITS)
+    cell = F.shiftrightunsigned("seed", 64 - cell_bits).bitwiseAND(2**_ROW_BITS - 1).cast("int")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {6 * k}) & 63))" for k in range(3)))
+    bloom_filter = (
+        index.groupBy(row.alias("row"), cell.alias("cell"))
+        .agg(F.bit_or(bits).alias("bits"))
+        .groupBy("row")
+        .agg(F.expr("map_from_entries(collect_list(struct(cell, bits))) AS filled"))
+        .selectExpr("row", f"transform(sequence(0, {2**_ROW_BITS - 1}), cell -> coalesce(filled[cell], 0)) AS cells")
+    )
+    passes = (row == F.col("row")) & (F.get("cells", cell).bitwiseAND(bits) == bits)
+    return probes.join(F.broadcast(bloom_filter), passes).drop("row", "cells")
+
+
+def _with_passages(hits: DataFrame, index: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Each hit with the entries of `index` that it may overlap.
+
+    Items of one template share seeds, and would each meet every text of that template. So such a hot seed is joined
+    together with one group of the passage's words, for each group in turn.
+    """
+    counts = index.groupBy("seed").count()
+    hot = materialize(counts.where(F.col("count") > seeds.max_passages_per_seed).select("seed"))
+    if hot.isEmpty():
+        return hits.join(index.hint("shuffle_hash"), "seed")
+
+    hits, shape = materialize(hits), ["seed", "offset", "length"]
+    entries = index.join(hot, "seed", "left_semi").withColumn("length", F.size("passage"))
+    groups = materialize(_word_groups(entries, shape, seeds))
+    offered = entries.join(groups, shape).selectExpr("*", "xxhash64(transform(places, p -> passage[p])) AS extension")
+    in_context = "xxhash64(transform(places, p -> get(context, hit - offset - context_start + p))) AS extension"
+    lengthened = hits.join(groups, "seed").selectExpr("*", in_context).join(offered, [*shape, "places", "extension"])
+    plain = hits.join(index.join(hot, "seed", "left_anti").hint("shuffle_hash"), "seed")
+    return plain.unionByName(lengthened.select(*plain.columns))
+
+
+def _word_groups(entries: DataFrame, shape: Sequence[str], seeds: SpacedSeeds) -> DataFrame:
+    """The `places` of a passage in one more group than there may be substitutions, so that one is always intact.
+
+    The places where the passages differ most are dealt first, so that every group tells passages apart.
+    """
+    n_groups = f"1 + {seeds.by_length_sql(seeds.max_substitutions, seeds.short_substitutions, 0)} AS n_groups"
+    dealt = "transform(sequence(0, n_groups - 1), number -> filter(ranked, (place, rank) -> rank % n_groups = number))"
+    return (
+        entries.selectExpr(*shape, n_groups, "posexplode(passage) AS (place, word)")
+        .groupBy(*shape, "n_groups", "place")
+        .agg(F.count_distinct("word").alias("variety"))
+        .groupBy(*shape, "n_groups")
+        .agg(F.expr("sort_array(collect_list(struct(variety, place)), false).place AS ranked"))
+        .selectExpr(*shape, f"explode({dealt}) AS places")
+    )
+
+
+def _quoted_phrases(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Per `key`, the ids of the shortest items that stand in its text, as `phrases`. They are found by exact hash."""
+    short = benchmark.select(F.col("item_id").cast("long"), _hashed_words()).withColumn("length", F.size("words"))
+    short = short.where(F.col("length").between(1, seeds.short_window - 1))
+    short = materialize(short.selectExpr("item_id", "length", "xxhash64(words) AS seed"))
+    lengths = [length for (length,) in collect_summary(short.select("length").distinct())]
+    hashes = [F.xxhash64(*[F.expr(f"get(words, hit + {place})") for place in range(length)]) for length in lengths]
+    worded = docs.where(F.lit(bool(lengths))).select(document_key(), _hashed_words())
+    placed = worded.selectExpr("*", "explode(sequence(0, size(words))) AS hit")
+    probes = placed.select("key", F.explode(F.array(*hashes).cast("array<bigint>")).alias("seed"))
+    quoted = _likely_in(probes, short).distinct().join(short, "seed")
+    return quoted.groupBy("key").agg(F.collect_set("item_id").alias("phrases"))
+
+
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """Overlapping windows, once per intact seed.
 
@@ -152,10 +229,6 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
     the few words around it that verification needs.
     """
     index = materialize(_seed_index(benchmark, seeds))
-    cell = F.shiftrightunsigned("seed", 64 - _FILTER_CELL_BITS)
-    bits = F.expr("shiftleft(1L, int(seed & 63)) | shiftleft(1L, int(shiftright(seed, 6) & 63))")
-    bloom_filter = index.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
-
     has_short_items = not index.where(seeds.by_length_sql("false", "true", "false")).isEmpty()
     masks = [*seeds.masks, *seeds.short_masks] if has_short_items else seeds.masks
     probes = (
@@ -165,7 +238,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
     )
     lead = max(offset for _, offset in seeds.placements())
     hits = (
-        probes.join(F.broadcast(bloom_filter), (cell == F.col("cell")) & (F.col("bits").bitwiseAND(bits) == bits))
+        _likely_in(probes, index)
         .withColumn("context_start", F.greatest(F.col("hit") - lead, F.lit(0)))
         .withColumn("context", F.slice("words", F.col("context_start") + 1, lead + seeds.window))
         .select("key", "seed", "hit", "context_start", "context", F.size("words").alias("doc_words"))
@@ -176,7 +249,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
         for place in range(seeds.window)
     )
     return (
-        hits.join(index.hint("shuffle_hash"), "seed")
+        _with_passages(hits, index, seeds)
         .selectExpr("*", "hit - offset AS first_word", "size(passage) AS n_words", f"{differences} AS n_substituted")
         .where("first_word >= 0 AND first_word + n_words <= doc_words")
         .where(f"n_substituted <= {seeds.by_length_sql(seeds.max_substitutions, seeds.short_substitutions, 0)}")

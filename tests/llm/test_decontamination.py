@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from lesionlake.llm import decontamination
 from lesionlake.llm.decontamination import SpacedSeeds, drop_contaminated, find_overlaps, flag_contaminated
 from lesionlake.llm.queries import contamination_report
 from tests.llm.texts import assert_columns_survive, assert_no_python, documents, in_any_order, prose, with_odd_rows
@@ -34,7 +35,8 @@ def test_items_of_8_to_12_words_tolerate_any_one_substitution_and_no_two(spark):
     assert sorted(find_overlaps(documents(spark, rows), documents(spark, items.items(), ITEMS)).collect()) == expected
 
 
-def test_overlaps_equal_brute_force_on_a_tiny_vocabulary(spark):
+@pytest.mark.parametrize("seeds", [SpacedSeeds(), SpacedSeeds(max_passages_per_seed=2)], ids=["plain", "lengthened"])
+def test_overlaps_equal_brute_force_on_a_tiny_vocabulary(spark, seeds):
     def windows(text: str) -> list[tuple]:
         words = text.split()
         return [tuple(words[start : start + 13]) for start in range(len(words) - 12)]
@@ -49,10 +51,27 @@ def test_overlaps_equal_brute_force_on_a_tiny_vocabulary(spark):
         for passage, item in passages
         if (n_different := sum(a != b for a, b in zip(window, passage))) <= 2
     }
-    found = find_overlaps(documents(spark, enumerate(texts)), documents(spark, enumerate(items), ITEMS))
+    found = find_overlaps(documents(spark, enumerate(texts)), documents(spark, enumerate(items), ITEMS), seeds)
     assert expected and sorted(found.collect()) == sorted(expected)
 
 
+def test_items_of_one_template_do_not_meet_every_text_of_that_template(spark, monkeypatch):
+    with_passages, n_met = decontamination._with_passages, []
+
+    def counting(*arguments):
+        met = with_passages(*arguments)
+        n_met.append(met.count())
+        return met
+
+    monkeypatch.setattr(decontamination, "_with_passages", counting)
+    items = [(n, f"{prose(0, 9 if n % 2 else 7)} {prose(n, 4)}") for n in range(1, 1000)]
+    texts = [(n, f"{prose(0, 9)} {prose(n, 4)}") for n in range(1000, 2000)]
+    leaks = [(n, f"{text.rpartition(' ')[0]} other") for n, text in items[:2]]
+    found = find_overlaps(documents(spark, texts + leaks), documents(spark, items, ITEMS))
+    assert sorted(found.collect()) == [(1, 1, 0, 13, 1), (2, 2, 0, 11, 1)]
+    assert sum(n_met) < 0.01 * len(texts) * len(items)  # What is left are pairs that share a further word by chance.
+
+
 def test_short_items_layout_long_texts_and_odd_rows(spark):
     long, short, phrase = prose(1, 30), prose(2, 9), "just a phrase"
     items = documents(spark, [(5, long), (4, long), (None, short), (6, phrase), (7, None), (8, "?!")], ITEMS)
@@ -65,7 +84,8 @@ def test_short_items_layout_long_texts_and_odd_rows(spark):
     }
     rows = with_odd_rows([*dirty, f"this is {phrase}", short.rsplit(" ", 2)[0] + " two others", "?!", prose(4, 100)])
     docs = documents(spark, rows)
-    expected = [(name, text in dirty, *dirty.get(text, ([], 0))) for name, text in rows]
+    quoted = dict.fromkeys(["Just a phrase.", f"this is {phrase}"], [6])
+    expected = [(name, text in dirty, *dirty.get(text, ([], 0)), quoted.get(text, [])) for name, text in rows]
     assert in_any_order(flag_contaminated(docs, items).collect()) == in_any_order(expected)
     kept = drop_contaminated(docs, items)
     assert in_any_order(kept.select("doc_id", "text").collect()) == in_any_order(r for r in rows if r[1] not in dirty)
