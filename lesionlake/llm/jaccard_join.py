@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lesionlake.execution import spread
 from lesionlake.llm.components import connected_components
 from lesionlake.llm.corpus import join_findings
 from lesionlake.llm.shingles import BUCKET_TEXT_BYTES, shared_shingles
@@ -26,6 +27,9 @@ from lesionlake.workspace import materialize
 # What verifying a pair costs per shingle, where producing one prefix match costs 1.
 _VERIFICATION_COST = 0.2
 
+# A shingle's entries are matched in tiles of about this many, and what the number of tiles takes in a hash table.
+_TILE_ENTRIES, _TILING_BYTES = 128, 64
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -192,13 +196,24 @@ def _matches_across_components(postings: DataFrame) -> DataFrame:
     """All matches of an entry `b` with the entry `a` of a smaller set in another `component`.
 
     An entry first meets one summary per component that holds its shingle, so it never meets its own component's
-    entries, however many they are.
+    entries, however many they are. The entries of a frequent shingle, such as that of a template, are cut into tiles
+    that go to different tasks: they are few bytes, so adaptive execution would leave all their pairs to one.
     """
     smaller = postings.where("n_shingles <= reach").select("shingle", "component", _entry("a"))
     loosest = F.struct(F.min("a.n_shingles").alias("n_shingles"), F.max("a.reach").alias("reach"))
     summaries = smaller.groupBy("shingle", "component").agg(loosest.alias("a"))
     larger = postings.select("shingle", F.col("component").alias("own_component"), _entry("b"))
-    visits = larger.join(summaries, "shingle").where(F.expr("component != own_component") & _in_reach()).drop("a")
+    tilings = postings.groupBy("shingle").agg(F.ceil(F.count("*") / _TILE_ENTRIES).alias("n_tiles"))
+    tilings, n_tiles = materialize(tilings.where("n_tiles > 1")), F.coalesce("n_tiles", F.lit(1))
+    tiling_bytes = _TILING_BYTES * tilings.count()
+
+    def tiled(entries: DataFrame, tile: Column) -> DataFrame:
+        placed = lookup(entries, F.col("shingle"), tilings, "shingle", tiling_bytes).withColumn("tile", tile)
+        return spread(placed.drop("n_tiles"), "shingle", "tile")
+
+    in_every_tile = tiled(summaries, F.explode(F.sequence(F.lit(0), n_tiles - 1)))
+    met = tiled(larger, F.pmod(F.xxhash64("b.node"), n_tiles)).join(in_every_tile, ["shingle", "tile"])
+    visits = met.where(F.expr("component != own_component") & _in_reach()).drop("a", "tile")
     return visits.join(smaller, ["shingle", "component"]).where(F.expr("a < b") & _in_reach())
 
 

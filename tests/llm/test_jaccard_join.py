@@ -103,6 +103,13 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
     assert sum(n_matches) < 40 * len(texts)
 
 
+def test_the_pairs_of_one_frequent_shingle_are_shared_by_the_tasks(spark):
+    entry = ("7L AS shingle", "id AS node", "id AS component", "10L AS n_shingles", "12L AS reach")
+    matches = jaccard_join._matches_across_components(spark.range(0, 2000, 1, 1).selectExpr(*entry))
+    per_task = [n for _, n in matches.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2000 * 1999 // 2 and max(per_task) < 0.4 * sum(per_task)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
 def test_one_row_of_each_group_stays(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
