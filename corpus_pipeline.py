@@ -13,6 +13,7 @@ from lesionlake.llm.decontamination import drop_contaminated
 from lesionlake.llm.jaccard_join import drop_near_duplicates
 from lesionlake.llm.packing import pack_documents
 from lesionlake.llm.personal_data import sanitise
+from lesionlake.llm.secret_scan import redact_secrets
 from lesionlake.llm.toxicity import drop_toxic, fit_severity_from_flags
 from lesionlake.workspace import output_folder, store
 
@@ -33,8 +34,9 @@ def remove_benchmark_overlaps(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask identifiers and the terms that reveal them, and bring `n_chars` up to date."""
-    return sanitise(docs).withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast("long"))
+    """Mask live credentials, then identifiers and the terms that reveal them, and bring `n_chars` up to date."""
+    redacted = store(redact_secrets(docs), output_folder(spark, "without_secrets"))
+    return sanitise(redacted).withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +57,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Their tables are kept in a new folder within `spark.checkpoint.dir`.
 
     Null and empty texts pass every filter and are packed as the end id alone. Of repeated rows with words, one
-    stays. Rows with null ids are treated like all others, further columns reach the packing stage unchanged, and no
-    documents give no sequences.
+    stays. A very long text is judged whole and packed in several pieces. Rows with null ids are treated like all
+    others, further columns reach the packing stage unchanged, and no documents give no sequences.
     """
     folder = output_folder(spark, "corpus_pipeline")
     docs = read_table(spark, sf_dir, "documents")

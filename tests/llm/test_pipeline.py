@@ -9,7 +9,6 @@ import pytest
 import corpus_pipeline
 from lesionlake.llm import queries
 from lesionlake.llm.corpus import SCHEMAS, read_table
-from lesionlake.llm.tool_calls import format_chats
 from lesionlake.workspace import store
 from tests.llm.texts import ODD_TEXTS, assert_columns_survive, documents, in_any_order, prose, tokenizer, write_tables
 
@@ -20,19 +19,20 @@ def empty_dir(spark, tmp_path_factory):
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
-    # The insult, the name and the address are made up.
+    # The insult, the name, the address and the key are made up.
     clean = [*((n, prose(n, 60)) for n in range(100)), *enumerate(ODD_TEXTS[5:], 100), (110, ""), (111, None)]
     clean += [(None, prose(900, 60)), (1, prose(901, 60)), (112, prose(902, 30_000))]
     clean += [(n, f"write to {prose(n, 60)} today") for n in range(120, 130)]
     toxic = [(n, f"{prose(n, 60)} vexwort") for n in range(200, 230)]
     copies = [(300, prose(0, 60)), (301, prose(1, 60) + " more"), (2, prose(2, 60))]
     leaked, personal = [(400, f"{prose(400, 40)} {prose(999, 20)}")], [(500, "write to q@h.example today, Zyxa")]
+    personal += [(501, "use api_key = q7Rz2LmW9vXc today")]
     labels = [(name, 1, int(name >= 200)) for name in (*range(90), *range(200, 225))]
     data_dir = write_tables(spark, tmp_path, labels=labels, benchmark=[(0, prose(999, 20))])
 
     rows = [(*row, None, None, len(row[1] or "")) for row in clean + toxic + copies + leaked + personal]
     docs = original = documents(spark, rows, SCHEMAS["documents"])
-    masked = [(500, "write to [EMAIL] today, [REDACTED]")]
+    masked = [(500, "write to [EMAIL] today, [REDACTED]"), (501, "use api_key = [SECRET] today")]
     remaining = [clean + copies + leaked + personal, clean + leaked + personal, clean + personal, clean + masked]
     for (name, stage), expected in zip(corpus_pipeline.STAGES, remaining):
         docs = store(stage(spark, docs, data_dir), f"{tmp_path}/{name}")
@@ -43,7 +43,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     sequences = corpus_pipeline.STAGES[-1][1](spark, docs, data_dir).collect()
     assert {name for row in sequences for name in row.doc_ids} == {name for name, _ in remaining[-1]}
     packed = "".join(tokenizer().decode(row.input_ids) for row in sequences)
-    assert "write to [EMAIL] today" in packed and not re.search("vexwort|@", packed)
+    assert "write to [EMAIL] today" in packed and not re.search("vexwort|@|q7Rz", packed)
 
 
 def test_the_pipeline_packs_most_of_the_supplied_documents(spark, tiny_dir):
@@ -66,7 +66,7 @@ def test_the_pipeline_packs_most_of_the_supplied_documents(spark, tiny_dir):
         queries.infilling_report,
         queries.language_report,
         queries.collocation_report,
-        lambda spark, data_dir: format_chats(read_table(spark, data_dir, "conversations"), {}),
+        lambda spark, data_dir: queries.chat_records(read_table(spark, data_dir, "conversations"), {}),
         corpus_pipeline.run,
     ],
 )
