@@ -6,9 +6,9 @@ Shouting and symbol noise show in the first, and menus, keyword lists and foreig
 short texts are noisy, so each test has a minimum length, and its limit widens by the noise to be expected.
 
 Words are separated by ASCII white space. A null text is empty, and fails for having too few words. A text whose
-language is null or has no reference is compared with the language whose words are closest. Without any reference,
-only the base rules apply. Every row is judged by its own whole text, whatever its id and other columns, and repeated
-rows count as often as they occur. No documents give no rows.
+language is null or has no reference is compared with the language whose words are closest, the first by name among
+equals. Without any reference, only the base rules apply. Every row is judged by its own whole text, whatever its id and
+other columns, and repeated rows count as often as they occur. No documents give no rows.
 """
 
 from __future__ import annotations

@@ -14,6 +14,7 @@ grade every text has that grade.
 from __future__ import annotations
 
 import string
+import warnings
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -236,6 +237,8 @@ def _fit(examples: _Examples, penalty: float) -> SeverityModel:
             continue
         length = move @ move / max(move @ (new_gradient - gradient), 1e-12)
         point, gradient, losses = point + move, new_gradient, [*losses, loss]
+    else:
+        warnings.warn(f"the severity model has not converged in {_MAX_STEPS} steps", RuntimeWarning, stacklevel=2)
 
     weights, thresholds = point[:n_weights], np.cumsum(point[n_weights:])
     return SeverityModel(examples.features[weights > 0], weights[weights > 0], grades, thresholds)

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import random
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lesionlake.execution import local_table
-from lesionlake.llm import toxicity
+from lesionlake.llm import quality_classifier, toxicity
 from lesionlake.llm.corpus import read_table
 from lesionlake.llm.examples import labelled_sample
 from lesionlake.llm.quality_classifier import Training, fit_quality, score_quality
@@ -74,6 +77,71 @@ def test_the_gradient_is_that_of_the_ordinal_likelihood():
     assert value == pytest.approx(loss(parameters)) and gradient == pytest.approx(slopes)
 
 
+def test_severity_equals_the_ordinal_formula_on_plainly_counted_words_and_stems(spark):
+    weights = {"blarg": 0.7, "bla*": 0.2, "blar*": 0.5, "blarg*": 1.1}
+    hashes = toxicity._Features(pa.array(["blarg"])).hashes
+    grades, thresholds = np.array([0, 1, 3]), np.array([1.0, 2.5])
+    model = toxicity.SeverityModel(hashes, np.array(list(weights.values())), grades, thresholds)
+    draw, words = random.Random(0), ["blarg", "Blarg!", "blargs", "blare", "(bla)", "bl", "other"]
+    texts = [" ".join(draw.choices(words, k=n % 9)) for n in range(100)]
+    for row in score_toxicity(documents(spark, enumerate(texts)), model).collect():
+        terms = [term.strip("()!") for term in texts[row.doc_id].lower().split()]
+        counts = Counter([*terms, *(f"{term[:n]}*" for term in terms for n in range(3, len(term) + 1))])
+        score = sum(weight * np.log2(1 + counts[feature]) for feature, weight in weights.items())
+        above = 1 / (1 + np.exp(thresholds - score))
+        chances = np.array([1 - above[0], above[0] - above[1], above[1]])
+        assert row[1:4] == pytest.approx((chances @ grades, grades[chances.argmax()], above[0]))
+
+
+def test_of_equally_likely_grades_the_lowest_is_named_and_the_text_stays(spark):
+    even = toxicity.SeverityModel(np.empty(0, np.int64), np.empty(0), np.array([0, 2]), np.array([0.0]))
+    assert score_toxicity(documents(spark, [(1, "any")]), even).collect() == [(1, 1.0, 0, 0.5, False)]
+
+
+def test_a_fit_that_runs_out_of_steps_warns(monkeypatch):
+    monkeypatch.setattr(toxicity, "_MAX_STEPS", 1)
+    examples = toxicity._Examples(np.arange(9), np.zeros(9, int), np.ones(9), 1 * (np.arange(20) < 9), np.arange(1))
+    with pytest.warns(RuntimeWarning, match="not converged"):
+        toxicity._fit(examples, 1.0)
+
+
+def test_bags_and_means_equal_plainly_listed_subwords():
+    def subwords(text: str) -> Counter:
+        words = text.split()
+        grams = [f" {word} "[at : at + n] for word in words for n in (2, 3, 4) for at in range(len(word) + 3 - n)]
+        pairs = ["doubled" if one == other else (one, other) for one, other in pairwise(words)]
+        return Counter([*((word,) for word in words), *grams, *pairs, "end mark"])
+
+    texts = ["a naïve naïve text", "text a a\nnew", "", "banana"]
+    plain = [subwords(text) for text in texts]
+    features = quality_classifier._Features(pa.array(texts))
+    bags = np.zeros((len(texts), quality_classifier.N_BUCKETS))
+    for bag, buckets, shares in zip(bags, *features.bags()):
+        bag[buckets.as_py()] = shares.as_py()
+    # Hashing renames features, which leaves the products of any two bags as they are.
+    products = [[sum(a[key] * b[key] for key in a) / a.total() / b.total() for b in plain] for a in plain]
+    assert bags @ bags.T == pytest.approx(np.array(products))
+    values = np.random.default_rng(0).random(quality_classifier.N_BUCKETS)
+    assert features.mean(values) == pytest.approx(bags @ values)
+
+
+def test_each_step_of_descent_follows_the_numerical_gradient():
+    def loss(point: np.ndarray) -> float:
+        logits = np.array([0.25, 0.75]) @ point[:6].reshape(2, 3) @ point[6:].reshape(3, 2)
+        return np.logaddexp(*logits) - logits[1]
+
+    def fitted(bags: pa.Table) -> np.ndarray:
+        model = quality_classifier._descend(bags, Training(dimensions=3, epochs=3, vector_rate=2.0, output_rate=0.5))
+        return np.append(model.vectors[[5, 9]], model.output).astype(float)
+
+    bags = pa.table({"draw": [1], "label": [1], "buckets": [[5, 9]], "shares": [[0.25, 0.75]]})
+    point = fitted(bags[:0])
+    for remaining in (1, 2 / 3, 1 / 3):
+        slopes = [(loss(point + step) - loss(point - step)) / 2e-6 for step in 1e-6 * np.eye(12)]
+        point -= remaining * np.repeat([2.0, 0.5], 6) * slopes
+    assert fitted(bags) == pytest.approx(point, abs=1e-5)
+
+
 def test_held_out_toxic_documents_are_caught(spark, medium_dir):
     docs, labels = read_table(spark, medium_dir, "documents"), read_table(spark, medium_dir, "labels")
     model = fit_severity_from_flags(docs, labels.where("doc_id % 4 != 0"))

@@ -106,7 +106,8 @@ def test_without_a_labelled_text_every_language_is_undetermined(spark):
 
 def test_the_job_never_learns_from_held_out_documents(spark, tmp_path):
     held_out = [zlib.crc32(str(n).encode()) % 5 == 0 for n in range(40)]
-    rows = [(n, *((other_prose(n, 9), "sch") if out else (prose(n, 9), "ko")), None, 0) for n, out in enumerate(held_out)]
+    texts = [(other_prose(n, 9), "sch") if out else (prose(n, 9), "ko") for n, out in enumerate(held_out)]
+    rows = [(n, *labelled, None, 0) for n, labelled in enumerate(texts)]
     found = language_report(spark, write_tables(spark, tmp_path, documents=rows)).collect()
     assert sorted(found) == [(n, out, "ko", 1.0) for n, out in enumerate(held_out)]
 

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
@@ -40,6 +41,37 @@ def test_counts_equal_brute_force_and_decide_alone_without_references(spark):
     assert all(row.kept != row.base_failed and row.word_distance is None for row in judged)
 
 
+def test_references_distances_and_verdicts_equal_a_plain_computation(spark):
+    def classes(text: str) -> np.ndarray:
+        return np.array([sum(map(test, text)) for test in (str.islower, str.isupper, str.isdigit, str.isspace)])
+
+    def bins(words: list[str]) -> np.ndarray:
+        return np.array([*map(words.count, common), sum(word not in common for word in words)])
+
+    def distance(*histograms: np.ndarray) -> float:
+        shares = [histogram / histogram.sum() for histogram in histograms]
+        pairs = [pair for own in shares for pair in zip(own, sum(shares) / 2)]
+        return math.sqrt(sum(share * math.log2(share / mean) for share, mean in pairs if share) / 2)
+
+    texts = [sentence(n, "en") for n in range(60)]
+    texts += [f"{sentence(n, 'en', 60 - n)} {sentence(n, 'de', n)}" for n in range(1, 40, 2)]
+    texts += [f"{sentence(n, 'en', 60 - n)} 7 {sentence(-n, 'en', n).upper()}" for n in range(1, 20)]
+    in_texts = Counter(word for text in texts for word in set(text.split()))
+    common = sorted(in_texts, key=lambda word: (-in_texts[word], word))[:16]
+    usual_words = bins(" ".join(texts).split())
+    usual_classes = np.median([np.rint(1000 * classes(text) / len(text)) for text in texts], axis=0)
+
+    docs = documents(spark, [(n, text, lang) for n, text in enumerate(texts) for lang in ("twin", "en")], SCHEMA)
+    unlabelled = documents(spark, [(n, text, None) for n, text in enumerate(texts)], SCHEMA)
+    judged = sorted(apply_quality_rules(unlabelled, fit_references(docs)).collect())
+    for row, text in zip(judged, texts, strict=True):
+        by_class, by_word = distance(classes(text), usual_classes), distance(bins(text.split()), usual_words)
+        assert (row.char_distance, row.word_distance) == pytest.approx((by_class, by_word))
+        noise = [n_bins / (4 * math.log(2) * n) for n_bins, n in ((9, row.word_chars), (16, row.n_words))]
+        assert row.kept == (by_class**2 <= 0.18**2 + noise[0] and by_word**2 <= 0.14**2 + noise[1])
+    assert {(row.reference_lang, row.kept) for row in judged} == {("en", True), ("en", False)}
+
+
 def test_texts_that_diverge_from_their_language_go(spark):
     cases = [
         (sentence(1, "en").upper(), "en", False),
