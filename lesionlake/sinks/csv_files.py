@@ -39,7 +39,7 @@ def write_csv_by(rows: DataFrame, folder: str, by: Sequence[str], *, keep_others
 
 
 def replace_groups(rows: DataFrame, folder: str, group: str, part: str) -> None:
-    """Write `<group>=…/<part>=…` subfolders, so that each group in `rows` has exactly its files and no other changes.
+    """Write a subfolder per `group` and `part`. Each group in `rows` then has just its new files; others stay.
 
     Groups are whole numbers, and `rows` should be cheap to read again. All groups go in one write, which replaces the
     subfolders that it has rows for. Only a group that has lost a part is then written once more, over its own folder.
