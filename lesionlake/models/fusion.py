@@ -30,6 +30,11 @@ class Architecture:
     bounded: bool = False
     with_crop: bool = False
 
+    @property
+    def statistics(self) -> list[str]:
+        """The layers that hold running variances and means instead of weights."""
+        return [layer.statistics for layer in self.meta if isinstance(layer, Norm) and layer.statistics]
+
     def shapes(self, n_image: int, n_metadata: int, widths: Mapping[str, int]) -> dict[str, tuple[int, int]]:
         """Outputs and inputs of every layer, given the `widths` of the hidden ones."""
         widths = {**widths, self.head[-1].name: 2, **{last.name: 2 * n_image for last in self.gate[-1:]}}

@@ -17,7 +17,6 @@ Weights = dict[str, tuple[np.ndarray, np.ndarray]]
 Backward = Callable[[np.ndarray], np.ndarray]
 
 NORM_EPSILON = 1e-5
-NORM_MOMENTUM = 0.1
 
 
 @dataclass(frozen=True)
@@ -65,7 +64,6 @@ class Dense:
 
         def backward(gradient):
             of_matrix, of_biases = run.gradients[self.name]
-            of_matrix.fill(0)
             of_matrix[:, columns] = gradient.T @ values
             gradient.sum(axis=0, out=of_biases)
             return gradient @ matrix
@@ -92,8 +90,9 @@ class Norm:
 
         def backward(gradient):
             if self.statistics:
-                for running, seen in zip(run.weights[self.statistics], (variance, mean)):
-                    running += NORM_MOMENTUM * (seen.reshape(running.shape) - running)
+                stored, gaps = run.weights[self.statistics], run.gradients[self.statistics]
+                for running, seen, gap in zip(stored, (variance, mean), gaps):
+                    gap[:] = running - seen.reshape(running.shape)
             of_gain, of_shift = run.gradients[self.name]
             of_gain[:, 0], of_shift[:] = (gradient * normal).sum(axis=0), gradient.sum(axis=0)
             inner = gradient * gain.T

@@ -1,4 +1,4 @@
-"""The arithmetic of training: gradients, losses, planned batches and the averaging of weights."""
+"""The arithmetic of training: gradients, losses, planned batches and their sums."""
 
 from __future__ import annotations
 
@@ -13,10 +13,10 @@ from pytest import approx
 
 from lesionlake.execution import local_table
 from lesionlake.functions.losses import FOCAL_PRESETS, balanced_loss, smoothed_loss
-from lesionlake.models.batches import EmbeddingBatches, LocalEpoch, Mix, flatten, unflatten
+from lesionlake.models.batches import Mix, batch_gradient, flatten, stored_embeddings, unflatten
 from lesionlake.models.checkpoints import CheckpointError, restore_model, save_model
 from lesionlake.models.fusion import fresh_model
-from lesionlake.models.inputs import PhotoBatches
+from lesionlake.models.inputs import embed_photos
 from lesionlake.models.layers import Pass
 from lesionlake.models.recipes import AFFINE_FOCAL, DUAL_BRANCH, LATE_FUSION, MIXED_BATCHES
 from lesionlake.models.scoring import gather_metadata
@@ -76,6 +76,9 @@ def test_gradients_match_finite_differences(recipe):
         return model.architecture.margins(values[:42].reshape(7, 6), metadata, run)
 
     gradient[:42] = forward(point)[1](slopes).ravel()
+    for name in model.architecture.statistics:  # These are measured, not learnt, and have a test of their own.
+        for gaps in unflatten(gradient[42:], model.weights)[name]:
+            gaps.fill(0)
     for direction in random.normal(size=(5, len(point))):
         assert gradient @ direction == approx(slope_along(lambda v: forward(v)[0] @ slopes, point, direction), rel=1e-5)
 
@@ -90,7 +93,7 @@ def test_the_backbone_sees_mixed_photos_and_gets_their_gradient():
 
     def forward(values):
         run = Pass(unflatten(values, like), unflatten(gradient, like))
-        return PhotoBatches(shard, EVALUATION, []).images(np.arange(2), mix, run)
+        return embed_photos(shard, mix, run, EVALUATION)
 
     embeddings, backward = forward(point)
     pasted, partner = (slow.tensor(slow.resize(photo)) for photo in photos)
@@ -111,44 +114,65 @@ def test_the_trained_batches_are_those_of_the_published_plan(spark, tiny_dir):
     assert sorted(trained) == sorted(planned.collect()) and any(row.partner_slot is not None for row in trained)
 
 
-@pytest.mark.parametrize("n_examples", [100, 5000])
-def test_a_task_gets_the_same_number_of_batches_at_any_size(spark, n_examples):
-    with Shards(examples(spark, n_examples), replace(LATE_FUSION, epochs=1, batches_per_task=3)) as shards:
-        sizes = [n for _, n in sorted(shards.batches(1).groupBy("shard").count().collect())]
-    assert sizes == [48] * (n_examples // 48) + [n_examples % 48]
-
-
-def test_far_apart_categories_learn_opposite_labels():
-    rows = [
-        {"true_label": n % 2, "metadata": {"values": [0.0], "ones": [5 + 1024 * (n % 2)]}, "image": [0.0]}
-        for n in range(1600)
-    ]
-    shard, model = pa.Table.from_pylist(rows), fresh_model("late", 1, 3000, LATE_FUSION.widths, seed=0)
-    source = EmbeddingBatches(shard)
-    weights, _ = LocalEpoch(LATE_FUSION, LOSSES[-1], model, 1).run(shard, source, np.random.default_rng(0))
-    inputs = gather_metadata(shard["metadata"].combine_chunks()[:2])
-    margins, _ = model.architecture.margins(np.zeros((2, 1)), inputs, Pass(unflatten(weights, model.weights)))
+@pytest.mark.parametrize(("n_examples", "sizes"), [(9, [9]), (40, [32, 8]), (180, [48, 48, 48, 36]), (8000, [1600] * 5)])
+def test_more_examples_make_more_steps_and_then_larger_ones(spark, n_examples, sizes):
+    with Shards(examples(spark, n_examples), replace(LATE_FUSION, epochs=1, batches_per_step=3, max_steps=5)) as shards:
+        assert [n for _, n in sorted(shards.batches(1).groupBy("step").count().collect())] == sizes
+
+
+@pytest.mark.parametrize("max_collected", [0, 2**21])
+def test_spark_sums_the_gradients_of_all_batches(spark, settings, monkeypatch, max_collected):
+    monkeypatch.setattr("lesionlake.models.shards.MAX_COLLECTED_VALUES", max_collected)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "23"})
+    model, expected = fresh_model("late", 2, 2, LATE_FUSION.widths, seed=0), 0
+    with Shards(examples(spark, 300), replace(LATE_FUSION, epochs=1, batches_per_task=4)) as shards:
+        totals, summed = shards.sum_gradients(shards.batches(1), model, stored_embeddings)
+        rows = shards.batches(1).toArrow().sort_by([("batch_no", "ascending"), ("slot", "ascending")])
+    for number in range(19):
+        batch = rows.slice(16 * number, 16)
+        expected += batch_gradient(batch, model, shards.loss, stored_embeddings, shards.recipe)[0] * len(batch) / 300
+    assert totals.rows == 300
+    assert_allclose(summed, expected, atol=1e-6)
+
+
+def test_far_apart_categories_learn_opposite_labels(spark):
+    category = "named_struct('values', array(0F), 'ones', array(5 + 1024 * true_label))"
+    rows = examples(spark, 1600).withColumns({"metadata": F.expr(category), "image": F.expr("array(0F)")})
+    model = fresh_model("late", 1, 3000, LATE_FUSION.widths, seed=0)
+    with Shards(rows, replace(LATE_FUSION, epochs=1, batches_per_step=10)) as shards:
+        trained, _ = shards.train_epoch(model, 1, stored_embeddings)
+    inputs = gather_metadata(rows.where("example_id IN (4, 5)").toArrow()["metadata"].combine_chunks())
+    margins, _ = model.architecture.margins(np.zeros((2, 1)), inputs, Pass(trained.weights))
     assert margins[0] < -1 and margins[1] > 1
 
 
-def test_an_epoch_sees_every_example_and_does_not_depend_on_partitioning(spark):
+def test_an_epoch_sees_every_example_and_depends_on_neither_partitions_nor_tasks(spark):
     model, results = fresh_model("late", 2, 2, LATE_FUSION.widths, seed=0), []
     for parts in (1, 5):
-        with Shards(examples(spark, 700).repartition(parts), replace(LATE_FUSION, epochs=1)) as shards:
-            results.append(shards.train_epoch(model, 1, EmbeddingBatches, {}))
+        recipe = replace(LATE_FUSION, epochs=1, batches_per_step=20, batches_per_task=parts)
+        with Shards(examples(spark, 700).repartition(parts), recipe) as shards:
+            results.append(shards.train_epoch(model, 1, stored_embeddings))
     assert [totals.rows for _, totals in results] == [700, 700]
     assert_array_equal(*[flatten(trained.weights) for trained, _ in results])
     assert not np.array_equal(flatten(results[0][0].weights), flatten(model.weights))
 
 
+def test_running_statistics_become_those_of_the_batches(spark):
+    model = fresh_model("late", 2, 2, LATE_FUSION.widths, seed=0)
+    with Shards(examples(spark, 960), replace(LATE_FUSION, epochs=1, max_gradient_norm=0.01)) as shards:
+        variance, mean = shards.train_epoch(model, 1, stored_embeddings)[0].weights["meta_stats"]
+    matrix, _ = model.weights["meta1"]
+    assert_allclose(mean, matrix.sum(axis=1), atol=1e-5)
+    assert_allclose(variance, matrix[:, :1] ** 2 * (2 / 3) * (15 / 16), rtol=0.05, atol=1e-6)
+
+
 def test_a_batch_with_a_non_finite_loss_touches_neither_weights_nor_totals(spark):
     one_infinite = F.expr("if(example_id = 3, array(float('inf'), 0F), image)")
-    shard = examples(spark, 64).withColumn("image", one_infinite).toArrow()
     model = fresh_model("late", 2, 2, LATE_FUSION.widths, seed=0)
-    epoch = LocalEpoch(LATE_FUSION, LOSSES[-1], model, 1)
-    weights, totals = epoch.run(shard, EmbeddingBatches(shard), np.random.default_rng(0))
+    with Shards(examples(spark, 64).withColumn("image", one_infinite), replace(LATE_FUSION, epochs=1)) as shards:
+        trained, totals = shards.train_epoch(model, 1, stored_embeddings)
     assert (totals.rows, totals.skipped_batches) == (48, 1)
-    assert np.isfinite([*weights, totals.loss]).all()
+    assert np.isfinite([*flatten(trained.weights), totals.loss]).all()
 
 
 def test_a_checkpoint_comes_back_exactly(spark, tmp_path):
