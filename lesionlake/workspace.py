@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 _PACKAGE = Path(__file__).parent
 _contexts_with_package: WeakSet[SparkContext] = WeakSet()
 _sources_by_session: WeakKeyDictionary[SparkSession, set[type[DataSource]]] = WeakKeyDictionary()
-_settings_lock = threading.Lock()
+_settings_lock, _sources_lock = threading.Lock(), threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -135,9 +135,10 @@ def register_source(spark: SparkSession, source: type[DataSource]) -> str:
     ship_package(spark)
     # Spark looks a source up in the thread's active session, which a new thread lacks.
     spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
-    if source not in (known := _sources_by_session.setdefault(spark, set())):
-        spark.dataSource.register(source)
-        known.add(source)
+    with _sources_lock:
+        if source not in (known := _sources_by_session.setdefault(spark, set())):
+            spark.dataSource.register(source)
+            known.add(source)
     return source.name()
 
 
