@@ -157,9 +157,9 @@ def test_an_epoch_sees_every_example_and_depends_on_neither_partitions_nor_tasks
     assert not np.array_equal(flatten(results[0][0].weights), flatten(model.weights))
 
 
-def test_running_statistics_become_those_of_the_batches(spark):
+def test_a_step_sets_the_running_statistics_to_those_of_its_batches(spark):
     model = fresh_model("late", 2, 2, LATE_FUSION.widths, seed=0)
-    with Shards(examples(spark, 960), replace(LATE_FUSION, epochs=1, max_gradient_norm=0.01)) as shards:
+    with Shards(examples(spark, 960), replace(LATE_FUSION, epochs=1, min_steps=1, max_gradient_norm=0.01)) as shards:
         variance, mean = shards.train_epoch(model, 1, stored_embeddings)[0].weights["meta_stats"]
     matrix, _ = model.weights["meta1"]
     assert_allclose(mean, matrix.sum(axis=1), atol=1e-5)
