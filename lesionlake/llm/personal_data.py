@@ -28,6 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lesionlake.execution import spread
 from lesionlake.llm.corpus import document_key, join_findings, unused_name, whole_text
 from lesionlake.llm.spans import TERM, Detector, find_all, let, replace_spans, running, span, terms_of
 from lesionlake.operators.joins import lookup
@@ -189,10 +190,11 @@ def _uses(docs: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame:
         return F.concat(F.transform(terms, in_context), F.transform(marked, lambda form: use(form, True)))
 
     placeholders = F.transform("entities", lambda one: one.withField("value", F.lit(_ENTITY)))
+    facts = texts.drop("text", "entities").columns
     uses = (
         texts.withColumn("prose", replace_spans(F.col("text"), placeholders))
-        .select("text_id", "n_copies", F.inline(let(terms_of(F.col("prose")), all_uses)))
-        .groupBy("text_id", "n_copies", "form")
+        .select(*facts, F.inline(let(terms_of(F.col("prose")), all_uses)))
+        .groupBy(*facts, "form")
         .agg(F.max("like_name").alias("like_name"), *[F.min(side).alias(side) for side in ("before", "after")])
     )
     forms = let(F.array_distinct(terms_of(whole_text())), lambda terms: F.concat(terms, _stems(terms, policy)))
@@ -227,18 +229,25 @@ def _revealing_forms(docs: DataFrame, texts: DataFrame, policy: Policy) -> DataF
     form is strongest for its rarest entity. And a pair that several texts share is found in one that is not its
     entity's longest, which then only has to confirm it.
     """
-    prior = F.col("n_entity") / max(1, docs.count())
+    n_documents, smoothings = max(1, docs.count()), (policy.name_smoothing, policy.word_smoothing)
+    prior = F.col("n_entity") / n_documents
 
     def discloses(n_together: Column, smoothing: float) -> Column:
         posterior = (n_together + smoothing * prior) / (F.col("n_form") + smoothing)
         return F.try_divide(F.log(posterior / prior), -F.log(prior)) > policy.max_disclosure
 
-    uses, holdings = materialize(_uses(docs, texts, policy)), materialize(_holdings(texts))
-    rarest = holdings.groupBy("text_id").agg(F.min("n_entity").alias("n_entity"))
-    alone = uses.where("like_name").join(rarest, "text_id").where(discloses(F.col("n_copies"), policy.name_smoothing))
-
-    # A pair cannot share more documents than either part has, which rules out the common words.
-    possible = discloses(F.least("n_entity", "n_form"), min(policy.name_smoothing, policy.word_smoothing))
+    # A pair cannot share more documents than either part has. That rules out the common words, first for all the
+    # entities of a text at once, and then pair by pair.
+    holdings = materialize(_holdings(texts))
+    extremes = holdings.groupBy("text_id").agg(F.min("n_entity").alias("rarest"), F.max("n_entity").alias("commonest"))
+    at_best = (F.least("commonest", "n_form") + max(smoothings)) / (F.col("n_form") + max(smoothings))
+    needed = F.pow(F.col("rarest") / n_documents, 1 - policy.max_disclosure)
+    by_text = spread(texts, "text_id").join(extremes, "text_id")  # Their terms are then grouped without a shuffle.
+    uses = materialize(_uses(docs, by_text, policy).where(at_best >= needed))
+    names = uses.where("like_name").withColumnRenamed("rarest", "n_entity")
+    alone = names.where(discloses(F.col("n_copies"), policy.name_smoothing))
+
+    possible = discloses(F.least("n_entity", "n_form"), min(smoothings))
     proposed = uses.where("n_form > n_copies").join(holdings.where("text_id != longest"), "text_id").where(possible)
     asked = proposed.selectExpr("longest AS text_id", "form", "circle", "n_entity", "longest").distinct()
     shared = materialize(proposed.unionByName(asked.join(uses, ["text_id", "form"])))
