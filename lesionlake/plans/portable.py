@@ -1,7 +1,7 @@
 """Jobs that fit a classifier with MLlib and save it as one `PipelineModel`, and that apply such a model.
 
 The folder `model` holds imputation, scaling, vocabularies, classifier and threshold. Any session with this package can
-load it with `PipelineModel.load`, without the training rows.
+load it with `PipelineModel.load`, without the training rows. A saved model is never replaced.
 """
 
 from __future__ import annotations
@@ -18,12 +18,19 @@ from lesionlake.models.stages import LEARNABLE, BalancedPerceptron, FeatureEncod
 from lesionlake.operators.balancing import class_sizes
 from lesionlake.operators.pooling import view_embeddings
 from lesionlake.sources.tables import read_table
-from lesionlake.workspace import materialize, output_folder
+from lesionlake.workspace import glob_escaped, matching_paths, materialize, output_folder
 
 _EXAMPLE = ("example_id", "split", "true_label")
 _EXAMPLE_SCHEMA = "example_id BIGINT, split STRING, true_label INT"
 
 
+def _new_model_dir(spark: SparkSession, job: str, output_dir: str | None) -> str:
+    model_dir = f"{output_folder(spark, job, output_dir)}/model"
+    if matching_paths(spark, glob_escaped(model_dir)):
+        raise FileExistsError(f"{model_dir} exists; choose another output folder")
+    return model_dir
+
+
 def _with_embeddings(spark: SparkSession, data_dir: str, n_channels: int) -> DataFrame:
     """The examples with the `embedding` of their whole, clean view; null if its feature map is lost or unsound."""
     views = view_embeddings(read_table(spark, data_dir, "feature_maps").where("view_no = 0"), n_channels=n_channels)
@@ -48,14 +55,14 @@ def train_portable_model(spark: SparkSession, data_dir: str, output_dir: str | N
     Returns the val and test examples with the `score` of the reloaded model, and the `fitted_score` from before it
     was saved. If the training split lacks a class there is no model, and no rows.
     """
-    model_dir, encoder = f"{output_folder(spark, 'train_portable_model', output_dir)}/model", FeatureEncoder()
+    model_dir, encoder = _new_model_dir(spark, "train_portable_model", output_dir), FeatureEncoder()
     examples = materialize(_with_embeddings(spark, data_dir, encoder.getOrDefault("numChannels")))
     if len(class_sizes(examples.where(LEARNABLE))) < 2:
         scores = "score DOUBLE, fitted_score DOUBLE, threshold DOUBLE, pred_label INT"
         return local_table(spark, [], f"{_EXAMPLE_SCHEMA}, {scores}")
 
     model, fitted = fit_pipeline(examples, encoder, BalancedPerceptron())
-    model.write().overwrite().save(model_dir)
+    model.save(model_dir)
     reloaded = PipelineModel.load(model_dir).transform(examples.where(HELD_OUT))
     both = reloaded.join(fitted.where(HELD_OUT).selectExpr("example_id", "score AS fitted_score"), "example_id")
     return both.select(*_EXAMPLE, "score", "fitted_score", "threshold", "pred_label")
@@ -69,14 +76,14 @@ def fit_wide_head(
     Rows are sparse, so no value is dropped or hashed together with another. Scores every example that has an
     embedding, and writes `model`. If the training split lacks a class there is no model, and no rows.
     """
-    folder = output_folder(spark, "fit_wide_head", output_dir)
+    model_dir = _new_model_dir(spark, "fit_wide_head", output_dir)
     encoder, head = FeatureEncoder(categories=[*CATEGORIES, *many_valued]), SoftLabelRegression()
     examples = materialize(_with_embeddings(spark, data_dir, encoder.getOrDefault("numChannels")))
     if len(class_sizes(examples.where(LEARNABLE))) < 2:
         return local_table(spark, [], f"{_EXAMPLE_SCHEMA}, n_features BIGINT, score DOUBLE, objective DOUBLE")
 
     model, scored = fit_pipeline(examples, encoder, head)
-    model.write().overwrite().save(f"{folder}/model")
+    model.save(model_dir)
     fitted_encoder, regression, _ = model.stages
     n_features = F.lit(fitted_encoder.numFeatures).cast("long").alias("n_features")
     objective = F.lit(head.objective(regression, scored)).alias("objective")

@@ -62,6 +62,11 @@ def test_the_reloaded_perceptron_scores_and_decides_as_it_was_fitted(spark, smal
     assert_array_equal(rows["score"] != 0.5, rows.index.isin(by_key(sound, "example_id")))
 
 
+def test_a_saved_model_is_never_replaced(spark, small_dir, trained):
+    with pytest.raises(FileExistsError):
+        portable.fit_wide_head(spark, small_dir, str(Path(trained[1]).parent))
+
+
 def test_a_fresh_process_applies_the_model_to_rows_without_label_or_split(small_dir, trained, tmp_path):
     rows, model_dir = trained
     some = rows.iloc[::7]
