@@ -114,7 +114,7 @@ def test_the_trained_batches_are_those_of_the_published_plan(spark, tiny_dir):
     assert sorted(trained) == sorted(planned.collect()) and any(row.partner_slot is not None for row in trained)
 
 
-@pytest.mark.parametrize(("n_examples", "sizes"), [(9, [9]), (40, [32, 8]), (180, [48, 48, 48, 36]), (8000, [1600] * 5)])
+@pytest.mark.parametrize("n_examples, sizes", [(9, [9]), (40, [32, 8]), (180, [48, 48, 48, 36]), (8000, [1600] * 5)])
 def test_more_examples_make_more_steps_and_then_larger_ones(spark, n_examples, sizes):
     with Shards(examples(spark, n_examples), replace(LATE_FUSION, epochs=1, batches_per_step=3, max_steps=5)) as shards:
         assert [n for _, n in sorted(shards.batches(1).groupBy("step").count().collect())] == sizes
