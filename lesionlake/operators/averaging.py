@@ -42,16 +42,30 @@ def distinct_views(view_scores: DataFrame) -> DataFrame:
 
 
 def average_views(view_scores: DataFrame) -> DataFrame:
-    """Per run and example: `n_views`, the clean view's `single_score` and the mean probability `tta_score`."""
-    totals = _view_blocks(view_scores).selectExpr(
+    """Per run and example: `n_views`, the clean view's `single_score` and the mean probability `tta_score`.
+
+    Each of the first eight views has a cell, in which its copies collapse before the one shuffle. Only further views
+    need a shuffle of their own to lose their copies. Without any, file statistics spare their scan and adaptive
+    execution drops that branch.
+    """
+    views = view_scores.select(*SCORED_EXAMPLE, "view_no", usable_score(F.col("score")).alias("score"))
+    has_cell = f"view_no BETWEEN 0 AND {len(_BLOCK_SLOTS) - 1}"
+    cells = [f"max(if(view_no = {slot}, score, NULL)) AS {name}" for slot, name in enumerate(_BLOCK_SLOTS)]
+    further = (f"count_if(NOT ({has_cell})) AS n_further", f"sum(if({has_cell}, 0D, score)) AS further")
+    totals = (
+        views.where(has_cell)
+        .union(views.where(f"NOT ({has_cell})").distinct())
+        .groupBy(*SCORED_EXAMPLE)
+        .agg(*map(F.expr, (*cells, *further)))
+    )
+    n_views = " + ".join(f"int({name} IS NOT NULL)" for name in _BLOCK_SLOTS)
+    total = " + ".join(f"coalesce(double({name}), 0)" for name in _BLOCK_SLOTS)
+    return totals.selectExpr(
         *SCORED_EXAMPLE,
-        " + ".join(f"int({name} IS NOT NULL)" for name in _BLOCK_SLOTS) + " AS n_views",
-        " + ".join(f"coalesce(double({name}), 0)" for name in _BLOCK_SLOTS) + " AS total",
-        "if(block = 0, double(view_0), NULL) AS single_score",
+        f"int({n_views} + n_further) AS n_views",
+        "double(view_0) AS single_score",
+        f"({total} + further) / n_views AS tta_score",
     )
-    merged = ("int(sum(n_views)) AS n_views", "sum(total) AS total", "max(single_score) AS single_score")
-    totals = totals.groupBy(*SCORED_EXAMPLE).agg(*map(F.expr, merged))
-    return totals.selectExpr(*SCORED_EXAMPLE, "n_views", "single_score", "total / n_views AS tta_score")
 
 
 def example_scores(view_scores: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from lesionlake.execution import collect_summary
 from lesionlake.operators.joins import lookup
 from lesionlake.operators.ordering import magnitude_band
 from lesionlake.plans import epochs, features, intake, runs, scoring, splits, tensors, thresholds, training_logs
-from tests.tables import final_plan
+from tests.tables import add_rows, final_plan
 
 
 @pytest.mark.parametrize(
@@ -68,6 +68,20 @@ def test_averaging_views_starts_no_job_before_it_is_asked_for_rows(spark, tiny_d
     assert not spark.sparkContext.statusTracker().getJobIdsForGroup("building")
 
 
+def test_averaging_views_shuffles_once_after_copies_have_collapsed(spark, tiny_dir, capsys):
+    plan = final_plan(runs.tta_average(spark, tiny_dir), capsys)
+    assert re.findall(r"Exchange|\w+Aggregate", plan) == ["HashAggregate", "Exchange", "HashAggregate"]
+
+
+def test_views_beyond_the_eighth_count_once_too(spark, tmp_path):
+    views = {1: {0: 0.25, 7: 0.5, 8: 0.75, 9: 0.75, 700: None}, 2: {-1: 0.125, 16: 0.375}, 3: {3: 1.0}}
+    rows = [(1, example, *view) for example, own in views.items() for view in own.items()]
+    scores = [dict(zip(("run_id", "example_id", "view_no", "score"), row)) for row in rows]
+    averaged = runs.tta_average(spark, add_rows(tmp_path, view_scores=scores * 3))
+    found = averaged.select("example_id", "n_views", "single_score", "tta_score").collect()
+    assert sorted(found) == [(1, 5, 0.25, 0.55), (2, 2, None, 0.25), (3, 1, None, 1.0)]
+
+
 @pytest.mark.parametrize(("hot", "n_found"), [("0", 300_000), ("NULL", 200_000)])
 def test_a_hot_key_is_split_even_when_the_table_was_just_aggregated(spark, settings, capsys, hot, n_found):
     settings(
