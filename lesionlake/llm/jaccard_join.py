@@ -1,8 +1,9 @@
 """An exact Jaccard self-join on word shingles, with adaptive multi-match prefixes (Wang, Li and Feng, 2012).
 
 With all shingles in one order, rarest first, two similar sets share a shingle within their first fifth or so. If
-both prefixes are longer by `k - 1` shingles, they share `k`. Each document picks its own `k` by estimated cost, and
-the whole sets of a candidate pair are fetched and compared only if its prefixes share the smaller of its two `k`.
+both prefixes are longer by `k - 1` shingles, they share `k`. Each document picks its own `k` by estimated cost. The
+lengthened prefixes are joined and the matches of each pair counted, and the whole sets are fetched and compared only
+for pairs that reach the smaller of their two `k`.
 
 Texts are split at ASCII white space, with A to Z in lower case. A text with fewer words than a shingle is one
 shingle. A null or wordless text has an empty set and links with nothing. Every row is a document of its own, so
@@ -30,6 +31,8 @@ _VERIFICATION_COST = 0.2
 # A shingle's entries are matched in tiles of about this many, and what the number of tiles takes in a hash table.
 _TILE_ENTRIES, _TILING_BYTES = 128, 64
 
+_PAIR = ("least(a.node, b.node) AS node_a", "greatest(a.node, b.node) AS node_b")
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -55,8 +58,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     the membership is (`doc_id`, `set_id`).
     """
     documents, sets = _documents_and_sets(docs, similarity)
-    postings = _postings(sets.withColumn("component", F.col("node")), similarity)
-    links = _verify(_matches_across_components(postings), sets, similarity)
+    links = _verify(_candidates(sets.withColumn("component", F.col("node")), similarity), sets, similarity)
     named = lookup(documents, F.col("digest"), sets.select("digest", "set_id"), "digest")
     return (
         links.selectExpr("set_id_a AS set_a", "set_id_b AS set_b", "n_common", "n_union"),
@@ -92,11 +94,11 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     group in linear work. The exhaustive join then looks only at pairs that are not connected yet.
     """
     documents, sets = _documents_and_sets(docs, similarity)
-    first_links = _verify(_matches_with_centres(_postings(sets, similarity)), sets, similarity)
+    first_links = _verify(_candidates_with_centres(sets, similarity), sets, similarity)
     parents = connected_components(first_links.select("node_a", "node_b"))
 
-    postings = _postings(_with_component(sets, parents), similarity)
-    more_links = materialize(_verify(_matches_across_components(postings), sets, similarity).select("node_a", "node_b"))
+    candidates = _candidates(_with_component(sets, parents), similarity)
+    more_links = materialize(_verify(candidates, sets, similarity).select("node_a", "node_b"))
     if more_links.count():
         parents = connected_components(more_links.union(parents))
 
@@ -169,15 +171,18 @@ def _cheapest_matches(max_matches: int) -> Column:
 
 
 def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row per shingle that can be the first match of a link, with the size `reach` that the partner may then have."""
+    """A row per shingle that can be among the first `matches` of a link, with the partner's largest size, `reach`.
+
+    Of the shingles before it, all but `matches - 1` are then missing from the partner.
+    """
     percent = similarity.min_percent
-    best_overlap = f"(n_shingles * {percent} + 99) div 100 + spare - place"
-    entries = sets.select("*", F.posexplode(F.slice("prefix", 1, F.col("spare") + 1)).alias("place", "shingle"))
+    best_overlap = f"(n_shingles * {percent} + 99) div 100 + spare - greatest(0, place - matches + 1)"
+    entries = sets.selectExpr("*", "posexplode(slice(prefix, 1, spare + matches)) AS (place, shingle)")
     return entries.withColumn("reach", F.expr(f"({best_overlap}) * {100 + percent} div {percent} - n_shingles"))
 
 
 def _entry(name: str) -> Column:
-    return F.struct("n_shingles", "node", "reach").alias(name)
+    return F.struct("n_shingles", "node", "reach", "matches").alias(name)
 
 
 def _in_reach() -> Column:
@@ -192,6 +197,26 @@ def _matches_with_centres(postings: DataFrame) -> DataFrame:
     return matches.where(F.expr("a.node != b.node") & _in_reach())
 
 
+def _candidates_with_centres(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs of a set and a centre. They do not meet at every shared shingle, so their prefixes are compared instead."""
+    shortest = _postings(sets.withColumn("matches", F.lit(1)), similarity)
+    pairs = _matches_with_centres(shortest).selectExpr(*_PAIR).distinct()
+    enough = "size(array_intersect(prefix_a, prefix_b)) >= least(matches_a, matches_b)"
+    return _with_both(pairs, sets, "prefix", "matches").where(enough).select("node_a", "node_b")
+
+
+def _candidates(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """All pairs from different components whose prefixes match as often as one of the two asks. No array is fetched."""
+    return (
+        _matches_across_components(_postings(sets, similarity))
+        .selectExpr(*_PAIR, "least(a.matches, b.matches) AS asked")
+        .groupBy("node_a", "node_b")
+        .agg(F.expr("count(*) >= min(asked) AS enough"))
+        .where("enough")
+        .drop("enough")
+    )
+
+
 def _matches_across_components(postings: DataFrame) -> DataFrame:
     """All matches of an entry `b` with the entry `a` of a smaller set in another `component`.
 
@@ -217,15 +242,10 @@ def _matches_across_components(postings: DataFrame) -> DataFrame:
     return visits.join(smaller, ["shingle", "component"]).where(F.expr("a < b") & _in_reach())
 
 
-def _verify(matches: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The matched pairs whose lengthened prefixes share enough, and whose whole sets are similar."""
-    ends = ("a.node", "b.node")
-    pairs = matches.select(F.least(*ends).alias("node_a"), F.greatest(*ends).alias("node_b")).distinct()
-    promising = _with_both(pairs, sets, "prefix", "matches").where(
-        "size(array_intersect(prefix_a, prefix_b)) >= least(matches_a, matches_b)"
-    )
+def _verify(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs whose whole sets are similar."""
     return (
-        _with_both(promising, sets, "set_id", "n_shingles", "shingles")
+        _with_both(candidates, sets, "set_id", "n_shingles", "shingles")
         .withColumn("n_common", F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long"))
         .withColumn("n_union", F.expr("n_shingles_a + n_shingles_b - n_common"))
         .where(f"{100 + similarity.min_percent} * n_common >= {similarity.min_percent} * (n_shingles_a + n_shingles_b)")

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from functools import partial
 from itertools import combinations
 
 import duckdb
@@ -89,22 +90,33 @@ def test_a_prefix_grows_until_its_next_shingle_is_frequent(spark):
     assert sets.select(jaccard_join._cheapest_matches(6)).collect() == [(6,), (3,), (1,)]
 
 
+def test_a_pair_is_a_candidate_once_it_has_the_matches_that_either_set_asks_for(spark):
+    # Sets of ten shingles with two to spare, so a prefix is two longer than the matches that it asks for.
+    prefixes = [[1, 2, 3, 10, 11], [1, 2, 3, 20, 21], [1, 2, 30, 31, 32], [1, 40, 41], [50, 51, 52]]
+    rows = [(node, node, 10, 2, len(prefix) - 2, prefix) for node, prefix in enumerate(prefixes)]
+    schema = "node BIGINT, component BIGINT, n_shingles BIGINT, spare INT, matches INT, prefix ARRAY<BIGINT>"
+    candidates = jaccard_join._candidates(local_table(spark, rows, schema), Similarity())
+    assert sorted(candidates.collect()) == [(0, 1), (0, 3), (1, 3), (2, 3)]
+
+
 def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
-    words, verify, n_matches = prose(4, 150).split(), jaccard_join._verify, []
+    words, n_matches = prose(4, 150).split(), []
     texts = [" ".join([*words[: n % 150], f"edit{n}", *words[n % 150 + 1 :]]) for n in range(1500)]
 
-    def counting(matches, *rest):
+    def counting(match, postings):
+        matches = match(postings)
         n_matches.append(matches.count())
-        return verify(matches, *rest)
+        return matches
 
-    monkeypatch.setattr(jaccard_join, "_verify", counting)
+    for name in ("_matches_with_centres", "_matches_across_components"):
+        monkeypatch.setattr(jaccard_join, name, partial(counting, getattr(jaccard_join, name)))
     groups = near_duplicate_groups(documents(spark, enumerate(texts)))
     assert groups.groupBy("component_id").count().collect() == [(0, 1500)]
-    assert sum(n_matches) < 40 * len(texts)
+    assert len(n_matches) == 2 and sum(n_matches) < 40 * len(texts)
 
 
 def test_the_pairs_of_one_frequent_shingle_are_shared_by_the_tasks(spark):
-    entry = ("7L AS shingle", "id AS node", "id AS component", "10L AS n_shingles", "12L AS reach")
+    entry = ("7L AS shingle", "id AS node", "id AS component", "10L AS n_shingles", "12L AS reach", "1 AS matches")
     matches = jaccard_join._matches_across_components(spark.range(0, 2000, 1, 1).selectExpr(*entry))
     per_task = [n for _, n in matches.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 2000 * 1999 // 2 and max(per_task) < 0.4 * sum(per_task)
