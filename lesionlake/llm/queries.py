@@ -67,6 +67,15 @@ def token_file_contents(spark: SparkSession, data_dir: str, output_dir: str | No
     return write_token_files(_documents(spark, data_dir), f"{folder}/shards").documents(with_ids=False)
 
 
+def token_usage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all documents as shards, and ask those how often each token is used and where first.
+
+    A model hardly learns the tokens with few uses, and the place shows what kind of text they come from.
+    """
+    folder = output_folder(spark, "token_usage", output_dir)
+    return write_token_files(_documents(spark, data_dir), f"{folder}/shards").usage()
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate the credentials in every document. A source is an owner, and a document a repository."""
     findings = F.col("findings")

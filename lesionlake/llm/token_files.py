@@ -142,6 +142,32 @@ class TokenFiles:
 
         return _ask(self._shards, locate, "token BIGINT, doc_id BIGINT, position BIGINT")
 
+    def usage(self) -> DataFrame:
+        """Every `token` that occurs, with `n_occurrences` and its first use: `doc_id`, `position` and `next_token`.
+
+        Rank gives the count, select the place and access what follows, so no shard is decoded. `next_token` is null
+        at the end of a document. Without shards there are no rows.
+        """
+
+        def summarise(shard: _Shard) -> Iterator[dict]:
+            counts = shard.matrix.count(np.arange(2 ** len(shard.matrix.planes)))
+            tokens = np.flatnonzero(counts)
+            positions = shard.matrix.first_occurrences(tokens)
+            rows = np.searchsorted(shard.borders, positions, "right") - 1
+            has_next = positions + 1 < shard.borders[rows + 1]
+            yield {
+                "shard": np.full(len(tokens), shard.number),
+                "token": tokens,
+                "n": counts[tokens],
+                "doc_id": shard.doc_ids.take(rows),
+                "position": positions - shard.borders[rows],
+                "next_token": pa.array(shard.matrix.access(positions + has_next), mask=~has_next),
+            }
+
+        schema = "shard BIGINT, token BIGINT, n BIGINT, doc_id BIGINT, position BIGINT, next_token BIGINT"
+        first = [F.min_by(name, "shard").alias(name) for name in ("doc_id", "position", "next_token")]
+        return _ask(self._shards, summarise, schema).groupBy("token").agg(F.sum("n").alias("n_occurrences"), *first)
+
 
 class _Shard:
     def __init__(self, row: pa.StructScalar):

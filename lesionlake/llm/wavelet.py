@@ -106,6 +106,15 @@ class WaveletMatrix:
             positions = plane.select(bit, positions - bit * plane.n_zeros)
         return positions
 
+    def first_occurrences(self, tokens: np.ndarray) -> np.ndarray:
+        """The first position of each token. All of them must occur."""
+        positions, _ = self._runs(tokens)
+        for shift, plane in enumerate(reversed(self.planes)):
+            for bit in (0, 1):
+                having = (tokens >> shift & 1) == bit
+                positions[having] = plane.select(bit, positions[having] - bit * plane.n_zeros)
+        return positions
+
     def _runs(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Below the last plane, the occurrences of a token lie side by side: from where to where."""
         firsts, ends = np.zeros(len(tokens), np.int64), np.where(tokens >> len(self.planes), 0, self.length)

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from lesionlake.llm import tokens as encoding
 from lesionlake.llm.packing import best_fit, pack_documents
-from lesionlake.llm.queries import packing_layout, token_file_contents
+from lesionlake.llm.queries import packing_layout, token_file_contents, token_usage
 from lesionlake.llm.token_files import write_token_files
 from lesionlake.llm.wavelet import WaveletMatrix
 from tests.llm.texts import checksum, documents, in_any_order, prose, token_ids, tokenizer, with_odd_rows
@@ -96,6 +96,18 @@ def test_a_wavelet_matrix_answers_like_the_plain_array(n_planes, length, seed):
     assert matrix.decode().tolist() == matrix.access(np.arange(length)).tolist() == ids.tolist()
     assert matrix.count(np.array(asked)).tolist() == [ids.tolist().count(token) for token in asked]
     assert all(matrix.occurrences(token).tolist() == np.flatnonzero(ids == token).tolist() for token in asked)
+    present, firsts = np.unique(ids.astype(np.int64), return_index=True)
+    assert matrix.first_occurrences(present).tolist() == firsts.tolist()
+
+
+def plain_usage(encoded) -> list[tuple]:
+    """Each token's count and first use, from the names and ids of the documents in stored order."""
+    counts, firsts = Counter(), {}
+    for name, ids in encoded:
+        counts.update(ids)
+        for position, (token, following) in enumerate(zip(ids, [*ids[1:], None])):
+            firsts.setdefault(token, (name, position, following))
+    return sorted((token, n, *firsts[token]) for token, n in counts.items())
 
 
 def test_token_files_give_back_access_count_and_locate_the_ids(spark, tmp_path):
@@ -113,6 +125,14 @@ def test_token_files_give_back_access_count_and_locate_the_ids(spark, tmp_path):
     assert in_any_order(files.occurrences(tokens).collect()) == in_any_order(places)
     assert dict(files.count(tokens).collect()) == {token: sum(p[0] == token for p in places) for token in tokens}
     assert files.tokens_of(40, 5, 9999).collect() == list(enumerate(encoded[40][1]))[5:]
+    assert sorted(files.usage().collect()) == plain_usage((row.doc_id, row.ids) for row in stored)
+
+
+def test_the_usage_job_counts_and_locates_every_token(spark, small_dir, settings, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    encoded = sorted((row["doc_id"], token_ids(row["text"], 0)) for row in table_rows(small_dir, "documents"))
+    assert sorted(token_usage(spark, small_dir).collect()) == plain_usage(encoded)
+    assert write_token_files(documents(spark, []), str(tmp_path / "none")).usage().isEmpty()
 
 
 def test_the_token_file_job_reads_every_document_back(spark, small_dir, settings):
