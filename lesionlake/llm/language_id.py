@@ -22,14 +22,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lesionlake.execution import collect_summary, local_table
 from lesionlake.functions.draws import Dice
 from lesionlake.llm.corpus import doc_id, whole_text
 from lesionlake.llm.lattice import Lattice, Pieces
-from lesionlake.llm.words import prepare_tasks, small_batches, text_slices
+from lesionlake.llm.words import as_lists, flat_values, prepare_tasks, small_batches, text_slices
 from lesionlake.operators.ordering import first_per_group
 from lesionlake.workspace import materialize
 
@@ -67,6 +67,26 @@ class LanguageModels:
                     totals[:, number] += np.bincount(holders, of_chunks[places], len(texts))
         return totals
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the Parquet tables `pieces` and `languages`, which must not exist yet. They need no vocabulary file."""
+        rows = as_lists(self.log_probabilities.ravel(), np.full(self.pieces.size, len(self.languages)))
+        pieces = {"number": np.arange(self.pieces.size), "spelling": self.pieces.spellings, "log_probabilities": rows}
+        spark.createDataFrame(pa.table(pieces)).write.parquet(f"{folder}/pieces")
+        languages = zip(range(len(self.languages)), self.languages, self.log_priors)
+        local_table(spark, languages, "number INT, lang STRING, log_prior DOUBLE").write.parquet(f"{folder}/languages")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageModels:
+        """The models that `save` wrote, so that a corpus without labels is judged exactly like the labelled one."""
+        languages = sorted(collect_summary(spark.read.parquet(f"{folder}/languages"), MAX_LANGUAGES))
+        pieces = spark.read.parquet(f"{folder}/pieces").toArrow().sort_by("number")  # No larger than the model.
+        return cls(
+            Pieces(pieces["spelling"].to_pylist()),
+            [row.lang for row in languages],
+            np.array([row.log_prior for row in languages]),
+            flat_values(pieces["log_probabilities"]).reshape(len(pieces), len(languages)),
+        )
+
 
 def read_pieces(path: str | None = None) -> Pieces:
     """The pieces of a .tiktoken rank file; by default the multilingual one in the folder `TOKENIZER_DIR`."""

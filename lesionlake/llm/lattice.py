@@ -21,7 +21,7 @@ class Pieces:
     def __init__(self, pieces: Sequence[bytes]):
         if sum(len(piece) == 1 for piece in set(pieces)) < 256:
             raise ValueError("the vocabulary must hold all 256 single bytes")
-        self.size = len(pieces)
+        self.size, self.spellings = len(pieces), pa.array(pieces, pa.binary())
         self._inside_a_piece = np.zeros((256, 256), bool)
         # A trie of the pieces read from their end. A branch is `256 * parent + byte`, and leads to the node of its
         # own number; the root is -1.

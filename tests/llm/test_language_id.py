@@ -116,3 +116,17 @@ def test_held_out_accuracy(spark, medium_dir):
     report = by_key(language_report(spark, medium_dir).where("held_out"), "doc_id")
     labels = {row["doc_id"]: row["lang"] for row in table_rows(medium_dir, "documents")}
     assert np.mean([row["lang_pred"] == labels[name] for name, row in report.items()]) > 0.98
+
+
+@pytest.mark.parametrize("languages", [["zz", "aa", "mm"], []])
+def test_saved_models_judge_texts_exactly_as_before(spark, tmp_path, languages):
+    n = len(languages)
+    models = LanguageModels(PIECES, languages, np.log([0.5, 0.3, 0.2][:n]), np.log(PROBABILITIES[:, :n], dtype="f4"))
+    models.save(spark, str(tmp_path))
+    loaded = LanguageModels.load(spark, str(tmp_path))
+    assert loaded.languages == languages and loaded.pieces.spellings.to_pylist() == SPELLINGS
+    docs = documents(spark, with_odd_rows(["abab aba", "bbbb é", prose(1, 30)]))
+    before, after = (in_any_order(identify_languages(docs, each).collect()) for each in (models, loaded))
+    assert after == before
+    with pytest.raises(Exception, match="already exists"):
+        models.save(spark, str(tmp_path))
