@@ -30,9 +30,12 @@ from lesionlake.plans import (
     training_logs,
 )
 from lesionlake.session import build_session
+from lesionlake.sinks.audit import INTACT, audit_release
+from lesionlake.sinks.loose_files import current_release
 from lesionlake.sources.folders import read_folder
 from lesionlake.sources.tables import read_table
 from lesionlake.streaming import arrivals, monitoring
+from lesionlake.workspace import materialize
 
 _JOB_MODULES = (
     *(intake, folders, splits, datasets, features, epochs, photos, tensors),
@@ -57,6 +60,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = jobs()[arguments.job]
     offered = {"output_dir": arguments.output, "interval": arguments.interval, "with_tensor": arguments.with_tensor}
     given = {"epoch": arguments.epoch, "photo_dir": arguments.photos, "network": arguments.network}
+    given |= {"model_dir": arguments.model, "loader": arguments.loader}
     options = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
     options |= {name: value for name, value in given.items() if value is not None}
     if unknown := options.keys() - inspect.signature(job).parameters.keys():
@@ -115,6 +119,14 @@ def _import_folder(spark: SparkSession, arguments: argparse.Namespace) -> None:
     read_folder(spark, arguments.folder).write.parquet(f"{arguments.data}/{arguments.table}.parquet")
 
 
+def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    files = audit_release(current_release(spark, arguments.folder))
+    faults = materialize(files.where(f"status != '{INTACT}'").select("file_path", "status"))
+    _deliver(faults, arguments.output)
+    if n_faults := faults.count():
+        raise SystemExit(f"lesionlake: {n_faults} files differ from the manifest")
+
+
 def _deliver(result: DataFrame, output_dir: str | None) -> None:
     if output_dir:
         result.write.parquet(f"{output_dir}/result", mode="overwrite")
@@ -157,6 +169,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--with-tensor", action="store_true", help="include the values of tensors in the result")
     run.add_argument("--epoch", type=int, help="the epoch to export")
     run.add_argument("--photos", help="the photo folder to scan")
+    run.add_argument("--model", help="the portable model to explain, or to decide with")
+    run.add_argument("--loader", metavar="MODULE:FUNCTION", help="the loader of the network to name in a photo model")
     add_network(run)
 
     train = command("train", _train, "train and test a classifier")
@@ -184,7 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     add_network(own, required=True)
 
     apply = command("apply", _apply, "score examples, which need no labels, with a portable model")
-    apply.add_argument("model", help="the folder 'model' of train_portable_model or fit_wide_head")
+    apply.add_argument("model", help="the folder 'model' of a job such as train_portable_model")
     apply.add_argument("--output", help="folder for the result; without it, the result is shown")
 
     loader = command("load-splits", _load_splits, "make the table split_rows from CSV files where they lie")
@@ -196,6 +210,11 @@ def _parser() -> argparse.ArgumentParser:
     blend.add_argument("--output", required=True, help="folder for the report and the threshold sweeps")
     blend.add_argument("--from-photos", action="store_true", help="score photo files, not stored feature maps")
 
+    audit = commands.add_parser("audit", help="check the current release of loose files against its manifest")
+    audit.add_argument("folder", help="the folder that holds the releases")
+    audit.add_argument("--output", help="folder for the list of faults; without it, the first are shown")
+    audit.set_defaults(action=_audit)
+
     importer = command("import-folder", _import_folder, "store a folder of files as a new input table")
     importer.add_argument("table", choices=("photo_files", "workbook_files", "split_files"))
     importer.add_argument("folder")

@@ -1,6 +1,6 @@
 """Jobs on CSV files and photo folders where they lie, without importing them first.
 
-Each writes a table into its output folder, so that this can be the `data_dir` of later jobs.
+Those that take files in write a table into their output folder, so that this can be the `data_dir` of later jobs.
 """
 
 from __future__ import annotations
@@ -10,15 +10,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lesionlake.columns import CLASS_NAMES
 from lesionlake.operators.joins import lookup
-from lesionlake.operators.matching import NAME_RULES, name_index, named_pictures
+from lesionlake.operators.matching import NAME_RULES, SURE_RULES, name_index, named_pictures, repair_paths
 from lesionlake.plans.datasets import store_examples
 from lesionlake.plans.intake import resolve_exports
+from lesionlake.sinks.audit import audit_release, with_checksums
+from lesionlake.sinks.csv_files import write_csv
 from lesionlake.sinks.loose_files import publish_files, publishable
-from lesionlake.sources.folders import list_folder, with_contents
+from lesionlake.sources.folders import fetch_files, list_folder, with_contents
+from lesionlake.sources.pictures import decode_pictures
 from lesionlake.sources.split_files import SplitExports
 from lesionlake.sources.tables import PHOTO_LISTING, read_table
-from lesionlake.workspace import output_folder, store
+from lesionlake.workspace import materialize, output_folder, store
+
+# Image loaders number class folders alphabetically, so each name starts with its label.
+CLASS_FOLDERS = [f"{label}_{name.replace(' ', '_')}" for label, name in enumerate(CLASS_NAMES)]
 
 
 def scan_photo_folder(
@@ -39,6 +46,33 @@ def scan_photo_folder(
     return pictures.selectExpr("file_path", "n_bytes", "name", "stem", "n_files", "file_path = indexed_path AS indexed")
 
 
+def export_class_folders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the examples' photos as `<split>/<class>/<example_id>.<format>`, the layout that image trainers read.
+
+    The bytes stay as they are, and the extension names their true format. The files appear all or nothing, in a new
+    release under `dataset`; the result is its manifest, with the `status` of each file as read back. An example whose
+    photo is not sure to be found, or cannot be decoded, would stop a trainer and is listed in `left_out` instead.
+    """
+    folder = output_folder(spark, "export_class_folders", output_dir)
+    photos, example = read_table(spark, data_dir, "photo_files"), ("example_id", "split", "true_label")
+    recorded = read_table(spark, data_dir, "split_rows").select(*example, "image_path")
+    examples = materialize(repair_paths(recorded, photos, rules=SURE_RULES))
+
+    wanted = fetch_files(examples.select("photo_path").distinct(), photos, "photo_path")
+    decoded = decode_pictures(with_checksums(wanted).withColumn("content", F.col("file_bytes")))
+    readable = decoded.where("readable").selectExpr("photo_path", "file_format", "sha256", "content AS file_bytes")
+    class_folder = F.get(F.lit(CLASS_FOLDERS), "true_label")
+    path = F.format_string("%s/%s/%d.%s", "split", class_folder, "example_id", F.lower("file_format"))
+    placed = examples.join(readable.hint("merge"), "photo_path")
+    files = placed.select(*example, "photo_path", path.alias("file_path"), "sha256", "file_bytes")
+    release = publish_files(files, f"{folder}/dataset")
+
+    left_out = examples.join(release.manifest(), "example_id", "left_anti")
+    reason = "if(photo_path IS NULL, 'no_photo', 'unreadable') AS reason"
+    write_csv(left_out.selectExpr(*example, "image_path", reason), f"{folder}/left_out")
+    return audit_release(release)
+
+
 def load_split_folder(
     spark: SparkSession,
     csv_dir: str,
