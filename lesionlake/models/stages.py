@@ -4,12 +4,13 @@
 
 `examples` have the metadata columns, an image `embedding` that may be null, `example_id`, `split` and `true_label`.
 Each estimator picks the split that it may learn from, and none looks at the test split. The fitted stages need only
-metadata and embedding, and treat every row by itself.
+metadata and embedding, and treat every row by itself. With a `PhotoEmbedder` in front, rows bring the `file_bytes` of
+their photo instead of an embedding.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
@@ -29,13 +30,19 @@ from lesionlake.functions.draws import DEFAULT_SEED
 from lesionlake.functions.losses import Loss, smoothed_loss
 from lesionlake.functions.numbers import NEUTRAL_SCORE, predicted_label
 from lesionlake.functions.vectors import sparse_vector
-from lesionlake.models.checkpoints import MAX_WEIGHTS, CheckpointError
+from lesionlake.models import fusion
+from lesionlake.models.checkpoints import MAX_WEIGHTS, CheckpointError, restore_model, save_model
 from lesionlake.models.linear import WEIGHT_PENALTY
 from lesionlake.operators.balancing import FULL_BALANCE
 from lesionlake.operators.features import ONE_HOT, FeatureState, fit_features
+from lesionlake.operators.images.frames import run_steps
+from lesionlake.operators.images.networks import named_network
+from lesionlake.operators.images.recipes import EVALUATION
+from lesionlake.operators.images.tensors import Embed
 from lesionlake.operators.pooling import N_CHANNELS
 from lesionlake.operators.sampling import draw_epochs
 from lesionlake.operators.thresholds import F_SCORE_GRID, best_f_score, sweep
+from lesionlake.sources.pictures import decode_pictures
 
 # The rows that a classifier learns from.
 LEARNABLE = f"{IN_TRAIN} AND embedding IS NOT NULL"
@@ -52,6 +59,49 @@ class _Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
         self._set(**params)
 
 
+class PhotoEmbedder(_Stage, Transformer):
+    """Replaces a photo's `file_bytes` by `readable` and its `embedding`, which is null if it cannot be decoded.
+
+    The network is either a `backbone`, whose weights are saved with the stage, or your own. Of that only the name of
+    its loader is saved, so the executors of every session that applies the model must be able to import it.
+    """
+
+    loader = Param(Params._dummy(), "loader", "the network's loader, as 'module:function'", TypeConverters.toString)
+
+    def __init__(self, backbone: fusion.Model | None = None, **params):
+        super().__init__(**params)
+        self.backbone = backbone
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        if self.isSet(self.loader) == bool(self.backbone):
+            raise ValueError("a PhotoEmbedder needs either a backbone or a loader")
+        network = self.backbone.network if self.backbone else named_network(self.getOrDefault(self.loader))
+        files = dataset.select(F.struct("*").dropFields("file_bytes").alias("raw"), "file_bytes")
+        return run_steps(decode_pictures(files), [*EVALUATION, Embed(network)]).select("raw.*", "readable", "embedding")
+
+    def write(self) -> DefaultParamsWriter:
+        return _EmbedderWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _EmbedderReader(cls)
+
+
+class _EmbedderWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        if self.instance.backbone:
+            save_model(self.sparkSession, self.instance.backbone, f"{path}/backbone")
+
+
+class _EmbedderReader(DefaultParamsReader):
+    def load(self, path: str) -> PhotoEmbedder:
+        embedder = super().load(path)
+        if not embedder.isSet(embedder.loader):
+            embedder.backbone, _ = restore_model(self.sparkSession, f"{path}/backbone")
+        return embedder
+
+
 class _EncoderParams(_Stage):
     categories = Param(Params._dummy(), "categories", "the columns to encode one-hot", TypeConverters.toListString)
     numChannels = Param(Params._dummy(), "numChannels", "the length of an embedding", TypeConverters.toInt)
@@ -82,6 +132,14 @@ class FeatureEncoderModel(_EncoderParams, Model):
     def numFeatures(self) -> int:
         return self.getOrDefault(self.numChannels) + self.state.n_inputs
 
+    def namedFeatures(self) -> DataFrame:
+        """`FeatureState.named_inputs` for the whole vector. A channel is the feature 'image', with its number."""
+        metadata, n_channels = self.state.named_inputs(), self.getOrDefault(self.numChannels)
+        channel = ("int(id) AS position", "'image' AS feature", "string(id) AS category")
+        channels = metadata.sparkSession.range(n_channels).selectExpr(*channel)
+        moved = metadata.withColumn("position", F.col("position") + n_channels)
+        return channels.unionByName(moved, allowMissingColumns=True)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         n_channels = self.getOrDefault(self.numChannels)
         image = (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 from itertools import accumulate
 
@@ -60,6 +60,15 @@ class FeatureState:
         """The width of the vector that `with_model_inputs` describes."""
         return self._input_starts()[-1]
 
+    def named_inputs(self) -> DataFrame:
+        """Per `position` of that vector its `feature`, and for a one-hot slot the `category` and its rows `n`."""
+        values = self.vocabulary.table
+        spark, schema = values.sparkSession, "position INT, feature STRING"
+        starts = local_table(spark, zip(self._input_starts(), self._block_sizes()), schema)  # One for each column.
+        slots = values.join(F.broadcast(starts), "feature").withColumn("position", F.expr("position + slot"))
+        scaled = local_table(spark, enumerate(self._scaled_columns()), schema)
+        return scaled.unionByName(slots.drop("slot"), allowMissingColumns=True)
+
     def describe(self) -> DataFrame:
         """A row per scaled numeric and per category value."""
         schema = "feature STRING, slot INT, category STRING, fill_value DOUBLE, center DOUBLE, scale DOUBLE"

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import pkgutil
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cache, lru_cache
 from uuid import UUID, uuid4
 
 import numpy as np
@@ -38,6 +39,12 @@ class ImageNetwork:
         return _resident(self)
 
 
+@cache
+def named_network(loader: str) -> ImageNetwork:
+    """The network whose loader is 'module:function'. Only the executors import that module."""
+    return ImageNetwork(lambda: pkgutil.resolve_name(loader)())
+
+
 def pooled(outputs: np.ndarray) -> np.ndarray:
     """A batch of feature maps as the mean of each channel. A batch of embeddings stays as it is."""
     outputs = np.asarray(outputs)

@@ -8,20 +8,40 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lesionlake.columns import CATEGORIES, HELD_OUT
 from lesionlake.execution import local_table
-from lesionlake.models.stages import LEARNABLE, BalancedPerceptron, FeatureEncoder, SoftLabelRegression, ThresholdTuner
+from lesionlake.models.checkpoints import CheckpointError, first_backbone
+from lesionlake.models.stages import (
+    LEARNABLE,
+    BalancedPerceptron,
+    FeatureEncoder,
+    PhotoEmbedder,
+    SoftLabelRegression,
+    ThresholdTuner,
+)
+from lesionlake.models.tuning import N_FOLDS, cross_validate, folds_have_both_classes
 from lesionlake.operators.balancing import class_sizes
+from lesionlake.operators.joins import lookup
+from lesionlake.operators.matching import SURE_RULES, repair_paths
 from lesionlake.operators.pooling import view_embeddings
+from lesionlake.sinks.csv_files import write_csv
+from lesionlake.sources.folders import fetch_files
 from lesionlake.sources.tables import read_table
 from lesionlake.workspace import glob_escaped, matching_paths, materialize, output_folder
 
+PENALTIES = (5e-2, 5e-3, 5e-4, 5e-5)
+
 _EXAMPLE = ("example_id", "split", "true_label")
 _EXAMPLE_SCHEMA = "example_id BIGINT, split STRING, true_label INT"
+_DECISION = ("score", "threshold", "pred_label")
+_DECISION_SCHEMA = "score DOUBLE, threshold DOUBLE, pred_label INT"
 
 
 def _new_model_dir(spark: SparkSession, job: str, output_dir: str | None) -> str:
@@ -38,6 +58,18 @@ def _with_embeddings(spark: SparkSession, data_dir: str, n_channels: int) -> Dat
     return read_table(spark, data_dir, "split_rows").join(embeddings, "example_id", "left")
 
 
+def _with_photo_embeddings(examples: DataFrame, data_dir: str, embedder: PhotoEmbedder) -> DataFrame:
+    """The examples with the `embedding` of their photo; null unless that is `readable` and sure to be found.
+
+    A photo is embedded once, however many examples share it.
+    """
+    photos = read_table(examples.sparkSession, data_dir, "photo_files")
+    repaired = materialize(repair_paths(examples, photos, rules=SURE_RULES))
+    files = fetch_files(repaired.select("photo_path").distinct(), photos, "photo_path")
+    embedded = embedder.transform(files.select("photo_path", "file_bytes"))
+    return lookup(repaired, F.col("photo_path"), embedded.hint("merge"), "photo_path").fillna(False, ["readable"])
+
+
 def fit_pipeline(examples: DataFrame, encoder: FeatureEncoder, head: Estimator) -> tuple[PipelineModel, DataFrame]:
     """Fit encoder, head and threshold. Returns the model, and the examples as it scores them.
 
@@ -90,8 +122,106 @@ def fit_wide_head(
     return scored.where("embedding IS NOT NULL").select(*_EXAMPLE, n_features, "score", objective)
 
 
+def tune_wide_head(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    penalties: Sequence[float] = PENALTIES,
+    n_folds: int = N_FOLDS,
+    many_valued: Sequence[str] = ("record_id",),
+) -> DataFrame:
+    """The regression of `fit_wide_head`, with the penalty that does best on patients whom it has not seen.
+
+    Writes `model`, and `search` with each penalty's mean AUC over the folds and its deviation. Returns the val and
+    test examples, which play no part in the choice. If a fold lacks a class there is no model, and no rows.
+    """
+    folder = output_folder(spark, "tune_wide_head", output_dir)
+    model_dir = _new_model_dir(spark, "tune_wide_head", folder)
+    encoder = FeatureEncoder(categories=[*CATEGORIES, *many_valued])
+    examples = materialize(_with_embeddings(spark, data_dir, encoder.getOrDefault("numChannels")))
+    if not folds_have_both_classes(examples, n_folds):
+        return local_table(spark, [], f"{_EXAMPLE_SCHEMA}, {_DECISION_SCHEMA}, penalty DOUBLE, fold_auc DOUBLE")
+
+    # One encoder serves all folds. It reads no label, and a category that only the held-out fold has keeps weight 0.
+    fitted_encoder = encoder.fit(examples)
+    encoded = materialize(fitted_encoder.transform(examples).select(*_EXAMPLE, "record_id", "embedding", "features"))
+    search = cross_validate(encoded, SoftLabelRegression(), {"penalty": penalties}, n_folds)
+    rest = Pipeline(stages=[search.bestModel, ThresholdTuner()]).fit(encoded)
+    PipelineModel([fitted_encoder, *rest.stages]).save(model_dir)
+
+    trials = list(zip(penalties, search.avgMetrics, search.stdMetrics))
+    table = local_table(spark, trials, "penalty DOUBLE, fold_auc DOUBLE, auc_deviation DOUBLE")
+    write_csv(table.coalesce(1), f"{folder}/search")
+    penalty, fold_auc, _ = map(float, max(trials, key=lambda trial: trial[1]))
+    chosen = (F.lit(penalty).alias("penalty"), F.lit(fold_auc).alias("fold_auc"))
+    return rest.transform(encoded.where(HELD_OUT)).select(*_EXAMPLE, *_DECISION, *chosen)
+
+
+def explain_wide_head(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Name every weight of a saved linear model, to show which channels, measures and categories it relies on.
+
+    A row has the `feature`, its `category`, the training rows `n_rows` that had this, and the `odds_ratio` for that
+    category, for one deviation of a measure or for one unit of a channel. The 'intercept' comes after the last
+    `position`. Without `model_dir`, the model is that of `fit_wide_head`; if it cannot be fitted there are no rows.
+    """
+    model = load_or_fit(spark, data_dir, output_folder(spark, "explain_wide_head", output_dir), model_dir)
+    if model is None:
+        names = "position INT, feature STRING, category STRING"
+        return local_table(spark, [], f"{names}, n_rows BIGINT, weight DOUBLE, odds_ratio DOUBLE")
+    *_, encoder, head, _ = model.stages
+    if not isinstance(head, LogisticRegressionModel):
+        raise CheckpointError("only a linear model has one weight for each input")
+
+    values = np.append(head.coefficients.toArray(), head.intercept)
+    weights = spark.createDataFrame(pa.table({"position": np.arange(len(values), dtype=np.int32), "weight": values}))
+    named = weights.join(encoder.namedFeatures(), "position", "left").fillna("intercept", ["feature"])
+    return named.selectExpr("position", "feature", "category", "n AS n_rows", "weight", "exp(weight) AS odds_ratio")
+
+
+def train_photo_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, loader: str | None = None
+) -> DataFrame:
+    """A regression on photo files and metadata, saved as one model that leads from a file's bytes to a decision.
+
+    The image network is the lowest-numbered backbone, or the one that `loader` names as 'module:function'. Returns
+    the val and test examples. One without a readable photo is not learnt from, and scores 0.5. If the readable
+    training photos lack a class there is no model, and no rows.
+    """
+    model_dir = _new_model_dir(spark, "train_photo_model", output_dir)
+    if loader:
+        embedder = PhotoEmbedder(loader=loader)
+    else:
+        embedder = PhotoEmbedder(first_backbone(read_table(spark, data_dir, "checkpoint_layers")))
+    examples = materialize(_with_photo_embeddings(read_table(spark, data_dir, "split_rows"), data_dir, embedder))
+    if len(class_sizes(examples.where(LEARNABLE))) < 2:
+        return local_table(spark, [], f"{_EXAMPLE_SCHEMA}, readable BOOLEAN, {_DECISION_SCHEMA}")
+
+    (n_channels,) = examples.where(LEARNABLE).select(F.size("embedding")).first()
+    model, scored = fit_pipeline(examples, FeatureEncoder(numChannels=n_channels), SoftLabelRegression())
+    PipelineModel([embedder, *model.stages]).save(model_dir)
+    return scored.where(HELD_OUT).select(*_EXAMPLE, "readable", *_DECISION)
+
+
+def load_or_fit(spark: SparkSession, data_dir: str, folder: str, model_dir: str | None) -> PipelineModel | None:
+    """The model of `model_dir`, or else the wide head that is kept in `folder`. That is fitted first if it can be."""
+    if model_dir:
+        return PipelineModel.load(model_dir)
+    own = f"{folder}/model"
+    if not matching_paths(spark, glob_escaped(own)):
+        fit_wide_head(spark, data_dir, folder)
+    return PipelineModel.load(own) if matching_paths(spark, glob_escaped(own)) else None
+
+
 def apply_portable_model(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
-    """Score every example of `data_dir` with a saved model. Labels and splits are not needed."""
-    model = PipelineModel.load(model_dir)
-    raw = _with_embeddings(spark, data_dir, model.stages[0].getOrDefault("numChannels")).drop("split", "true_label")
-    return model.transform(raw).select("example_id", "score", "threshold", "pred_label")
+    """Score every example of `data_dir` with a saved model. Labels and splits are not needed.
+
+    A model that begins with its own image network reads the photo files, and any other the stored feature maps.
+    """
+    first, *stages = PipelineModel.load(model_dir).stages
+    if isinstance(first, PhotoEmbedder):
+        raw = _with_photo_embeddings(read_table(spark, data_dir, "split_rows"), data_dir, first)
+    else:
+        raw, stages = _with_embeddings(spark, data_dir, first.getOrDefault("numChannels")), [first, *stages]
+    return PipelineModel(stages).transform(raw.drop("split", "true_label")).select("example_id", *_DECISION)

@@ -9,19 +9,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lesionlake.execution import bucketed
+from lesionlake.execution import bucketed, local_table
 from lesionlake.functions.numbers import NEUTRAL_SCORE, usable_score
+from lesionlake.models.checkpoints import CheckpointError
 from lesionlake.models.scoring import score_views
+from lesionlake.models.stages import PhotoEmbedder
 from lesionlake.operators import history
 from lesionlake.operators.metrics import CELLS, with_predictions
 from lesionlake.operators.pooling import distinct_embeddings
 from lesionlake.operators.thresholds import as_tally, best_recall, grid_counts, sweep_counts
+from lesionlake.plans.portable import load_or_fit
 from lesionlake.plans.shared import RUN_SPLIT, Classifiers
 from lesionlake.sinks.tables import KeyedTable
-from lesionlake.sources.tables import stream_table
+from lesionlake.sources.tables import read_table, stream_table
 from lesionlake.streaming.runner import StreamRun
 from lesionlake.workspace import output_folder
 
+_DECISIONS_SCHEMA = "example_id BIGINT, sound BOOLEAN, score DOUBLE, threshold DOUBLE, pred_label INT"
 _THRESHOLDS_SCHEMA = "run_id BIGINT, split STRING, threshold DOUBLE, tp BIGINT, fp BIGINT, fn BIGINT, tn BIGINT"
 
 
@@ -49,6 +53,32 @@ def stream_scoring(
         return run.append(scores, "scores")
 
 
+def stream_decisions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Decide each example with a portable model as the map of its clean view arrives, appending to `decisions`.
+
+    Without `model_dir`, the first run fits the model of `fit_wide_head` and later runs keep it. While none can be
+    fitted, no map is consumed. An unsound map gets the neutral score. The examples are those known when a run starts,
+    and a map of any other is passed over.
+    """
+    run = StreamRun(output_folder(spark, "stream_decisions", output_dir), interval)
+    if (model := load_or_fit(spark, data_dir, run.folder, model_dir)) is None:
+        return local_table(spark, [], _DECISIONS_SCHEMA)
+    if isinstance(model.stages[0], PhotoEmbedder):
+        raise CheckpointError("stored feature maps are not those of the model's own network; apply it to photos")
+    maps = stream_table(spark, data_dir, "feature_maps").where("branch = 'whole' AND view_no = 0")
+    pooled = distinct_embeddings(maps, model.stages[0].getOrDefault("numChannels"))
+    examples = read_table(spark, data_dir, "split_rows").drop("split", "true_label", "image_path")
+    with bucketed(examples, "example_id") as metadata:
+        decided = model.transform(pooled.hint("shuffle_hash").join(metadata, "example_id"))
+        return run.append(decided.select("example_id", "sound", "score", "threshold", "pred_label"), "decisions")
+
+
 def stream_view_average(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
