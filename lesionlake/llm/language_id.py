@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from lesionlake.execution import collect_summary, local_table
 from lesionlake.functions.draws import Dice
 from lesionlake.llm.corpus import doc_id, whole_text
-from lesionlake.llm.lattice import Lattice, Pieces
-from lesionlake.llm.words import as_lists, flat_values, prepare_tasks, small_batches, text_slices
+from lesionlake.llm.lattice import Pieces, lattices
+from lesionlake.llm.words import as_lists, flat_values, prepare_tasks, small_batches
 from lesionlake.operators.ordering import first_per_group
 from lesionlake.workspace import materialize
 
@@ -39,8 +39,8 @@ DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # Every task gets the model, which takes 200 KB per language with 50,000 pieces.
 MAX_LANGUAGES = 500
 
-# A lattice is built over this many bytes and scored for this many languages at a time, which bounds its arrays.
-_LATTICE_BYTES, _LANGUAGES_AT_ONCE = 2**18, 16
+# A lattice is scored for this many languages at a time, which bounds its arrays.
+_LANGUAGES_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -57,8 +57,7 @@ class LanguageModels:
         chunks, n_chunks = self.pieces.chunks(_normalised(texts))
         owners, codes = np.repeat(np.arange(len(texts)), n_chunks), chunks.indices.to_numpy()
         totals = np.zeros((len(texts), len(self.languages)))
-        for part in text_slices(chunks.dictionary, _LATTICE_BYTES):
-            lattice = Lattice(self.pieces, chunks.dictionary[part])
+        for part, lattice in lattices(self.pieces, chunks.dictionary):
             here = np.flatnonzero((codes >= part.start) & (codes < part.stop))
             holders, places = owners[here], codes[here] - part.start
             for first in range(0, len(self.languages), _LANGUAGES_AT_ONCE):
@@ -195,10 +194,8 @@ def _expected_counts(chunks: DataFrame, pieces: Broadcast[Pieces], log_probabili
     def expect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in _by_language(batches):
             uses = sum(
-                Lattice(pieces.value, batch["chunk"][part]).expected_counts(
-                    current.value[:, number], batch["n"][part].to_numpy()
-                )
-                for part in text_slices(batch["chunk"], _LATTICE_BYTES)
+                lattice.expected_counts(current.value[:, number], batch["n"][part].to_numpy())
+                for part, lattice in lattices(pieces.value, batch["chunk"])
             )
             used = np.flatnonzero(uses)
             yield pa.record_batch({"number": np.full(len(used), number, np.int32), "piece": used, "uses": uses[used]})

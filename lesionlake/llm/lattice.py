@@ -1,18 +1,27 @@
 """All ways of spelling byte strings with the pieces of a vocabulary, summed by the forward algorithm.
 
 The strings of a batch advance together, one byte per step, so a step is a few array operations however many they are.
+A very long string is cut into windows that advance together in the same way, with the same result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from functools import reduce
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from lesionlake.llm.words import joined_bytes, offsets_of
+from lesionlake.llm.words import joined_bytes, offsets_of, text_slices
+
+# A lattice is built over this many bytes at a time, which bounds its arrays.
+_LATTICE_BYTES = 2**18
+
+# A string of more than `LONG_BYTES` is chained from windows.
+LONG_BYTES, _WINDOW_BYTES = 2048, 256
 
 
 class Pieces:
@@ -63,25 +72,37 @@ class Pieces:
             has_room = room[walking] > length
             walking, nodes, length = walking[has_room], nodes[has_room], length + 1
 
+    def longest_in(self, string: bytes) -> int:
+        """The length of the longest piece that occurs in `string`, or 1 if that is empty."""
+        data, lengths = np.frombuffer(string, np.uint8), {1}
+        for start in range(0, len(data), _LATTICE_BYTES):
+            ends = np.arange(start, min(start + _LATTICE_BYTES, len(data))) + 1
+            lengths |= {length for length, (_, ids) in enumerate(self.ending_at(data, ends, ends), 1) if len(ids)}
+        return max(lengths)
+
 
 class Lattice:
     """Every occurrence of a piece in some strings, as an arc between two of the nodes that surround their bytes.
 
     Probabilities are logarithms in double precision, so no string is too long for them.
+
+    If the strings are windows of a longer one, each begins with the `lead` bytes before it. Arcs may start but not end
+    there, so paths enter a window by its first `lead` + 1 nodes and leave it by as many at its end.
     """
 
-    def __init__(self, pieces: Pieces, strings: pa.Array):
+    def __init__(self, pieces: Pieces, strings: pa.Array, lead: int = 0):
         data, borders = joined_bytes(strings)
         numbers, lengths = np.arange(len(strings)), np.diff(borders)
-        self._firsts, self._lasts = borders[:-1] + numbers, borders[1:] + numbers
+        firsts, self._lasts = borders[:-1] + numbers, borders[1:] + numbers
+        self._entries, self._exits = firsts[:, None] + np.arange(lead + 1), self._lasts[:, None] + np.arange(-lead, 1)
         self._owners = np.repeat(numbers, lengths + 1)
 
-        # The nodes after the first of each string, by their distance from it. Arcs are listed by target in that order.
-        steps = np.arange(len(self._owners)) - self._firsts[self._owners]
+        # The nodes after the entries, by their distance from the first. Arcs are listed by target in that order.
+        steps = np.arange(len(self._owners)) - firsts[self._owners]
         steps = steps.astype(np.min_scalar_type(steps.max(initial=0)))  # Narrow integers are sorted in linear time.
-        self._targets = np.argsort(steps, kind="stable")[len(strings) :]
+        self._targets = np.argsort(steps, kind="stable")[self._entries.size :]
         steps = steps[self._targets]
-        self._step_borders = offsets_of(np.bincount(steps))[1:].tolist()
+        self._step_borders = offsets_of(np.bincount(steps))[lead + 1 :].tolist()
 
         found = list(pieces.ending_at(data, self._targets - self._owners[self._targets], steps))
         n_arcs = np.zeros(len(steps), np.int32)
@@ -100,19 +121,94 @@ class Lattice:
 
     def expected_counts(self, log_probabilities: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """How often each piece is used under one model, if each string occurs `weights` times."""
-        forward, backward = self._forward(log_probabilities), np.full(len(self._owners), -np.inf)
-        backward[self._lasts] = np.log(weights) - forward[self._lasts]
+        forward = self._forward(log_probabilities)
+        return self._uses(log_probabilities, forward, (np.log(weights) - forward[self._lasts])[:, None])
+
+    def transfers(self, log_probabilities: np.ndarray) -> np.ndarray:
+        """The log of the sum over the paths through each window, by window, exit, model and entry."""
+        each_entry = np.where(np.eye(self._entries.shape[1]), 0, -np.inf)
+        entering = np.expand_dims(each_entry, (0, *range(2, log_probabilities.ndim + 1)))
+        return self._forward(log_probabilities[..., None], entering)[self._exits]
+
+    def counts_between(self, log_probabilities: np.ndarray, entering: np.ndarray, leaving: np.ndarray) -> np.ndarray:
+        """How often each piece is used, given the log weights with which paths reach each entry and leave each exit."""
+        return self._uses(log_probabilities, self._forward(log_probabilities, entering), leaving)
+
+    def _uses(self, log_probabilities: np.ndarray, forward: np.ndarray, leaving: np.ndarray) -> np.ndarray:
+        backward = np.full(len(self._owners), -np.inf)
+        backward[self._exits] = leaving
         targets, of_arc = np.repeat(self._targets, np.diff(self._arc_borders)), log_probabilities[self._ids]
         for stop, start in pairwise(self._arc_borders[self._step_borders[::-1]]):
             np.logaddexp.at(backward, self._sources[start:stop], backward[targets[start:stop]] + of_arc[start:stop])
         uses = np.exp(forward[self._sources] + of_arc + backward[targets])
         return np.bincount(self._ids, uses, len(log_probabilities))
 
-    def _forward(self, log_probabilities: np.ndarray) -> np.ndarray:
-        forward = np.zeros((len(self._owners), *log_probabilities.shape[1:]))
+    def _forward(self, log_probabilities: np.ndarray, entering: np.ndarray | float = 0.0) -> np.ndarray:
+        of_node = np.broadcast_shapes(log_probabilities.shape[1:], np.shape(entering)[2:])
+        forward = np.zeros((len(self._owners), *of_node))
+        forward[self._entries] = entering
         for start, stop in pairwise(self._step_borders):
             borders = self._arc_borders[start : stop + 1]
             arcs = slice(borders[0], borders[-1])
             paths = forward.take(self._sources[arcs], axis=0) + log_probabilities.take(self._ids[arcs], axis=0)
             forward[self._targets[start:stop]] = np.logaddexp.reduceat(paths, borders[:-1] - borders[0])
         return forward
+
+
+class ChainedLattice:
+    """The `Lattice` of one long string, such as a line of dots, without holding all its arcs or a step for each byte.
+
+    The forward algorithm is linear, so what a window does to the sums that enter it is a small matrix. Those of a
+    stretch of windows are found together, once for equal windows, and the sums then take one step per window.
+    """
+
+    def __init__(
+        self, pieces: Pieces, string: bytes, window_bytes: int = _WINDOW_BYTES, max_bytes: int = _LATTICE_BYTES
+    ):
+        self._pieces, self._lead = pieces, pieces.longest_in(string) - 1
+        self._last_only = np.append(np.full(self._lead, -np.inf), 0)
+        padded, starts = bytes(self._lead) + string, range(0, len(string), window_bytes)
+        windows = pa.array((padded[start : start + self._lead + window_bytes] for start in starts), pa.large_binary())
+        at_once = max(1, max_bytes // (window_bytes * (self._lead + 1)))
+        self._stretches = [windows[start : start + at_once] for start in range(0, len(windows), at_once)]
+
+    def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
+        return self._forward(log_probabilities)[-1][None, ..., -1]
+
+    def expected_counts(self, log_probabilities: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        *before_stretches, at_end = self._forward(log_probabilities)
+        after, uses = self._last_only + np.log(weights) - at_end[-1], np.zeros(len(log_probabilities))
+        for windows, before in zip(reversed(self._stretches), reversed(before_stretches)):
+            transfers = self._transfers(windows, log_probabilities)
+            *entering, _ = accumulate(transfers, _passed_through, initial=before)
+            *leaving, after = accumulate(transfers[::-1].swapaxes(1, 2), _passed_through, initial=after)
+            lattice = Lattice(self._pieces, windows, self._lead)
+            uses += lattice.counts_between(log_probabilities, np.array(entering), np.array(leaving[::-1]))
+        return uses
+
+    def _forward(self, log_probabilities: np.ndarray) -> list[np.ndarray]:
+        """The sums at the entries of each stretch, and at the exits of the last."""
+        sums = [self._last_only]
+        for windows in self._stretches:
+            sums.append(reduce(_passed_through, self._transfers(windows, log_probabilities), sums[-1]))
+        return sums
+
+    def _transfers(self, windows: pa.Array, log_probabilities: np.ndarray) -> np.ndarray:
+        distinct = windows.dictionary_encode()
+        transfers = Lattice(self._pieces, distinct.dictionary, self._lead).transfers(log_probabilities)
+        return transfers[distinct.indices.to_numpy()]
+
+
+def lattices(pieces: Pieces, strings: pa.Array) -> Iterator[tuple[slice, Lattice | ChainedLattice]]:
+    """Consecutive ranges of `strings`, each with its lattice. A long string is a range of its own."""
+    long_ones = np.flatnonzero(pc.binary_length(strings).to_numpy() > LONG_BYTES).tolist()
+    for before, stop in pairwise([-1, *long_ones, len(strings)]):
+        for part in text_slices(strings[before + 1 : stop], _LATTICE_BYTES):
+            rows = slice(before + 1 + part.start, before + 1 + part.stop)
+            yield rows, Lattice(pieces, strings[rows])
+        if stop < len(strings):
+            yield slice(stop, stop + 1), ChainedLattice(pieces, strings[stop].as_py())
+
+
+def _passed_through(sums: np.ndarray, transfer: np.ndarray) -> np.ndarray:
+    return np.logaddexp.reduce(transfer + sums, axis=-1).T

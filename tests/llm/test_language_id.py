@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections.abc import Iterator
 
@@ -14,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lesionlake.llm.language_id import LanguageModels, fit_languages, identify_languages
-from lesionlake.llm.lattice import Lattice, Pieces
+from lesionlake.llm.lattice import LONG_BYTES, ChainedLattice, Lattice, Pieces
 from lesionlake.llm.queries import language_report
 from tests.llm.texts import documents, in_any_order, prose, with_odd_rows, write_tables
 from tests.tables import by_key, table_rows
@@ -61,6 +62,38 @@ def test_a_long_run_that_cannot_be_cut_does_not_underflow():
     assert found[1] - found[0] == pytest.approx(math.log((single + math.sqrt(single**2 + 4 * double)) / 2))
 
 
+@settings(deadline=None, max_examples=60)
+@given(st.text("aabb é\0", min_size=1, max_size=10), st.integers(1, 6), st.integers(1, 40))
+def test_chained_windows_give_the_sum_and_the_uses_of_all_segmentations(text, window_bytes, max_bytes):
+    chain, logs = ChainedLattice(PIECES, text.encode(), window_bytes, max_bytes), np.log(PROBABILITIES)
+    total = sum(PROBABILITIES[way].prod(axis=0) for way in segmentations(text.encode()))
+    assert chain.log_likelihoods(logs) == pytest.approx(np.log([total]))
+    uses = expected_uses([text.encode()] * 3, PROBABILITIES[:, 0])
+    assert chain.expected_counts(logs[:, 0], np.array([3])) == pytest.approx(uses)
+
+
+def test_long_runs_among_words_are_fitted_and_scored_as_by_one_lattice(spark):
+    run = "".join(random.Random(0).choices("ab", k=2 * LONG_BYTES))
+    texts = [run, "ab é", f"ba {run}, é {'b' * (LONG_BYTES + 1)} {'a' * 3000}"]
+    whole = Lattice(PIECES, pa.array([f" {text}".encode() for text in texts]))
+    models = fit_languages(documents(spark, [(1, text, "x") for text in texts], LABELLED), PIECES, iterations=1)
+    uses = whole.expected_counts(np.full(PIECES.size, -np.log(PIECES.size)), np.ones(3))
+    assert np.exp(models.log_probabilities[:, 0]) == pytest.approx(0.99 * uses / uses.sum() + 0.01 / PIECES.size, 1e-4)
+    assert models.log_likelihoods(pa.array(texts)) == pytest.approx(whole.log_likelihoods(models.log_probabilities))
+
+
+def test_a_run_of_megabytes_is_scored_in_little_memory():
+    models = LanguageModels(PIECES, ["x", "y"], np.zeros(2), np.log(PROBABILITIES[:, :2]))
+    single, double = PROBABILITIES[[SPELLINGS.index(b"a"), SPELLINGS.index(b"aa")], :2]
+    tracemalloc.start()
+    try:
+        found, peak = models.log_likelihoods(pa.array(["a" * 10**6])), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found[0] / 10**6 == pytest.approx(np.log((single + np.sqrt(single**2 + 4 * double)) / 2), rel=1e-4)
+    assert peak < 40 * 2**20
+
+
 def test_fitting_equals_plain_expectation_maximisation(spark):
     texts = {"x": ["abab a", "aba é", "aaab"], "y": ["bbbbb ba", "é,b"]}
     rows = [(None, text, lang) for lang, own in texts.items() for text in own]
