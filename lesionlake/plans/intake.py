@@ -14,7 +14,7 @@ from lesionlake.operators import matching
 from lesionlake.operators.cleaning import check_labels, coerce_numerics, fill_categories
 from lesionlake.operators.sampling import draw_sample
 from lesionlake.sinks.csv_files import write_csv
-from lesionlake.sources.folders import with_contents
+from lesionlake.sources.folders import list_folder, with_contents
 from lesionlake.sources.pictures import decode_pictures
 from lesionlake.sources.sheets import workbook_sheets
 from lesionlake.sources.split_files import SplitExports
@@ -30,13 +30,20 @@ def _read_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread_scan(read_table(spark, data_dir, name), "file_path")
 
 
-def scan_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scan_workbooks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, workbook_dir: str | None = None
+) -> DataFrame:
     """All lines of a delivery of workbooks with varying headers, as one table of text.
 
-    A damaged workbook gives no lines and is listed in `unreadable_workbooks`.
+    A damaged workbook gives no lines and is listed in `unreadable_workbooks`. The delivery is the table
+    `workbook_files`, or the .xlsx files at any depth of `workbook_dir`, which are read where they lie.
     """
     folder = output_folder(spark, "scan_workbooks", output_dir)
-    sheets = materialize(workbook_sheets(_read_files(spark, data_dir, "workbook_files")))
+    if workbook_dir:
+        files = with_contents(list_folder(spark, workbook_dir, "extension = 'xlsx'"))
+    else:
+        files = _read_files(spark, data_dir, "workbook_files")
+    sheets = materialize(workbook_sheets(files))
     write_csv(unreadable_workbooks(sheets).hint("rebalance"), f"{folder}/unreadable_workbooks")
     return metadata_lines(sheets)
 
