@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lesionlake.models.checkpoints import CheckpointError
 from lesionlake.models.recipes import RECIPES
 from lesionlake.plans import (
+    audits,
     datasets,
     epochs,
     evaluation,
@@ -38,7 +39,7 @@ from lesionlake.streaming import arrivals, monitoring
 from lesionlake.workspace import materialize
 
 _JOB_MODULES = (
-    *(intake, folders, splits, datasets, features, epochs, photos, tensors),
+    *(intake, folders, audits, splits, datasets, features, epochs, photos, tensors),
     *(training, portable, scoring, evaluation, runs, thresholds, training_logs),
     *(arrivals, monitoring),
 )
@@ -61,6 +62,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     offered = {"output_dir": arguments.output, "interval": arguments.interval, "with_tensor": arguments.with_tensor}
     given = {"epoch": arguments.epoch, "photo_dir": arguments.photos, "network": arguments.network}
     given |= {"model_dir": arguments.model, "loader": arguments.loader}
+    given |= {"csv_dir": arguments.splits, "workbook_dir": arguments.workbooks}
     options = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
     options |= {name: value for name, value in given.items() if value is not None}
     if unknown := options.keys() - inspect.signature(job).parameters.keys():
@@ -168,9 +170,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--interval", help="keep a stream running, looking for new files this often, e.g. '1 minute'")
     run.add_argument("--with-tensor", action="store_true", help="include the values of tensors in the result")
     run.add_argument("--epoch", type=int, help="the epoch to export")
-    run.add_argument("--photos", help="the photo folder to scan")
-    run.add_argument("--model", help="the portable model to explain, or to decide with")
-    run.add_argument("--loader", metavar="MODULE:FUNCTION", help="the loader of the network to name in a photo model")
+    run.add_argument("--photos", help="the photo folder to scan or embed")
+    run.add_argument("--splits", help="the folder of the files <split>_split.csv to audit")
+    run.add_argument("--workbooks", help="the folder of the workbooks to scan")
+    run.add_argument("--model", help="the portable model to explain, calibrate or decide with")
+    run.add_argument("--loader", metavar="MODULE:FUNCTION", help="the loader of a network that is stored by its name")
     add_network(run)
 
     train = command("train", _train, "train and test a classifier")

@@ -47,6 +47,16 @@ def with_contents(files: DataFrame) -> DataFrame:
     return map_rows(spread(files, "file_path"), _read_file, "file_bytes BINARY", ["folder"])
 
 
+def with_sizes(files: DataFrame) -> DataFrame:
+    """Rows of a file table or a listing, with `n_bytes`. No file is opened."""
+    return files if "n_bytes" in files.columns else files.withColumn("n_bytes", F.length("file_bytes").cast("long"))
+
+
+def only_files(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of a file table or a listing whose `file_path` is in `wanted`, with `file_bytes`."""
+    return with_contents(files.join(wanted, "file_path", "left_semi"))
+
+
 def fetch_files(wanted: DataFrame, files: DataFrame, path: str = "image_path") -> DataFrame:
     """The rows of `wanted` whose `path` is in a file table or a listing, with `file_bytes`. No other file is opened."""
     if "file_bytes" in files.columns:
