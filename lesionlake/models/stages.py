@@ -10,6 +10,8 @@ their photo instead of an embedding.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.classification import (
     LogisticRegression,
@@ -48,7 +50,7 @@ from lesionlake.sources.pictures import decode_pictures
 LEARNABLE = f"{IN_TRAIN} AND embedding IS NOT NULL"
 
 
-class _Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
+class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
     """A stage that takes its parameters as keywords, falls back on `DEFAULTS`, and is saved with them."""
 
     DEFAULTS = {}
@@ -59,7 +61,7 @@ class _Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
         self._set(**params)
 
 
-class PhotoEmbedder(_Stage, Transformer):
+class PhotoEmbedder(Stage, Transformer):
     """Replaces a photo's `file_bytes` by `readable` and its `embedding`, which is null if it cannot be decoded.
 
     The network is either a `backbone`, whose weights are saved with the stage, or your own. Of that only the name of
@@ -72,6 +74,13 @@ class PhotoEmbedder(_Stage, Transformer):
         super().__init__(**params)
         self.backbone = backbone
 
+    @property
+    def networkName(self) -> str:
+        """What tells this network from others in any session: its loader, or a digest of the backbone's weights."""
+        if not self.backbone:
+            return self.getOrDefault(self.loader)
+        return sha256(b"".join(part.tobytes() for part in self.backbone.weights[fusion.BACKBONE_LAYER])).hexdigest()
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         if self.isSet(self.loader) == bool(self.backbone):
             raise ValueError("a PhotoEmbedder needs either a backbone or a loader")
@@ -102,7 +111,7 @@ class _EmbedderReader(DefaultParamsReader):
         return embedder
 
 
-class _EncoderParams(_Stage):
+class _EncoderParams(Stage):
     categories = Param(Params._dummy(), "categories", "the columns to encode one-hot", TypeConverters.toListString)
     numChannels = Param(Params._dummy(), "numChannels", "the length of an embedding", TypeConverters.toInt)
 
@@ -174,7 +183,7 @@ class _EncoderReader(DefaultParamsReader):
         return encoder
 
 
-class BalancedPerceptron(_Stage, Estimator, HasMaxIter, HasSeed):
+class BalancedPerceptron(Stage, Estimator, HasMaxIter, HasSeed):
     """MLlib's multilayer perceptron. It takes no row weights, so it learns from rebalanced draws with replacement.
 
     It has no penalty either: `maxIter` is what keeps it from learning the draws by heart.
@@ -197,7 +206,7 @@ class BalancedPerceptron(_Stage, Estimator, HasMaxIter, HasSeed):
         return MultilayerPerceptronClassifier(labelCol="true_label", **settings).fit(rows)
 
 
-class SoftLabelRegression(_Stage, Estimator, HasLabelCol, HasMaxIter):
+class SoftLabelRegression(Stage, Estimator, HasLabelCol, HasMaxIter):
     """MLlib's logistic regression, class-weighted, on labels anywhere from 0 to 1, such as those of mixed examples.
 
     Cross-entropy is linear in the label. So a row with label q is fitted as two rows, a positive with the share q of
@@ -238,7 +247,7 @@ class SoftLabelRegression(_Stage, Estimator, HasLabelCol, HasMaxIter):
         return loss, loss.weight(share)
 
 
-class ThresholdTuner(_Stage, Estimator):
+class ThresholdTuner(Stage, Estimator):
     """Chooses the lowest threshold with the best F-score on the validation rows, or 0.5 if there are none."""
 
     beta = Param(Params._dummy(), "beta", "how much more recall counts than precision", TypeConverters.toFloat)
@@ -251,7 +260,7 @@ class ThresholdTuner(_Stage, Estimator):
         return ThresholdModel(threshold=next((row.threshold for row in collect_summary(chosen)), NEUTRAL_SCORE))
 
 
-class ThresholdModel(_Stage, Model):
+class ThresholdModel(Stage, Model):
     """Turns a classifier's `probability` into `score`, `threshold` and `pred_label`. No embedding scores 0.5."""
 
     threshold = Param(Params._dummy(), "threshold", "the least score of a positive", TypeConverters.toFloat)

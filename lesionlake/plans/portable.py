@@ -10,13 +10,14 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lesionlake.columns import CATEGORIES, HELD_OUT
 from lesionlake.execution import local_table
+from lesionlake.models.calibration import RiskCalibrator, RiskModel, reliability
 from lesionlake.models.checkpoints import CheckpointError, first_backbone
 from lesionlake.models.stages import (
     LEARNABLE,
@@ -31,8 +32,9 @@ from lesionlake.operators.balancing import class_sizes
 from lesionlake.operators.joins import lookup
 from lesionlake.operators.matching import SURE_RULES, repair_paths
 from lesionlake.operators.pooling import view_embeddings
-from lesionlake.sinks.csv_files import write_csv
-from lesionlake.sources.folders import fetch_files
+from lesionlake.sinks.csv_files import write_csv, write_sorted_csv
+from lesionlake.sinks.embeddings import EmbeddingStore
+from lesionlake.sources.folders import fetch_files, list_folder
 from lesionlake.sources.tables import read_table
 from lesionlake.workspace import glob_escaped, matching_paths, materialize, output_folder
 
@@ -70,6 +72,24 @@ def _with_photo_embeddings(examples: DataFrame, data_dir: str, embedder: PhotoEm
     return lookup(repaired, F.col("photo_path"), embedded.hint("merge"), "photo_path").fillna(False, ["readable"])
 
 
+def _embedder(spark: SparkSession, data_dir: str, loader: str | None) -> PhotoEmbedder:
+    if loader:
+        return PhotoEmbedder(loader=loader)
+    return PhotoEmbedder(first_backbone(read_table(spark, data_dir, "checkpoint_layers")))
+
+
+def _up_to_decision(model: PipelineModel) -> list[Transformer]:
+    return [stage for stage in model.stages if not isinstance(stage, RiskModel)]
+
+
+def _scored_examples(spark: SparkSession, data_dir: str, stages: Sequence[Transformer]) -> DataFrame:
+    first, *rest = stages
+    if isinstance(first, PhotoEmbedder):
+        examples = read_table(spark, data_dir, "split_rows")
+        return PipelineModel(rest).transform(_with_photo_embeddings(examples, data_dir, first))
+    return PipelineModel(stages).transform(_with_embeddings(spark, data_dir, first.getOrDefault("numChannels")))
+
+
 def fit_pipeline(examples: DataFrame, encoder: FeatureEncoder, head: Estimator) -> tuple[PipelineModel, DataFrame]:
     """Fit encoder, head and threshold. Returns the model, and the examples as it scores them.
 
@@ -170,7 +190,7 @@ def explain_wide_head(
     if model is None:
         names = "position INT, feature STRING, category STRING"
         return local_table(spark, [], f"{names}, n_rows BIGINT, weight DOUBLE, odds_ratio DOUBLE")
-    *_, encoder, head, _ = model.stages
+    *_, encoder, head, _ = _up_to_decision(model)
     if not isinstance(head, LogisticRegressionModel):
         raise CheckpointError("only a linear model has one weight for each input")
 
@@ -189,11 +209,7 @@ def train_photo_model(
     the val and test examples. One without a readable photo is not learnt from, and scores 0.5. If the readable
     training photos lack a class there is no model, and no rows.
     """
-    model_dir = _new_model_dir(spark, "train_photo_model", output_dir)
-    if loader:
-        embedder = PhotoEmbedder(loader=loader)
-    else:
-        embedder = PhotoEmbedder(first_backbone(read_table(spark, data_dir, "checkpoint_layers")))
+    model_dir, embedder = _new_model_dir(spark, "train_photo_model", output_dir), _embedder(spark, data_dir, loader)
     examples = materialize(_with_photo_embeddings(read_table(spark, data_dir, "split_rows"), data_dir, embedder))
     if len(class_sizes(examples.where(LEARNABLE))) < 2:
         return local_table(spark, [], f"{_EXAMPLE_SCHEMA}, readable BOOLEAN, {_DECISION_SCHEMA}")
@@ -204,6 +220,49 @@ def train_photo_model(
     return scored.where(HELD_OUT).select(*_EXAMPLE, "readable", *_DECISION)
 
 
+def refresh_photo_embeddings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    photo_dir: str | None = None,
+    loader: str | None = None,
+) -> DataFrame:
+    """Keep the table `embeddings` current with the photo folder, running the network only on new and changed files.
+
+    Returns each picture's `change` since the last run with this output folder, and its embedding as stored; a removed
+    one has nulls. The photos are those of `photo_dir`, or else of `data_dir`. The network is as in `train_photo_model`.
+    Of a loader only the name is compared, so give it a new one when its weights change.
+    """
+    stored = EmbeddingStore(spark, f"{output_folder(spark, 'refresh_photo_embeddings', output_dir)}/embeddings")
+    photos = list_folder(spark, photo_dir) if photo_dir else read_table(spark, data_dir, "photo_files")
+    changes = stored.refresh(photos, _embedder(spark, data_dir, loader))
+    return changes.join(stored.read().select("file_path", "readable", "embedding"), "file_path", "left")
+
+
+def calibrate_portable_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Save a portable model with one more stage, which turns its score into a `risk` that matches the true shares.
+
+    Returns the val and test examples as the reloaded `model` judges them, and writes the `reliability` of score and
+    risk per split. Only val labels are learnt from. Without `model_dir`, the model of `fit_wide_head` is first fitted
+    into `uncalibrated`; if it cannot be there are no rows.
+    """
+    folder = output_folder(spark, "calibrate_portable_model", output_dir)
+    calibrated_dir = _new_model_dir(spark, "calibrate_portable_model", folder)
+    if (model := load_or_fit(spark, data_dir, f"{folder}/uncalibrated", model_dir)) is None:
+        return local_table(spark, [], f"{_EXAMPLE_SCHEMA}, {_DECISION_SCHEMA}, risk DOUBLE")
+
+    stages = _up_to_decision(model)
+    scored = _scored_examples(spark, data_dir, stages).where(HELD_OUT)
+    scored = materialize(scored.select(*_EXAMPLE, "embedding", *_DECISION))
+    PipelineModel([*stages, RiskCalibrator().fit(scored)]).save(calibrated_dir)
+    judged = PipelineModel.load(calibrated_dir).stages[-1].transform(scored).drop("embedding")
+    bins = reliability(judged, ["split"], ["score", "risk"])
+    write_sorted_csv(bins, f"{folder}/reliability", ["split"], ["estimate", "bin_no"])
+    return judged
+
+
 def load_or_fit(spark: SparkSession, data_dir: str, folder: str, model_dir: str | None) -> PipelineModel | None:
     """The model of `model_dir`, or else the wide head that is kept in `folder`. That is fitted first if it can be."""
     if model_dir:
@@ -218,10 +277,8 @@ def apply_portable_model(spark: SparkSession, data_dir: str, model_dir: str) ->
     """Score every example of `data_dir` with a saved model. Labels and splits are not needed.
 
     A model that begins with its own image network reads the photo files, and any other the stored feature maps.
+    A calibrated one also gives the `risk`.
     """
-    first, *stages = PipelineModel.load(model_dir).stages
-    if isinstance(first, PhotoEmbedder):
-        raw = _with_photo_embeddings(read_table(spark, data_dir, "split_rows"), data_dir, first)
-    else:
-        raw, stages = _with_embeddings(spark, data_dir, first.getOrDefault("numChannels")), [first, *stages]
-    return PipelineModel(stages).transform(raw.drop("split", "true_label")).select("example_id", *_DECISION)
+    stages = PipelineModel.load(model_dir).stages
+    risk = ["risk"] if isinstance(stages[-1], RiskModel) else []
+    return _scored_examples(spark, data_dir, stages).select("example_id", *_DECISION, *risk)
