@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pytest import approx
 
@@ -146,20 +147,42 @@ def test_the_ensemble_report_has_a_block_per_member(spark, tiny_dir, tmp_path):
     assert len(list((tmp_path / "sweep").rglob("*.csv"))) == 3
 
 
+def flagged(examples, threshold: float) -> tuple[int, int]:
+    """The true and the false positives."""
+    labels = examples.loc[examples["score"].astype("f4") >= np.float32(threshold), "true_label"]
+    return labels.sum(), len(labels) - labels.sum()
+
+
+def holds_floor(tp: int, fp: int) -> bool:
+    return tp > 0 and 3 * tp >= 2 * fp
+
+
+def by_f1(examples) -> float:
+    counts = {step / 100: flagged(examples, step / 100) for step in range(5, 96)}
+    return max(counts, key=lambda at: counts[at][0] / (sum(counts[at]) + examples["true_label"].sum()))
+
+
+def by_floor(examples) -> float:
+    counts = {step / 100: flagged(examples, step / 100) for step in range(5, 95)}
+    return max((at for at in counts if holds_floor(*counts[at])), key=lambda at: counts[at][0], default=0.5)
+
+
 def test_saved_thresholds_come_from_validation_and_apply_on_test(spark, small_dir):
-    points = by_key(evaluation.evaluate_saved_threshold(spark, small_dir), "checkpoint_id", "pass_name")
-    scores = f"FROM ({scoring_sql.SCORE_AFFINE_FUSION}) JOIN split_rows USING (example_id) WHERE checkpoint_id = 3"
-    splits = dict(list(run_sql(scores, small_dir).to_pandas().groupby("split")))
-
-    def flagged(split: str, threshold: float):
-        return splits[split].loc[splits[split]["single_score"] >= threshold, "true_label"]
-
-    n_positive = splits["val"]["true_label"].sum()
-    grid = [step / 100 for step in range(5, 96)]
-    best = max(grid, key=lambda at: flagged("val", at).sum() / (len(flagged("val", at)) + n_positive))
-    assert (points[3, "single"]["threshold"], points[3, "single"]["tp"]) == (best, flagged("test", best).sum())
-    assert len(points) == 10
-    for (number, _), row in points.items():
-        misses_floor = not row["saved_tp"] or 3 * row["saved_tp"] < 2 * row["saved_fp"]
-        assert row["retuned"] == (number in (6, 7) and misses_floor)
-        assert row["retuned"] or (row["threshold"], row["tp"]) == (row["saved_threshold"], row["saved_tp"])
+    rules = {
+        scoring_sql.SCORE_AFFINE_FUSION: (by_f1, "single"),
+        scoring_sql.SCORE_DUAL_BRANCH: (by_f1, "tta"),
+        scoring_sql.SCORE_BOUNDED_FUSION: (by_floor, "single"),
+    }
+    expected = []
+    for sql, (choose, tuned_on) in rules.items():
+        scores = run_sql(f"FROM ({sql}) JOIN split_rows USING (example_id)", small_dir).to_pandas()
+        for number, rows in scores.groupby("checkpoint_id"):
+            saved = choose(rows.assign(score=rows[f"{tuned_on}_score"]).query("split == 'val'"))
+            for name in ("single", "tta"):
+                test = rows.assign(score=rows[f"{name}_score"]).query("split == 'test'")
+                retuned = choose is by_floor and not holds_floor(*flagged(test, saved))
+                used = by_floor(test) if retuned else saved
+                expected.append((number, name, saved, *flagged(test, saved), retuned, used, *flagged(test, used)))
+    points = sorted(evaluation.evaluate_saved_threshold(spark, small_dir).collect())
+    assert [row[:9] for row in points] == sorted(expected)
+    assert len(points) == 10 and any(row.retuned for row in points)
