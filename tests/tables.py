@@ -44,10 +44,10 @@ def by_key(rows: DataFrame | list[dict], *columns: str) -> dict:
     return keyed
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, *further_tables: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
+        for name in (*SCHEMAS, *further_tables):
             if (path := Path(data_dir, f"{name}.parquet")).exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return pa.table(connection.sql(sql))
