@@ -13,7 +13,7 @@ from pytest import approx
 
 from lesionlake.execution import local_table
 from lesionlake.functions.losses import FOCAL_PRESETS, balanced_loss, smoothed_loss
-from lesionlake.models.batches import Mix, batch_gradient, flatten, stored_embeddings, unflatten
+from lesionlake.models.batches import Mix, batch_gradient, flatten, stacked_gradients, stored_embeddings, unflatten
 from lesionlake.models.checkpoints import CheckpointError, restore_model, save_model
 from lesionlake.models.fusion import fresh_model
 from lesionlake.models.inputs import embed_photos
@@ -157,6 +157,63 @@ def test_an_epoch_sees_every_example_and_depends_on_neither_partitions_nor_tasks
     assert not np.array_equal(flatten(results[0][0].weights), flatten(model.weights))
 
 
+@pytest.mark.parametrize("recipe", [LATE_FUSION, MIXED_BATCHES], ids=lambda recipe: recipe.kind)
+def test_chained_steps_collect_no_gradient_and_equal_a_job_for_each(spark, settings, monkeypatch, recipe):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "23"})
+    mixing = recipe.mixing and replace(recipe.mixing, first_epoch=2)
+    recipe = replace(recipe, epochs=3, batches_per_step=3, batches_per_task=1, mixing=mixing)
+
+    def two_epochs() -> np.ndarray:
+        model = fresh_model(recipe.kind, 2, 2, recipe.widths, seed=0)
+        with Shards(examples(spark, 200), recipe) as shards:
+            for epoch in (1, 2):
+                model, totals = shards.train_epoch(model, epoch, stored_embeddings)
+        return np.append(totals, flatten(model.weights))
+
+    with monkeypatch.context() as chained:
+        chained.setattr(Shards, "sum_gradients", lambda *_: pytest.fail("a gradient was collected"))
+        chained.setattr("lesionlake.models.shards.MAX_CHAINED_STEPS", 3)
+        found = two_epochs()
+    monkeypatch.setattr("lesionlake.models.shards.MIN_CHAINED_STEPS", 99)
+    assert_array_equal(found, two_epochs())
+
+
+@pytest.mark.parametrize("n_values, n_ones", [(4, 9), (12, 0), (0, 0)])
+@pytest.mark.parametrize("recipe", [LATE_FUSION, AFFINE_FOCAL, DUAL_BRANCH, MIXED_BATCHES], ids=lambda one: one.kind)
+def test_stacked_batches_have_exactly_the_gradients_of_single_ones(recipe, n_values, n_ones):
+    random, batch_no = np.random.default_rng(0), np.arange(96) // 16
+    model = fresh_model(recipe.kind, 16, n_values + 12 * n_ones, recipe.widths, seed=0)
+    moved = flatten(model.weights) + random.normal(0, 0.1, len(flatten(model.weights))).astype(np.float32)
+    model, loss = replace(model, weights=unflatten(moved, model.weights)), recipe.loss({0: 8, 1: 2})
+    images, lam = random.normal(size=(96, 16)).astype(np.float32), np.array([1, 0.7, 1, 0.93, 1, 0.5])[batch_no]
+    images[70, 0] = np.inf
+    ones = 12 * np.arange(n_ones) + n_values + random.integers(12, size=(96, n_ones))
+    metadata = [{"values": random.normal(size=n_values).tolist(), "ones": own.tolist()} for own in ones]
+    columns = {
+        "epoch": [7] * 96,
+        "batch_no": batch_no,
+        "true_label": random.integers(2, size=96),
+        "image": list(images),
+        "metadata": pa.array(metadata, pa.struct({"values": pa.list_(pa.float32()), "ones": pa.list_(pa.int32())})),
+        "lam": lam,
+        "partner_slot": pa.array(random.integers(16, size=96), mask=lam == 1),
+        "box": pa.nulls(96),
+    }
+    rows = pa.table(columns)
+    single = [batch_gradient(rows.slice(at, 16), model, loss, stored_embeddings, recipe) for at in range(0, 96, 16)]
+    for (gradient, totals), expected in zip(stacked_gradients(rows, model, loss, recipe), single, strict=True):
+        assert_array_equal(gradient, expected[0])
+        assert totals == expected[1]
+    assert [totals.skipped_batches for _, totals in single] == [0, 0, 0, 0, 1, 0]
+
+
+def test_a_step_has_no_more_tasks_than_can_run_at_once(spark, settings):
+    cores = spark.sparkContext.defaultParallelism
+    settings({"spark.sql.shuffle.partitions": str(cores + 3)})
+    with Shards(examples(spark, 64 * cores), replace(LATE_FUSION, epochs=1, batches_per_task=1)) as shards:
+        assert shards.batches(1).rdd.getNumPartitions() == cores
+
+
 def test_a_step_sets_the_running_statistics_to_those_of_its_batches(spark):
     model = fresh_model("late", 2, 2, LATE_FUSION.widths, seed=0)
     with Shards(examples(spark, 960), replace(LATE_FUSION, epochs=1, min_steps=1, max_gradient_norm=0.01)) as shards:
