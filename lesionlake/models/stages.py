@@ -35,6 +35,7 @@ from lesionlake.functions.vectors import sparse_vector
 from lesionlake.models import fusion
 from lesionlake.models.checkpoints import MAX_WEIGHTS, CheckpointError, restore_model, save_model
 from lesionlake.models.linear import WEIGHT_PENALTY
+from lesionlake.models.wide import fit_wide
 from lesionlake.operators.balancing import FULL_BALANCE
 from lesionlake.operators.features import ONE_HOT, FeatureState, fit_features
 from lesionlake.operators.images.frames import run_steps
@@ -49,6 +50,9 @@ from lesionlake.sources.pictures import decode_pictures
 # The rows that a classifier learns from.
 LEARNABLE = f"{IN_TRAIN} AND embedding IS NOT NULL"
 
+# MLlib's solver collects a value per input from its tasks in every pass, so it fits only up to this many inputs.
+MAX_NARROW_INPUTS = 2048
+
 
 class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
     """A stage that takes its parameters as keywords, falls back on `DEFAULTS`, and is saved with them."""
@@ -210,7 +214,8 @@ class SoftLabelRegression(Stage, Estimator, HasLabelCol, HasMaxIter):
     """MLlib's logistic regression, class-weighted, on labels anywhere from 0 to 1, such as those of mixed examples.
 
     Cross-entropy is linear in the label. So a row with label q is fitted as two rows, a positive with the share q of
-    its weight and a negative with the rest, which has exactly the same loss.
+    its weight and a negative with the rest, which has exactly the same loss. A wide, penalised model reaches the same
+    minimum through `fit_wide`.
     """
 
     smoothing = Param(Params._dummy(), "smoothing", "the share of a label that is made even", TypeConverters.toFloat)
@@ -220,8 +225,11 @@ class SoftLabelRegression(Stage, Estimator, HasLabelCol, HasMaxIter):
 
     def _fit(self, dataset: DataFrame) -> LogisticRegressionModel:
         train, label = dataset.where(LEARNABLE), F.col(self.getLabelCol())
-        _check_size(_width_of(train))
+        _check_size(width := _width_of(train))
         loss, mean_weight = self._loss(train)
+        if width > MAX_NARROW_INPUTS and self.getOrDefault(self.penalty) > 0:
+            rows = train.select("features", loss.smoothed(label).alias("target"), loss.weight(label).alias("weight"))
+            return fit_wide(rows, width, self.getOrDefault(self.penalty), self.getMaxIter())
         shares = F.posexplode(F.array(1 - loss.smoothed(label), loss.smoothed(label))).alias("side", "share")
         sides = train.select("features", loss.weight(label).alias("weight"), shares)
         rows = sides.selectExpr("features", "side", "weight * share AS weight").where("weight > 0")
