@@ -19,6 +19,9 @@ from lesionlake.workspace import output_folder, qualified_path, ship_package
 
 MAX_SUMMARY_ROWS = 10_000
 OUTPUT_BATCH_BYTES, OUTPUT_BATCH_ROWS = 4 * 2**20, 10_000
+INPUT_BATCH_BYTES = 3 * 2**20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 RowFunction = Callable[[dict], Iterable[dict]]
 
@@ -115,8 +118,14 @@ def map_rows(
     for ARRAY values. The input columns are carried along, unless they are `consumed`, `schema` replaces them or
     their name starts with an underscore. Results leave the task every few megabytes, however much a row expands.
     `finish` is called just before, and may still complete the dicts.
+
+    A worker holds its input batch several times over. So rows also arrive a few megabytes at a time, unless the
+    session sets its own batch size.
     """
-    ship_package(rows.sparkSession)
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, INPUT_BATCH_BYTES)
     added = StructType.fromDDL(schema)
     carried = [f for f in rows.schema if f.name not in (*consumed, *added.names) and not f.name.startswith("_")]
     carried_names, added_types = [field.name for field in carried], to_arrow_schema(added)
