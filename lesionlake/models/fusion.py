@@ -146,15 +146,19 @@ class Model:
     def feature_maps(self, tensors: np.ndarray) -> np.ndarray:
         """Run the backbone on a batch: one dense layer with ReLU over each square patch, giving channels by patches."""
         matrix, biases = self.weights[BACKBONE_LAYER]
-        return np.maximum(patches_of(tensors, matrix) @ matrix.T + biases, 0).transpose(0, 2, 1)
+        # One tensor's patches stay in the processor's cache until they are multiplied; a whole batch's would not.
+        outputs = np.concatenate([patches_of(tensor[None], matrix) @ matrix.T for tensor in tensors])
+        return np.maximum(outputs + biases, 0).transpose(0, 2, 1)
 
 
 def patches_of(tensors: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """Per tensor, its non-overlapping patches as rows that fit `matrix`, listed by channel, row and column."""
     n_tensors, channels, height, width = tensors.shape
     side = math.isqrt(matrix.shape[1] // channels)
-    grid = tensors.reshape(n_tensors, channels, height // side, side, width // side, side)
-    return grid.transpose(0, 2, 4, 1, 3, 5).reshape(n_tensors, -1, matrix.shape[1])
+    # Each line of a patch moves as one item, which is much faster than value by value.
+    lines = np.ascontiguousarray(tensors).view(f"V{side * tensors.itemsize}")
+    grid = lines.reshape(n_tensors, channels, height // side, side, width // side).transpose(0, 2, 4, 1, 3)
+    return np.ascontiguousarray(grid).view(tensors.dtype).reshape(n_tensors, -1, matrix.shape[1])
 
 
 def fresh_model(kind: str, n_image: int, n_metadata: int, widths: Mapping[str, int], seed: int) -> Model:

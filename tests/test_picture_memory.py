@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import numpy as np
 import pyarrow as pa
+from numpy.testing import assert_allclose
 
 from lesionlake.execution import map_rows
+from lesionlake.models.fusion import Model
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -21,3 +26,17 @@ def test_pictures_reach_python_a_few_megabytes_at_a_time_unless_the_session_says
     assert largest_batch() == 40
     spark.conf.unset(BATCH_BYTES)
     assert largest_batch() <= 4
+
+
+def test_the_backbone_cuts_one_tensor_into_patches_at_a_time():
+    random = np.random.default_rng(0)
+    matrix, biases = random.standard_normal((16, 300), np.float32), random.standard_normal(16, np.float32)
+    tensors = random.standard_normal((8, 3, 300, 300), np.float32)[..., ::-1]
+    tracemalloc.start()
+    try:
+        maps = Model("backbone", {"patch": (matrix, biases)}).feature_maps(tensors)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < tensors.nbytes / 2
+    assert_allclose(maps[5, :, 32], np.maximum(matrix @ tensors[5, :, 10:20, 20:30].ravel() + biases, 0), atol=1e-4)
