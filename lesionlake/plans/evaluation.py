@@ -37,7 +37,7 @@ from lesionlake.operators.thresholds import (
 )
 from lesionlake.plans.folders import load_split_folder
 from lesionlake.plans.shared import Classifiers
-from lesionlake.plans.training import train_on_feature_maps
+from lesionlake.plans.training import train_side_by_side
 from lesionlake.sinks.csv_files import write_csv_by, write_sorted_csv
 from lesionlake.sinks.reports import write_report
 from lesionlake.sources.folders import list_folder
@@ -267,8 +267,8 @@ def blend_experiments(
     if not experiment_dirs:
         experiment_dirs = (f"{folder}/a", f"{folder}/b")
         main = RECIPES["mixed_batches"]
-        planned = zip((replace(RECIPES["cutmix_only"], decision=main.decision), main), experiment_dirs)
-        concurrently(spark, *[partial(train_on_feature_maps, spark, data_dir, *experiment) for experiment in planned])
+        planned = zip(experiment_dirs, (replace(RECIPES["cutmix_only"], decision=main.decision), main))
+        train_side_by_side(spark, data_dir, dict(planned))
     members = _trained_members(spark, data_dir, zip(experiment_dirs, weights), False, folder)
     scored, points = _compare_blend(members.withColumn("tta_score", F.expr("float(tta_score)")), folder, weights)
 
