@@ -10,8 +10,11 @@ from numpy.testing import assert_allclose
 
 from lesionlake.execution import map_rows
 from lesionlake.models.fusion import Model
+from lesionlake.operators.images.batches import mixed_tensors
+from lesionlake.operators.images.recipes import EVALUATION
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+TENSOR_BYTES = 3 * 300 * 300 * 4
 
 
 def test_pictures_reach_python_a_few_megabytes_at_a_time_unless_the_session_says_otherwise(spark, settings):
@@ -28,6 +31,22 @@ def test_pictures_reach_python_a_few_megabytes_at_a_time_unless_the_session_says
     assert largest_batch() <= 4
 
 
+def peak_bytes(work) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_batch_that_is_not_mixed_is_made_one_tensor_at_a_time():
+    batch, corners = [{"height": 4, "width": 4, "pixels": bytes([16 * slot] * 48)} for slot in range(16)], []
+    peak = peak_bytes(lambda: corners.extend(tensor[0, 0, 0] for tensor in mixed_tensors(batch, EVALUATION)))
+    assert peak < 6 * TENSOR_BYTES
+    assert_allclose(corners, (16 * np.arange(16) / 255 - 0.485) / 0.229, atol=1e-5)
+
+
 def test_the_backbone_cuts_one_tensor_into_patches_at_a_time():
     random = np.random.default_rng(0)
     matrix, biases = random.standard_normal((16, 300), np.float32), random.standard_normal(16, np.float32)
