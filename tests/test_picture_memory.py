@@ -12,6 +12,7 @@ from lesionlake.execution import map_rows
 from lesionlake.models.fusion import Model
 from lesionlake.operators.images.batches import mixed_tensors
 from lesionlake.operators.images.recipes import EVALUATION
+from lesionlake.operators.images.tensors import Embed
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 TENSOR_BYTES = 3 * 300 * 300 * 4
@@ -47,6 +48,19 @@ def test_a_batch_that_is_not_mixed_is_made_one_tensor_at_a_time():
     assert_allclose(corners, (16 * np.arange(16) / 255 - 0.485) / 0.229, atol=1e-5)
 
 
+def embed_levels(embed: Embed, rows: list[dict]) -> None:
+    for level, row in enumerate(rows):
+        embed.apply(np.full((3, 300, 300), level, np.float32), row)
+    embed.finish()
+
+
+def test_no_tensors_are_stacked_for_the_backbone():
+    backbone = Model("backbone", {"patch": (np.ones((2, 300), np.float32), np.zeros(2, np.float32))})
+    rows = [{} for _ in range(11)]
+    assert peak_bytes(lambda: embed_levels(Embed(backbone.network), rows)) < 3 * TENSOR_BYTES
+    assert [row["embedding"].tolist() for row in rows] == [[300 * level] * 2 for level in range(11)]
+
+
 def test_the_backbone_cuts_one_tensor_into_patches_at_a_time():
     random = np.random.default_rng(0)
     matrix, biases = random.standard_normal((16, 300), np.float32), random.standard_normal(16, np.float32)
