@@ -11,6 +11,7 @@ from numpy.testing import assert_allclose
 from lesionlake.execution import map_rows
 from lesionlake.models.fusion import Model
 from lesionlake.operators.images.batches import mixed_tensors
+from lesionlake.operators.images.geometry import Rotate
 from lesionlake.operators.images.recipes import EVALUATION
 from lesionlake.operators.images.tensors import Embed
 
@@ -61,6 +62,12 @@ def test_no_tensors_are_stacked_for_the_backbone():
     assert [row["embedding"].tolist() for row in rows] == [[300 * level] * 2 for level in range(11)]
 
 
+def test_turning_a_resized_picture_works_out_no_source_pixels_again():
+    picture = np.random.default_rng(0).integers(256, size=(3, 300, 300), dtype=np.uint8)
+    assert_allclose(Rotate(90).apply(picture, {})[:, 1:], np.rot90(picture, axes=(1, 2))[:, :-1], atol=0)
+    assert peak_bytes(lambda: Rotate(90).apply(picture, {})) < 2 * TENSOR_BYTES
+
+
 def test_the_backbone_cuts_one_tensor_into_patches_at_a_time():
     random = np.random.default_rng(0)
     matrix, biases = random.standard_normal((16, 300), np.float32), random.standard_normal(16, np.float32)
