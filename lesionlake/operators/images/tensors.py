@@ -88,7 +88,8 @@ class Embed(Step):
     def __init__(self, load: Loader, batch_size: int = 8, column: str = "embedding"):
         self.columns = {column: "ARRAY<FLOAT>"}
         self._load, self._batch_size, self._column = ImageNetwork.of(load), batch_size, column
-        self._waiting: list[tuple[np.ndarray, dict]] = []
+        self._batch: np.ndarray | None = None
+        self._waiting: list[dict] = []
 
     @cached_property
     def _network(self) -> Network:
@@ -98,13 +99,21 @@ class Embed(Step):
         if not self._load.gains_from_batches:
             (row[self._column],) = pooled(self._network(picture[None]))
             return picture
-        if len(self._waiting) == self._batch_size or (self._waiting and self._waiting[0][0].shape != picture.shape):
+        if self._waiting and not self._has_room_for(picture):
             self.finish()
-        self._waiting.append((picture, row))
+        if not self._waiting:
+            self._batch = np.empty((self._batch_size, *picture.shape), picture.dtype)
+        self._batch[len(self._waiting)] = picture
+        self._waiting.append(row)
         return picture
 
     def finish(self):
         if self._waiting:
-            (tensors, rows), self._waiting = zip(*self._waiting), []
-            for row, embedding in zip(rows, pooled(self._network(np.stack(tensors))), strict=True):
+            tensors, rows = self._batch[: len(self._waiting)], self._waiting
+            self._batch, self._waiting = None, []
+            for row, embedding in zip(rows, pooled(self._network(tensors)), strict=True):
                 row[self._column] = embedding
+
+    def _has_room_for(self, tensor: np.ndarray) -> bool:
+        is_alike = (self._batch.shape[1:], self._batch.dtype) == (tensor.shape, tensor.dtype)
+        return is_alike and len(self._waiting) < self._batch_size

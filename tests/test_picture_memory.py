@@ -62,6 +62,18 @@ def test_no_tensors_are_stacked_for_the_backbone():
     assert [row["embedding"].tolist() for row in rows] == [[300 * level] * 2 for level in range(11)]
 
 
+def test_a_batch_for_a_supplied_network_is_held_once():
+    rows, sizes = [{} for _ in range(11)], []
+
+    def network(tensors):
+        sizes.append(len(tensors))
+        return tensors[:, :, 0, 0]
+
+    assert peak_bytes(lambda: embed_levels(Embed(lambda: network), rows)) < 10 * TENSOR_BYTES
+    assert sizes == [8, 3]
+    assert [row["embedding"].tolist() for row in rows] == [[level] * 3 for level in range(11)]
+
+
 def test_turning_a_resized_picture_works_out_no_source_pixels_again():
     picture = np.random.default_rng(0).integers(256, size=(3, 300, 300), dtype=np.uint8)
     assert_allclose(Rotate(90).apply(picture, {})[:, 1:], np.rot90(picture, axes=(1, 2))[:, :-1], atol=0)
