@@ -22,6 +22,7 @@ from lesionlake.models.recipes import AFFINE_FOCAL, DUAL_BRANCH, LATE_FUSION, MI
 from lesionlake.models.scoring import gather_metadata
 from lesionlake.models.shards import Shards
 from lesionlake.operators.images.recipes import EVALUATION
+from lesionlake.operators.sampling import shuffle_epochs
 from lesionlake.plans.epochs import epoch_batch_plan
 from lesionlake.plans.scoring import score_affine_fusion
 from lesionlake.plans.shared import read_train_labels
@@ -114,6 +115,24 @@ def test_the_trained_batches_are_those_of_the_published_plan(spark, tiny_dir):
     assert sorted(trained) == sorted(planned.collect()) and any(row.partner_slot is not None for row in trained)
 
 
+def test_epochs_are_shuffled_only_once_training_gets_near_them(spark, monkeypatch):
+    rows, planned = examples(spark, 40), []
+
+    def noting_epochs(*arguments):
+        ordered = shuffle_epochs(*arguments)
+        planned.append(sorted({row.epoch for row in ordered.collect()}))
+        return ordered
+
+    monkeypatch.setattr("lesionlake.models.shards.shuffle_epochs", noting_epochs)
+    columns = ("epoch", "example_id", "batch_no * 16 + slot")
+    with Shards(rows, replace(LATE_FUSION, epochs=8, patience=2)) as shards:
+        assert planned == [[1, 2, 3]]
+        trained = [row for epoch in (3, 7, 8) for row in shards.batches(epoch).selectExpr(*columns).collect()]
+    assert planned == [[1, 2, 3], [7, 8]]
+    at_once = shuffle_epochs(rows, 8).where("epoch IN (3, 7, 8)").select("epoch", "example_id", "position")
+    assert sorted(trained) == sorted(at_once.collect())
+
+
 @pytest.mark.parametrize("n_examples, sizes", [(9, [9]), (40, [32, 8]), (180, [48, 48, 48, 36]), (8000, [1600] * 5)])
 def test_more_examples_make_more_steps_and_then_larger_ones(spark, n_examples, sizes):
     with Shards(examples(spark, n_examples), replace(LATE_FUSION, epochs=1, batches_per_step=3, max_steps=5)) as shards:
