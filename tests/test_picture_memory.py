@@ -6,12 +6,13 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
-from numpy.testing import assert_allclose
+from numpy.testing import assert_allclose, assert_array_equal
 
 from lesionlake.execution import map_rows
 from lesionlake.models.fusion import Model
 from lesionlake.operators.images.batches import mixed_tensors
 from lesionlake.operators.images.geometry import Rotate
+from lesionlake.operators.images.hair import inpainted
 from lesionlake.operators.images.recipes import EVALUATION
 from lesionlake.operators.images.tensors import Embed
 
@@ -80,6 +81,12 @@ def test_turning_a_resized_picture_works_out_no_source_pixels_again():
     assert peak_bytes(lambda: Rotate(90).apply(picture, {})) < 2 * TENSOR_BYTES
 
 
+def test_painting_over_a_hair_works_out_no_slopes_far_from_it():
+    picture, hair = np.full((3, 300, 300), 180, np.uint8), np.eye(300, dtype=bool)
+    assert_array_equal(inpainted(picture * ~hair, hair, 3), picture)
+    assert peak_bytes(lambda: inpainted(picture, hair, 3)) < 4 * TENSOR_BYTES
+
+
 def test_the_backbone_cuts_one_tensor_into_patches_at_a_time():
     random = np.random.default_rng(0)
     matrix, biases = random.standard_normal((16, 300), np.float32), random.standard_normal(16, np.float32)
